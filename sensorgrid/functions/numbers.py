@@ -33,12 +33,15 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(column(text).rlike(_DECIMAL) & is_finite(number), number)
 
 
-def parse_long(text: ColumnOrName) -> Column:
-    """The number that a text holds as a 64-bit integer, without any fraction."""
-    return F.coalesce(column(text).try_cast("bigint"), parse_number(text).try_cast("bigint"))
-
-
 def parse_digits(text: ColumnOrName) -> Column:
     """The whole number in a text of one to nine ASCII digits, with optional spaces around."""
     text = column(text)
     return F.when(text.rlike(r"^ *\d{1,9} *\z"), text.try_cast("int"))
+
+
+def round_noise(value: ColumnOrName) -> Column:
+    """The value to nine decimals, so that noise in its last digits cannot tell equals apart.
+
+    Spark's own `round` goes through a decimal object for every value.
+    """
+    return F.rint(column(value) * 1e9) / 1e9 + 0.0

@@ -42,17 +42,19 @@ def parse_pair(text: ColumnOrName) -> Column:
 
 
 def parse_json(text: ColumnOrName, schema: str, *, python_literals: bool = False) -> Column:
-    """A JSON document as a value of type `schema`; null unless it is complete and of that type.
+    """A JSON document as a value of type `schema`; null unless the document is complete.
 
-    With `python_literals`, single quotes, None, True and False are understood as well.
+    A member of another type is null. With `python_literals`, single quotes, None, True and False
+    are understood as well.
     """
     text = column(text)
     if python_literals:
-        converted = text
+        converted, has_constant = text, F.lit(False)
         for constant, spelling in _JSON_CONSTANTS.items():
             as_value = rf"([:,\[]\s*){constant}(?=\s*[,\]}}])"
             converted = F.regexp_replace(converted, as_value, f"$1{spelling}")
-        text = F.when(text.rlike("|".join(_JSON_CONSTANTS)), converted).otherwise(text)
+            has_constant |= text.contains(constant)
+        text = F.when(has_constant, converted).otherwise(text)
     # Spark stops reading after the first value. Inside an envelope, trailing text is an error too.
     documents = F.from_json(
         F.concat(F.lit('[{"document":'), text, F.lit("}]")),

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sensorgrid.functions import ColumnOrName, column
-from sensorgrid.functions.numbers import parse_digits
+from sensorgrid.functions.numbers import parse_digits, round_noise
 
 VARIABLE = "VRB"
 
@@ -24,7 +24,10 @@ def wind_vector(
     """
     angle = F.radians(F.coalesce(parse_digits(direction), F.lit(0)))
     knots = F.when(column(direction) == VARIABLE, 0.0).otherwise(F.coalesce(speed, F.lit(0.0)))
-    return {"wind_x": F.round(knots * F.cos(angle), 9), "wind_y": F.round(knots * F.sin(angle), 9)}
+    return {
+        "wind_x": round_noise(knots * F.cos(angle)),
+        "wind_y": round_noise(knots * F.sin(angle)),
+    }
 
 
 def wind_compass(

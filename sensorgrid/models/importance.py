@@ -80,7 +80,9 @@ def shuffle_importance(
     )
 
 
-def group_importance(splits: DataFrame, shuffles: DataFrame, groups: Mapping[str, str]) -> DataFrame:
+def group_importance(
+    splits: DataFrame, shuffles: DataFrame, groups: Mapping[str, str]
+) -> DataFrame:
     """Both measures side by side and ranked, summing the features of each prefix in `groups`."""
     feature = F.col("feature")
     named = [F.when(feature.startswith(prefix), name) for prefix, name in groups.items()]

@@ -38,8 +38,8 @@ class NearestReadings:
         cls, train: DataFrame, label: str, k: int, minute_weight: float = 1.0
     ) -> "NearestReadings":
         """Keep what a prediction needs of readings with `entry_id`, `ts`, `lat` and `lon`."""
-        value = F.col(label).alias("value")
-        return cls(_minutes(train, minute_weight).select("entry_id", *_AXES, value), k, minute_weight)
+        timed = _minutes(train, minute_weight)
+        return cls(timed.select("entry_id", *_AXES, F.col(label).alias("value")), k, minute_weight)
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
@@ -55,7 +55,7 @@ class NearestReadings:
         return cls(read_table(spark, f"{folder}/readings", _READINGS_SCHEMA), *settings)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `predicted`, the mean of the k nearest values; equal distances go to the lowest id."""
+        """Add `predicted`, the mean of the k nearest values; ties go to the lowest id."""
         return self.sweep(rows, [self.k]).drop("k")
 
     def sweep(self, rows: DataFrame, ks: Sequence[int]) -> DataFrame:

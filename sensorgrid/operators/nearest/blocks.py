@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from sensorgrid.operators.nearest.batch import Targets, as_coordinates
@@ -25,6 +26,7 @@ NEIGHBORS_PER_TASK = 2_000_000
 # The cuts come from a sample, as Spark's range partitions do. They steer the work, not the result.
 _MOST_BLOCKS = 50_000
 _SAMPLE_PER_BLOCK = 40
+_BLOCKS_PER_CORE = 8
 
 _TASK = ["_block", "_shard", "_part"]
 
@@ -89,8 +91,8 @@ class BlockSearch:
 
     def __init__(self, targets: DataFrame, n_targets: int, axes: list[str], metric: Metric) -> None:
         self.spark, self.axes, self.metric = targets.sparkSession, axes, metric
-        cores = self.spark.sparkContext.defaultParallelism
-        wanted = min(max(cores, math.ceil(n_targets / TARGETS_PER_TASK)), _MOST_BLOCKS)
+        for_balance = _BLOCKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        wanted = min(max(for_balance, math.ceil(n_targets / TARGETS_PER_TASK)), _MOST_BLOCKS)
         share = min(1.0, wanted * _SAMPLE_PER_BLOCK / max(n_targets, 1))
         sample = as_coordinates(targets.select(axes).sample(share, seed=0).toArrow().columns)
         blocks = Blocks(np.array(metric.embed(sample)), math.ceil(sample.shape[1] / wanted))
@@ -140,7 +142,11 @@ class BlockSearch:
                 .groupBy(*_TASK)
             )
 
-        blocks, axes, metric = self.blocks, self.axes, self.metric
+        point = visitors.drop("_block").columns
+        asked = visitors.select("_block", *point)
+        schema = StructType(list(asked.schema)).add("_shard", "integer").add("_part", "integer")
+        schema = schema.add(found).add("_near", ArrayType(IntegerType()))
+        blocks, axes, metric, types = self.blocks, self.axes, self.metric, to_arrow_schema(schema)
 
         def search(points: pa.Table, targets: pa.Table) -> pa.Table:
             coordinates = as_coordinates(points.select(axes).columns)
@@ -149,12 +155,8 @@ class BlockSearch:
             # Any one part of a block bounds the search, so only the first sends points onward.
             reach[points["_part"].to_numpy() > 0] = -1
             near = blocks.value.within(np.array(metric.embed(coordinates)), reach)
-            return points.append_column(found.name, neighbors).append_column("_near", near)
+            return pa.table([*points.columns, neighbors, near], schema=types)
 
-        point = visitors.drop("_block").columns
-        asked = visitors.select("_block", *point)
-        schema = StructType(list(asked.schema)).add("_shard", "integer").add("_part", "integer")
-        schema = schema.add(found).add("_near", ArrayType(IntegerType()))
         shards, parts = dealt(asked, "_shard", "_part"), dealt(self.targets, "_part", "_shard")
         in_parts = [block for block, _, n_parts in splits if n_parts > 1]
         answered = shards.cogroup(parts).applyInArrow(search, schema)

@@ -37,8 +37,11 @@ RING = slot_names("ring", RADIUS, centre=False)
 
 def cell_totals(readings: DataFrame, value: str) -> DataFrame:
     """The `total`, number `n` and `mean` of a value per time and cell."""
-    totals = readings.groupBy(*CELL_TIME).agg(F.sum(value).alias("total"), F.count(value).alias("n"))
-    return totals.withColumn("mean", F.try_divide("total", "n"))
+    return (
+        readings.groupBy(*CELL_TIME)
+        .agg(F.sum(value).alias("total"), F.count(value).alias("n"))
+        .withColumn("mean", F.try_divide("total", "n"))
+    )
 
 
 def _gather(

@@ -74,7 +74,8 @@ def estimate_quantiles(
         .agg(F.count(value).alias("n"), sketch.alias("estimates"))
     )
     listed = sketched.select("*", F.posexplode(F.lit(list(per_mille))).alias("at", "per_mille"))
-    return listed.select("column_name", "per_mille", "n", F.get("estimates", "at").alias("estimate"))
+    estimate = F.get("estimates", "at").alias("estimate")
+    return listed.select("column_name", "per_mille", "n", estimate)
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,8 +85,8 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     measures = {}
     for a, b in combinations_with_replacement(columns, 2):
-        both = f"`{a}` IS NOT NULL AND `{b}` IS NOT NULL"
-        varies = [f"min(`{c}`) FILTER (WHERE {both}) < max(`{c}`) FILTER (WHERE {both})" for c in (a, b)]
+        paired = f"FILTER (WHERE `{a}` IS NOT NULL AND `{b}` IS NOT NULL)"
+        varies = [f"min(`{name}`) {paired} < max(`{name}`) {paired}" for name in (a, b)]
         spread = F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))
         pearson = F.lit(1.0) if a == b else F.try_divide(F.regr_sxy(a, b), spread)
         measures[a, b] = measures[b, a] = {

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sensorgrid.functions import ColumnOrName, column
 from sensorgrid.functions.geo import has_position
 from sensorgrid.operators.keyed import Dimension, lookup
+from sensorgrid.operators.shaping import evaluate_once
 from sensorgrid.runtime import in_parallel, shuffle_partitions
 
 # The values with which rasters mark a pixel without data.
@@ -115,7 +116,7 @@ class Rasters:
         is dropped.
         """
         wanted = (
-            windows.repartition(shuffle_partitions(windows.sparkSession), *windows.columns)
+            windows.repartition(shuffle_partitions(windows.sparkSession), "_top", "_left")
             .withColumn(_BLOCK[0], _blocks(F.col("_top"), side))
             .withColumn(_BLOCK[1], _blocks(F.col("_left"), side))
         )
@@ -132,15 +133,22 @@ class Rasters:
 
         top, bottom = overlap("_top", "row_off", "height", _BLOCK[0])
         left, right = overlap("_left", "col_off", "width", _BLOCK[1])
-        start = (F.col("row") - F.col("row_off")) * F.col("width") + left - F.col("col_off")
-        values = F.slice("pixels", (start + 1).cast("int"), (right - left).cast("int"))
-        segment = F.struct("band", "row", left.alias("col"), values.alias("values"))
-        planes = (
-            tiles.attach(wanted, ["_raster", *_BLOCK], "inner")
-            .where((top < bottom) & (left < right))
-            .withColumn("row", F.explode(F.sequence(top, bottom - 1)))
-            .groupBy(*windows.columns)
-            .agg(F.flatten(F.sort_array(F.collect_list(segment))["values"]).alias("planes"))
+
+        def segment(row: Column) -> Column:
+            start = (row - F.col("row_off")) * F.col("width") + left - F.col("col_off")
+            values = F.slice("pixels", (start + 1).cast("int"), (right - left).cast("int"))
+            place = (F.col("band") * side + row) * side + left
+            return F.struct(place.alias("place"), values.alias("values"))
+
+        overlapping = tiles.attach(wanted, ["_raster", *_BLOCK], "inner")
+        # Cutting apart from the aggregation keeps whole tiles out of its sort.
+        pieces = evaluate_once(
+            overlapping.where((top < bottom) & (left < right)),
+            segments=F.transform(F.sequence(top, bottom - 1), segment),
+        )
+        gathered = pieces.groupBy(*windows.columns).agg(F.collect_list("segments").alias("pieces"))
+        planes = evaluate_once(
+            gathered, planes=F.flatten(F.sort_array(F.flatten("pieces"))["values"])
         )
 
         area, bands = side * side, [f"band_{band}" for band in self.bands]

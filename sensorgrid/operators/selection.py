@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from sensorgrid.functions.geo import degree_distance
 from sensorgrid.operators.keyed import Dimension, lookup
+from sensorgrid.operators.shaping import evaluate_once
 from sensorgrid.runtime import shuffle_partitions
 
 VIEW = ["sw_lat", "sw_lon", "ne_lat", "ne_lon", "q"]
@@ -91,11 +92,12 @@ def _pick_from_list(views: DataFrame, small: DataFrame, spacing: Spacing) -> Dat
         chosen = cells.take(np.concatenate([picks[view] for view in asked]))
         sites = pa.StructArray.from_arrays([c.combine_chunks() for c in chosen.columns], SITE)
         ends = np.cumsum([0, *(len(picks[view]) for view in asked)], dtype=np.int32)
-        answers = [pa.array([counts[view] for view in asked]), pa.ListArray.from_arrays(ends, sites)]
+        in_view = pa.array([counts[view] for view in asked])
+        answers = [in_view, pa.ListArray.from_arrays(ends, sites)]
         return pa.StructArray.from_arrays(answers, ["n_candidates", "sites"])
 
     spread = views.repartition(shuffle_partitions(spark), *views.columns)
-    answered = spread.select("*", sites_in_view(*VIEW).alias("_answer"))
+    answered = evaluate_once(spread, _answer=sites_in_view(*VIEW))
     listed = answered.select(
         *views.columns, "_answer.n_candidates", F.posexplode("_answer.sites").alias("_at", "_site")
     )
@@ -105,8 +107,8 @@ def _pick_from_list(views: DataFrame, small: DataFrame, spacing: Spacing) -> Dat
 def _pick_from_tiles(views: DataFrame, cells: Dimension, spacing: Spacing) -> DataFrame:
     """Answer distinct views from a grid too large to broadcast, by joining on the tiles in view."""
     per_side = max(1, round((cells.n_rows / _CELLS_PER_TILE) ** 0.5))
-    extent = cells.rows.agg(*[F.struct(F.min(axis), F.max(axis)) for axis in ("lat", "lon")]).first()
     tiled = cells.rows
+    extent = tiled.agg(*[F.struct(F.min(axis), F.max(axis)) for axis in ("lat", "lon")]).first()
     for axis, (low, high) in zip(("lat", "lon"), extent, strict=True):
         low, high = low or 0.0, high or 0.0
         size = (high - low) / per_side or 1.0

@@ -31,7 +31,7 @@ _WIND_STEP_MINUTES = 5
 
 
 def usable_deliveries(archive: DataFrame, region: Region) -> DataFrame:
-    """The region's unflagged outdoor rows with their slot `ts`, repeats included; also on streams."""
+    """The region's unflagged outdoor rows with their slot `ts`, repeats included."""
     usable = archive.where(
         (F.col("device_loc_typ") == OUTDOORS)
         & is_finite(LABEL)
@@ -135,7 +135,7 @@ def query_readings(
     dated = archive.withColumn("local_date", local_date("created_at", region.zone))
     dated = dated.withColumn("local_month", month_of("local_date"))
     table = Store(spark, out_dir).table(f"archive_by_{period}", period)
-    stored = table.replace(dated, in_time_order=True)
+    stored = table.replace(dated)
     found = outdoor_slice(stored, "created_at", box, dates, hours, region.zone)
     measures = (LABEL, "temperature", "humidity")
     return only_finite(found, measures).select(

@@ -49,7 +49,8 @@ def sample_readings(
 ) -> DataFrame:
     """A repeatable uniform sample of the readings, of an exact size."""
     readings = clean_readings(spark, data_dir, region=region)
-    return sample_exactly(readings.select("entry_id", "sensor_id", "ts", LABEL), "entry_id", n, seed)
+    entries = readings.select("entry_id", "sensor_id", "ts", LABEL)
+    return sample_exactly(entries, "entry_id", n, seed)
 
 
 def trim_outliers(

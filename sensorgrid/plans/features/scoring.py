@@ -95,7 +95,8 @@ def _hours_of_run(
 
 def with_station_values(frame: DataFrame, stations: Stations, hours: ScoringHours) -> DataFrame:
     """Add the PM2.5 of each row's `closest_site` and the wind of its `closest_station` at `ts`."""
-    station, site = F.col("wban_number").alias("closest_station"), F.col("site").alias("closest_site")
+    station = F.col("wban_number").alias("closest_station")
+    site = F.col("site").alias("closest_site")
     vector = [value.alias(name) for name, value in wind_vector().items()]
     wind = stations.wind.reports.narrowed(
         lambda reports: reports.where(hours.span("ts")).select(station, "ts", *vector)
@@ -163,7 +164,7 @@ def cell_hour_stations(
 def cell_hour_climate(
     spark: SparkSession, data_dir: str, *, dates: Dates | None = None, region: Region = STUDY_REGION
 ) -> DataFrame:
-    """Each land cell's hourly climate from its nearest reporting sensor, by default the newest day."""
+    """Each land cell's hourly climate from its nearest sensors, by default on the newest day."""
 
     def listing_cells() -> DataFrame:
         ids = F.col("sensors.sensor_id").alias("nearest_sensors")

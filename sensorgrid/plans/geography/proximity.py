@@ -40,7 +40,7 @@ def cells_with_sensors(
 ) -> DataFrame:
     """The land cells with an array of the k nearest `sensors` of the region.
 
-    Sensors that share a position, such as a device's two units, count as the one with the lowest id.
+    Of sensors that share a position, such as a device's two units, only the lowest id counts.
     """
     local = _standing_sensors(spark, data_dir).where(region.box.holds(edges=True))
     sensors = first_per_key(local, ["lat", "lon"], "sensor_id")

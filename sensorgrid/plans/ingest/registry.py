@@ -97,7 +97,7 @@ def ingest_snapshots(
     unreadable = F.count_if(~F.col("stats_readable")).alias("unreadable_stats")
     records = records.observe(counts, F.count("*").alias("records"), unreadable)
     table = Store(spark, out_dir).table("snapshots", "poll_date")
-    stored = table.replace(records, in_time_order=True)
+    stored = table.replace(records)
     report("snapshots ingested", **counts.get)
     identity = ("record_id", "sensor_id", "poll_ts", "last_seen", "lat", "lon")
     return stored.select(*identity, *TEXT_MEASURES, *STAT_MEANS.values(), *STAT_TIMES.values())

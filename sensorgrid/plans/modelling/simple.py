@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.arrays import widen
+from sensorgrid.functions.numbers import round_noise
 from sensorgrid.models.metrics import error_measures, predict_mean
 from sensorgrid.models.nearest_readings import NearestReadings
 from sensorgrid.models.regressors import coefficients, fit, linear
@@ -55,7 +56,7 @@ def baseline_metrics(
     scored = against_label(predict_mean(labels, of_dataset(labels, TRAIN), LABEL), "dataset")
     return error_measures(scored, ["dataset", "predicted"]).select(
         *("dataset", "n", "predicted", "mse", "rmse", "mae"),
-        *(F.round("r2", 9).alias("r2"), "msle", "mape"),
+        *(round_noise("r2").alias("r2"), "msle", "mape"),
     )
 
 

@@ -98,7 +98,10 @@ def compare_models(
         "forest": predict(forest, rows),
         "boosted": predict(boosted, rows),
     }
-    scored = [against_label(p, "dataset").withColumn("model", F.lit(m)) for m, p in predictions.items()]
+    scored = [
+        against_label(predicted, "dataset").withColumn("model", F.lit(model))
+        for model, predicted in predictions.items()
+    ]
     baseline = F.max(F.when(F.col("model") == "mean", F.col("rmse")))
     return error_measures(union_all(*scored), ["model", "dataset"]).select(
         *("model", "dataset", "n"),

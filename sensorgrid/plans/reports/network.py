@@ -36,7 +36,10 @@ def poll_changes(snapshots: DataFrame) -> DataFrame:
     those that name the poll just before are the sensors that both have in common.
     """
     records = snapshots.select(
-        "record_id", "sensor_id", poll_time().alias("poll_ts"), from_epoch("last_seen").alias("seen")
+        "record_id",
+        "sensor_id",
+        poll_time().alias("poll_ts"),
+        from_epoch("last_seen").alias("seen"),
     )
     listings = last_per_key(records.dropna(subset="poll_ts"), ["sensor_id", "poll_ts"], "record_id")
     sensor = Window.partitionBy("sensor_id").orderBy("poll_ts")

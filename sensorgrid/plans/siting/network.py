@@ -111,7 +111,7 @@ def plan_network(
     dates: Dates = ALL_DATES,
     region: Region = STUDY_REGION,
 ) -> DataFrame:
-    """From the raw tables to advice: train, score the grid and recommend sites for every request."""
+    """From raw tables to advice: train, score the grid and recommend sites for every request."""
     store = Store(spark, out_dir)
     predict_grid(spark, data_dir, store.root, dates=dates, region=region)
     return advise(spark, data_dir, store, region)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorgrid.functions.numbers import round_noise
 from sensorgrid.operators.imputation import min_max_scale
 from sensorgrid.operators.neighborhood import CELL, RADIUS, convolve
 from sensorgrid.operators.selection import SITE, Spacing, best_first, pick_sites
@@ -16,9 +17,6 @@ from sensorgrid.sources.tables import raw_table
 SCORE_WEIGHTS = {"preds_scaled": 0.8, "lonely_scaled": 0.2}
 SPACING_DEGREES = 0.02
 
-# Scores are rounded so that noise from the order of summing cannot decide between equal cells.
-_DECIMALS = 9
-
 
 def score_cells(summary: DataFrame, box: Box) -> DataFrame:
     """Score the cells inside a box from 0 to 1. Both parts are scaled over the whole summary."""
@@ -27,7 +25,7 @@ def score_cells(summary: DataFrame, box: Box) -> DataFrame:
     )
     parts = {name: F.col(name) for name in SCORE_WEIGHTS}
     parts["score"] = sum(weight * F.col(name) for name, weight in SCORE_WEIGHTS.items())
-    rounded = [F.round(value, _DECIMALS).alias(name) for name, value in parts.items()]
+    rounded = [round_noise(value).alias(name) for name, value in parts.items()]
     return scaled.where(box.holds()).select(*CELL, "lat", "lon", *rounded)
 
 

@@ -27,6 +27,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -95,7 +96,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_folder(spark, "step")
-    df.write.parquet(path)
+    df.write.options(**files.parquet_options(df.schema)).parquet(path)
     files.remove_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 

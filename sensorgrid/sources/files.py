@@ -1,6 +1,13 @@
-"""The few file-system calls that tables need, on any storage that Spark can reach."""
+"""How Parquet is written, and the few file-system calls that tables need, on any storage."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import DoubleType, StructType
+
+
+def parquet_options(schema: StructType) -> dict[str, str]:
+    """Zstandard, and no dictionaries for doubles, for which they cost more time than they save."""
+    doubles = [field.name for field in schema if field.dataType == DoubleType()]
+    return {"compression": "zstd"} | {f"parquet.enable.dictionary#{n}": "false" for n in doubles}
 
 
 def _locate(spark: SparkSession, path: str):

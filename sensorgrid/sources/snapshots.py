@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from sensorgrid.functions import ColumnOrName
 from sensorgrid.functions.clock import from_epoch, parse_time
-from sensorgrid.functions.numbers import parse_long, parse_number
+from sensorgrid.functions.numbers import finite, parse_number
 from sensorgrid.functions.text import parse_json
 from sensorgrid.operators.shaping import evaluate_once
 from sensorgrid.scope import Dates
@@ -67,7 +67,7 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
 
     Unreadable statistics never cost a row: their columns are null and `stats_readable` is false.
     """
-    members = ",".join(f"{member}:string" for member in STAT_MEANS | STAT_TIMES)
+    members = ",".join(f"{member}:double" for member in STAT_MEANS | STAT_TIMES)
     parsed = parse_json("stats", f"struct<{members}>", python_literals=True)
     stats = F.col("stats")
     return (
@@ -75,8 +75,8 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
         .withColumns(
             {"poll_ts": poll_time(), "last_seen": from_epoch("last_seen")}
             | {name: parse_number(name) for name in TEXT_MEASURES}
-            | {name: parse_number(stats[member]) for member, name in STAT_MEANS.items()}
-            | {name: parse_long(stats[member]) for member, name in STAT_TIMES.items()}
+            | {name: finite(stats[member]) for member, name in STAT_MEANS.items()}
+            | {name: stats[member].try_cast("bigint") for member, name in STAT_TIMES.items()}
             | {"stats_readable": stats.isNotNull()}
         )
         .drop("stats")

@@ -18,6 +18,10 @@ from sensorgrid.runtime import fresh_folder, materialize, no_rows
 from sensorgrid.sources import files
 from sensorgrid.sources.tables import read_table, write_table
 
+# Each task writes a file per period that it holds. A run over hundreds of periods gets fewer and
+# larger files, at the price of one more shuffle, with this setting 'true'.
+REGROUP_SETTING = "spark.sensorgrid.regroupWrites"
+
 _VERSION = re.compile(r"v\d{6}")
 _COMPLETE = "_PUBLISHED"
 
@@ -48,13 +52,9 @@ class PeriodTable:
         names = [name for name in files.names_in(self.spark, self.path) if name.startswith(prefix)]
         return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
 
-    def replace(self, df: DataFrame, *, in_time_order: bool = False) -> DataFrame:
-        """Replace the periods in which `df` has rows, leave the others, and return the table.
-
-        Rows are first regrouped by period, large periods being split over several tasks, so that
-        the files are of a good size. Input that is `in_time_order` needs no such shuffle.
-        """
-        self._write(df if in_time_order else df.hint("rebalance", *self.periods), "overwrite")
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Replace the periods in which `df` has rows, leave the others, and return the table."""
+        self._write(df, "overwrite")
         return self.read(df.schema)
 
     def append_new(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,7 +67,7 @@ class PeriodTable:
             df = materialize(df)
             stored = self.read(df.schema).where(self.touched_by(df)).select(*keys)
             df = df.join(stored, [df[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
-        self._write(df.hint("rebalance", *self.periods), "append")
+        self._write(df, "append")
         return self.read(df.schema)
 
     def touched_by(self, df: DataFrame) -> Column:
@@ -78,7 +78,10 @@ class PeriodTable:
         return reduce(operator.and_, [F.col(name).isin(values[name]) for name in self.periods])
 
     def _write(self, df: DataFrame, mode: str) -> None:
-        writer = df.write.options(partitionOverwriteMode="dynamic", compression="zstd")
+        if self.spark.conf.get(REGROUP_SETTING, "false") == "true":
+            df = df.hint("rebalance", *self.periods)
+        writer = df.write.options(**files.parquet_options(df.schema))
+        writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.mode(mode).partitionBy(*self.periods).parquet(self.path)
 
 

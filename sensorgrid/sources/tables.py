@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from sensorgrid.operators.ranking import running_total
+from sensorgrid.sources.files import parquet_options
 from sensorgrid.sources.schemas import RAW_SCHEMAS
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
@@ -15,7 +16,6 @@ _READ_OPTIONS = {
     "csv": _CSV_DIALECT | {"multiLine": "true", "nullValue": "\0"},
 }
 _WRITE_OPTIONS = {
-    "parquet": {"compression": "zstd"},
     "json": {"timeZone": "UTC", "ignoreNullFields": "false"},
     "csv": _CSV_DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
@@ -51,7 +51,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a table to a new folder. In CSV, nested columns become JSON text."""
     if fmt == "csv":
         df = df.withColumns({f.name: F.to_json(f.name) for f in _nested_fields(df.schema)})
-    df.write.format(fmt).options(**_WRITE_OPTIONS[fmt]).save(path)
+    options = parquet_options(df.schema) if fmt == "parquet" else _WRITE_OPTIONS[fmt]
+    df.write.format(fmt).options(**options).save(path)
 
 
 def raw_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:

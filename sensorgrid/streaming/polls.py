@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sensorgrid.functions.clock import local_hour
 from sensorgrid.plans.ingest.registry import dated_snapshots, registry_records, same_day_reports
 from sensorgrid.scope import STUDY_REGION, Region
+from sensorgrid.sources.files import parquet_options
 from sensorgrid.sources.store import Store
 from sensorgrid.sources.tables import raw_stream
 from sensorgrid.streaming.batches import keep_current, run
@@ -42,8 +43,8 @@ def stream_snapshots(
     store, name = Store(spark, out_dir), "live_snapshots"
     table = store.table(name, "poll_date")
     records = dated_snapshots(raw_stream(spark, data_dir, "sensor_snapshots"), region.zone)
-    writer = records.writeStream.format("parquet").options(path=table.path, compression="zstd")
-    run(writer.partitionBy(*table.periods), store, name, every)
+    writer = records.writeStream.format("parquet").options(**parquet_options(records.schema))
+    run(writer.option("path", table.path).partitionBy(*table.periods), store, name, every)
     return table.read(records.schema).select(
         *("record_id", "sensor_id", "poll_ts", "last_seen"),
         *("pm2_5_value", "avg_10m", "since_modified_ms"),

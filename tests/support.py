@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -10,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,6 +48,14 @@ def land(data_dir: Path, name: str, rows: Sequence[Mapping] | pa.Table) -> None:
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def link_tables(source: str, data_dir: Path) -> None:
+    """Complete a folder of raw tables with those of another."""
+    for name in RAW_SCHEMAS:
+        table = data_dir / f"{name}.parquet"
+        if not table.exists():
+            table.symlink_to(Path(source) / table.name)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change settings of the session for a while."""
@@ -62,6 +72,19 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def run_ahead(
+    request: pytest.FixtureRequest, run: Callable[[str], object]
+) -> Iterator[dict[str, Future]]:
+    """For a fixture: start `run` for the `job` of every selected test that uses it, a few at once.
+
+    On small tables a job mostly waits for short stages, so several share the cores well.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, job) for job in (test.callspec.params["job"] for test in tests)}
+    pool.shutdown(cancel_futures=True)
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan; after an action on `df` itself, the one that was finally run."""
     return df._jdf.queryExecution().executedPlan().toString()
