@@ -64,6 +64,7 @@ from sensorgrid.plans.ingest.weather import (
 from sensorgrid.plans.modelling.explain import (
     grouped_importance,
     impurity_importance,
+    lag_and_image_ablation,
     neighbor_ablation,
     patch_components,
     permutation_importance,
@@ -76,6 +77,7 @@ from sensorgrid.plans.modelling.simple import (
     train_least_squares,
 )
 from sensorgrid.plans.modelling.trees import (
+    calibration_report,
     compare_models,
     residual_report,
     train_boosted_trees,
@@ -87,12 +89,15 @@ from sensorgrid.plans.reports.deliveries import (
     feed_fetch_report,
     key_audit,
     pollutants_per_site,
+    reports_per_station,
     weather_field_usage,
     weather_file_report,
 )
 from sensorgrid.plans.reports.network import (
     correlation_matrix,
     profile_categorical,
+    profile_polled_measures,
+    sensors_by_location_type,
     sensors_per_metro,
     snapshot_diff,
     top_places,
@@ -128,6 +133,7 @@ __all__ = [
     "baseline_metrics",
     "build_grid",
     "calendar_features",
+    "calibration_report",
     "cell_hour_climate",
     "cell_hour_stations",
     "cell_time_means",
@@ -154,6 +160,7 @@ __all__ = [
     "key_audit",
     "knn_k_sweep",
     "knn_virtual_sensor",
+    "lag_and_image_ablation",
     "lagged_neighbor_ring",
     "lasso_feature_selection",
     "latest_registry",
@@ -175,15 +182,18 @@ __all__ = [
     "prediction_histogram",
     "profile_categorical",
     "profile_numeric",
+    "profile_polled_measures",
     "query_readings",
     "raster_patches",
     "recommend_sites",
     "recommend_sites_rescored",
     "refresh_addresses",
+    "reports_per_station",
     "residual_report",
     "sample_readings",
     "scoring_features",
     "sensor_terrain",
+    "sensors_by_location_type",
     "sensors_in_areas",
     "sensors_per_metro",
     "sensors_within_radius",

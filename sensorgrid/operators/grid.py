@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +53,6 @@ def with_cell(points: DataFrame, grid: Grid) -> DataFrame:
 
 def cells_by_hour(cells: DataFrame, epoch_seconds: Sequence[int]) -> DataFrame:
     """Repeat every cell for each `ts` of a short calendar, spread over the cluster first."""
-    listed = ",".join(str(second) for second in epoch_seconds)
-    calendar = F.from_json(F.lit(f"[{listed}]"), "array<bigint>")
+    calendar = F.lit(np.array(epoch_seconds, dtype=np.int64))
     spread = cells.repartition(shuffle_partitions(cells.sparkSession), "x", "y")
     return spread.withColumn("ts", F.explode(calendar)).withColumn("ts", F.timestamp_seconds("ts"))

@@ -10,8 +10,11 @@ from sensorgrid.functions.arrays import widen
 from sensorgrid.functions.numbers import finite
 from sensorgrid.operators.ranking import exact_quantiles
 from sensorgrid.operators.shaping import only_finite
+from sensorgrid.runtime import small_table
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+_KLL_SIZE = 65_535
+_MERGE_GROUPS = 512
 
 
 def _record(**fields: Column | str | float) -> Column:
@@ -49,9 +52,8 @@ def describe_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     texts = df.select([F.col(name).cast("string") for name in columns])
     values = texts.unpivot([], list(columns), "column_name", "value").dropna()
     counts = values.groupBy("column_name", "value").count()
-    none = _rows_of(
-        df.sparkSession.range(1), [_record(column_name=name, count=0) for name in columns]
-    )
+    zeros = [(name, 0) for name in columns]
+    none = small_table(df.sparkSession, zeros, "column_name string, count bigint")
     return counts.unionByName(none, allowMissingColumns=True).groupBy("column_name").agg(
         F.sum("count").alias("n"),
         F.count("value").alias("n_distinct"),
@@ -60,22 +62,36 @@ def describe_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _share_of_tasks() -> Column:
+    """Groups the tasks' sketches for a first merge, so that no single task merges them all."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("_tasks")
+
+
 def estimate_quantiles(
-    df: DataFrame, columns: Sequence[str], per_mille: Sequence[int], rank_error: float
+    df: DataFrame, columns: Sequence[str], per_mille: Sequence[int]
 ) -> DataFrame:
-    """Per column and `per_mille`, a finite value whose rank is off by `rank_error` * n at most."""
+    """Per column and `per_mille`: the number `n` of finite values, and one of them as `estimate`.
+
+    It comes from the largest KLL sketch there is, whose rank error has a deviation of about
+    0.00002 n.
+    """
     values = df.unpivot([], list(columns), "column_name", "value")
-    none = _rows_of(df.sparkSession.range(1), [_record(column_name=name) for name in columns])
     value = finite("value")
-    sketch = F.percentile_approx(value, [p / 1000 for p in per_mille], round(2 / rank_error))
-    sketched = (
-        values.unionByName(none, allowMissingColumns=True)
+    sketches = (
+        values.groupBy("column_name", _share_of_tasks())
+        .agg(F.count(value).alias("n"), F.kll_sketch_agg_double(value, _KLL_SIZE).alias("sketch"))
         .groupBy("column_name")
-        .agg(F.count(value).alias("n"), sketch.alias("estimates"))
+        .agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
+    )
+    ranks = F.lit([p / 1000 for p in per_mille])
+    estimates = F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", ranks))
+    asked = [(name, p, at) for name in columns for at, p in enumerate(per_mille)]
+    return (
+        small_table(df.sparkSession, asked, "column_name string, per_mille int, at int")
+        .join(sketches.select("column_name", "n", estimates.alias("all")), "column_name", "left")
+        .select("column_name", "per_mille", "n", F.get("all", "at").alias("estimate"))
+        .fillna(0, ["n"])
     )
-    listed = sketched.select("*", F.posexplode(F.lit(list(per_mille))).alias("at", "per_mille"))
-    estimate = F.get("estimates", "at").alias("estimate")
-    return listed.select("column_name", "per_mille", "n", estimate)
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -166,11 +182,11 @@ def estimate_distinct(
     Theta sketches keep the 2 ** `log_size` lowest hashes, so they are exact up to that many values
     and do not depend on repeats or row order. The total merges the periods' sketches.
     """
-    sketches = df.groupBy(period.alias("period")).agg(
+    sketches = df.groupBy(period.alias("period"), _share_of_tasks()).agg(
         F.count("*").alias("n_rows"),
         *[F.theta_sketch_agg(value, log_size).alias(name) for name, value in values.items()],
     )
-    total = df.sparkSession.range(1).select(F.lit("all").alias("period"), F.lit(0).alias("n_rows"))
+    total = small_table(df.sparkSession, [("all", 0)], "period string, n_rows bigint")
     periods = F.array(F.col("period").cast("string"), F.lit("all"))
     counted = sketches.withColumn("period", F.explode(periods))
     return counted.unionByName(total, allowMissingColumns=True).groupBy("period").agg(

@@ -68,8 +68,10 @@ def sample_exactly(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     Digests are uniform, so a cut-off on them leaves little more than `n` rows to sort. In the
     unlikely case that it leaves too few, the cut-off is doubled.
     """
-    place = digest(key, seed)
-    share = (n + 6 * math.sqrt(n) + 20) / max(df.count(), 1)
+    n_rows, place = df.count(), digest(key, seed)
+    if n_rows <= n:
+        return df
+    share = (n + 6 * math.sqrt(n) + 20) / n_rows
     while share < 1:
         cutoff = f"{int(share * 16**_PREFIX_DIGITS):0{_PREFIX_DIGITS}x}"
         lowest = Dimension.of(df.where(place < cutoff))

@@ -14,7 +14,7 @@ from sensorgrid.operators.nearest import DEGREES, Neighbors
 from sensorgrid.operators.shaping import only_finite, union_all
 from sensorgrid.operators.temporal import with_latest_report_time
 from sensorgrid.plans.facts.live import OUTDOORS
-from sensorgrid.plans.facts.stations import Stations
+from sensorgrid.plans.facts.stations import MODEL_MONITOR, MODEL_WIND, Stations
 from sensorgrid.plans.ingest.feeds import live_readings
 from sensorgrid.plans.ingest.monitors import monitor_steps
 from sensorgrid.plans.ingest.weather import read_wind
@@ -54,12 +54,11 @@ def usable_readings(archive: DataFrame, region: Region) -> DataFrame:
 
 def matched_readings(readings: DataFrame, stations: Stations, zone: str) -> DataFrame:
     """Add the wind and PM2.5 of the nearest stations among those that reported that day."""
-    wind = ("wind_direction", "wind_speed", "sys_maint_reqd")
     dated = readings.withColumn("local_date", local_date("ts", zone))
-    return stations.match(dated, wind, ["monitor_pm25"]).select(
+    return stations.match(dated).select(
         *readings.columns,
-        *("wban_number", F.col("station_distance").alias("station_km"), *wind),
-        *("site", F.col("site_distance").alias("site_km"), "monitor_pm25"),
+        *("wban_number", F.col("station_distance").alias("station_km"), *MODEL_WIND),
+        *("site", F.col("site_distance").alias("site_km"), *MODEL_MONITOR),
     )
 
 
@@ -135,8 +134,8 @@ def query_readings(
     dated = archive.withColumn("local_date", local_date("created_at", region.zone))
     dated = dated.withColumn("local_month", month_of("local_date"))
     table = Store(spark, out_dir).table(f"archive_by_{period}", period)
-    stored = table.replace(dated)
-    found = outdoor_slice(stored, "created_at", box, dates, hours, region.zone)
+    table.overwrite(dated)
+    found = outdoor_slice(table.read(dated.schema), "created_at", box, dates, hours, region.zone)
     measures = (LABEL, "temperature", "humidity")
     return only_finite(found, measures).select(
         "entry_id", "sensor_id", "created_at", "local_date", "local_hour", "lat", "lon", *measures

@@ -84,13 +84,13 @@ def read_context(
     registry, stations = in_parallel(
         spark,
         lambda: Registry.read(spark, data_dir, region, dates),
-        lambda: Stations.read(spark, data_dir, region, dates),
+        lambda: Stations.read(spark, data_dir, region, WIND_FIELDS, MONITOR_FIELDS, dates),
     )
     return registry, stations
 
 
 def _with_stations(described: DataFrame, stations: Stations) -> DataFrame:
-    matched = stations.match(described, WIND_FIELDS, MONITOR_FIELDS)
+    matched = stations.match(described)
     # Without any station the flags are false; a station that is merely silent leaves them unknown.
     flags = {flag: F.col("wban_number").isNotNull() & F.col(flag) for flag in _WIND_FLAGS}
     return matched.withColumns(flags).select(*FACT_COLUMNS)
@@ -150,8 +150,7 @@ def fuse_daily_facts(
 ) -> DataFrame:
     """The daily job: fuse feeds, polls, wind reports and monitors into the stored fact table."""
     table = Store(spark, out_dir).table(FACTS, "local_date")
-    stored = table.replace(read_facts(spark, data_dir, region, dates))
-    return stored.where(dates.hold()).select(
+    return table.replace(read_facts(spark, data_dir, region, dates)).select(
         *(*FACT_KEY, "local_date", "lat", "lon", "um2_5", "temperature", "humidity"),
         *("high_reading_flag", "city", "wban_number", "call_sign", "wind_data", "wind_direction"),
         *("wind_speed", "gusts", "gust_speed", "sys_maint_reqd", "site", "monitor_pm25", "aqi"),
@@ -169,7 +168,8 @@ def curate_monthly_facts(
     """Append the cleaned facts, with calendar and compass categories, to the monthly tables."""
     curated = curate(read_facts(spark, data_dir, region, dates), region.zone)
     table = Store(spark, out_dir).table("monthly_facts", "local_month")
-    stored = table.append_new(curated, FACT_KEY).where(dates.touch_month() & dates.hold())
+    table.append_new(curated, FACT_KEY)
+    stored = table.read(curated.schema).where(dates.touch_month() & dates.hold())
     return stored.select(
         *(*FACT_KEY, "local_month", "um2_5", "wind_direction", "wind_speed", "monitor_pm25"),
         *("wkday", "daytype", "timeofday", "wind_compass"),
@@ -202,14 +202,13 @@ def backfill_history(
         described = lookup(readings.where(is_past), sensors.drop("local_date"), ["sensor_id"])
         return described.withColumns(dict.fromkeys(FLAGS, F.lit(None).cast("boolean")))
 
-    described, stations = in_parallel(
-        spark,
-        described_readings,
-        lambda: Stations.read(spark, data_dir, region, dates, metric=DEGREES),
-    )
+    def past_stations() -> Stations:
+        fields = (WIND_FIELDS, MONITOR_FIELDS)
+        return Stations.read(spark, data_dir, region, *fields, dates, metric=DEGREES)
+
+    described, stations = in_parallel(spark, described_readings, past_stations)
     table = Store(spark, out_dir).table(FACTS, "local_date")
-    stored = table.replace(_with_stations(described, stations))
-    return stored.where(is_past).select(
+    return table.replace(_with_stations(described, stations)).select(
         *(*FACT_KEY, "local_date", "um2_5", "device_loc_typ", "lat", "lon", "high_reading_flag"),
         *("city", "wban_number", "wind_direction", "wind_speed", "site", "monitor_pm25"),
     )

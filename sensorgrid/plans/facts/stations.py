@@ -13,6 +13,12 @@ from sensorgrid.runtime import in_parallel
 from sensorgrid.scope import ALL_DATES, Dates, Region
 from sensorgrid.sources.tables import raw_table
 
+# What the models need to know from the two networks.
+MODEL_WIND = ("wind_direction", "wind_speed", "sys_maint_reqd")
+MODEL_MONITOR = ("monitor_pm25",)
+
+_PLACE = ("local_date", "lat", "lon")
+
 
 @dataclass(frozen=True)
 class Network:
@@ -23,16 +29,17 @@ class Network:
     search: Neighbors
 
     @classmethod
-    def of(cls, reports: DataFrame, key: str, metric: Metric, per_day: bool) -> "Network":
-        """Store the reports. With `per_day`, a station counts only on the days it reports."""
-        stored = Dimension.of(reports)
-        by = "local_date" if per_day else None
-        return cls(key, stored, Neighbors(stored.rows, [key], metric=metric, by=by))
-
-    def values_at(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    def of(
+        cls, reports: DataFrame, key: str, values: Sequence[str], metric: Metric, per_day: bool
+    ) -> "Network":
+        """Store some values. With `per_day`, a station counts only on the days that it reports."""
+        stored = Dimension.of(reports.select(key, "ts", *values, *_PLACE))
+        search = Neighbors(stored.rows, [key], metric=metric, by="local_date" if per_day else None)
+        return cls(key, stored.narrowed(lambda rows: rows.drop(*_PLACE)), search)
+
+    def values_at(self, rows: DataFrame) -> DataFrame:
         """Add what each row's station reported at exactly its `ts`; a silent one gives nulls."""
-        wanted = self.reports.narrowed(lambda reports: reports.select(self.key, "ts", *values))
-        return wanted.attach(rows, [self.key, "ts"])
+        return self.reports.attach(rows, [self.key, "ts"])
 
 
 @dataclass(frozen=True)
@@ -48,6 +55,8 @@ class Stations:
         spark: SparkSession,
         data_dir: str,
         region: Region,
+        wind_values: Sequence[str] = MODEL_WIND,
+        monitor_values: Sequence[str] = MODEL_MONITOR,
         dates: Dates = ALL_DATES,
         *,
         metric: Metric = KILOMETRES,
@@ -57,11 +66,11 @@ class Stations:
 
         def wind() -> Network:
             reports = read_wind(spark, data_dir, region, dates)
-            return Network.of(reports, "wban_number", metric, per_day)
+            return Network.of(reports, "wban_number", wind_values, metric, per_day)
 
         def monitors() -> Network:
             steps = monitor_steps(raw_table(spark, data_dir, "monitor_records"), region.zone, dates)
-            return Network.of(steps, "site", metric, per_day)
+            return Network.of(steps, "site", monitor_values, metric, per_day)
 
         return cls(*in_parallel(spark, wind, monitors))
 
@@ -70,9 +79,9 @@ class Stations:
         with_station = self.wind.search.nearest(places, at, distance="station_distance")
         return self.monitors.search.nearest(with_station, at, distance="site_distance")
 
-    def match(self, readings: DataFrame, wind: Sequence[str], monitor: Sequence[str]) -> DataFrame:
+    def match(self, readings: DataFrame) -> DataFrame:
         """Space first, then time: choose the nearest stations, then take their values at `ts`.
 
         A farther station never stands in for one that is silent at that moment.
         """
-        return self.monitors.values_at(self.wind.values_at(self.assign(readings), wind), monitor)
+        return self.monitors.values_at(self.wind.values_at(self.assign(readings)))

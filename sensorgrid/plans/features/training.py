@@ -47,7 +47,7 @@ def read_extract(
     """The `plausible_readings` of the raw tables in a folder."""
     archive = raw_table(spark, data_dir, "sensor_readings")
     readings = usable_readings(archive.where(dates.hold_instant("created_at", region.zone)), region)
-    stations = Stations.read(spark, data_dir, region, dates)
+    stations = Stations.read(spark, data_dir, region, dates=dates)
     return plausible_readings(matched_readings(readings, stations, region.zone), region.zone)
 
 
@@ -112,7 +112,7 @@ def training_extract(
     table = Store(spark, out_dir).table("training_extract", "local_month")
     stored = table.replace(extract.observe(counts, F.count("*").alias("rows")))
     report("training extract", **counts.get)
-    return stored.where(dates.touch_month())
+    return stored
 
 
 def training_table(
@@ -127,7 +127,7 @@ def training_table(
     rows = read_training_rows(spark, data_dir, region, dates.whole_months())
     table = Store(spark, out_dir).table("training_table", "local_month")
     stored = table.replace(rows.select("entry_id", "ts", LABEL, *FEATURES, "local_month"))
-    return stored.where(dates.touch_month()).drop("local_month")
+    return stored.drop("local_month")
 
 
 def train_test_tables(

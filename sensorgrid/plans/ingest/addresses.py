@@ -48,12 +48,15 @@ def refresh_addresses(
     """Add the registry's unseen positions to the stored address book, resolving only those."""
     book = Store(spark, out_dir).table("address_book")
     given = address_book(_rounded(raw_table(spark, data_dir, "addresses")))
-    known = book.append_new(given.withColumn("is_new", F.lit(False)), POSITION)
+    given = given.withColumn("is_new", F.lit(False))
+    book.append_new(given, POSITION)
 
     records = registry_records(raw_table(spark, data_dir, "sensor_snapshots"), region, dates)
-    unseen = new_keys(_rounded(records.select(*POSITION).distinct()), known, POSITION)
+    in_use = _rounded(records.select(*POSITION).distinct())
+    unseen = new_keys(in_use, book.read(given.schema), POSITION)
     resolved = resolve_places(unseen, raw_table(spark, data_dir, "zip_areas"))
-    return book.append_new(resolved.withColumn("is_new", F.lit(True)), POSITION)
+    book.append_new(resolved.withColumn("is_new", F.lit(True)), POSITION)
+    return book.read(given.schema)
 
 
 def current_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

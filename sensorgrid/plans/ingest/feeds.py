@@ -35,4 +35,4 @@ def ingest_feeds(
     table = Store(spark, out_dir).table("live_readings", "local_date")
     stored = table.replace(live_readings(payloads, region.zone, dates, counts))
     report("feed payloads", **counts.get)
-    return stored.where(dates.hold()).drop("local_date")
+    return stored.drop("local_date")

@@ -47,7 +47,9 @@ def ingest_monitors(
 ) -> DataFrame:
     """Append the hours not stored yet to the monthly tables, from Parquet, JSON or CSV."""
     hours = monitor_hours(raw_table(spark, data_dir, "monitor_records", fmt), region.zone)
-    return Store(spark, out_dir).table("monitor_hours", "local_month").append_new(hours, HOUR_KEY)
+    table = Store(spark, out_dir).table("monitor_hours", "local_month")
+    table.append_new(hours, HOUR_KEY)
+    return table.read(hours.schema)
 
 
 def interpolate_monitors(
@@ -61,4 +63,4 @@ def interpolate_monitors(
     """Store the hourly regulatory PM2.5 upsampled to the sensors' ten-minute steps."""
     steps = monitor_steps(raw_table(spark, data_dir, "monitor_records"), region.zone, dates)
     stored = Store(spark, out_dir).table("monitor_steps", "local_date").replace(steps)
-    return stored.where(dates.hold()).drop("local_date", *SITE_DETAILS)
+    return stored.drop("local_date", *SITE_DETAILS)

@@ -96,8 +96,7 @@ def ingest_snapshots(
     counts = Observation()
     unreadable = F.count_if(~F.col("stats_readable")).alias("unreadable_stats")
     records = records.observe(counts, F.count("*").alias("records"), unreadable)
-    table = Store(spark, out_dir).table("snapshots", "poll_date")
-    stored = table.replace(records)
+    stored = Store(spark, out_dir).table("snapshots", "poll_date").replace(records)
     report("snapshots ingested", **counts.get)
     identity = ("record_id", "sensor_id", "poll_ts", "last_seen", "lat", "lon")
     return stored.select(*identity, *TEXT_MEASURES, *STAT_MEANS.values(), *STAT_TIMES.values())
@@ -113,8 +112,7 @@ def consolidate_registry(
 ) -> DataFrame:
     """Store each sensor's distinct positions, channels and flags per ten minutes, by date."""
     records = registry_records(raw_table(spark, data_dir, "sensor_snapshots"), region, dates)
-    table = Store(spark, out_dir).table("registry", "local_date")
-    return table.replace(registry_states(records)).where(dates.hold())
+    return Store(spark, out_dir).table("registry", "local_date").replace(registry_states(records))
 
 
 def latest_registry(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorgrid.functions.clock import local_date
 from sensorgrid.operators.imputation import fill_wind
-from sensorgrid.operators.keyed import first_per_key, last_per_key, lookup
+from sensorgrid.operators.keyed import first_per_key, last_per_key
 from sensorgrid.runtime import materialize
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
 from sensorgrid.sources.store import Store
@@ -56,7 +56,8 @@ def wind_table(
         reports = reports.where(F.col("call_sign").isin(*call_signs))
     latest = last_per_key(reports, ["wban_number", "ts", "local_date"], "line_id")
     stations = station_positions(parse_catalog(station_lines)).where(region.weather_box.holds())
-    return lookup(latest, stations, ["wban_number"], "inner").select(
+    # Station numbers have five digits, so there are 100,000 short rows at the very most.
+    return latest.join(F.broadcast(stations), "wban_number").select(
         "wban_number", "ts", "local_date", "lat", "lon", "call_sign", *WIND, *REPORT_DETAILS
     )
 
@@ -98,8 +99,7 @@ def daily_weather(
 ) -> DataFrame:
     """Store the region's located wind reports by date, corrections replacing earlier reports."""
     table = Store(spark, out_dir).table("wind", "local_date")
-    stored = table.replace(read_wind(spark, data_dir, region, dates))
-    return stored.where(dates.hold()).drop(*REPORT_DETAILS)
+    return table.replace(read_wind(spark, data_dir, region, dates)).drop(*REPORT_DETAILS)
 
 
 def active_stations(

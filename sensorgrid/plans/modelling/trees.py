@@ -82,6 +82,15 @@ def residual_report(
     return residuals_by_band(against_label(predict(fit_forest(train), test)), band_width)
 
 
+def calibration_report(
+    spark: SparkSession, data_dir: str, *, band_width: int = 5, region: Region = STUDY_REGION
+) -> DataFrame:
+    """How far to trust an estimate of the production forest: its test errors by estimated level."""
+    train, test = read_train_and_test(spark, data_dir, region)
+    scored = against_label(predict(fit_forest(train), test))
+    return residuals_by_band(scored, band_width, of="predicted")
+
+
 def compare_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, region: Region = STUDY_REGION
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from sensorgrid.functions.clock import local_date
 from sensorgrid.operators.profiling import audit_key, column_usage, null_counts
 from sensorgrid.operators.shaping import union_all
 from sensorgrid.plans.facts.live import read_facts
+from sensorgrid.plans.ingest.weather import station_positions
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
 from sensorgrid.sources.feeds import answered, parse_payloads
 from sensorgrid.sources.monitors import monitor_hours
@@ -80,6 +81,23 @@ def weather_field_usage(spark: SparkSession, data_dir: str, *, fmt: str = "parqu
     return usage.withColumnRenamed("n_rows", "n_lines")
 
 
+def reports_per_station(
+    spark: SparkSession, data_dir: str, *, region: Region = STUDY_REGION
+) -> DataFrame:
+    """Each station's wind reports, and whether the wind table can use them or why not."""
+    reports = parse_reports(raw_table(spark, data_dir, "weather_lines")).where("is_report")
+    counts = reports.groupBy("wban_number").agg(
+        F.count("*").alias("n_reports"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    positions = station_positions(parse_catalog(raw_table(spark, data_dir, "station_lines")))
+    status = (
+        F.when(F.col("lat").isNull(), "not in catalogue")
+        .when(region.weather_box.holds(), "used")
+        .otherwise("outside region")
+    )
+    return counts.join(positions, "wban_number", "left").withColumn("status", status)
+
+
 def feed_fetch_report(
     spark: SparkSession, data_dir: str, *, region: Region = STUDY_REGION
 ) -> DataFrame:

@@ -4,12 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.clock import from_epoch
+from sensorgrid.functions.geo import has_position
 from sensorgrid.functions.numbers import parse_digits, parse_number
 from sensorgrid.operators.keyed import first_per_key, last_per_key
-from sensorgrid.operators.profiling import correlations, describe_categories, histogram
+from sensorgrid.operators.profiling import (
+    correlations,
+    describe_categories,
+    describe_numbers,
+    histogram,
+)
 from sensorgrid.operators.ranking import top_per_group
 from sensorgrid.operators.shaping import evaluate_once
 from sensorgrid.plans.ingest.addresses import current_sensors
+from sensorgrid.plans.ingest.registry import latest_records
 from sensorgrid.sources.snapshots import TEXT_MEASURES, flatten_snapshots, poll_time
 from sensorgrid.sources.tables import raw_table
 
@@ -130,16 +137,39 @@ def top_places(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
     return leading_places(current_sensors(spark, data_dir), n)
 
 
+def sensors_by_location_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current sensors stand outside, inside or unsaid, and at how many positions."""
+    sensors = latest_records(raw_table(spark, data_dir, "sensor_snapshots"))
+    return (
+        sensors.groupBy("device_loc_typ", "lat", "lon")
+        .agg(F.count("*").alias("n"), F.count("parent_id").alias("n_second"))
+        .groupBy("device_loc_typ")
+        .agg(
+            F.sum("n").alias("n_sensors"),
+            F.sum("n_second").alias("n_second_units"),
+            F.count_if(has_position()).alias("n_positions"),
+        )
+    )
+
+
 def profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the polls' text and id fields: count, distinct count and most frequent value."""
     return describe_categories(raw_table(spark, data_dir, "sensor_snapshots"), CATEGORICAL_FIELDS)
 
 
+def _polled_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    texts = raw_table(spark, data_dir, "sensor_snapshots").select(*TEXT_MEASURES)
+    return evaluate_once(texts, **{name: parse_number(name) for name in TEXT_MEASURES})
+
+
+def profile_polled_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the measures that the polls deliver as text, with how many are not numbers."""
+    return describe_numbers(_polled_measures(spark, data_dir), TEXT_MEASURES)
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate particulate level, temperature, humidity and pressure over all polled records."""
-    texts = raw_table(spark, data_dir, "sensor_snapshots").select(*TEXT_MEASURES)
-    numbers = evaluate_once(texts, **{name: parse_number(name) for name in TEXT_MEASURES})
-    return correlations(numbers, TEXT_MEASURES)
+    return correlations(_polled_measures(spark, data_dir), TEXT_MEASURES)
 
 
 def update_interval_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,11 +34,11 @@ def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_numbers(raw_table(spark, data_dir, "sensor_readings"), ARCHIVE_MEASURES)
 
 
-def approx_quantiles(spark: SparkSession, data_dir: str, *, rank_error: float = 1e-4) -> DataFrame:
+def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and outlier cut points of the air and climate measures in one pass."""
     measures = [name for name in ARCHIVE_MEASURES if name != "rssi"]
     archive = raw_table(spark, data_dir, "sensor_readings")
-    return estimate_quantiles(archive, measures, PER_MILLE, rank_error)
+    return estimate_quantiles(archive, measures, PER_MILLE)
 
 
 def approx_daily_distinct(

@@ -4,8 +4,10 @@ import logging
 import pickle
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -19,7 +21,7 @@ from sensorgrid.sources import files
 log = logging.getLogger("sensorgrid")
 
 BROADCAST_SETTING = "spark.sensorgrid.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 2**20
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,6 +33,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -92,19 +96,33 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a table in the shared folder and read it from there.
 
     This cuts the lineage in a way that survives lost executors, and later steps read only the
-    columns they use. The table is removed when the application ends.
+    columns they use. The table is removed when the application, or its `scratch_scope`, ends.
     """
     spark = df.sparkSession
-    path = fresh_folder(spark, "step")
-    df.write.options(**files.parquet_options(df.schema)).parquet(path)
-    files.remove_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    own_folder = fresh_folder(spark, "step")
+    try:
+        df.write.options(**files.parquet_options(df.schema)).parquet(own_folder)
+    finally:
+        if scope := _scratch_scope.get():
+            scope.callback(files.remove_now, spark, own_folder)
+        else:
+            files.remove_at_exit(spark, own_folder)
+    return spark.read.schema(df.schema).parquet(own_folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that `materialize` makes within a block as soon as the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
 
 

@@ -35,6 +35,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def remove_now(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this application created and no longer reads."""
+    system, location = _locate(spark, own_folder)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this application has just created removed when it ends."""
     system, location = _locate(spark, own_folder)

@@ -3,14 +3,13 @@
 Both kinds expect one writer at a time and can be written again after a stop.
 """
 
-import operator
+import random
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +21,10 @@ from sensorgrid.sources.tables import read_table, write_table
 # larger files, at the price of one more shuffle, with this setting 'true'.
 REGROUP_SETTING = "spark.sensorgrid.regroupWrites"
 
+# The values of a table's period columns, or of the leading ones. The calendar bounds their number.
+Period = tuple
+
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _VERSION = re.compile(r"v\d{6}")
 _COMPLETE = "_PUBLISHED"
 
@@ -32,57 +35,70 @@ class PeriodTable:
 
     spark: SparkSession
     path: str
-    periods: tuple[str, ...]
-
-    def exists(self) -> bool:
-        """Whether the table was ever written to."""
-        return files.exists(self.spark, self.path)
+    by: tuple[str, ...]
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The stored rows, or none. A filter on the periods keeps other folders from being read."""
+    def read(self, schema: StructType | str, periods: Iterable[Period] = ((),)) -> DataFrame:
+        """The stored rows, or only those of some periods, whose folders alone are then listed."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        if not self.exists():
+        wanted = sorted({self._folder(period) for period in periods})
+        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
+        if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*schema.names)
 
     def dates(self) -> list[date]:
         """The stored dates of a table by date, from its folder names alone."""
-        prefix = f"{self.periods[0]}="
-        names = [name for name in files.names_in(self.spark, self.path) if name.startswith(prefix)]
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
+        pattern = re.compile(rf"{self.by[0]}=(\d{{4}}-\d\d-\d\d)")
+        matches = map(pattern.fullmatch, files.names_in(self.spark, self.path))
+        return [date.fromisoformat(match[1]) for match in matches if match]
+
+    def overwrite(self, df: DataFrame) -> list[Period]:
+        """Replace the periods in which `df` has rows, leave the others, and say which they were."""
+        watched, periods = self._watched(df)
+        self._write(watched, "overwrite")
+        return periods()
 
     def replace(self, df: DataFrame) -> DataFrame:
-        """Replace the periods in which `df` has rows, leave the others, and return the table."""
-        self._write(df, "overwrite")
-        return self.read(df.schema)
+        """`overwrite` the periods of `df` and return its rows as they are now stored."""
+        return self.read(df.schema, self.overwrite(df))
 
-    def append_new(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Append the rows whose key is not stored yet and return the table.
+    def append_new(self, df: DataFrame, keys: Sequence[str]) -> None:
+        """Append the rows whose key is not stored yet, creating the table if it is absent.
 
         `df` has one row per key, a key belongs to one period, and nulls in a key equal nulls. Only
         the periods that `df` touches are read, and stored files are never changed.
         """
-        if self.exists():
-            df = materialize(df)
-            stored = self.read(df.schema).where(self.touched_by(df)).select(*keys)
+        if files.exists(self.spark, self.path):
+            watched, periods = self._watched(df)
+            df = materialize(watched)
+            stored = self.read(df.schema, periods()).select(*keys)
             df = df.join(stored, [df[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
         self._write(df, "append")
-        return self.read(df.schema)
 
-    def touched_by(self, df: DataFrame) -> Column:
-        """A filter for the periods in which `df` has rows; the calendar bounds their number."""
-        if not self.periods:
-            return F.lit(True)
-        values = df.agg(*[F.collect_set(period).alias(period) for period in self.periods]).first()
-        return reduce(operator.and_, [F.col(name).isin(values[name]) for name in self.periods])
+    def _folder(self, period: Period) -> str:
+        values = (_NULL_FOLDER if value is None else value for value in period)
+        return "/".join([self.path, *(f"{n}={v}" for n, v in zip(self.by, values, strict=False))])
+
+    def _watched(self, df: DataFrame) -> tuple[DataFrame, Callable[[], list[Period]]]:
+        """The same rows, and a function that tells their periods once they have been written."""
+        if not self.by:
+            return df, lambda: [()]
+        seen = Observation()
+        watched = df.observe(seen, F.collect_set(F.struct(*self.by)).alias("periods"))
+        return watched, lambda: [tuple(period) for period in seen.get["periods"]]
 
     def _write(self, df: DataFrame, mode: str) -> None:
         if self.spark.conf.get(REGROUP_SETTING, "false") == "true":
-            df = df.hint("rebalance", *self.periods)
-        writer = df.write.options(**files.parquet_options(df.schema))
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.mode(mode).partitionBy(*self.periods).parquet(self.path)
+            df = df.hint("rebalance", *self.by)
+        options = files.parquet_options(df.schema) | {
+            "partitionOverwriteMode": "dynamic",
+            # All jobs stage their files as attempt 0 by default, so an append would also commit
+            # whatever a killed one had left there.
+            "mapreduce.job.application.attempt.id": str(random.SystemRandom().randrange(1, 2**31)),
+        }
+        df.write.options(**options).mode(mode).partitionBy(*self.by).parquet(self.path)
 
 
 class Store:
@@ -101,9 +117,9 @@ class Store:
         """The folder of a table or product."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, *periods: str) -> PeriodTable:
+    def table(self, name: str, *by: str) -> PeriodTable:
         """The table of that name, stored by the given period columns."""
-        return PeriodTable(self.spark, self.path(name), periods)
+        return PeriodTable(self.spark, self.path(name), by)
 
     def publish(self, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
         """Publish a table as the new version of a product and return it as read from there."""
@@ -139,5 +155,5 @@ def read_latest(copies: Sequence[PeriodTable], schema: StructType | str, as_of:
     for table in copies:
         days = [day for day in table.dates() if day <= as_of]
         if days:
-            return table.read(schema).where(F.col(table.periods[0]) == max(days))
+            return table.read(schema, [(max(days),)])
     raise FileNotFoundError(f"no day up to {as_of} in {[table.path for table in copies]}")

@@ -6,68 +6,78 @@ and the periods that it touches are rebuilt from the log. A batch that is replay
 overwrites its own entries and rebuilds the same periods, and no other entry is ever rewritten.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from sensorgrid.runtime import no_rows
-from sensorgrid.sources.store import PeriodTable, Store
+from sensorgrid.runtime import no_rows, scratch_scope
+from sensorgrid.sources.files import parquet_options
+from sensorgrid.sources.store import Period, PeriodTable
 
 
-def run(writer: DataStreamWriter, store: Store, name: str, every: str | None = None) -> None:
-    """Run a stream, with its progress saved in the store, until it has caught up or is stopped."""
+def _run(writer: DataStreamWriter, table: PeriodTable, every: str | None) -> None:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", store.path(f"progress/{name}"))
+    writer = writer.option("checkpointLocation", f"{table.path}.progress")
     writer.trigger(**trigger).start().awaitTermination()
 
 
-@dataclass(frozen=True)
-class BatchLog:
-    """What every batch of a stream has contributed, stored by period and batch."""
+def append_all(stream: DataFrame, table: PeriodTable, every: str | None) -> None:
+    """Append every row of a stream to a table, exactly once, through Spark's own file sink."""
+    writer = stream.writeStream.format("parquet").options(**parquet_options(stream.schema))
+    _run(writer.option("path", table.path).partitionBy(*table.by), table, every)
 
-    store: Store
-    name: str
-    periods: Sequence[str]
 
-    def record(self, reduced: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Log a batch. Returns its entries and all entries, of which a filter reads few periods."""
-        table = self.store.table(f"log/{self.name}", *self.periods, "batch_id")
-        logged = table.replace(reduced.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        return logged.where(F.col("batch_id") == batch_id).drop("batch_id"), logged.drop("batch_id")
+def for_each_batch(
+    stream: DataFrame,
+    update: Callable[[DataFrame, int], None],
+    table: PeriodTable,
+    every: str | None,
+) -> None:
+    """Have each numbered batch `update` a table, beside which the stream's progress is saved."""
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            update(batch, batch_id)
 
-@dataclass(frozen=True)
-class Upsert:
-    """The handler of a stream whose table can be rebuilt period by period.
+    _run(stream.writeStream.foreachBatch(handle), table, every)
 
-    `reduce` turns a batch into log entries, and `combine` turns all entries of some periods into
-    those periods' rows.
-    """
 
-    table: PeriodTable
-    log: BatchLog
-    reduce: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame]
+class BatchLog:
+    """What every batch has contributed to a table, stored beside it by period and batch."""
+
+    def __init__(self, table: PeriodTable) -> None:
+        self._entries = PeriodTable(table.spark, f"{table.path}.log", (*table.by, "batch_id"))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new, entries = self.log.record(self.reduce(batch), batch_id)
-        self.table.replace(self.combine(entries.where(self.table.touched_by(new))))
+    def record(self, reduced: DataFrame, batch_id: int) -> list[Period]:
+        """Log a batch and return the periods that it touches."""
+        written = self._entries.overwrite(reduced.withColumn("batch_id", F.lit(batch_id)))
+        return [folder[:-1] for folder in written]
+
+    def read(self, schema: StructType, periods: Iterable[Period]) -> DataFrame:
+        """The entries of all batches so far in some periods."""
+        return self._entries.read(schema, periods)
 
 
 def keep_current(
     stream: DataFrame,
-    store: Store,
-    name: str,
-    periods: Sequence[str],
+    table: PeriodTable,
     reduce: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
-    every: str | None = None,
+    every: str | None,
 ) -> DataFrame:
-    """Run a stream through an `Upsert` into the store's table `name`, and return that table."""
-    table = store.table(name, *periods)
-    upsert = Upsert(table, BatchLog(store, name, periods), reduce, combine)
-    run(stream.writeStream.foreachBatch(upsert), store, name, every)
-    return table.read(combine(reduce(no_rows(store.spark, stream.schema))).schema)
+    """Upsert a stream into a table that can be rebuilt period by period, and return the table.
+
+    `reduce` turns a batch into log entries, and `combine` turns all entries of some periods into
+    those periods' rows.
+    """
+    log = BatchLog(table)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        entries = reduce(batch)
+        table.overwrite(combine(log.read(entries.schema, log.record(entries, batch_id))))
+
+    for_each_batch(stream, upsert, table, every)
+    return table.read(combine(reduce(no_rows(table.spark, stream.schema))).schema)

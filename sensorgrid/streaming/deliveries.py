@@ -34,11 +34,9 @@ def stream_monitors(
     def first_deliveries(hours: DataFrame) -> DataFrame:
         return first_per_key(hours, HOUR_KEY, "record_id")
 
-    records, store = raw_stream(spark, data_dir, "monitor_records", fmt), Store(spark, out_dir)
-    periods = ("local_month", "local_date")
-    stored = keep_current(
-        records, store, "live_monitor_hours", periods, hours_of, first_deliveries, every
-    )
+    records = raw_stream(spark, data_dir, "monitor_records", fmt)
+    table = Store(spark, out_dir).table("live_monitor_hours", "local_month", "local_date")
+    stored = keep_current(records, table, hours_of, first_deliveries, every)
     return stored.select(*HOUR_KEY, "record_id", "local_month", "concentration", "aqi")
 
 
@@ -63,9 +61,9 @@ def stream_fused_facts(
     def facts_of(entries: DataFrame) -> DataFrame:
         return fuse(merge_channels(entries), registry, stations)
 
-    payloads, store = raw_stream(spark, data_dir, "feed_payloads"), Store(spark, out_dir)
-    facts = keep_current(payloads, store, FACTS, ["local_date"], entries_of, facts_of, every)
-    return facts.select(
+    payloads = raw_stream(spark, data_dir, "feed_payloads")
+    table = Store(spark, out_dir).table(FACTS, "local_date")
+    return keep_current(payloads, table, entries_of, facts_of, every).select(
         *(*FACT_KEY, "local_date", "um2_5", "temperature", "humidity", "city"),
         *("wban_number", "wind_speed", "site", "monitor_pm25"),
     )

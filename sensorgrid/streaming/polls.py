@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from sensorgrid.functions.clock import local_hour
 from sensorgrid.plans.ingest.registry import dated_snapshots, registry_records, same_day_reports
 from sensorgrid.scope import STUDY_REGION, Region
-from sensorgrid.sources.files import parquet_options
 from sensorgrid.sources.store import Store
 from sensorgrid.sources.tables import raw_stream
-from sensorgrid.streaming.batches import keep_current, run
+from sensorgrid.streaming.batches import append_all, for_each_batch, keep_current
 
 # What makes a report a new one.
 REPORT = (
@@ -18,12 +17,12 @@ REPORT = (
 )
 
 _ALARMS = ("high_reading_flag", "a_h")
-_REGISTRY_PERIODS = ("local_date", "local_hour")
+_HOUR = ("local_date", "local_hour")
 
 
 def _merge_slots(parts: DataFrame) -> DataFrame:
     """Merge parts of sensors' slots, be they single records or the sums of whole batches."""
-    return parts.groupBy("sensor_id", "ts", *_REGISTRY_PERIODS).agg(
+    return parts.groupBy("sensor_id", "ts", *_HOUR).agg(
         F.sum("n_records").alias("n_records"),
         F.min("record_id").alias("record_id"),
         *[F.min_by(axis, "record_id").alias(axis) for axis in ("lat", "lon")],
@@ -40,11 +39,9 @@ def stream_snapshots(
     region: Region = STUDY_REGION,
 ) -> DataFrame:
     """Append the flattened records of each poll file to a table as it lands, exactly once."""
-    store, name = Store(spark, out_dir), "live_snapshots"
-    table = store.table(name, "poll_date")
+    table = Store(spark, out_dir).table("live_snapshots", "poll_date")
     records = dated_snapshots(raw_stream(spark, data_dir, "sensor_snapshots"), region.zone)
-    writer = records.writeStream.format("parquet").options(**parquet_options(records.schema))
-    run(writer.option("path", table.path).partitionBy(*table.periods), store, name, every)
+    append_all(records, table, every)
     return table.read(records.schema).select(
         *("record_id", "sensor_id", "poll_ts", "last_seen"),
         *("pm2_5_value", "avg_10m", "since_modified_ms"),
@@ -56,26 +53,31 @@ def stream_new_reports(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    lateness: str | None = None,
     every: str | None = None,
     region: Region = STUDY_REGION,
 ) -> DataFrame:
     """Store each same-day report once, although polls repeat it until the sensor reports again.
 
     The stored table is the memory of what has been passed on, and only the hours that a batch
-    touches are consulted, so there is no state to outgrow and no poll is ever too late.
+    touches are consulted, so no poll is ever too late. A `lateness` such as '2 days' keeps that
+    memory in Spark's state behind a watermark instead, which drops reports that are later still.
     """
-    store, name = Store(spark, out_dir), "new_reports"
-    table = store.table(name, *_REGISTRY_PERIODS)
+    name = "recent_reports" if lateness else "new_reports"
+    table = Store(spark, out_dir).table(name, *_HOUR)
     reports = (
         same_day_reports(raw_stream(spark, data_dir, "sensor_snapshots"), region.zone)
         .withColumn("local_hour", local_hour("last_seen", region.zone))
-        .select(*REPORT, *table.periods)
+        .select(*REPORT, *_HOUR)
     )
 
-    def append(batch: DataFrame, _: int) -> None:
+    def append_unseen(batch: DataFrame, _: int) -> None:
         table.append_new(batch.distinct(), REPORT)
 
-    run(reports.writeStream.foreachBatch(append), store, name, every)
+    if lateness:
+        append_all(reports.withWatermark("last_seen", lateness).dropDuplicates(), table, every)
+    else:
+        for_each_batch(reports, append_unseen, table, every)
     return table.read(reports.schema).select(*REPORT)
 
 
@@ -93,8 +95,7 @@ def stream_registry(
         single = {"local_hour": local_hour("ts", region.zone), "n_records": F.lit(1)}
         return _merge_slots(registry_records(batch, region).withColumns(single))
 
-    polls, store = raw_stream(spark, data_dir, "sensor_snapshots"), Store(spark, out_dir)
-    registry = keep_current(
-        polls, store, "live_registry", _REGISTRY_PERIODS, slots_of, _merge_slots, every
-    )
+    polls = raw_stream(spark, data_dir, "sensor_snapshots")
+    table = Store(spark, out_dir).table("live_registry", *_HOUR)
+    registry = keep_current(polls, table, slots_of, _merge_slots, every)
     return registry.select("sensor_id", "ts", "n_records", "lat", "lon", *_ALARMS)

@@ -1,20 +1,22 @@
 """Sliding means per cell over a stream of hourly predictions."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.clock import day_start, local_date
 from sensorgrid.operators.keyed import first_per_key
 from sensorgrid.operators.neighborhood import CELL, CELL_TIME
 from sensorgrid.sources.store import Store
-from sensorgrid.streaming.batches import BatchLog, run
+from sensorgrid.streaming.batches import BatchLog, for_each_batch
 
-_SUMMARY = "sliding_cell_summary"
 _SUMMARY_SCHEMA = "day date, x int, y int, n_hours bigint, preds double"
 
 
-def _days_around(before: int, after: int) -> Column:
-    return F.explode(F.sequence(F.date_sub("day", before), F.date_add("day", after)))
+def _shifted(days: Iterable[date], shifts: range) -> list[date]:
+    return sorted({day + timedelta(days=shift) for day in days for shift in shifts})
 
 
 def keep_sliding_summary(
@@ -26,30 +28,28 @@ def keep_sliding_summary(
     one with the lowest `order` counts. Unfinished periods are included, and a late prediction
     updates just the periods that hold it. Returns the stored summary by `period_start`.
     """
-    table, log = store.table(_SUMMARY, "day"), BatchLog(store, _SUMMARY, ["day"])
-    reach = days - 1
+    table = store.table("sliding_cell_summary", "day")
+    log = BatchLog(table)
 
     def hourly(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, ["day", *CELL_TIME], order)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         dated = batch.select(local_date("ts", "UTC").alias("day"), *CELL_TIME, order, "preds")
-        new, entries = log.record(hourly(dated), batch_id)
-        new_days = new.select("day").distinct()
-        changed = table.touched_by(new_days.withColumn("day", _days_around(reach, 0)))
-        needed = table.touched_by(new_days.withColumn("day", _days_around(reach, reach)))
+        new_days = [day for (day,) in log.record(hourly(dated), batch_id)]
+        changed = _shifted(new_days, range(1 - days, 1))
+        needed = [(day,) for day in _shifted(changed, range(days))]
         # Days are summed first, so only their sums are copied into the periods that hold them.
-        periods = (
-            hourly(entries.where(needed))
+        table.overwrite(
+            hourly(log.read(dated.schema, needed))
             .groupBy("day", *CELL)
             .agg(F.count("*").alias("n"), F.sum("preds").alias("total"))
-            .withColumn("day", _days_around(reach, 0))
-            .where(changed)
+            .withColumn("day", F.explode(F.sequence(F.date_sub("day", days - 1), "day")))
+            .where(F.col("day").isin(changed))
             .groupBy("day", *CELL)
             .agg(F.sum("n").alias("n_hours"), (F.sum("total") / F.sum("n")).alias("preds"))
         )
-        table.replace(periods)
 
-    run(predictions.writeStream.foreachBatch(update), store, _SUMMARY, every)
+    for_each_batch(predictions, update, table, every)
     start = day_start("day", "UTC").alias("period_start")
     return table.read(_SUMMARY_SCHEMA).select(start, *CELL, "n_hours", "preds")

@@ -24,7 +24,8 @@ def check(spark, schema, expression, cases):
 
 def test_only_finite_decimal_text_is_a_number(spark):
     good = {" 4.5 ": 4.5, "-3": -3.0, "+.5": 0.5, "7.": 7.0, "1e3": 1000.0, "\t2\n": 2.0}
-    bad = ["nan", "inf", "-Infinity", "", " ", "ovf", "1d", "2f", "0x1p3", "1e999", "1,5", "٣", None]
+    bad = [None, "", " ", "nan", "inf", "-Infinity", "1e999"]
+    bad += ["ovf", "1d", "2f", "0x1p3", "1,5", "٣"]
     check(spark, "v string", numbers.parse_number("v"), good | dict.fromkeys(bad))
 
 
@@ -95,8 +96,8 @@ def test_times_before_the_epoch_floor_downwards(either_spark):
 def test_calendar_categories(spark):
     parts = {0: "night", 5: "night", 6: "morning", 17: "afternoon", 23: "evening"}
     check(spark, "v int", clock.time_of_day("v"), parts | dict.fromkeys([24, -1, None], "other"))
-    days = {date(2019, 11, 2): "Weekend", date(2019, 11, 3): "Weekend", date(2019, 11, 4): "Weekday"}
-    check(spark, "v date", clock.day_type("v"), days)
+    days = {2: "Weekend", 3: "Weekend", 4: "Weekday"}
+    check(spark, "v date", clock.day_type("v"), {date(2019, 11, n): v for n, v in days.items()})
 
 
 def test_wind_vectors(spark):

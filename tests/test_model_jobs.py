@@ -79,10 +79,16 @@ def test_the_comparison_uses_the_same_rows_and_publishes_the_forest(
     assert Store(spark, tmp_path).current(PRODUCTION_MODEL)
 
 
-def test_the_residual_report_describes_the_production_forest(spark, tiny_dir, forest_scores):
+@pytest.mark.parametrize(
+    ("job", "level", "width"),
+    [("residual_report", "actual", 10), ("calibration_report", "predicted", 5)],
+)
+def test_error_reports_describe_the_production_forest(
+    spark, tiny_dir, forest_scores, job, level, width
+):
     misses = (forest_scores.actual - forest_scores.predicted).abs()
-    expected = misses.groupby(forest_scores.actual // 10 * 10).mean().to_dict()
-    report = jobs.residual_report(spark, tiny_dir)
+    expected = misses.groupby(forest_scores[level] // width * width).mean().to_dict()
+    report = getattr(jobs, job)(spark, tiny_dir)
     assert dict(rows_of(report.select("band", "mean_abs_residual"))) == pytest.approx(expected)
 
 
@@ -116,7 +122,8 @@ def test_importances_describe_the_stored_forest(spark, tiny_dir, out_dir, forest
 
     drops = jobs.permutation_importance(spark, tiny_dir, out_dir).toPandas().set_index("feature")
     missed = rmse(forest_scores.actual, forest_scores.predicted) ** 2
-    assert drops.base_r2.tolist() == pytest.approx([1 - missed / forest_scores.actual.var(ddof=0)] * 32)
+    base_r2 = 1 - missed / forest_scores.actual.var(ddof=0)
+    assert drops.base_r2.tolist() == pytest.approx([base_r2] * 32)
     assert set(drops.n_rows) == {len(forest_scores)} and drops.mean_drop.max() > 0
 
     groups = jobs.grouped_importance(spark, tiny_dir, out_dir).toPandas().set_index("feature_group")
@@ -127,10 +134,11 @@ def test_importances_describe_the_stored_forest(spark, tiny_dir, out_dir, forest
     assert groups.permutation["wind_total"] == pytest.approx(drops.mean_drop[wind].sum())
 
 
-def test_the_ablation_fits_on_the_trimmed_rows(spark, tiny_dir, tiny_sql):
+@pytest.mark.parametrize("job", ["neighbor_ablation", "lag_and_image_ablation"])
+def test_ablations_fit_on_the_trimmed_rows(spark, tiny_dir, tiny_sql, job):
     sql = """SELECT dataset, count(*) AS n FROM training_table JOIN trim_outliers USING (entry_id)
         WHERE dataset <> 'test' GROUP BY dataset"""
-    errors = jobs.neighbor_ablation(spark, tiny_dir).toPandas()
+    errors = getattr(jobs, job)(spark, tiny_dir).toPandas()
     assert len(errors) == 6 and (errors.r2 > 0).all()
     assert len(errors.merge(tiny_sql.query(sql).to_pandas())) == 6
 

@@ -35,7 +35,8 @@ def forest(planted):
 
 
 def test_error_measures_skip_only_the_rows_they_cannot_use(spark):
-    rows = [("a", 1.0, 3.0), ("a", 0.0, 0.0), ("a", -2.0, 2.0), ("flat", 0.1, 1.1), ("no", 1.0, None)]
+    rows = [("a", 1.0, 3.0), ("a", 0.0, 0.0), ("a", -2.0, 2.0)]
+    rows += [("flat", 0.1, 1.1), ("no", 1.0, None)]
     table = small_table(spark, rows, "name string, actual double, predicted double")
     found = {name: rest for name, *rest in rows_of(metrics.error_measures(table, ["name"]))}
     mse = 20 / 3
@@ -46,7 +47,8 @@ def test_error_measures_skip_only_the_rows_they_cannot_use(spark):
 
 def test_residual_bands_floor_negative_values_too(spark):
     rows = [(-1.0, 1.0), (10.0, 7.0), (19.0, 20.0)]
-    bands = metrics.residuals_by_band(small_table(spark, rows, "actual double, predicted double"), 10)
+    scored = small_table(spark, rows, "actual double, predicted double")
+    bands = metrics.residuals_by_band(scored, 10)
     assert sorted(rows_of(bands)) == [(-10, 1, -1, 1, -2, 2, 2), (10, 2, 14.5, 13.5, 1, 2, 3)]
 
 
@@ -104,7 +106,8 @@ def test_both_importances_find_the_planted_feature(spark, planted, forest):
 
 def test_shuffling_costs_a_linear_model_what_theory_says(planted):
     model = fitted(regressors.linear(), planted)
-    drops = {r.feature: r for r in importance.shuffle_importance(model, planted, "id", "actual").collect()}
+    shuffles = importance.shuffle_importance(model, planted, "id", "actual")
+    drops = {row.feature: row for row in shuffles.collect()}
     strong, label = planted.agg(F.var_pop("strong"), F.var_pop("actual")).first()
     assert drops["strong"].mean_drop == pytest.approx(2 * 5**2 * strong / label, rel=0.06)
     assert drops["strong"].std_drop > 0 == drops["constant"].std_drop
@@ -141,7 +144,8 @@ def test_nearest_readings_prefer_time_break_ties_by_id_and_can_be_saved(spark, t
     NearestReadings.fit(train, "v", k=2).save(str(tmp_path))
     model = NearestReadings.load(spark, str(tmp_path))
     assert model.k == 2
-    assert dict(rows_of(model.sweep(asked, [1, 2, 9]).select("k", "predicted"))) == {1: 20, 2: 15, 9: 30}
+    swept = model.sweep(asked, [1, 2, 9]).select("k", "predicted")
+    assert dict(rows_of(swept)) == {1: 20, 2: 15, 9: 30}
     by_place = NearestReadings.fit(train, "v", k=1, minute_weight=0.01)
     assert by_place.predict(asked).first().predicted == 60
 

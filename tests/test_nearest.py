@@ -93,9 +93,10 @@ def test_crowded_blocks_are_split_without_changing_the_result(shuffling_spark, m
 def test_only_targets_of_the_same_group_count(either_spark):
     mon, tue, wed = (date(2020, 11, day) for day in (2, 3, 4))
     stations = [("b", mon, 1.0, 1.0), ("a", mon, 1.0, 1.0), ("c", tue, -1.0, -179.0)]
-    targets = small_table(either_spark, stations, "station string, day date, lat double, lon double")
+    place = "day date, lat double, lon double"
+    targets = small_table(either_spark, stations, f"station string, {place}")
     asked = [(day, 1.0, 1.0) for day in (mon, tue, wed, None)]
-    points = small_table(either_spark, asked, "day date, lat double, lon double")
+    points = small_table(either_spark, asked, place)
     found = Neighbors(targets, ["station"], by="day").nearest(points).select("day", "station")
     assert dict(rows_of(found)) == {mon: "a", tue: "c", wed: None, None: None}
 

@@ -1,4 +1,4 @@
-"""Parsing the raw sources. All payloads and lines here, broken or not, are made up for the tests."""
+"""Parsing the raw sources. All payloads and lines, broken or not, are made up for the tests."""
 
 import json
 from datetime import date
@@ -42,7 +42,8 @@ def test_unreadable_statistics_cost_no_row_and_are_counted(spark, tmp_path, repo
     ]
     land(tmp_path, "sensor_snapshots", records)
     result = jobs.ingest_snapshots(spark, str(tmp_path))
-    assert bag_of(result.select("poll_ts", "avg_10m", "avg_30m", "avg_6h", "since_modified_ms")) == {
+    values = result.select("poll_ts", "avg_10m", "avg_30m", "avg_6h", "since_modified_ms")
+    assert bag_of(values) == {
         (None, 4.9, None, None, 80): len(readable),
         (None,) * 5: len(broken),
     }
@@ -109,7 +110,8 @@ def test_wind_tokens(spark):
 
 
 def test_unreadable_lines_of_text_files_are_set_aside(spark, tmp_path):
-    bad = ["", HEADER[:40], HEADER.replace("0927", "0931"), "#" + HEADER, HEADER.replace("1KAAA", "1")]
+    bad = ["", HEADER[:40], "#" + HEADER]
+    bad += [HEADER.replace("0927", "0931"), HEADER.replace("1KAAA", "1")]
     folder = tmp_path / "weather_lines.txt"
     folder.mkdir()
     (folder / "64010KAAA202009").write_text("\n".join([*bad, HEADER]))
@@ -196,4 +198,4 @@ def test_feature_collections_become_edges(spark, tmp_path):
     edges = ring_edges(polygon_rings(read_features(spark, str(tmp_path))))
     rings = bag_of(edges.select("feature_id", "area_name", "polygon_no", "ring_no"))
     assert rings == {(1, "Lake", 0, 0): 3, (1, "Lake", 1, 0): 3, (1, "Lake", 1, 1): 3}
-    assert (1, 1.0, 0.0, 0.0, 1.5) in bag_of(edges.select("edge_no", "lon1", "lat1", "lon2", "lat2"))
+    assert (1, 1, 0, 0, 1.5) in bag_of(edges.select("edge_no", "lon1", "lat1", "lon2", "lat2"))

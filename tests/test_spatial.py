@@ -99,7 +99,8 @@ def unevenly_tiled(spark, image):
         for top, bottom in ((0, 3), (3, 100), (100, 150))
         for left, right in ((0, 70), (70, 140))
     ]
-    return Rasters.of(spark.createDataFrame(raw_rows("raster_tiles", tiles[:-1])), ["r", "no"], (1, 2))
+    table = spark.createDataFrame(raw_rows("raster_tiles", tiles[:-1]))
+    return Rasters.of(table, ["r", "no"], (1, 2))
 
 
 def pixel_points(spark, pixels):
@@ -119,8 +120,9 @@ def test_patches_cross_tile_borders_and_must_be_complete(either_spark, image):
     complete = [(3, 3), (3, 3), (4, 69), (64, 64), (97, 137), (147, 67)]
     points = pixel_points(either_spark, [*complete, (2, 50), (50, 138), (120, 100), (98, 68)])
     patches = unevenly_tiled(either_spark, image).patches(points, "name", 6)
+    by_pixel = image.transpose(1, 2, 0)
     expected = [
-        (row, col, image[:, row - 3 : row + 3, col - 3 : col + 3].transpose(1, 2, 0).ravel().tolist())
+        (row, col, by_pixel[row - 3 : row + 3, col - 3 : col + 3].ravel().tolist())
         for row, col in complete
     ]
     assert sorted(rows_of(patches.select("down", "across", "patch"))) == expected

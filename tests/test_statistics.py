@@ -86,7 +86,8 @@ def test_variable_wind_falls_back_from_midpoint_to_mode_to_mean(spark):
     def filled(winds):
         table = small_table(spark, winds, "wind_direction string, variable_wind_info string")
         speeds = dict.fromkeys(["wind_speed", "gust_speed"], F.lit(None).cast("double"))
-        return rows_of(imputation.fill_wind(table.withColumns(speeds)).select("direction", "method"))
+        reports = imputation.fill_wind(table.withColumns(speeds))
+        return rows_of(reports.select("direction", "method"))
 
     winds = [("011", "100V200"), ("VRB", "300V341"), ("VRB", None), ("///", None)]
     assert filled(winds) == [(11, "reported"), (320, "midpoint"), (150, "mode"), (160, "mean")]

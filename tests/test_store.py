@@ -2,13 +2,14 @@
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from sensorgrid import Dates, jobs
 from sensorgrid.plans.facts.live import FACT_COLUMNS
 from sensorgrid.plans.siting.summary import merge_history
-from sensorgrid.runtime import materialize, shared_folder, small_table
+from sensorgrid.runtime import in_parallel, materialize, scratch_scope, shared_folder, small_table
 from sensorgrid.sources.store import REGROUP_SETTING, Store, read_latest
 from tests.support import assert_same_table, bag_of, configured, land, link_tables, rows_of, utc
 
@@ -24,8 +25,10 @@ def store(spark, tmp_path):
 def test_replacing_touches_only_the_periods_given(spark, store):
     table = store.table("t", "day")
     table.replace(small_table(spark, [(MON, "a", 1), (TUE, "a", 2), (TUE, "b", 3)], SCHEMA))
-    stored = table.replace(small_table(spark, [(TUE, "c", 4)], SCHEMA))
-    assert sorted(rows_of(stored)) == [(MON, "a", 1), (TUE, "c", 4)]
+    new = [(TUE, "c", 4), (None, "d", 5)]
+    assert set(rows_of(table.replace(small_table(spark, new, SCHEMA)))) == set(new)
+    assert set(rows_of(table.read(SCHEMA))) == {(MON, "a", 1), *new}
+    assert table.dates() == [MON, TUE]
 
 
 def test_appending_keeps_stored_rows_and_takes_null_keys_as_equal(spark, store):
@@ -34,7 +37,15 @@ def test_appending_keeps_stored_rows_and_takes_null_keys_as_equal(spark, store):
     table.append_new(small_table(spark, [(MON, "a", 1), (MON, None, 2)], SCHEMA), ["key"])
     table.append_new(small_table(spark, [], SCHEMA), ["key"])
     again = small_table(spark, [(MON, "a", 9), (MON, None, 9), (TUE, "b", 3)], SCHEMA)
-    assert sorted(rows_of(table.append_new(again, ["key"]).select("value"))) == [(1,), (2,), (3,)]
+    table.append_new(again, ["key"])
+    assert sorted(rows_of(table.read(SCHEMA).select("value"))) == [(1,), (2,), (3,)]
+
+
+def test_what_a_killed_append_left_behind_is_not_committed_by_the_next(spark, store):
+    table, rows = store.table("t", "day"), small_table(spark, [(MON, "a", 1)], SCHEMA)
+    rows.write.partitionBy("day").parquet(f"{table.path}/_temporary/0/task_0_0000_m_000000")
+    table.append_new(rows, ["key"])
+    assert rows_of(table.read(SCHEMA)) == [(MON, "a", 1)]
 
 
 def test_regrouped_writes_make_one_file_per_small_period(spark, store):
@@ -73,6 +84,17 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(9)).inputFiles())
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    def is_there(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    before = materialize(spark.range(1))
+    with scratch_scope():
+        (inside,) = in_parallel(spark, lambda: materialize(spark.range(1)))
+        assert is_there(inside)
+    assert is_there(before) and not is_there(inside) and is_there(materialize(spark.range(1)))
+
+
 def test_stored_predictions_win_and_expire_after_168_hours(spark, store):
     def batch(preds, *times):
         rows = [(utc(time), 1, 1, preds) for time in times]

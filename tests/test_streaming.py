@@ -56,6 +56,14 @@ def test_shuffled_files_and_restarts_change_nothing(spark, tiny_dir, tiny_sql, t
     assert_same_table(run(), tiny_sql.result(job))
 
 
+def test_a_watermark_drops_repeats_across_restarts_as_well(spark, tiny_dir, tiny_sql, tmp_path):
+    rows = pq.read_table(Path(tiny_dir) / "sensor_snapshots.parquet").sort_by("record_id")
+    for part in (rows[: len(rows) * 2 // 3], rows[len(rows) // 3 :]):
+        land(tmp_path, "sensor_snapshots", part)
+        found = jobs.stream_new_reports(spark, str(tmp_path), f"{tmp_path}/out", lateness="2 days")
+    assert_same_table(found, tiny_sql.result("stream_new_reports"))
+
+
 def test_a_late_prediction_updates_the_periods_that_hold_it(spark, tmp_path):
     schema, folder = "id int, ts timestamp, x int, y int, preds double", str(tmp_path / "in")
 

@@ -69,9 +69,10 @@ def probes(spark, *times):
 
 
 def test_space_first_gives_nothing_while_the_nearest_station_is_silent(spark, reports):
-    network = Network.of(reports, "station", KILOMETRES, per_day=False)
+    dated = reports.withColumn("local_date", F.to_date("ts"))
+    network = Network.of(dated, "station", ["v"], KILOMETRES, per_day=False)
     asked = network.search.nearest(probes(spark, "2019-10-28 12:00", "2019-10-28 12:10"))
-    found = network.values_at(asked, ["v"]).orderBy("ts").select("station", "v")
+    found = network.values_at(asked).orderBy("ts").select("station", "v")
     assert rows_of(found) == [("near", 1), ("near", None)]
 
 
