@@ -42,10 +42,9 @@ def parse_pair(text: ColumnOrName) -> Column:
 
 
 def parse_json(text: ColumnOrName, schema: str, *, python_literals: bool = False) -> Column:
-    """A JSON document as a value of type `schema`; null unless the document is complete.
+    """A JSON document as a value of type `schema`; null unless it is complete and of that type.
 
-    A member of another type is null. With `python_literals`, single quotes, None, True and False
-    are understood as well.
+    With `python_literals`, single quotes, None, True and False are understood as well.
     """
     text = column(text)
     if python_literals:
@@ -55,10 +54,12 @@ def parse_json(text: ColumnOrName, schema: str, *, python_literals: bool = False
             converted = F.regexp_replace(converted, as_value, f"$1{spelling}")
             has_constant |= text.contains(constant)
         text = F.when(has_constant, converted).otherwise(text)
-    # Spark stops reading after the first value. Inside an envelope, trailing text is an error too.
-    documents = F.from_json(
-        F.concat(F.lit('[{"document":'), text, F.lit("}]")),
-        f"array<struct<document:{schema}>>",
-        {"allowSingleQuotes": str(python_literals)},
+    # Spark stops after the first value and salvages parts of a broken one. Inside an envelope,
+    # trailing text is an error too, and every error is noted in `broken`.
+    envelope = F.from_json(
+        F.concat(F.lit('{"all":[{"document":'), text, F.lit("}]}")),
+        f"all array<struct<document:{schema}>>, broken string",
+        {"allowSingleQuotes": str(python_literals), "columnNameOfCorruptRecord": "broken"},
     )
-    return F.get(documents, 0)["document"]
+    intact = F.filter(F.array(envelope), lambda parsed: parsed["broken"].isNull())
+    return F.get(F.get(intact, 0)["all"], 0)["document"]

@@ -18,9 +18,8 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a projected expression into every later filter on it, which for a parser means
     parsing many times over. It does not look through a generator, even one of a single row.
     """
-    computed = F.struct(*[value.alias(name) for name, value in columns.items()])
     kept = [name for name in df.columns if name not in columns]
-    return df.select(*kept, F.inline_outer(F.array(computed)))
+    return df.withColumns(columns).select(*kept, F.inline_outer(F.array(F.struct(*columns))))
 
 
 def conform(

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ FACT_COLUMNS = (
 
 _WIND_FLAGS = ("wind_data", "gusts", "variable_winds", "sys_maint_reqd")
 
+_read_stations = partial(Stations.read, wind_values=WIND_FIELDS, monitor_values=MONITOR_FIELDS)
+
 
 def _described_sensors(records: DataFrame, addresses: DataFrame) -> DataFrame:
     sensors = daily_sensors(records).select("sensor_id", "local_date", *SENSOR_FIELDS)
@@ -84,7 +87,7 @@ def read_context(
     registry, stations = in_parallel(
         spark,
         lambda: Registry.read(spark, data_dir, region, dates),
-        lambda: Stations.read(spark, data_dir, region, WIND_FIELDS, MONITOR_FIELDS, dates),
+        lambda: _read_stations(spark, data_dir, region, dates),
     )
     return registry, stations
 
@@ -202,11 +205,11 @@ def backfill_history(
         described = lookup(readings.where(is_past), sensors.drop("local_date"), ["sensor_id"])
         return described.withColumns(dict.fromkeys(FLAGS, F.lit(None).cast("boolean")))
 
-    def past_stations() -> Stations:
-        fields = (WIND_FIELDS, MONITOR_FIELDS)
-        return Stations.read(spark, data_dir, region, *fields, dates, metric=DEGREES)
-
-    described, stations = in_parallel(spark, described_readings, past_stations)
+    described, stations = in_parallel(
+        spark,
+        described_readings,
+        lambda: _read_stations(spark, data_dir, region, dates, metric=DEGREES),
+    )
     table = Store(spark, out_dir).table(FACTS, "local_date")
     return table.replace(_with_stations(described, stations)).select(
         *(*FACT_KEY, "local_date", "um2_5", "device_loc_typ", "lat", "lon", "high_reading_flag"),

@@ -140,8 +140,9 @@ def scoring_rows(static: DataFrame, stations: Stations, hours: ScoringHours) ->
     measured = [name for name in CONDITIONS if name not in WIND_VECTOR]
     filled = fill_by_time(cube.rows, measured, cube.rows, nulls_as_zero=WIND_VECTOR).dropna()
     around = neighbor_means(cell_totals(readings, LABEL))
-    # Both sides have one row per cell and hour: too many to broadcast, and free of skew.
-    rows = filled.join(around.hint("shuffle_hash"), list(CELL_TIME), "left")
+    # Both sides have one row per cell and hour: too many to broadcast, and free of skew. Merging
+    # also leaves similar rows next to each other, which a tree model scores faster.
+    rows = filled.join(around.hint("merge"), list(CELL_TIME), "left")
     return rows.fillna(0.0, NEIGHBORS).select(*CELL_TIME, *FEATURES)
 
 

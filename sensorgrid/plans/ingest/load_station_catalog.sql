@@ -1,6 +1,6 @@
 WITH parts AS (
     SELECT line_id, unnest(regexp_extract(raw_line,
-        '^([A-Za-z0-9]{6}) (\d{5})(.*) ([+-][\d.]+) +([+-][\d.]+) +([+-][\d.]+) +(\d{8}) +(\d{8}) *$',
+        '^([A-Za-z0-9]{6}) (\d{5})((?s).*) ([+-][\d.]+) +([+-][\d.]+) +([+-][\d.]+) +(\d{8}) +(\d{8}) *$',
         ['usaf', 'wban_number', 'descriptor', 'lat', 'lon', 'elev_m', 'first_day', 'last_day']))
     FROM station_lines
 ), typed AS (

@@ -18,7 +18,7 @@ from sensorgrid.sources.snapshots import (
     polls_on,
 )
 from sensorgrid.sources.store import Store
-from sensorgrid.sources.tables import raw_table
+from sensorgrid.sources.tables import over_all_cores, raw_table
 
 FLAGS = ("high_reading_flag", "a_h", "hidden")
 CHANNELS = ("primary_id", "primary_read_key", "secondary_id", "secondary_read_key")
@@ -92,7 +92,8 @@ def ingest_snapshots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, region: Region = STUDY_REGION
 ) -> DataFrame:
     """Store the polls as one typed table by poll date, with their statistics flattened."""
-    records = dated_snapshots(raw_table(spark, data_dir, "sensor_snapshots"), region.zone)
+    polls = over_all_cores(raw_table(spark, data_dir, "sensor_snapshots"))
+    records = dated_snapshots(polls, region.zone)
     counts = Observation()
     unreadable = F.count_if(~F.col("stats_readable")).alias("unreadable_stats")
     records = records.observe(counts, F.count("*").alias("records"), unreadable)

@@ -43,7 +43,7 @@ def merge_history(
     dated = [batch.select("ts")] if newest is None else []
     if store.current(HISTORY):
         stored = store.load(HISTORY, batch.schema)
-        unseen = batch.join(stored.hint("shuffle_hash"), list(CELL_TIME), "left_anti")
+        unseen = batch.join(stored.hint("merge"), list(CELL_TIME), "left_anti")
         batch = stored.unionByName(unseen)
         dated.append(stored.select("ts"))
     if dated:

@@ -67,8 +67,15 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
 
     Unreadable statistics never cost a row: their columns are null and `stats_readable` is false.
     """
-    members = ",".join(f"{member}:double" for member in STAT_MEANS | STAT_TIMES)
-    parsed = parse_json("stats", f"struct<{members}>", python_literals=True)
+    numbers, texts = (
+        "struct<" + ",".join(f"{member}:{kind}" for member in STAT_MEANS | STAT_TIMES) + ">"
+        for kind in ("double", "string")
+    )
+    # A member that is no number fails the quick typed read, so such a record is read as text.
+    parsed = F.coalesce(
+        parse_json("stats", numbers, python_literals=True),
+        parse_json("stats", texts, python_literals=True).try_cast(numbers),
+    )
     stats = F.col("stats")
     return (
         evaluate_once(snapshots, stats=parsed)

@@ -8,6 +8,8 @@ from sensorgrid.operators.ranking import running_total
 from sensorgrid.sources.files import parquet_options
 from sensorgrid.sources.schemas import RAW_SCHEMAS
 
+_COSTLY_TO_PARSE = ("feed_payloads", "weather_lines", "monitor_records")
+
 _CSV_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 _READ_OPTIONS = {
     "parquet": {},
@@ -63,7 +65,19 @@ def raw_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet
     path = f"{data_dir}/{name}.{fmt}"
     if fmt == "txt":
         return read_lines(spark, path).select(*StructType.fromDDL(RAW_SCHEMAS[name]).names)
-    return read_table(spark, path, RAW_SCHEMAS[name], fmt)
+    table = read_table(spark, path, RAW_SCHEMAS[name], fmt)
+    return over_all_cores(table) if name in _COSTLY_TO_PARSE else table
+
+
+def over_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a scan that would leave most cores idle; a larger one is left as it is.
+
+    A few megabytes of compressed text take many seconds to parse, yet Spark gives them to one task.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if 2 * scanned.rdd.getNumPartitions() > cores:
+        return scanned
+    return scanned.repartition(cores, scanned.columns[0])
 
 
 def raw_stream(

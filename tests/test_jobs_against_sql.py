@@ -3,7 +3,8 @@
 import pytest
 
 from sensorgrid import jobs, plain_sql
-from tests.support import assert_same_table, run_ahead
+from tests.damage import damaged_copy
+from tests.support import PlainSql, assert_same_table, run_ahead
 
 STATED = [job for job in jobs.__all__ if plain_sql.exists(job)]
 
@@ -20,6 +21,23 @@ def results(request, spark, small_dir):
     yield from run_ahead(request, lambda job: getattr(jobs, job)(spark, small_dir).toArrow())
 
 
+@pytest.fixture(scope="module")
+def damaged_dir(tiny_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("damaged")
+    damaged_copy(tiny_dir, folder, seed=1)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def damaged_sql(damaged_dir):
+    return PlainSql(damaged_dir)
+
+
+@pytest.fixture(scope="module")
+def damaged_results(request, spark, damaged_dir):
+    yield from run_ahead(request, lambda job: getattr(jobs, job)(spark, damaged_dir).toArrow())
+
+
 @pytest.fixture(scope="module")
 def shuffled_results(request, shuffling_spark, tiny_dir):
     def run(job):
@@ -35,6 +53,11 @@ def test_job_equals_its_plain_sql(job, results, small_sql):
     assert_same_table(results[job].result(), expected)
 
 
+@pytest.mark.parametrize("job", STATED)
+def test_job_equals_its_plain_sql_on_damaged_tables(job, damaged_results, damaged_sql):
+    assert_same_table(damaged_results[job].result(), damaged_sql.result(job))
+
+
 @pytest.mark.parametrize("job", SHUFFLED)
 def test_result_is_the_same_without_broadcasts_and_in_any_session_zone(
     job, shuffled_results, tiny_sql

@@ -10,7 +10,7 @@ from sensorgrid import Dates, jobs
 from sensorgrid.plans.features.training import FEATURES
 from sensorgrid.plans.modelling.trees import PRODUCTION_MODEL
 from sensorgrid.sources.store import Store
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, rows_of, run_ahead
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +39,11 @@ def summary(spark, tiny_dir, out_dir, forest_scores):
     return jobs.predict_grid(spark, tiny_dir, out_dir)
 
 
+@pytest.fixture(scope="module")
+def studies(request, spark, tiny_dir):
+    yield from run_ahead(request, lambda job: getattr(jobs, job)(spark, tiny_dir).toPandas())
+
+
 def rmse(actual, predicted):
     return np.sqrt(np.mean((actual - predicted) ** 2))
 
@@ -56,8 +61,9 @@ def test_the_forest_beats_the_mean_on_the_test_rows(forest_scores, table, train)
     assert forest_scores.predicted.between(train.um2_5.min(), train.um2_5.max()).all()
 
 
-def test_boosted_trees_beat_the_mean_and_report_it(spark, tiny_dir, table, train, reported):
-    scores = jobs.train_boosted_trees(spark, tiny_dir).toPandas()
+@pytest.mark.parametrize("job", ["train_boosted_trees"])
+def test_boosted_trees_beat_the_mean_and_report_it(studies, table, train, reported, job):
+    scores = studies[job].result()
     check_beats_the_mean(scores, table, train)
     assert reported("boosted trees")["rmse"] == pytest.approx(rmse(scores.actual, scores.predicted))
 
@@ -83,17 +89,16 @@ def test_the_comparison_uses_the_same_rows_and_publishes_the_forest(
     ("job", "level", "width"),
     [("residual_report", "actual", 10), ("calibration_report", "predicted", 5)],
 )
-def test_error_reports_describe_the_production_forest(
-    spark, tiny_dir, forest_scores, job, level, width
-):
+def test_error_reports_describe_the_production_forest(studies, forest_scores, job, level, width):
     misses = (forest_scores.actual - forest_scores.predicted).abs()
     expected = misses.groupby(forest_scores[level] // width * width).mean().to_dict()
-    report = getattr(jobs, job)(spark, tiny_dir)
-    assert dict(rows_of(report.select("band", "mean_abs_residual"))) == pytest.approx(expected)
+    report = studies[job].result().set_index("band")
+    assert report.mean_abs_residual.to_dict() == pytest.approx(expected)
 
 
-def test_least_squares_reaches_the_least_error(spark, tiny_dir, train):
-    terms = jobs.train_least_squares(spark, tiny_dir).toPandas()
+@pytest.mark.parametrize("job", ["train_least_squares"])
+def test_least_squares_reaches_the_least_error(studies, train, job):
+    terms = studies[job].result()
     assert terms.term.tolist() == ["intercept", *FEATURES] and set(terms.n_train) == {len(train)}
     design = np.column_stack([np.ones(len(train)), train[list(FEATURES)]])
     best = np.linalg.lstsq(design, train.um2_5)[0]
@@ -102,8 +107,9 @@ def test_least_squares_reaches_the_least_error(spark, tiny_dir, train):
     )
 
 
-def test_the_lasso_meets_its_optimality_conditions(spark, tiny_dir, train):
-    terms = jobs.lasso_feature_selection(spark, tiny_dir).toPandas()
+@pytest.mark.parametrize("job", ["lasso_feature_selection"])
+def test_the_lasso_meets_its_optimality_conditions(studies, train, job):
+    terms = studies[job].result()
     wall = train.ts.dt.tz_convert("America/Los_Angeles").dt
     flags = np.eye(24)[wall.hour], np.eye(7)[(wall.dayofweek + 1) % 7]
     design = np.column_stack([np.ones(len(train)), train[list(FEATURES)], *flags])
@@ -135,10 +141,10 @@ def test_importances_describe_the_stored_forest(spark, tiny_dir, out_dir, forest
 
 
 @pytest.mark.parametrize("job", ["neighbor_ablation", "lag_and_image_ablation"])
-def test_ablations_fit_on_the_trimmed_rows(spark, tiny_dir, tiny_sql, job):
+def test_ablations_fit_on_the_trimmed_rows(studies, tiny_sql, job):
     sql = """SELECT dataset, count(*) AS n FROM training_table JOIN trim_outliers USING (entry_id)
         WHERE dataset <> 'test' GROUP BY dataset"""
-    errors = getattr(jobs, job)(spark, tiny_dir).toPandas()
+    errors = studies[job].result()
     assert len(errors) == 6 and (errors.r2 > 0).all()
     assert len(errors.merge(tiny_sql.query(sql).to_pandas())) == 6
 

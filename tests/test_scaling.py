@@ -35,8 +35,9 @@ def test_a_query_reads_only_the_dates_asked_for(spark, tiny_dir):
     assert shuffles(plan) == 0
 
 
-def test_feeds_are_parsed_once_and_merged_in_one_shuffle(spark, tiny_dir):
-    plan = plan_of(live_readings(raw_table(spark, tiny_dir, "feed_payloads"), "UTC"))
+def test_feeds_of_many_splits_are_parsed_once_and_merged_in_one_shuffle(spark, tiny_dir):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        plan = plan_of(live_readings(raw_table(spark, tiny_dir, "feed_payloads"), "UTC"))
     assert sum("from_json" in step for step in plan.splitlines()) == 1
     assert shuffles(plan) == 1 and "Join" not in plan
 

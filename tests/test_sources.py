@@ -83,6 +83,7 @@ def test_the_latest_whole_entry_of_each_channel_wins(spark, tmp_path):
 def test_bad_payloads_are_skipped_and_counted(spark, tmp_path, reported):
     body = payload(0, "secondary", entry("19:00:00", field4="1"))["body"]
     bodies = [None, "-1", '{"feeds":{}}', body + "}", *(body[:n] for n in range(len(body)))]
+    bodies.append(body.replace('"1"', '"1\n'))
     bad = [payload(n, "secondary", body=text) for n, text in enumerate(bodies)]
     bad += [payload(-n, "secondary", body=body, http_status=s) for n, s in ((1, None), (2, 503))]
     land(tmp_path, "feed_payloads", [*bad, payload(-3, "secondary")])
