@@ -72,8 +72,8 @@ def estimate_quantiles(
 ) -> DataFrame:
     """Per column and `per_mille`: the number `n` of finite values, and one of them as `estimate`.
 
-    It comes from the largest KLL sketch there is, whose rank error has a deviation of about
-    0.00002 n.
+    It comes from the largest KLL sketch there is, whose rank is off by less than 0.00005 n with a
+    confidence of 99 percent, and usually by a tenth of that.
     """
     values = df.unpivot([], list(columns), "column_name", "value")
     value = finite("value")

@@ -1,16 +1,17 @@
 """Choosing the best cells inside each of many map views, with or without a spacing rule."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StructType
 
 from sensorgrid.functions.geo import degree_distance
 from sensorgrid.operators.keyed import Dimension, lookup
-from sensorgrid.operators.shaping import evaluate_once
 from sensorgrid.runtime import shuffle_partitions
 
 VIEW = ["sw_lat", "sw_lon", "ne_lat", "ne_lon", "q"]
@@ -19,6 +20,7 @@ SITE = ["x", "y", "lat", "lon", "score"]
 # Every view scans a broadcast list of cells, so beyond this many it pays to join on tiles.
 _MOST_BROADCAST_CELLS = 250_000
 _CELLS_PER_TILE = 256
+_PICKS_AT_ONCE = 250_000
 
 
 @dataclass(frozen=True)
@@ -77,31 +79,32 @@ def _pick_from_list(views: DataFrame, small: DataFrame, spacing: Spacing) -> Dat
     spark = small.sparkSession
     order = [("score", "descending"), ("x", "ascending"), ("y", "ascending")]
     ranking = spark.sparkContext.broadcast(small.toArrow().sort_by(order))
+    numbers = StructType.fromDDL("n_candidates bigint, pick int")
+    schema = StructType([*views.schema, *numbers, *small.schema])
 
-    @F.arrow_udf(f"n_candidates bigint, sites {ArrayType(small.schema).simpleString()}")
-    def sites_in_view(*columns: pa.Array) -> pa.Array:
-        cells = ranking.value
-        lat, lon = cells["lat"].to_numpy(), cells["lon"].to_numpy()
-        asked = list(zip(*(values.to_pylist() for values in columns), strict=True))
-        counts, picks = {}, {}
-        for view in set(asked):
-            south, west, north, east, q = view
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = [values.combine_chunks() for values in ranking.value.columns]
+        lat, lon = ranking.value["lat"].to_numpy(), ranking.value["lon"].to_numpy()
+
+        @lru_cache
+        def choose(south: float, west: float, north: float, east: float, q: int) -> tuple:
             inside = np.flatnonzero((lat > south) & (lat < north) & (lon > west) & (lon < east))
             best = inside[: q * spacing.rules_out]
-            counts[view], picks[view] = len(inside), best[spacing.pick(lat[best], lon[best], q)]
-        chosen = cells.take(np.concatenate([picks[view] for view in asked]))
-        sites = pa.StructArray.from_arrays([c.combine_chunks() for c in chosen.columns], SITE)
-        ends = np.cumsum([0, *(len(picks[view]) for view in asked)], dtype=np.int32)
-        in_view = pa.array([counts[view] for view in asked])
-        answers = [in_view, pa.ListArray.from_arrays(ends, sites)]
-        return pa.StructArray.from_arrays(answers, ["n_candidates", "sites"])
-
-    spread = views.repartition(shuffle_partitions(spark), *views.columns)
-    answered = evaluate_once(spread, _answer=sites_in_view(*VIEW))
-    listed = answered.select(
-        *views.columns, "_answer.n_candidates", F.posexplode("_answer.sites").alias("_at", "_site")
-    )
-    return listed.select("*", (F.col("_at") + 1).alias("pick"), "_site.*")
+            return len(inside), best[spacing.pick(lat[best], lon[best], q)]
+
+        for batch in batches:
+            step = max(1, _PICKS_AT_ONCE // batch["q"].to_numpy().max(initial=1))
+            for start in range(0, len(batch), step):
+                asked = batch.slice(start, step)
+                answers = map(choose, *asked.select(VIEW).to_pydict().values())
+                counts, chosen = zip(*answers, strict=True)
+                row = np.repeat(np.arange(len(asked)), [len(picks) for picks in chosen])
+                pick = (np.arange(len(row)) - np.searchsorted(row, row) + 1).astype(np.int32)
+                sites = [values.take(np.concatenate(chosen)) for values in cells]
+                columns = [*asked.take(row).columns, np.take(counts, row), pick, *sites]
+                yield pa.record_batch(columns, names=schema.names)
+
+    return views.repartition(shuffle_partitions(spark), *views.columns).mapInArrow(answer, schema)
 
 
 def _pick_from_tiles(views: DataFrame, cells: Dimension, spacing: Spacing) -> DataFrame:

@@ -95,11 +95,19 @@ def daily_weather(
     out_dir: str | None = None,
     *,
     dates: Dates = ALL_DATES,
+    call_signs: Sequence[str] | None = None,
+    fmt: str = "parquet",
     region: Region = STUDY_REGION,
 ) -> DataFrame:
-    """Store the region's located wind reports by date, corrections replacing earlier reports."""
-    table = Store(spark, out_dir).table("wind", "local_date")
-    return table.replace(read_wind(spark, data_dir, region, dates)).drop(*REPORT_DETAILS)
+    """Store the region's located wind reports by date, corrections replacing earlier reports.
+
+    In summer a month's file ends an hour into the next local date. When loading a single month's
+    files, name its `dates`, so that this hour does not replace that whole day.
+    """
+    lines = raw_table(spark, data_dir, "weather_lines", fmt)
+    catalog = raw_table(spark, data_dir, "station_lines", fmt)
+    wind = wind_table(lines, catalog, region, dates, call_signs)
+    return Store(spark, out_dir).table("wind", "local_date").replace(wind).drop(*REPORT_DETAILS)
 
 
 def active_stations(

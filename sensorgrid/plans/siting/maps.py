@@ -49,16 +49,16 @@ def map_layers(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    emitters_fmt: str = "parquet",
+    fmt: str = "parquet",
     region: Region = STUDY_REGION,
 ) -> DataFrame:
-    """Publish the map's layers of sensors, emitters and heat as JSON."""
+    """Publish the map's layers of sensors, emitters and heat as JSON; `fmt` is the emitters'."""
     sensors, summary = in_parallel(
         spark,
         lambda: newest_sensors(raw_table(spark, data_dir, "sensor_snapshots"), region),
         lambda: weekly_cell_summary(spark, data_dir, region=region),
     )
-    emitters = raw_table(spark, data_dir, "emitters", emitters_fmt)
+    emitters = raw_table(spark, data_dir, "emitters", fmt)
     layers = markers(sensors, emitters, summary, region.box)
     return Store(spark, out_dir).publish(MAP_LAYERS, layers, "json")
 

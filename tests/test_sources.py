@@ -123,6 +123,19 @@ def test_unreadable_lines_of_text_files_are_set_aside(spark, tmp_path):
     assert sorted(rows_of(rejected)) == sorted(("64010KAAA202009", line) for line in bad)
 
 
+def test_corrections_replace_wind_reports_unless_they_have_no_speed(spark, tmp_path):
+    other = HEADER.replace("11111KAAA", "22222KBBB")
+    lines = [f"{HEADER} 28012KT", f"{HEADER} COR 09007KT", f"{HEADER} COR 11KT", f"{other} 28012KT"]
+    (tmp_path / "weather_lines.txt").write_text("\n".join(lines))
+    (tmp_path / "station_lines.txt").write_text(
+        "000001 11111 OLD SITE +37.100 -122.000 +0001.0 19900101 19991231\n"
+        "000001 11111 NEW SITE +37.200 -122.000 +0001.0 20000101 20201102\n"
+        "000002 22222 UNLISTED +37.300 -122.000 +0001.0 20000101 20201102\n"
+    )
+    wind = jobs.daily_weather(spark, str(tmp_path), call_signs=["KAAA"], fmt="txt")
+    assert rows_of(wind.select("wban_number", "lat", "wind_speed")) == [("11111", 37.2, 7)]
+
+
 def test_lines_keep_their_order_however_files_are_split(spark, tmp_path):
     (tmp_path / "b").write_text("\n".join(str(n) for n in range(301, 1001)))
     (tmp_path / "a").write_text("\n".join(str(n) for n in range(1, 301)))
