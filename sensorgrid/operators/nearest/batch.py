@@ -1,6 +1,7 @@
 """The step inside a task: one batch of points against a bounded table of targets."""
 
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pyarrow as pa
 from sensorgrid.operators.nearest.metrics import Metric
 
 _PAIRS_AT_ONCE = 2**14
+_BOXES_AT_ONCE = 16
 
 
 def as_coordinates(axes: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -27,14 +29,14 @@ def _kth(squared: np.ndarray, k: int) -> np.ndarray:
 
 
 def _contenders(
-    points: np.ndarray, targets: np.ndarray, k: int, metric: Metric
+    points: np.ndarray, asked: np.ndarray, targets: np.ndarray, k: int, metric: Metric
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of point and target indices that include every point's k nearest.
+    """Pairs of point and target indices that include the k nearest of every point `asked` for.
 
     The points are halved again and again. Each half keeps only the targets that are no farther
     from its bounding box than k targets are from the box's far corner.
     """
-    pending = [(np.arange(points.shape[1]), np.arange(targets.shape[1]))]
+    pending = [(asked, np.arange(targets.shape[1]))]
     while pending:
         mine, theirs = pending.pop()
         if not (len(mine) and len(theirs)):
@@ -77,25 +79,32 @@ class Targets:
         n_points = coordinates.shape[1]
         embedded = np.array(self.metric.embed(coordinates))
         usable = np.flatnonzero(np.isfinite(embedded).all(axis=0))
-        pairs = _contenders(embedded.take(usable, axis=1), self.embedded, k, self.metric)
-        point, target = np.concatenate([np.empty((2, 0), int), *pairs], axis=1)
-        point = usable[point]
-
-        distance = self.metric.distance(
-            coordinates.take(point, axis=1), self.coordinates.take(target, axis=1)
-        )
-        # A point's contenders arrive in the order of the tie-breaker, and this sort is stable.
-        order = np.lexsort((distance, point))
-        counts = np.bincount(point, minlength=n_points)
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
-        best, last = order[rank < k], order[rank == k - 1]
+        pairs = _contenders(embedded, usable, self.embedded, k, self.metric)
+        # Seen from very far, a whole town contends, so contenders are cut to k as they come.
+        ranked = [self._best(some, coordinates, k) for some in batched(pairs, _BOXES_AT_ONCE)]
+        point, target = np.concatenate([np.empty((2, 0), int), *ranked], axis=1)
+        by_point = np.argsort(point, kind="stable")
+        point, target = point[by_point], target[by_point]
+        ends = np.searchsorted(point, np.arange(n_points + 1)).astype(np.int32)
 
         reach = np.full(n_points, np.inf)
-        gaps = embedded.take(point[last], axis=1) - self.embedded.take(target[last], axis=1)
-        reach[point[last]] = np.square(gaps).sum(axis=0)
-        found = pa.StructArray.from_arrays(
-            [pa.array(distance[best]), *(values.take(target[best]) for values in self.values)],
-            names=["distance", *self.names],
-        )
-        ends = np.concatenate([[0], np.cumsum(np.minimum(counts, k))]).astype(np.int32)
+        served = np.flatnonzero(np.diff(ends) == k)
+        last = self.embedded.take(target[ends[served + 1] - 1], axis=1)
+        reach[served] = np.square(embedded.take(served, axis=1) - last).sum(axis=0)
+
+        distance = pa.array(self._distance(coordinates, point, target))
+        described = [values.take(target) for values in self.values]
+        found = pa.StructArray.from_arrays([distance, *described], ["distance", *self.names])
         return pa.ListArray.from_arrays(ends, found), widened(reach, self.metric)
+
+    def _distance(self, points: np.ndarray, point: np.ndarray, target: np.ndarray) -> np.ndarray:
+        here, there = points.take(point, axis=1), self.coordinates.take(target, axis=1)
+        return self.metric.distance(here, there)
+
+    def _best(self, contenders: Sequence[tuple], points: np.ndarray, k: int) -> np.ndarray:
+        """The pairs of each point with its k nearest contenders, nearest first."""
+        pairs = np.concatenate(contenders, axis=1)
+        # A point's contenders arrive in the order of the tie-breaker, and this sort is stable.
+        pairs = pairs[:, np.lexsort((self._distance(points, *pairs), pairs[0]))]
+        rank = np.arange(pairs.shape[1]) - np.searchsorted(pairs[0], pairs[0])
+        return pairs[:, rank < k]

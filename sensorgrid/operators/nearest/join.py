@@ -13,12 +13,13 @@ from sensorgrid.operators.nearest.batch import Targets, as_coordinates
 from sensorgrid.operators.nearest.blocks import BlockSearch
 from sensorgrid.operators.nearest.metrics import KILOMETRES, Metric, WithinGroups
 from sensorgrid.operators.ranking import top_per_group
-from sensorgrid.runtime import broadcast_object
+from sensorgrid.runtime import ARROW_BATCH_SETTING, broadcast_object
 
 POSITION = ("lat", "lon")
 
-# Each batch of points looks at all broadcast targets, so beyond this many it pays to use blocks.
-_MOST_BROADCAST_TARGETS = 100_000
+# Each Arrow batch of points looks at all broadcast targets, so beyond this many targets for each
+# point of a batch it pays to use blocks.
+_TARGETS_PER_POINT = 4
 
 
 class Neighbors:
@@ -62,7 +63,9 @@ class Neighbors:
         stored = Dimension.of(eligible)
 
         self._search_all = self._blocks = None
-        if may_broadcast and stored.is_small and stored.n_rows <= _MOST_BROADCAST_TARGETS:
+        batch_rows = int(targets.sparkSession.conf.get(ARROW_BATCH_SETTING))
+        are_few = batch_rows <= 0 or stored.n_rows <= _TARGETS_PER_POINT * batch_rows
+        if may_broadcast and stored.is_small and are_few:
             self._search_all = _broadcast_search(stored.rows, k, self.metric, self._listed)
         else:
             self._blocks = BlockSearch(stored.rows, stored.n_rows, axes, self.metric)

@@ -12,7 +12,7 @@ from sensorgrid.functions.clock import HOUR_S
 from sensorgrid.functions.wind import wind_vector
 from sensorgrid.operators.grid import cells_by_hour
 from sensorgrid.operators.imputation import fill_by_time
-from sensorgrid.operators.keyed import Dimension, first_available, last_per_key
+from sensorgrid.operators.keyed import Dimension, first_available, last_per_key, lookup
 from sensorgrid.operators.neighborhood import (
     CELL,
     CELL_TIME,
@@ -113,8 +113,9 @@ def with_climate(frame: DataFrame, cells: DataFrame, readings: DataFrame) -> Dat
     Only sensors that some cell lists are kept, so the look-up table is bounded by the grid.
     """
     listed = cells.select(F.explode("nearest_sensors").alias("sensor_id")).distinct()
-    latest = last_per_key(readings, ["sensor_id", "ts"], "entry_id")
-    reports = latest.join(listed, "sensor_id").select("sensor_id", "ts", *CLIMATE)
+    of_listed = lookup(readings, listed, ["sensor_id"], "left_semi")
+    latest = last_per_key(of_listed, ["sensor_id", "ts"], "entry_id")
+    reports = latest.select("sensor_id", "ts", *CLIMATE)
     return first_available(
         frame, "nearest_sensors", NEAREST_SENSORS, reports, "sensor_id", ["ts"], rank="nn_rank"
     )

@@ -22,6 +22,7 @@ log = logging.getLogger("sensorgrid")
 
 BROADCAST_SETTING = "spark.sensorgrid.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,6 +32,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    ARROW_BATCH_SETTING: "100000",
 }
 
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
