@@ -111,6 +111,11 @@ class PlainSql:
                 self.computed.add(name)
         return self.connection.sql(sql).to_arrow_table()
 
+    def redefine(self, name: str, sql: str) -> None:
+        """Have a query take the place of a file that has not been needed yet."""
+        self.connection.register(name, self.query(sql))
+        self.computed.add(name)
+
     def result(self, name: str) -> pa.Table:
         """The result of one file."""
         return self.query(f"SELECT * FROM {name}")

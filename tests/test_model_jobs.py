@@ -10,7 +10,7 @@ from sensorgrid import Dates, jobs
 from sensorgrid.plans.features.training import FEATURES
 from sensorgrid.plans.modelling.trees import PRODUCTION_MODEL
 from sensorgrid.sources.store import Store
-from tests.support import assert_same_table, rows_of, run_ahead
+from tests.support import PlainSql, assert_same_table, rows_of, run_ahead
 
 
 @pytest.fixture(scope="module")
@@ -183,6 +183,21 @@ def test_the_grid_summary_covers_the_land_with_plausible_estimates(summary, tiny
     assert busiest.robust_lonely == pytest.approx(weights @ cells.n_neighbors)
 
 
+def test_the_grid_summary_averages_the_scoring_rows_of_the_last_week(summary, tiny_dir):
+    week = PlainSql(tiny_dir)
+    week.redefine(
+        "newest_day_hours",
+        """SELECT DISTINCT ts FROM scoring_readings
+        QUALIFY epoch(ts) > max(epoch(ts)) OVER () - 168 * 3600""",
+    )
+    expected = week.query(
+        """SELECT x, y, count(*) AS n_hours, avg(coalesce(v.n_neighbors, 0)) AS n_neighbors,
+            avg(1 / (coalesce(v.n_neighbors, 0) + 1)) AS lonely_factor
+        FROM scoring_features LEFT JOIN neighbor_vectors v USING (ts, x, y) GROUP BY x, y"""
+    )
+    assert_same_table(summary.select(expected.column_names), expected)
+
+
 def test_scoring_in_overlapping_parts_equals_scoring_all_at_once(
     spark, tiny_dir, out_dir, tmp_path, summary
 ):

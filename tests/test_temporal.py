@@ -9,6 +9,7 @@ from sensorgrid.operators.keyed import first_available
 from sensorgrid.operators.nearest import KILOMETRES
 from sensorgrid.operators.temporal import hour_spine, latest_date_by, month_spine
 from sensorgrid.plans.facts.archive import as_of
+from sensorgrid.plans.facts.live import curate
 from sensorgrid.plans.facts.stations import Network
 from sensorgrid.plans.ingest.monitors import monitor_steps
 from sensorgrid.plans.reports.network import poll_changes
@@ -101,6 +102,17 @@ def test_the_first_listed_sensor_that_reported_wins_even_with_nulls(either_spark
     ]
 
 
+def test_curating_passes_unknown_flags_and_names_the_local_time_of_day(spark):
+    flags = [(1.0, None, None), (2.0, True, False), (3.0, False, True), (None, False, False)]
+    rows = [(utc("2020-11-02 07:50"), date(2020, 11, 1), "090", 4.0, *row) for row in flags]
+    schema = """ts timestamp, local_date date, wind_direction string, wind_speed double,
+        um2_5 double, sys_maint_reqd boolean, high_reading_flag boolean"""
+    facts = small_table(spark, rows, schema)
+    (kept,) = rows_of(curate(facts, ZONE))
+    assert kept == (*rows[0], "202011", 0, "Weekend", "evening", "East")
+    assert rows_of(curate(facts, ZONE, keep_high_readings=True).select("um2_5")) == [(1,), (3,)]
+
+
 def test_calendars_follow_clock_changes_and_month_ends(either_spark):
     def span(first, last):
         return small_table(either_spark, [(first, last)], "first date, last date")
