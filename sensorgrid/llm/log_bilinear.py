@@ -45,6 +45,7 @@ class LogBilinear:
         self.maps = np.stack([np.eye(width, dtype=np.float32)] * n_places)
         self.outputs = random.normal(0, 0.1, (n_symbols, width)).astype(np.float32)
         self.biases = np.log(noise).astype(np.float32)
+        self.normalisers = np.zeros(values.shape[1], np.float32)
 
     @classmethod
     def fit(
@@ -56,7 +57,7 @@ class LogBilinear:
         expected_noise = (training.noise_ratio * noise).astype(np.float32)
         seen = np.flatnonzero(counts.any(axis=1))
         n_batches = -(-len(seen) // _CONTEXTS_PER_STEP)
-        parameters = [model.inputs, model.maps, model.outputs, model.biases]
+        parameters = [model.inputs, model.maps, model.outputs, model.biases, model.normalisers]
         moments = [np.zeros((2, *values.shape)) for values in parameters]
         for step in range(1, training.steps + 1 if n_batches else 0):
             contexts = seen[step % n_batches :: n_batches]
@@ -74,18 +75,22 @@ class LogBilinear:
     def gradients(
         self, contexts: np.ndarray, counts: np.ndarray, expected_noise: np.ndarray
     ) -> list[np.ndarray]:
-        """The slopes of the contrastive loss in `inputs`, `maps`, `outputs` and `biases`.
+        """The slopes of the contrastive loss in all parameters, from `inputs` to `normalisers`.
 
-        Scores are left unnormalised, and the noise enters with its expected counts, not a draw.
+        Instead of summing over all symbols, training learns each context's normaliser like any
+        other parameter. The noise enters with its expected counts, not with a draw.
         """
         rows, predicted = self._rows[:, contexts], self._predicted(contexts)
         log_odds = predicted @ self.outputs.T + (self.biases - np.log(expected_noise))
+        log_odds += self.normalisers[contexts, None]
         looks_real = 0.5 + 0.5 * np.tanh(0.5 * log_odds)
         errors = (counts + counts.sum(axis=1, keepdims=True) * expected_noise) * looks_real - counts
         pull = errors @ self.outputs
-        inputs = np.zeros_like(self.inputs)
+        inputs, normalisers = np.zeros_like(self.inputs), np.zeros_like(self.normalisers)
         np.add.at(inputs, rows, pull @ self.maps.mT)
-        return [inputs, self.inputs[rows].mT @ pull, errors.T @ predicted, errors.sum(axis=0)]
+        normalisers[contexts] = errors.sum(axis=1)
+        maps = self.inputs[rows].mT @ pull
+        return [inputs, maps, errors.T @ predicted, errors.sum(axis=0), normalisers]
 
     def log10_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """For each symbol after its context; equal contexts share one row of a matrix product."""
