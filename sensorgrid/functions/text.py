@@ -1,5 +1,7 @@
 """Names, keys and values that are nested inside text."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ _PAIR = r"^-?\d+(?:\.\d+)?,-?\d+(?:\.\d+)?\z"
 
 # Python's constants and their JSON spellings.
 _JSON_CONSTANTS = {"None": "null", "True": "true", "False": "false"}
+# A member name that no input can know.
+_SEAL = f"seal{uuid.uuid4().hex[:12]}"
 
 
 def normalize_name(name: ColumnOrName) -> Column:
@@ -44,7 +48,7 @@ def parse_pair(text: ColumnOrName) -> Column:
 def parse_json(text: ColumnOrName, schema: str, *, python_literals: bool = False) -> Column:
     """A JSON document as a value of type `schema`; null unless it is complete and of that type.
 
-    With `python_literals`, single quotes, None, True and False are understood as well.
+    With `python_literals`, single quotes, None, True, False and NaN are understood as well.
     """
     text = column(text)
     if python_literals:
@@ -54,12 +58,19 @@ def parse_json(text: ColumnOrName, schema: str, *, python_literals: bool = False
             converted = F.regexp_replace(converted, as_value, f"$1{spelling}")
             has_constant |= text.contains(constant)
         text = F.when(has_constant, converted).otherwise(text)
-    # Spark stops after the first value and salvages parts of a broken one. Inside an envelope,
-    # trailing text is an error too, and every error is noted in `broken`.
+    # Spark stops after the first value and salvages parts of a broken one. Inside an envelope every
+    # error is noted in `broken`, and a text that closes or extends the envelope changes its keys.
     envelope = F.from_json(
-        F.concat(F.lit('{"all":[{"document":'), text, F.lit("}]}")),
-        f"all array<struct<document:{schema}>>, broken string",
-        {"allowSingleQuotes": str(python_literals), "columnNameOfCorruptRecord": "broken"},
+        F.concat(F.lit(f'{{"{_SEAL}":{{"document":'), text, F.lit(f',"{_SEAL}":null}}}}')),
+        f"{_SEAL} map<string, {schema}>, broken string",
+        {
+            "allowSingleQuotes": str(python_literals),
+            "allowNonNumericNumbers": str(python_literals),
+            "columnNameOfCorruptRecord": "broken",
+        },
     )
-    intact = F.filter(F.array(envelope), lambda parsed: parsed["broken"].isNull())
-    return F.get(F.get(intact, 0)["all"], 0)["document"]
+
+    def is_intact(parsed: Column) -> Column:
+        return parsed["broken"].isNull() & (F.map_keys(parsed[_SEAL]) == F.lit(["document", _SEAL]))
+
+    return F.get(F.filter(F.array(envelope), is_intact), 0)[_SEAL]["document"]

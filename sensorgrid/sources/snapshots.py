@@ -71,10 +71,15 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
         "struct<" + ",".join(f"{member}:{kind}" for member in STAT_MEANS | STAT_TIMES) + ">"
         for kind in ("double", "string")
     )
+
+    def as_numbers(stats: Column) -> Column:
+        members = [parse_number(stats[member]).alias(member) for member in STAT_MEANS | STAT_TIMES]
+        return F.when(stats.isNotNull(), F.struct(*members))
+
     # A member that is no number fails the quick typed read, so such a record is read as text.
     parsed = F.coalesce(
         parse_json("stats", numbers, python_literals=True),
-        parse_json("stats", texts, python_literals=True).try_cast(numbers),
+        F.transform(F.array(parse_json("stats", texts, python_literals=True)), as_numbers)[0],
     )
     stats = F.col("stats")
     return (

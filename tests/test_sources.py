@@ -50,6 +50,21 @@ def test_unreadable_statistics_cost_no_row_and_are_counted(spark, tmp_path, repo
     assert reported("snapshots ingested")["unreadable_stats"] == len(broken)
 
 
+def test_text_that_only_looks_like_json_or_a_number_gives_nothing(spark, tmp_path, reported):
+    bodies = ['{"feeds":[]},"x":1', '{"feeds":[]}}]} junk', '{"feeds":[{"field1":NaN}]}']
+    bodies += ['{"feeds":[]},"x":null', '{"feeds":[]}}} junk', '{},"document":{"feeds":[]}']
+    payloads = [payload(number, "secondary", body=body) for number, body in enumerate(bodies)]
+    land(tmp_path, "feed_payloads", [*payloads, payload(9, "secondary")])
+    jobs.ingest_feeds(spark, str(tmp_path))
+    assert reported("feed payloads") == {"tried": len(bodies) + 1, "failed": len(bodies)}
+    assert jobs.feed_fetch_report(spark, str(tmp_path)).first().n_bad_body == len(bodies)
+
+    stats = ['{"v1":1},"x":1', '{"v1":1},"x":{}', *(f'{{"v1":"{v}"}}' for v in ("1d", "7f", "0x1p3"))]
+    land(tmp_path, "sensor_snapshots", [{"stats": text} for text in [*stats, '{"v1":2.5}']])
+    means = jobs.ingest_snapshots(spark, str(tmp_path)).select("avg_10m")
+    assert bag_of(means) == {(None,): len(stats), (2.5,): 1}
+
+
 def test_poll_files_are_unpacked_in_order_of_arrival(spark, tmp_path):
     for name, ids in (("202010311905.json", [3]), ("202010311900.json", [2, 1])):
         poll = {"version": "1", "results": [{"ID": n, "lat": 1.5, "unknown": 0} for n in ids]}
