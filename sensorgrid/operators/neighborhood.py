@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.clock import SLOT_MINUTES, add_minutes
-from sensorgrid.operators.keyed import Dimension, lookup
+from sensorgrid.operators.keyed import Dimension
 from sensorgrid.runtime import shuffle_partitions
 
 CELL = ("x", "y")
@@ -109,7 +109,7 @@ def with_other_neighbors(readings: DataFrame, value: str, radius: int = RADIUS)
     around = _gather(cell_totals(readings, value), radius, ["ts"], slots, _occupied(readings))
     others = F.try_divide(F.col("_total") - F.col(value), F.col("_n") - 1)
     return (
-        lookup(readings, around, CELL_TIME)
+        readings.join(around, list(CELL_TIME), "left")
         .withColumn(names[len(names) // 2], F.coalesce(others, F.lit(0.0)))
         .select(*readings.columns, *names)
     )
@@ -133,7 +133,7 @@ def with_ring(
     rings = _gather(means, radius, ["ts"], slots, _occupied(readings))
     lagged = readings.withColumn("lag_steps", F.explode(F.lit(list(lags))))
     lagged = lagged.withColumn("_then", add_minutes("ts", F.col("lag_steps") * -SLOT_MINUTES))
-    joined = lookup(lagged, rings.withColumnRenamed("ts", "_then"), ["_then", *CELL])
+    joined = lagged.join(rings.withColumnRenamed("ts", "_then"), ["_then", *CELL], "left")
     names = slot_names("ring", radius, centre=False)
     return joined.select(*readings.columns, "lag_steps", *names).fillna(0.0, names)
 

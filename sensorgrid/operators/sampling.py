@@ -4,11 +4,11 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from sensorgrid.functions import ColumnOrName, column
-from sensorgrid.operators.keyed import Dimension
 from sensorgrid.operators.ranking import running_total
 
 TRAIN, DEV, TEST = "train", "dev", "test"
@@ -56,8 +56,7 @@ def split_by_group(
     dataset = F.lit(first)
     for label in held_out:
         if cut := last_of[label]:
-            cut_key = F.lit(cut["key"]).cast(df.schema[key].dataType)
-            last = F.struct(F.lit(cut["digest"]).alias("digest"), cut_key.alias("key"))
+            last = _literal_place(cut, df.schema[key].dataType)
             dataset = F.when(place <= last, label).otherwise(dataset)
     return df.withColumn("dataset", dataset)
 
@@ -65,20 +64,26 @@ def split_by_group(
 def sample_exactly(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """The `n` rows with the lowest seeded digest of their unique key, or all if there are fewer.
 
-    Digests are uniform, so a cut-off on them leaves little more than `n` rows to sort. In the
-    unlikely case that it leaves too few, the cut-off is doubled.
+    Digests are uniform, so a cut-off on them leaves little more than `n` to rank; in the unlikely
+    case that it leaves too few, it is doubled. The rows are then compared with the n-th digest
+    where they lie.
     """
-    n_rows, place = df.count(), digest(key, seed)
-    if n_rows <= n:
-        return df
-    share = (n + 6 * math.sqrt(n) + 20) / n_rows
-    while share < 1:
+    n_rows = df.count()
+    if n_rows <= n or n <= 0:
+        return df.where(F.lit(n > 0))
+    place = F.struct(digest(key, seed).alias("digest"), F.col(key).alias("key"))
+    places, share, last = df.select(place.alias("place")), (n + 6 * math.sqrt(n) + 20) / n_rows, None
+    while last is None:
         cutoff = f"{int(share * 16**_PREFIX_DIGITS):0{_PREFIX_DIGITS}x}"
-        lowest = Dimension.of(df.where(place < cutoff))
-        if lowest.n_rows >= n:
-            return lowest.rows.orderBy(place, key).limit(n)
+        lowest = places.where(F.col("place.digest") < cutoff) if share < 1 else places
+        last = running_total(lowest, ["place"]).where(F.col("running") == n).first()
         share *= 2
-    return df.orderBy(place, key).limit(n)
+    return df.where(place <= _literal_place(last.place, df.schema[key].dataType))
+
+
+def _literal_place(place: Row, key_type: DataType) -> Column:
+    key = F.lit(place["key"]).cast(key_type)
+    return F.struct(F.lit(place["digest"]).alias("digest"), key.alias("key"))
 
 
 def assign_folds(df: DataFrame, key: str, n_folds: int, seed: int) -> DataFrame:

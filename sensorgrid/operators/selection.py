@@ -12,16 +12,19 @@ from pyspark.sql.types import StructType
 
 from sensorgrid.functions.geo import degree_distance
 from sensorgrid.operators.keyed import Dimension, lookup
-from sensorgrid.runtime import shuffle_partitions
+from sensorgrid.runtime import materialize, shuffle_partitions
 
 VIEW = ["sw_lat", "sw_lon", "ne_lat", "ne_lon", "q"]
 SITE = ["x", "y", "lat", "lon", "score"]
 
-# Every view scans a broadcast list of cells, so beyond this many it pays to join on tiles.
+# A spaced walk scans a broadcast list of cells, so beyond this many it pays to join on tiles.
 _MOST_BROADCAST_CELLS = 250_000
 _CELLS_PER_TILE = 256
 _PICKS_AT_ONCE = 250_000
 
+_TILE = ["_lat_tile", "_lon_tile"]
+_TIER = [*_TILE, "_tier"]
+
 
 @dataclass(frozen=True)
 class Spacing:
@@ -39,16 +42,23 @@ class Spacing:
         if len(lat) <= q or not self.degrees:
             return np.arange(min(q, len(lat)))
         spacing, picks = self.degrees, []
+        by_lat = np.argsort(lat)
+        lats = lat[by_lat]
+        # The distance to the nearest pick, where that was within the spacing when it was made.
         room = np.full(len(lat), np.inf)
-        while len(picks) < q:
-            best = np.argmax(room >= spacing)
-            if room[best] < spacing:
-                spacing /= 2
-                continue
-            picks.append(best)
-            room = np.minimum(room, degree_distance(lat[best], lon[best], lat, lon, np))
-            room[best] = -1
-        return np.array(picks)
+        while True:
+            for best in np.flatnonzero(room >= spacing).tolist():
+                if room[best] < spacing:
+                    continue
+                picks.append(best)
+                if len(picks) == q:
+                    return np.array(picks)
+                south = lats.searchsorted(lat[best] - spacing)
+                near = by_lat[south : lats.searchsorted(lat[best] + spacing, "right")]
+                away = degree_distance(lat[best], lon[best], lat[near], lon[near], np)
+                room[near] = np.minimum(room[near], away)
+                room[best] = -1
+            spacing /= 2
 
 
 def best_first() -> list[Column]:
@@ -66,7 +76,7 @@ def pick_sites(views: DataFrame, cells: DataFrame, spacing: Spacing) -> DataFram
     has_area = (F.col("sw_lat") < F.col("ne_lat")) & (F.col("sw_lon") < F.col("ne_lon"))
     asking = views.where(has_area & (F.col("q") > 0))
     scored = Dimension.of(cells.select(SITE))
-    if scored.is_small and scored.n_rows <= _MOST_BROADCAST_CELLS:
+    if spacing.degrees and scored.is_small and scored.n_rows <= _MOST_BROADCAST_CELLS:
         picks = _pick_from_list(asking, scored.rows, spacing)
     else:
         answers = _pick_from_tiles(asking.select(VIEW).distinct(), scored, spacing)
@@ -93,9 +103,9 @@ def _pick_from_list(views: DataFrame, small: DataFrame, spacing: Spacing) -> Dat
             return len(inside), best[spacing.pick(lat[best], lon[best], q)]
 
         for batch in batches:
-            step = max(1, _PICKS_AT_ONCE // batch["q"].to_numpy().max(initial=1))
-            for start in range(0, len(batch), step):
-                asked = batch.slice(start, step)
+            part = np.cumsum(np.minimum(batch["q"].to_numpy(), len(lat))) // _PICKS_AT_ONCE
+            _, starts, sizes = np.unique(part, return_index=True, return_counts=True)
+            for asked in map(batch.slice, starts, sizes):
                 answers = map(choose, *asked.select(VIEW).to_pydict().values())
                 counts, chosen = zip(*answers, strict=True)
                 row = np.repeat(np.arange(len(asked)), [len(picks) for picks in chosen])
@@ -107,9 +117,10 @@ def _pick_from_list(views: DataFrame, small: DataFrame, spacing: Spacing) -> Dat
     return views.repartition(shuffle_partitions(spark), *views.columns).mapInArrow(answer, schema)
 
 
-def _pick_from_tiles(views: DataFrame, cells: Dimension, spacing: Spacing) -> DataFrame:
-    """Answer distinct views from a grid too large to broadcast, by joining on the tiles in view."""
-    per_side = max(1, round((cells.n_rows / _CELLS_PER_TILE) ** 0.5))
+def _with_tiles(views: DataFrame, cells: Dimension) -> tuple[DataFrame, DataFrame]:
+    """Each view once for every tile that it reaches, and each cell with its own tile."""
+    per_tile = max(_CELLS_PER_TILE, cells.n_rows**0.5)
+    per_side = max(1, round((cells.n_rows / per_tile) ** 0.5))
     tiled = cells.rows
     extent = tiled.agg(*[F.struct(F.min(axis), F.max(axis)) for axis in ("lat", "lon")]).first()
     for axis, (low, high) in zip(("lat", "lon"), extent, strict=True):
@@ -121,24 +132,49 @@ def _pick_from_tiles(views: DataFrame, cells: Dimension, spacing: Spacing) -> Da
         )
         tiled = tiled.withColumn(f"_{axis}_tile", own)
         views = views.withColumn(f"_{axis}_tile", F.explode(F.sequence(first, last)))
+    return views, tiled
+
+
+def contenders(views: DataFrame, cells: Dimension, depth: Column) -> tuple[DataFrame, DataFrame]:
+    """For distinct views, the cells that may be among their best `depth`, and `n_candidates`.
 
-    tile = ["_lat_tile", "_lon_tile"]
-    inside = F.expr("sw_lat < lat AND lat < ne_lat AND sw_lon < lon AND lon < ne_lon")
+    The cells of a tile form tiers: its best, the next two, the next four and so on. From the sizes
+    and worst cells of the tiers that lie wholly inside it, a view learns a cell that at least
+    `depth` are as good as, and meets only the tiers that reach up to that cell.
+    """
+    views, tiled = _with_tiles(views, cells)
+    tier = F.floor(F.log2(F.row_number().over(Window.partitionBy(*_TILE).orderBy(best_first()))))
+    tiled = materialize(tiled.withColumn("_tier", tier))
+    place = F.struct((-F.col("score")).alias("loss"), "x", "y")
+    edges = {"_south": F.min("lat"), "_north": F.max("lat")}
+    edges |= {"_west": F.min("lon"), "_east": F.max("lon")}
+    summary = edges | {"_n": F.count("*"), "_best": F.min(place), "_worst": F.max(place)}
+    tiers = tiled.groupBy(_TIER).agg(*(value.alias(name) for name, value in summary.items()))
+
+    overlaps = "sw_lat < _north AND _south < ne_lat AND sw_lon < _east AND _west < ne_lon"
+    whole = F.expr("sw_lat < _south AND _north < ne_lat AND sw_lon < _west AND _east < ne_lon")
+    per_view = Window.partitionBy(*VIEW)
+    sure_of = F.sum(F.when(whole, F.col("_n"))).over(per_view.orderBy("_worst"))
+    bar = F.min(F.when(F.col("_sure_of") >= depth, F.col("_worst"))).over(per_view)
+    met = lookup(views, tiers, _TILE, "inner").where(overlaps).withColumn("_sure_of", sure_of)
+    contends = F.coalesce(F.col("_best") <= bar, F.lit(True)).alias("_contends")
+    met = materialize(met.select(*VIEW, *_TIER, "_n", whole.alias("_whole"), contends))
+
+    def cells_of(some: DataFrame) -> DataFrame:
+        inside = "sw_lat < lat AND lat < ne_lat AND sw_lon < lon AND lon < ne_lon"
+        return some.join(tiled, _TIER).where(inside).select(*VIEW, *SITE)
+
+    at_border = cells_of(met.where("NOT _whole")).select(*VIEW, F.lit(1).alias("_n"))
+    counts = met.where("_whole").select(*VIEW, "_n").union(at_border).groupBy(VIEW)
+    return cells_of(met.where("_contends")), counts.agg(F.sum("_n").alias("n_candidates"))
+
+
+def _pick_from_tiles(views: DataFrame, cells: Dimension, spacing: Spacing) -> DataFrame:
+    """Answer distinct views from their `contenders`; without a spacing no Python is involved."""
     depth = F.col("q").cast("bigint") * spacing.rules_out
-    # The first cut is per tile, so that no task sorts all the cells of a wide view.
-    per_tile, per_view = Window.partitionBy(*tile, *VIEW), Window.partitionBy(*VIEW)
-    in_tile = F.when(F.col("pick") == 1, F.col("n_candidates"))
-    ranked = (
-        views.join(tiled.hint("merge"), tile)
-        .where(inside)
-        .withColumn("n_candidates", F.count("*").over(per_tile))
-        .withColumn("pick", F.row_number().over(per_tile.orderBy(best_first())))
-        .where(F.col("pick") <= depth)
-        .withColumn("n_candidates", F.sum(in_tile).over(per_view))
-        .withColumn("pick", F.row_number().over(per_view.orderBy(best_first())))
-        .where(F.col("pick") <= depth)
-        .drop(*tile)
-    )
+    near_best, counts = contenders(views, cells, depth)
+    pick = F.row_number().over(Window.partitionBy(*VIEW).orderBy(best_first()))
+    ranked = near_best.withColumn("pick", pick).where(F.col("pick") <= depth).join(counts, VIEW)
     if not spacing.degrees:
         return ranked
 
