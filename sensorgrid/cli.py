@@ -3,17 +3,22 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import date
 from typing import Any
 
 from sensorgrid import jobs
+from sensorgrid.plans.facts.nightly import GRAINS
 from sensorgrid.runtime import build_session, log
 from sensorgrid.scope import STUDY_REGION, Box, Dates
 from sensorgrid.sources.store import Store
 
 _EDGES = ("SOUTH", "NORTH", "WEST", "EAST")
+_PASSED_AS_GIVEN = (
+    *("grain", "all_columns", "run_date", "stored_addresses"),
+    *("depth", "bins", "every"),
+)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -33,9 +38,17 @@ def _parser() -> argparse.ArgumentParser:
     add("--out", help="the folder in which results are kept")
     add("--first", type=date.fromisoformat, help="the first local date to work on")
     add("--last", type=date.fromisoformat, help="the last local date to work on")
+    add("--hours", type=int, nargs=2, metavar=("FIRST", "LAST"), help="the local hours to read")
+    add("--grain", choices=list(GRAINS), help="the fact table to read")
+    add("--all-columns", action="store_true", default=None, help="read every stored fact column")
+    add("--run-date", type=date.fromisoformat, help="the local date on which a schedule runs")
+    add("--fallback", action="append", help="a folder to try if --out lacks a product; repeatable")
+    add("--stored-addresses", action="store_true", default=None, help="use the book in --out")
+    add("--depth", type=int, help="the depth of a forest's trees")
+    add("--bins", type=int, help="the number of bins into which a forest cuts each feature")
     add("--every", help="keep a stream running with this interval, such as '5 minutes'")
     add("--format", choices=["parquet", "csv", "json", "txt"], help="the format of the input")
-    add("--box", type=float, nargs=4, metavar=_EDGES, help="the area under study")
+    add("--box", type=float, nargs=4, metavar=_EDGES, help="the area to study, or to read")
     add("--weather-box", type=float, nargs=4, metavar=_EDGES, help="the area of its wind stations")
     add("--zone", help="its time zone")
     add("--cell-m", type=float, help="the size of its grid cells in Web Mercator metres")
@@ -43,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _options(given: argparse.Namespace) -> dict[str, Any]:
+def _options(given: argparse.Namespace, accepted: Collection[str]) -> dict[str, Any]:
     """The job's keyword arguments that the command line sets."""
     area = {
         "box": given.box and Box(*given.box),
@@ -53,11 +66,13 @@ def _options(given: argparse.Namespace) -> dict[str, Any]:
     }
     area = {name: value for name, value in area.items() if value is not None}
     options = {
+        "box": area.pop("box", None) if "box" in accepted else None,
         "region": replace(STUDY_REGION, **area) if area else None,
         "dates": Dates(given.first, given.last) if given.first or given.last else None,
-        "every": given.every,
+        "hours": given.hours and tuple(given.hours),
+        "fallbacks": given.fallback,
         "fmt": given.format,
-    }
+    } | {name: getattr(given, name) for name in _PASSED_AS_GIVEN}
     return {name: value for name, value in options.items() if value is not None}
 
 
@@ -68,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = getattr(jobs, given.job)
     accepted = inspect.signature(job).parameters
     try:
-        options = _options(given)
+        options = _options(given, accepted)
     except ValueError as error:
         parser.error(str(error))
     if refused := [name for name in options if name not in accepted]:

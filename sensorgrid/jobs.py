@@ -14,6 +14,7 @@ from sensorgrid.plans.facts.live import (
     enrich_readings,
     fuse_daily_facts,
 )
+from sensorgrid.plans.facts.nightly import query_facts, run_daily_ingest
 from sensorgrid.plans.features.datasets import (
     sample_readings,
     split_by_sensor,
@@ -69,6 +70,7 @@ from sensorgrid.plans.modelling.explain import (
     patch_components,
     permutation_importance,
 )
+from sensorgrid.plans.modelling.renewal import facts_training_table, retrain_from_facts
 from sensorgrid.plans.modelling.simple import (
     baseline_metrics,
     knn_k_sweep,
@@ -109,8 +111,9 @@ from sensorgrid.plans.reports.readings import (
     hourly_coverage,
     profile_numeric,
 )
+from sensorgrid.plans.siting.areas import rank_areas
 from sensorgrid.plans.siting.maps import major_emitters, map_layers
-from sensorgrid.plans.siting.network import plan_network, predict_grid
+from sensorgrid.plans.siting.network import plan_network, predict_grid, score_live_facts
 from sensorgrid.plans.siting.placement import (
     placement_scores,
     recommend_sites,
@@ -119,7 +122,8 @@ from sensorgrid.plans.siting.placement import (
     validate_map_requests,
 )
 from sensorgrid.plans.siting.summary import prediction_histogram, weekly_cell_summary
-from sensorgrid.streaming.deliveries import stream_fused_facts, stream_monitors
+from sensorgrid.streaming.deliveries import stream_monitors
+from sensorgrid.streaming.facts import stream_fused_facts
 from sensorgrid.streaming.polls import stream_new_reports, stream_registry, stream_snapshots
 
 __all__ = [
@@ -147,6 +151,7 @@ __all__ = [
     "daily_weather",
     "enrich_readings",
     "fact_completeness",
+    "facts_training_table",
     "feed_fetch_report",
     "fuse_daily_facts",
     "grouped_importance",
@@ -183,14 +188,19 @@ __all__ = [
     "profile_categorical",
     "profile_numeric",
     "profile_polled_measures",
+    "query_facts",
     "query_readings",
+    "rank_areas",
     "raster_patches",
     "recommend_sites",
     "recommend_sites_rescored",
     "refresh_addresses",
     "reports_per_station",
     "residual_report",
+    "retrain_from_facts",
+    "run_daily_ingest",
     "sample_readings",
+    "score_live_facts",
     "scoring_features",
     "sensor_terrain",
     "sensors_by_location_type",

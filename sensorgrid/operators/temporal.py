@@ -1,6 +1,7 @@
 """Calendars, upsampling and as-of look-ups over time."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,10 +12,19 @@ from sensorgrid.functions.clock import (
     SLOT_MINUTES,
     add_minutes,
     day_start,
+    from_epoch,
     local_date,
     local_hour,
 )
 from sensorgrid.operators.keyed import lookup
+from sensorgrid.scope import Dates
+
+
+def date_span(rows: DataFrame, ts: Column, zone: str) -> Dates | None:
+    """The local dates from the first to the last of a column of instants, if it has any."""
+    in_calendar = from_epoch(F.unix_seconds(ts))
+    first, last = rows.agg(*(local_date(end(in_calendar), zone) for end in (F.min, F.max))).first()
+    return Dates(first, last) if first else None
 
 
 def day_spine(span: DataFrame) -> DataFrame:
@@ -42,13 +52,18 @@ def hour_spine(span: DataFrame, zone: str) -> DataFrame:
 
 
 def upsample_hours(
-    hourly: DataFrame, series: Sequence[str], measures: Sequence[str], minutes: int = SLOT_MINUTES
+    hourly: DataFrame,
+    series: Sequence[str],
+    measures: Sequence[str],
+    minutes: int = SLOT_MINUTES,
+    max_gap: timedelta | None = None,
 ) -> DataFrame:
     """Turn hourly rows into steps of so many minutes, marking the new rows as `added`.
 
     Each row of a series but the last fills its own hour, so missing hours stay missing. Added and
     null measures are interpolated linearly in time between the nearest known values of the series;
-    the last known value is repeated after it, and nothing is invented before the first.
+    the last known value is repeated after it, and nothing is invented before the first. A gap of
+    more than `max_gap` between known values, or since the last, is left null.
     """
     in_order = Window.partitionBy(*series).orderBy("ts")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -64,7 +79,12 @@ def upsample_hours(
     def interpolated(name: str) -> Column:
         before, after = F.col(f"_before_{name}"), F.col(f"_after_{name}")
         rise = (after["value"] - before["value"]) * (F.unix_seconds("ts") - before["at"])
-        return before["value"] + F.coalesce(rise / (after["at"] - before["at"]), F.lit(0.0))
+        value = before["value"] + F.coalesce(rise / (after["at"] - before["at"]), F.lit(0.0))
+        if max_gap is None:
+            return value
+        gap = F.coalesce(after["at"], F.unix_seconds("ts")) - before["at"]
+        is_known = F.unix_seconds("ts") == before["at"]
+        return F.when(is_known | (gap <= max_gap.total_seconds()), value)
 
     offsets = F.sequence(F.lit(0), F.when(F.col("_has_next"), 59).otherwise(0), F.lit(minutes))
     return (
@@ -77,17 +97,26 @@ def upsample_hours(
 
 
 def with_latest_report_time(
-    probes: DataFrame, at: str, reports: DataFrame, minutes: int, zone: str
+    probes: DataFrame,
+    at: str,
+    reports: DataFrame,
+    minutes: int,
+    zone: str,
+    tolerance: timedelta | None = None,
 ) -> DataFrame:
     """Add `report_ts`: the latest `ts` of any report by the start of the step that holds `at`.
 
-    Only reports of the same local day count; without one the column is null. Each distinct report
-    time is expanded to the steps that it answers, so the probes need one equi-join and no sort.
+    Only reports of the same local day count, and none more than `tolerance` before the step;
+    without one the column is null. Each distinct report time is expanded to the steps that it
+    answers, so the probes need one equi-join and no sort.
     """
     step = minutes * MINUTE_S
     day = local_date("ts", zone)
     following = F.lead("ts").over(Window.partitionBy(day).orderBy("ts"))
     until = F.coalesce(following, day_start(F.date_add(day, 1), zone))
+    if tolerance is not None:
+        too_old = F.unix_seconds("ts") + int(tolerance.total_seconds()) + 1
+        until = F.least(until, F.timestamp_seconds(too_old))
     spans = reports.select("ts").distinct().select(
         F.col("ts").alias("report_ts"),
         F.ceil(F.unix_seconds("ts") / step).alias("first"),

@@ -1,7 +1,7 @@
 """The archive of past readings, from which the models learn."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from sensorgrid.plans.ingest.monitors import monitor_steps
 from sensorgrid.plans.ingest.weather import read_wind
 from sensorgrid.runtime import in_parallel, materialize
 from sensorgrid.scope import CORE_BOX, STUDY_REGION, Box, Dates, Region
-from sensorgrid.sources.store import Store
+from sensorgrid.sources.store import PeriodTable, Store
 from sensorgrid.sources.tables import raw_table
 
 # The particle count that the models estimate.
@@ -78,17 +78,24 @@ def outdoor_slice(
 
 
 def as_of(
-    probes: DataFrame, at: str, reports: DataFrame, carry: Sequence[str], minutes: int, zone: str
+    probes: DataFrame,
+    at: str,
+    reports: DataFrame,
+    carry: Sequence[str],
+    minutes: int,
+    zone: str,
+    tolerance: timedelta | None = None,
 ) -> DataFrame:
     """Time first, then space: the day's latest report time by each probe, then the nearest report.
 
     So a farther station answers while the nearest is silent. `carry` starts with the station's id.
+    A report more than `tolerance` before the probe's step answers nothing.
     """
     stored = materialize(reports.select("ts", "lat", "lon", *carry))
     by_time = stored.withColumnRenamed("ts", "report_ts")
     timed, search = in_parallel(
         probes.sparkSession,
-        lambda: with_latest_report_time(probes, at, stored, minutes, zone),
+        lambda: with_latest_report_time(probes, at, stored, minutes, zone, tolerance),
         lambda: Neighbors(by_time, carry, metric=DEGREES, by="report_ts"),
     )
     found = search.nearest(timed, distance="degree_distance")
@@ -96,11 +103,28 @@ def as_of(
 
 
 def _as_of_entries(
-    archive: DataFrame, reports: DataFrame, carry: Sequence[str], minutes: int, zone: str
+    archive: DataFrame,
+    reports: DataFrame,
+    carry: Sequence[str],
+    minutes: int,
+    zone: str,
+    tolerance: timedelta | None,
 ) -> DataFrame:
     moment = ("created_at", "lat", "lon")
     entries = archive.where(has_position()).select("entry_id", *moment).distinct()
-    return as_of(entries, "created_at", reports, carry, minutes, zone).drop(*moment)
+    return as_of(entries, "created_at", reports, carry, minutes, zone, tolerance).drop(*moment)
+
+
+def _store_changed_periods(table: PeriodTable, dated: DataFrame, dates: Dates) -> None:
+    """Rewrite the periods, among those of `dates`, whose stored entries are not those of `dated`."""
+    (period,) = table.by
+
+    def tallies(rows: DataFrame) -> set[tuple]:
+        checksum = F.sum(F.hash("entry_id"))
+        return set(map(tuple, rows.groupBy(period).agg(F.count("*"), checksum).collect()))
+
+    if changed := tallies(dated) - tallies(table.read_dates(dated.schema, dates)):
+        table.overwrite(dated.where(F.col(period).isin([tally[0] for tally in changed])))
 
 
 def clean_readings(
@@ -129,13 +153,21 @@ def query_readings(
     period: str = "local_date",
     region: Region = STUDY_REGION,
 ) -> DataFrame:
-    """Store the archive by 'local_date' or 'local_month' and read an `outdoor_slice` of it."""
-    archive = raw_table(spark, data_dir, "sensor_readings")
-    dated = archive.withColumn("local_date", local_date("created_at", region.zone))
-    dated = dated.withColumn("local_month", month_of("local_date"))
+    """An `outdoor_slice` of the archive, which is stored by 'local_date' or 'local_month'.
+
+    Only the periods asked for are looked at, and only those with new deliveries are written.
+    """
+    periods = dates.whole_months() if period == "local_month" else dates
+    dated = (
+        raw_table(spark, data_dir, "sensor_readings")
+        .where(periods.hold_instant("created_at", region.zone))
+        .withColumn("local_date", local_date("created_at", region.zone))
+        .withColumn("local_month", month_of("local_date"))
+    )
     table = Store(spark, out_dir).table(f"archive_by_{period}", period)
-    table.overwrite(dated)
-    found = outdoor_slice(table.read(dated.schema), "created_at", box, dates, hours, region.zone)
+    _store_changed_periods(table, dated, dates)
+    stored = table.read_dates(dated.schema, dates)
+    found = outdoor_slice(stored, "created_at", box, dates, hours, region.zone)
     measures = (LABEL, "temperature", "humidity")
     return only_finite(found, measures).select(
         "entry_id", "sensor_id", "created_at", "local_date", "local_hour", "lat", "lon", *measures
@@ -160,17 +192,29 @@ def union_archive_and_feeds(
     )
 
 
-def asof_weather(spark: SparkSession, data_dir: str, *, region: Region = STUDY_REGION) -> DataFrame:
+def asof_weather(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tolerance: timedelta | None = None,
+    region: Region = STUDY_REGION,
+) -> DataFrame:
     """The wind at each entry's place and moment, from the day's latest reports by then."""
     archive = raw_table(spark, data_dir, "sensor_readings")
     wind = read_wind(spark, data_dir, region)
     carry = ("wban_number", "wind_direction", "wind_speed")
-    return _as_of_entries(archive, wind, carry, _WIND_STEP_MINUTES, region.zone)
+    return _as_of_entries(archive, wind, carry, _WIND_STEP_MINUTES, region.zone, tolerance)
 
 
-def asof_monitor(spark: SparkSession, data_dir: str, *, region: Region = STUDY_REGION) -> DataFrame:
+def asof_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tolerance: timedelta | None = None,
+    region: Region = STUDY_REGION,
+) -> DataFrame:
     """The regulatory PM2.5 at each entry's place and moment, from the day's latest step by then."""
     archive = raw_table(spark, data_dir, "sensor_readings")
     steps = monitor_steps(raw_table(spark, data_dir, "monitor_records"), region.zone)
     carry = ("site", "monitor_pm25", "aqi")
-    return _as_of_entries(archive, steps, carry, SLOT_MINUTES, region.zone)
+    return _as_of_entries(archive, steps, carry, SLOT_MINUTES, region.zone, tolerance)

@@ -1,5 +1,6 @@
 """The fact table of the live days: feed readings with their sensor, place, wind and PM2.5."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -12,8 +13,8 @@ from sensorgrid.functions.wind import wind_compass
 from sensorgrid.operators.keyed import Dimension, lookup
 from sensorgrid.operators.nearest import DEGREES
 from sensorgrid.plans.facts.stations import Stations
-from sensorgrid.plans.ingest.addresses import PLACE, with_address
-from sensorgrid.plans.ingest.feeds import live_readings
+from sensorgrid.plans.ingest.addresses import PLACE, with_address, with_stored_address
+from sensorgrid.plans.ingest.feeds import landed_entries, read_readings
 from sensorgrid.plans.ingest.monitors import INTERPOLATED, SITE_DETAILS
 from sensorgrid.plans.ingest.registry import (
     CHANNELS,
@@ -26,13 +27,12 @@ from sensorgrid.plans.ingest.weather import REPORT_DETAILS, WIND
 from sensorgrid.runtime import in_parallel
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
 from sensorgrid.sources.feeds import MEASURES
-from sensorgrid.sources.store import Store
+from sensorgrid.sources.schemas import FACT_SCHEMA, MONTHLY_FACT_SCHEMA
+from sensorgrid.sources.store import PeriodTable, Store
 from sensorgrid.sources.tables import raw_table
 
 OUTDOORS = "outside"
 
-# The table that the daily job, the backfill and the stream all write.
-FACTS = "facts"
 FACT_KEY = ("sensor_id", "ts")
 SENSOR_FIELDS = ("sensor_name", "parent_id", "device_loc_typ", "lat", "lon", "is_owner", *CHANNELS)
 WIND_FIELDS = ("call_sign", *WIND, *REPORT_DETAILS)
@@ -42,15 +42,31 @@ FACT_COLUMNS = (
     *(*SENSOR_FIELDS, *FLAGS, *PLACE),
     *("wban_number", *WIND_FIELDS, "site", *MONITOR_FIELDS),
 )
+# The columns that most readers of the facts want.
+FACT_OVERVIEW = (
+    *(*FACT_KEY, "local_date", "lat", "lon", "um2_5", "temperature", "humidity"),
+    *("high_reading_flag", "city", "wban_number", "call_sign", "wind_data", "wind_direction"),
+    *("wind_speed", "gusts", "gust_speed", "sys_maint_reqd", "site", "monitor_pm25", "aqi"),
+)
+CATEGORIES = ("wkday", "daytype", "timeofday", "wind_compass")
 
 _WIND_FLAGS = ("wind_data", "gusts", "variable_winds", "sys_maint_reqd")
 
 _read_stations = partial(Stations.read, wind_values=WIND_FIELDS, monitor_values=MONITOR_FIELDS)
 
 
-def _described_sensors(records: DataFrame, addresses: DataFrame) -> DataFrame:
-    sensors = daily_sensors(records).select("sensor_id", "local_date", *SENSOR_FIELDS)
-    return with_address(sensors, addresses)
+def daily_table(store: Store) -> PeriodTable:
+    """The table that the daily job and the backfill write."""
+    return store.table("facts", "local_date")
+
+
+def monthly_table(store: Store) -> PeriodTable:
+    """The table of the curated facts."""
+    return store.table("monthly_facts", "local_month")
+
+
+def _sensor_days(records: DataFrame) -> DataFrame:
+    return daily_sensors(records).select("sensor_id", "local_date", *SENSOR_FIELDS)
 
 
 @dataclass(frozen=True)
@@ -58,36 +74,49 @@ class Registry:
     """What the polls say about a sensor: its attributes and place per day, its flags per slot."""
 
     sensors: Dimension
-    flags: Dimension
+    flags: DataFrame
+
+    @classmethod
+    def of(cls, records: DataFrame, with_place: Callable[[DataFrame], DataFrame]) -> "Registry":
+        """Build both tables. With one row per key, they multiply no reading."""
+        return cls(Dimension.of(with_place(_sensor_days(records))), slot_flags(records))
 
     @classmethod
     def read(
-        cls, spark: SparkSession, data_dir: str, region: Region, dates: Dates = ALL_DATES
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        region: Region,
+        dates: Dates = ALL_DATES,
+        book: Store | None = None,
     ) -> "Registry":
-        """Build both tables from the raw polls. With one row per key, they multiply no reading."""
+        """From the raw polls, with places from the raw addresses or from a store's `book`."""
         records = registry_records(raw_table(spark, data_dir, "sensor_snapshots"), region, dates)
+        if book:
+            return cls.of(records, partial(with_stored_address, store=book))
         addresses = raw_table(spark, data_dir, "addresses")
-        tables = in_parallel(
-            spark,
-            lambda: Dimension.of(_described_sensors(records, addresses)),
-            lambda: Dimension.of(slot_flags(records)),
-        )
-        return cls(*tables)
+        return cls.of(records, partial(with_address, addresses=addresses))
 
     def describe(self, readings: DataFrame) -> DataFrame:
         """Add attributes, place and flags to readings; unknown sensors keep theirs with nulls."""
-        described = self.sensors.attach(readings, ["sensor_id", "local_date"])
-        return self.flags.attach(described, FACT_KEY)
+        # Both sides come aggregated by this key, so joining them first needs no further shuffle.
+        flagged = readings.join(self.flags, [*FACT_KEY, "local_date"], "left")
+        return self.sensors.attach(flagged, ["sensor_id", "local_date"])
 
 
 def read_context(
-    spark: SparkSession, data_dir: str, region: Region, dates: Dates = ALL_DATES
+    spark: SparkSession,
+    data_dir: str,
+    region: Region,
+    dates: Dates = ALL_DATES,
+    store: Store | None = None,
+    book: Store | None = None,
 ) -> tuple[Registry, Stations]:
     """Everything besides the readings that `fuse` needs."""
     registry, stations = in_parallel(
         spark,
-        lambda: Registry.read(spark, data_dir, region, dates),
-        lambda: _read_stations(spark, data_dir, region, dates),
+        lambda: Registry.read(spark, data_dir, region, dates, book),
+        lambda: _read_stations(spark, data_dir, region, dates, store),
     )
     return registry, stations
 
@@ -106,11 +135,51 @@ def fuse(readings: DataFrame, registry: Registry, stations: Stations) -> DataFra
 
 
 def read_facts(
-    spark: SparkSession, data_dir: str, region: Region, dates: Dates = ALL_DATES
+    data_dir: str, store: Store, region: Region, dates: Dates, book: Store | None = None
 ) -> DataFrame:
     """The fused facts of the raw tables in a folder."""
-    readings = live_readings(raw_table(spark, data_dir, "feed_payloads"), region.zone, dates)
-    return fuse(readings, *read_context(spark, data_dir, region, dates))
+    readings, context = in_parallel(
+        store.spark,
+        lambda: read_readings(data_dir, store, region.zone, dates),
+        lambda: read_context(store.spark, data_dir, region, dates, store, book),
+    )
+    return fuse(readings, *context)
+
+
+def fuse_absent_dates(data_dir: str, store: Store, region: Region, dates: Dates) -> None:
+    """Store the facts of those of some dates for which feeds have landed but no facts are stored."""
+    table, absent = daily_table(store), [dates]
+    if stored := set(table.dates()):
+        delivered = landed_entries(data_dir, store, region.zone).dates()
+        absent = Dates.runs_of(day for day in delivered if day in dates and day not in stored)
+    for run in absent:
+        table.overwrite(read_facts(data_dir, store, region, run))
+
+
+def outdoor_facts(store: Store, dates: Dates) -> DataFrame:
+    """The stored facts of some dates, without the indoor ones that a backfill keeps."""
+    facts = daily_table(store).read_dates(FACT_SCHEMA, dates)
+    return facts.where(F.col("device_loc_typ") == OUTDOORS)
+
+
+def stored_daily_facts(data_dir: str, store: Store, region: Region, dates: Dates) -> DataFrame:
+    """The `outdoor_facts` of some dates; dates that the store lacks are fused first."""
+    fuse_absent_dates(data_dir, store, region, dates)
+    return outdoor_facts(store, dates)
+
+
+def stored_monthly_facts(data_dir: str, store: Store, region: Region, dates: Dates) -> DataFrame:
+    """The store's curated facts of some dates; dates that it lacks are curated first."""
+    table = monthly_table(store)
+
+    def read() -> DataFrame:
+        return table.read_dates(MONTHLY_FACT_SCHEMA, dates).where(dates.hold())
+
+    curated = {day for (day,) in read().select("local_date").distinct().collect()}
+    daily = stored_daily_facts(data_dir, store, region, dates)
+    if absent := [day for day in daily_table(store).dates() if day in dates and day not in curated]:
+        table.append_new(curate(daily.where(daily.local_date.isin(absent)), region.zone), FACT_KEY)
+    return read()
 
 
 def curate(facts: DataFrame, zone: str, *, keep_high_readings: bool = False) -> DataFrame:
@@ -134,7 +203,7 @@ def enrich_readings(
     spark: SparkSession, data_dir: str, *, dates: Dates = ALL_DATES, region: Region = STUDY_REGION
 ) -> DataFrame:
     """Give each live reading its sensor's attributes, its flags at that time and its address."""
-    readings = live_readings(raw_table(spark, data_dir, "feed_payloads"), region.zone, dates)
+    readings = read_readings(data_dir, Store(spark), region.zone, dates)
     described = Registry.read(spark, data_dir, region, dates).describe(readings)
     return described.select(
         *(*FACT_KEY, "local_date", "um2_5", "temperature", "humidity"),
@@ -149,15 +218,16 @@ def fuse_daily_facts(
     out_dir: str | None = None,
     *,
     dates: Dates = ALL_DATES,
+    stored_addresses: bool = False,
     region: Region = STUDY_REGION,
 ) -> DataFrame:
-    """The daily job: fuse feeds, polls, wind reports and monitors into the stored fact table."""
-    table = Store(spark, out_dir).table(FACTS, "local_date")
-    return table.replace(read_facts(spark, data_dir, region, dates)).select(
-        *(*FACT_KEY, "local_date", "lat", "lon", "um2_5", "temperature", "humidity"),
-        *("high_reading_flag", "city", "wban_number", "call_sign", "wind_data", "wind_direction"),
-        *("wind_speed", "gusts", "gust_speed", "sys_maint_reqd", "site", "monitor_pm25", "aqi"),
-    )
+    """The daily job: fuse feeds, polls, wind reports and monitors into the stored fact table.
+
+    With `stored_addresses`, places come from the book that `refresh_addresses` keeps in `out_dir`.
+    """
+    store = Store(spark, out_dir)
+    facts = read_facts(data_dir, store, region, dates, store if stored_addresses else None)
+    return daily_table(store).replace(facts).select(*FACT_OVERVIEW)
 
 
 def curate_monthly_facts(
@@ -168,15 +238,16 @@ def curate_monthly_facts(
     dates: Dates = ALL_DATES,
     region: Region = STUDY_REGION,
 ) -> DataFrame:
-    """Append the cleaned facts, with calendar and compass categories, to the monthly tables."""
-    curated = curate(read_facts(spark, data_dir, region, dates), region.zone)
-    table = Store(spark, out_dir).table("monthly_facts", "local_month")
-    table.append_new(curated, FACT_KEY)
-    stored = table.read(curated.schema).where(dates.touch_month() & dates.hold())
-    return stored.select(
-        *(*FACT_KEY, "local_month", "um2_5", "wind_direction", "wind_speed", "monitor_pm25"),
-        *("wkday", "daytype", "timeofday", "wind_compass"),
-    )
+    """Append the cleaned facts, with calendar and compass categories, to the monthly tables.
+
+    They come from the daily facts in `out_dir`, where dates that are missing are fused first.
+    """
+    store = Store(spark, out_dir)
+    table, daily = monthly_table(store), stored_daily_facts(data_dir, store, region, dates)
+    table.append_new(curate(daily, region.zone), FACT_KEY)
+    stored = table.read_dates(MONTHLY_FACT_SCHEMA, dates).where(dates.hold())
+    measures = ("um2_5", "wind_direction", "wind_speed", "monitor_pm25")
+    return stored.select(*FACT_KEY, "local_month", *measures, *CATEGORIES)
 
 
 def backfill_history(
@@ -193,25 +264,24 @@ def backfill_history(
     That day is the registry's first unless given. Flags are unknown for the past, indoor and
     unlisted sensors are kept, and stations are nearest in degrees.
     """
-    snapshots = raw_table(spark, data_dir, "sensor_snapshots")
+    store, snapshots = Store(spark, out_dir), raw_table(spark, data_dir, "sensor_snapshots")
     if frozen_day is None:
         (frozen_day,) = registry_records(snapshots, region).agg(F.min("local_date")).first()
     is_past = dates.hold() & (F.col("local_date") < F.lit(frozen_day).cast("date"))
 
     def described_readings() -> DataFrame:
         frozen = registry_records(snapshots, region, Dates(frozen_day, frozen_day))
-        sensors = _described_sensors(frozen, raw_table(spark, data_dir, "addresses"))
-        readings = live_readings(raw_table(spark, data_dir, "feed_payloads"), region.zone)
+        sensors = with_address(_sensor_days(frozen), raw_table(spark, data_dir, "addresses"))
+        readings = read_readings(data_dir, store, region.zone, dates)
         described = lookup(readings.where(is_past), sensors.drop("local_date"), ["sensor_id"])
         return described.withColumns(dict.fromkeys(FLAGS, F.lit(None).cast("boolean")))
 
     described, stations = in_parallel(
         spark,
         described_readings,
-        lambda: _read_stations(spark, data_dir, region, dates, metric=DEGREES),
+        lambda: _read_stations(spark, data_dir, region, dates, store, metric=DEGREES),
     )
-    table = Store(spark, out_dir).table(FACTS, "local_date")
-    return table.replace(_with_stations(described, stations)).select(
+    return daily_table(store).replace(_with_stations(described, stations)).select(
         *(*FACT_KEY, "local_date", "um2_5", "device_loc_typ", "lat", "lon", "high_reading_flag"),
         *("city", "wban_number", "wind_direction", "wind_speed", "site", "monitor_pm25"),
     )

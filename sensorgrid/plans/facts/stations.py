@@ -11,6 +11,7 @@ from sensorgrid.plans.ingest.monitors import monitor_steps
 from sensorgrid.plans.ingest.weather import read_wind
 from sensorgrid.runtime import in_parallel
 from sensorgrid.scope import ALL_DATES, Dates, Region
+from sensorgrid.sources.store import Store
 from sensorgrid.sources.tables import raw_table
 
 # What the models need to know from the two networks.
@@ -56,6 +57,7 @@ class Stations:
         data_dir: str,
         region: Region,
         dates: Dates = ALL_DATES,
+        store: Store | None = None,
         *,
         wind_values: Sequence[str] = MODEL_WIND,
         monitor_values: Sequence[str] = MODEL_MONITOR,
@@ -65,7 +67,7 @@ class Stations:
         """Build both networks from the raw tables, side by side."""
 
         def wind() -> Network:
-            reports = read_wind(spark, data_dir, region, dates)
+            reports = read_wind(spark, data_dir, region, dates, store)
             return Network.of(reports, "wban_number", wind_values, metric, per_day)
 
         def monitors() -> Network:

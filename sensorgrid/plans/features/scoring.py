@@ -1,7 +1,7 @@
 """The model's input for scoring: the 32 features of every land cell at every hour."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
@@ -20,6 +20,7 @@ from sensorgrid.operators.neighborhood import (
     cell_totals,
     neighbor_means,
 )
+from sensorgrid.operators.temporal import date_span
 from sensorgrid.plans.facts.archive import LABEL, usable_readings
 from sensorgrid.plans.facts.stations import Stations
 from sensorgrid.plans.features.space_time import scoring_readings
@@ -37,39 +38,57 @@ from sensorgrid.sources.tables import raw_table
 CLIMATE = ("humidity", "temperature")
 WIND_VECTOR = ("wind_x", "wind_y")
 
+_LONGEST_DAY_HOURS = 25
+
 
 @dataclass(frozen=True)
 class ScoringHours:
-    """Whole hours at which the archive has readings to score from, in epoch seconds.
+    """Whole hours, in epoch seconds, at which a source has readings to score from.
 
-    The calendar bounds their number at 24 a day, however many readings there are.
+    `source` gives those readings for some dates without reading any others. The calendar bounds the
+    hours at 24 a day, however many readings there are.
     """
 
-    archive: DataFrame
-    region: Region
-    seconds: Sequence[int]
+    source: Callable[[Dates], DataFrame]
+    zone: str
+    seconds: Sequence[int] = ()
 
     @classmethod
-    def of(cls, archive: DataFrame, region: Region, dates: Dates = ALL_DATES) -> "ScoringHours":
-        """All such hours on some local dates."""
-        dated = archive.where(dates.hold_instant("created_at", region.zone))
-        hours = scoring_readings(usable_readings(dated, region)).select("ts").distinct()
-        seconds = sorted(second for (second,) in hours.select(F.unix_seconds("ts")).collect())
-        return cls(archive, region, seconds)
-
-    def newest_day(self) -> "ScoringHours":
-        """Those on the local date of the last."""
-
-        def day(second: int) -> date:
-            return datetime.fromtimestamp(second, ZoneInfo(self.region.zone)).date()
-
-        kept = [second for second in self.seconds if day(second) == day(self.seconds[-1])]
-        return ScoringHours(self.archive, self.region, kept)
-
-    def last(self, hours: int) -> "ScoringHours":
-        """Those later than the last one minus so many hours."""
-        kept = [second for second in self.seconds if second > self.seconds[-1] - hours * HOUR_S]
-        return ScoringHours(self.archive, self.region, kept)
+    def of_archive(cls, archive: DataFrame, region: Region) -> "ScoringHours":
+        """No hours yet, with the archive as their source."""
+
+        def source(dates: Dates) -> DataFrame:
+            dated = archive.where(dates.hold_instant("created_at", region.zone))
+            return scoring_readings(usable_readings(dated, region))
+
+        return cls(source, region.zone)
+
+    def on(self, dates: Dates) -> "ScoringHours":
+        """All hours of some local dates."""
+        hours = self.source(dates).select(F.unix_seconds("ts")).distinct()
+        return replace(self, seconds=sorted(second for (second,) in hours.collect()))
+
+    def latest(self, n_hours: int, within: Dates | None) -> "ScoringHours":
+        """The hours less than `n_hours` before the newest, found by stepping back through dates."""
+        found, n_days = replace(self, seconds=()), n_hours // 24 + 2
+        for dates in within.reaching_back(n_days + 1) if within else ():
+            found = self.on(dates)
+            if found.seconds and (found.dates.last - dates.first).days >= n_days - 1:
+                break
+        return found.where(lambda second: second > found.seconds[-1] - n_hours * HOUR_S)
+
+    def where(self, keep: Callable[[int], bool]) -> "ScoringHours":
+        """Some of these hours."""
+        return replace(self, seconds=list(filter(keep, self.seconds)))
+
+    def day_of(self, second: int) -> date:
+        """The local date of an hour."""
+        return datetime.fromtimestamp(second, ZoneInfo(self.zone)).date()
+
+    @property
+    def dates(self) -> Dates:
+        """The dates from the first hour to the last; without hours, just that of the epoch."""
+        return Dates(*(self.day_of(end(self.seconds, default=0)) for end in (min, max)))
 
     def span(self, ts: str) -> Column:
         """Whether an instant lies between the start of the first hour and the end of the last."""
@@ -79,18 +98,29 @@ class ScoringHours:
         return (F.col(ts) >= F.timestamp_seconds(start)) & (F.col(ts) < F.timestamp_seconds(end))
 
     def readings(self) -> DataFrame:
-        """The readings of these hours, from a scan of just their part of the archive."""
-        recent = self.archive.where(self.span("created_at"))
-        readings = scoring_readings(usable_readings(recent, self.region))
+        """The readings of these hours, from a scan of just their dates."""
+        readings = self.source(self.dates).where(F.unix_seconds("ts").isin(list(self.seconds)))
         return readings.select("entry_id", "sensor_id", *CELL_TIME, LABEL, *CLIMATE)
 
 
+def latest_archive_hours(
+    spark: SparkSession, data_dir: str, region: Region, n_hours: int, dates: Dates = ALL_DATES
+) -> ScoringHours:
+    """The archive's scoring hours on some dates that are less than `n_hours` before the newest."""
+    archive = raw_table(spark, data_dir, "sensor_readings")
+    dated = archive.where(dates.hold_instant("created_at", region.zone))
+    span = date_span(dated, F.col("created_at"), region.zone)
+    return ScoringHours.of_archive(archive, region).latest(n_hours, span)
+
+
 def _hours_of_run(
     spark: SparkSession, data_dir: str, region: Region, dates: Dates | None
 ) -> ScoringHours:
-    archive = raw_table(spark, data_dir, "sensor_readings")
-    hours = ScoringHours.of(archive, region, dates or ALL_DATES)
-    return hours if dates else hours.newest_day()
+    if dates:
+        archive = raw_table(spark, data_dir, "sensor_readings")
+        return ScoringHours.of_archive(archive, region).on(dates)
+    hours = latest_archive_hours(spark, data_dir, region, _LONGEST_DAY_HOURS)
+    return hours.where(lambda second: hours.day_of(second) == hours.dates.last)
 
 
 def with_station_values(frame: DataFrame, stations: Stations, hours: ScoringHours) -> DataFrame:

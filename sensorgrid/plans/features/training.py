@@ -1,8 +1,11 @@
 """The training table: a label and 32 features for every plausible reading of the archive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sensorgrid.functions import ColumnOrName
 from sensorgrid.functions.clock import local_date, month_of
 from sensorgrid.functions.wind import wind_vector
 from sensorgrid.operators.imputation import fill_by_time, fill_with_mean
@@ -28,6 +31,11 @@ FEATURES = (*BASE_FEATURES, *NEIGHBORS)
 # A reading is learnt from only if it lies strictly between these bounds.
 PLAUSIBLE = {"temperature": (-20, 120), "humidity": (None, 100), LABEL: (None, 200)}
 
+_TYPED_FEATURES = ", ".join(f"{name} {'int' if name in TERRAIN else 'double'}" for name in FEATURES)
+_TABLE = "training_table"
+_TABLE_SCHEMA = f"entry_id bigint, ts timestamp, {LABEL} double, {_TYPED_FEATURES}"
+_SPLIT_SCHEMA = f"{_TABLE_SCHEMA}, dataset string, monitor_filled boolean"
+
 
 def plausible_readings(matched: DataFrame, zone: str) -> DataFrame:
     """The matched readings that are fit to learn from, with their month and a wind vector."""
@@ -66,6 +74,11 @@ def _with_base_features(rows: DataFrame, extract: DataFrame, terrain: Rasters) -
     return fill_by_time(with_terrain_features(rows, terrain), ["monitor_pm25"], fit_on=extract)
 
 
+def with_features(extract: DataFrame, terrain: Rasters) -> DataFrame:
+    """A stored extract with all features. None reaches across a `ts`, so months are independent."""
+    return _with_base_features(with_other_neighbors(extract, LABEL), extract, terrain)
+
+
 def read_base_rows(spark: SparkSession, data_dir: str, region: Region) -> DataFrame:
     """The extract with terrain, and with the slot's mean where its site's PM2.5 is missing."""
     extract, terrain = _extract_and_terrain(spark, data_dir, region, ALL_DATES)
@@ -75,18 +88,19 @@ def read_base_rows(spark: SparkSession, data_dir: str, region: Region) -> DataFr
 def read_training_rows(
     spark: SparkSession, data_dir: str, region: Region, dates: Dates = ALL_DATES
 ) -> DataFrame:
-    """The extract with all features. Nothing reaches across a slot, so months are independent."""
-    extract, terrain = _extract_and_terrain(spark, data_dir, region, dates)
-    return _with_base_features(with_other_neighbors(extract, LABEL), extract, terrain)
+    """The extract of the raw tables in a folder, with all features."""
+    return with_features(*_extract_and_terrain(spark, data_dir, region, dates))
 
 
-def split_and_fill(rows: DataFrame) -> DataFrame:
+def split_and_fill(
+    rows: DataFrame, by: ColumnOrName = "entry_id", kept: Sequence[str] = ("entry_id", "ts")
+) -> DataFrame:
     """Mark rows 'train' or 'test', and fill the PM2.5 still missing from the training side only."""
     marks = {
-        "dataset": split_label("entry_id", {TRAIN: 8, TEST: 2}),
+        "dataset": split_label(by, {TRAIN: 8, TEST: 2}),
         "monitor_filled": F.col("monitor_pm25").isNull(),
     }
-    marked = materialize(rows.withColumns(marks).select("entry_id", "ts", *marks, LABEL, *FEATURES))
+    marked = materialize(rows.withColumns(marks).select(*kept, *marks, LABEL, *FEATURES))
     return fill_with_mean(marked, ["monitor_pm25"], fit_on=of_dataset(marked, TRAIN))
 
 
@@ -98,6 +112,26 @@ def read_train_and_test(
     return of_dataset(rows, TRAIN), of_dataset(rows, TEST)
 
 
+def stored_train_and_test(
+    data_dir: str, store: Store, region: Region
+) -> tuple[DataFrame, DataFrame]:
+    """The store's published training and test rows, or else those of the raw tables."""
+    if store.current(TRAIN) and store.current(TEST):
+        return store.load(TRAIN, _SPLIT_SCHEMA), store.load(TEST, _SPLIT_SCHEMA)
+    return read_train_and_test(store.spark, data_dir, region)
+
+
+def publish_split(store: Store, rows: DataFrame, prefix: str = "") -> tuple[DataFrame, DataFrame]:
+    """Publish the training and the test rows as two tables, failing on a missing feature."""
+    complete = require_complete(rows, FEATURES)
+    train, test = in_parallel(
+        store.spark,
+        lambda: store.publish(prefix + TRAIN, of_dataset(complete, TRAIN)),
+        lambda: store.publish(prefix + TEST, of_dataset(complete, TEST)),
+    )
+    return train, test
+
+
 def training_extract(
     spark: SparkSession,
     data_dir: str,
@@ -125,7 +159,7 @@ def training_table(
 ) -> DataFrame:
     """Add the months that `dates` touch to the training table, replacing them if they are there."""
     rows = read_training_rows(spark, data_dir, region, dates.whole_months())
-    table = Store(spark, out_dir).table("training_table", "local_month")
+    table = Store(spark, out_dir).table(_TABLE, "local_month")
     stored = table.replace(rows.select("entry_id", "ts", LABEL, *FEATURES, "local_month"))
     return stored.drop("local_month")
 
@@ -133,16 +167,19 @@ def training_table(
 def train_test_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, region: Region = STUDY_REGION
 ) -> DataFrame:
-    """Publish a train and a test table, split 80/20, in which no feature is missing."""
+    """Publish a train and a test table, split 80/20, in which no feature is missing.
+
+    They are split from the training table in `out_dir` if there is one, or else from the raw tables.
+    Jobs that fit or judge a model with the same `out_dir` then use them.
+    """
     store = Store(spark, out_dir)
-    train, test = (
-        require_complete(rows.drop("ts"), FEATURES)
-        for rows in read_train_and_test(spark, data_dir, region)
-    )
-    train, test = in_parallel(
-        spark, lambda: store.publish(TRAIN, train), lambda: store.publish(TEST, test)
-    )
-    return train.unionByName(test)
+    table = store.table(_TABLE, "local_month")
+    if table.dates():
+        rows = table.read(_TABLE_SCHEMA)
+    else:
+        rows = read_training_rows(spark, data_dir, region)
+    train, test = publish_split(store, split_and_fill(rows))
+    return train.unionByName(test).drop("ts")
 
 
 def neighbor_slot_fill(

@@ -14,6 +14,10 @@ POSITION = ("lat", "lon")
 PLACE = ("country", "state", "county", "city", "zipcode")
 
 _DECIMALS = 6
+_BOOK = "address_book"
+_BOOK_SCHEMA = """
+    lat double, lon double, country string, state string, county string, city string,
+    zipcode string, is_new boolean"""
 
 
 def address_book(addresses: DataFrame) -> DataFrame:
@@ -37,6 +41,28 @@ def _rounded(df: DataFrame) -> DataFrame:
     return df.withColumns({axis: F.round(axis, _DECIMALS) for axis in POSITION})
 
 
+def with_stored_address(rows: DataFrame, store: Store) -> DataFrame:
+    """Add the place that the store's book has for each row's rounded position, or nulls."""
+    book = store.table(_BOOK).read(_BOOK_SCHEMA)
+    keys = {axis: f"_book_{axis}" for axis in POSITION}
+    keyed = rows.withColumns({key: F.round(axis, _DECIMALS) for axis, key in keys.items()})
+    found = lookup(keyed, book.withColumnsRenamed(keys), list(keys.values()))
+    return found.select(*rows.columns, *PLACE)
+
+
+def extend_book(data_dir: str, store: Store, registry: DataFrame) -> DataFrame:
+    """Append the given addresses and a registry's unseen positions to the book, and return it."""
+    book = store.table(_BOOK)
+    given = address_book(_rounded(raw_table(store.spark, data_dir, "addresses")))
+    book.append_new(given.withColumn("is_new", F.lit(False)), POSITION)
+
+    in_use = _rounded(registry.select(*POSITION).distinct())
+    unseen = new_keys(in_use, book.read(_BOOK_SCHEMA), POSITION)
+    resolved = resolve_places(unseen, raw_table(store.spark, data_dir, "zip_areas"))
+    book.append_new(resolved.withColumn("is_new", F.lit(True)), POSITION)
+    return book.read(_BOOK_SCHEMA)
+
+
 def refresh_addresses(
     spark: SparkSession,
     data_dir: str,
@@ -46,17 +72,8 @@ def refresh_addresses(
     region: Region = STUDY_REGION,
 ) -> DataFrame:
     """Add the registry's unseen positions to the stored address book, resolving only those."""
-    book = Store(spark, out_dir).table("address_book")
-    given = address_book(_rounded(raw_table(spark, data_dir, "addresses")))
-    given = given.withColumn("is_new", F.lit(False))
-    book.append_new(given, POSITION)
-
     records = registry_records(raw_table(spark, data_dir, "sensor_snapshots"), region, dates)
-    in_use = _rounded(records.select(*POSITION).distinct())
-    unseen = new_keys(in_use, book.read(given.schema), POSITION)
-    resolved = resolve_places(unseen, raw_table(spark, data_dir, "zip_areas"))
-    book.append_new(resolved.withColumn("is_new", F.lit(True)), POSITION)
-    return book.read(given.schema)
+    return extend_book(data_dir, Store(spark, out_dir), records)
 
 
 def current_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

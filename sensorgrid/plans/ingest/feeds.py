@@ -7,18 +7,44 @@ from sensorgrid.runtime import report
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
 from sensorgrid.sources.feeds import feed_entries, merge_channels, parse_payloads
 from sensorgrid.sources.store import Store
-from sensorgrid.sources.tables import raw_table
+from sensorgrid.sources.tables import raw_stream, raw_table
+from sensorgrid.streaming.batches import ParsedOnce
 
+LIVE_READINGS = "live_readings"
 
-def live_readings(
-    payloads: DataFrame, zone: str, dates: Dates = ALL_DATES, counts: Observation | None = None
-) -> DataFrame:
-    """The 16 measures per sensor and minute. `counts` learns how many payloads failed."""
+
+def _entries(payloads: DataFrame, zone: str, counts: list[Observation] | None) -> DataFrame:
     parsed = parse_payloads(payloads)
-    if counts:
+    if counts is not None:
+        counts.append(Observation())
         failed = F.count_if(F.col("entries").isNull()).alias("failed")
-        parsed = parsed.observe(counts, F.count("*").alias("tried"), failed)
-    return merge_channels(feed_entries(parsed, zone).where(dates.hold()))
+        parsed = parsed.observe(counts[-1], F.count("*").alias("tried"), failed)
+    return feed_entries(parsed, zone)
+
+
+def live_readings(
+    payloads: DataFrame, zone: str, dates: Dates = ALL_DATES, counts: list | None = None
+) -> DataFrame:
+    """The 16 measures per sensor and minute. `counts` gets observations of failed payloads."""
+    return merge_channels(_entries(payloads, zone, counts).where(dates.hold()))
+
+
+def landed_entries(data_dir: str, store: Store, zone: str, counts: list | None = None) -> ParsedOnce:
+    """The entries of all payloads that have landed so far, by their own dates."""
+    return ParsedOnce(
+        raw_stream(store.spark, data_dir, "feed_payloads"),
+        lambda payloads: _entries(payloads, zone, None if payloads.isStreaming else counts),
+        store.table("feed_entries", "local_date"),
+    )
+
+
+def read_readings(
+    data_dir: str, store: Store, zone: str, dates: Dates, counts: list | None = None
+) -> DataFrame:
+    """The `live_readings` of some dates. A lasting store spares parsing any payload again."""
+    if store.lasting:
+        return merge_channels(landed_entries(data_dir, store, zone, counts).on(dates))
+    return live_readings(raw_table(store.spark, data_dir, "feed_payloads"), zone, dates, counts)
 
 
 def ingest_feeds(
@@ -30,9 +56,9 @@ def ingest_feeds(
     region: Region = STUDY_REGION,
 ) -> DataFrame:
     """Store one reading per sensor and minute, merging the particle and the climate channel."""
-    counts = Observation()
-    payloads = raw_table(spark, data_dir, "feed_payloads")
-    table = Store(spark, out_dir).table("live_readings", "local_date")
-    stored = table.replace(live_readings(payloads, region.zone, dates, counts))
-    report("feed payloads", **counts.get)
+    store, counts = Store(spark, out_dir), []
+    readings = read_readings(data_dir, store, region.zone, dates, counts)
+    stored = store.table(LIVE_READINGS, "local_date").replace(readings)
+    totals = {name: sum(part.get[name] for part in counts) for name in ("tried", "failed")}
+    report("feed payloads", **totals)
     return stored.drop("local_date")

@@ -1,37 +1,49 @@
 """From the regulatory monitors' deliveries to hourly tables and ten-minute PM2.5."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.clock import add_minutes, local_date
+from sensorgrid.operators.keyed import first_per_key
 from sensorgrid.operators.temporal import upsample_hours
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
-from sensorgrid.sources.monitors import HOUR_KEY, monitor_hours
+from sensorgrid.sources.monitors import HOUR_KEY, monitor_deliveries, monitor_hours
 from sensorgrid.sources.store import Store
 from sensorgrid.sources.tables import raw_table
 
+MONITOR_STEPS = "monitor_steps"
 FINE_PARTICLES = "PM2.5"
 INTERPOLATED = ("monitor_pm25", "raw_concentration", "aqi")
 SITE_DETAILS = ("unit", "agency_name", "full_aqs_code", "intl_aqs_code")
 
 
-def monitor_steps(records: DataFrame, zone: str, dates: Dates = ALL_DATES) -> DataFrame:
+def monitor_steps(
+    records: DataFrame, zone: str, dates: Dates = ALL_DATES, max_gap: timedelta | None = None
+) -> DataFrame:
     """Each site's PM2.5 per ten minutes, interpolated within each local day.
 
     The next midnight serves as a day's last anchor, so days can be rebuilt one at a time with the
     same result. A site stands where its first record puts it.
     """
-    hours = monitor_hours(records.where(F.col("pollutant") == FINE_PARTICLES), zone)
-    # However often it delivers, a site is down to one row per hour by now.
-    site = Window.partitionBy("site")
+    records = records.where(F.col("pollutant") == FINE_PARTICLES)
+    sites = first_per_key(monitor_deliveries(records, zone), ["site"], "record_id")
+    start, end = dates.instants(zone)
+    if start:
+        records = records.where(F.col("utc") >= start)
+    if end:
+        records = records.where(F.col("utc") < end + timedelta(hours=1))
     days = F.array(local_date("ts", zone), local_date(add_minutes("ts", -1), zone))
     spans = (
-        hours.withColumns({a: F.min_by(a, "record_id").over(site) for a in ("lat", "lon")})
+        monitor_hours(records, zone)
+        .drop("lat", "lon")
+        .join(sites.select("site", "lat", "lon"), "site")
         .withColumn("local_date", F.explode(F.array_distinct(days)))
         .where(dates.hold())
         .withColumnRenamed("concentration", "monitor_pm25")
     )
-    steps = upsample_hours(spans, ["site", "local_date"], INTERPOLATED)
+    steps = upsample_hours(spans, ["site", "local_date"], INTERPOLATED, max_gap=max_gap)
     return steps.where(local_date("ts", zone) == F.col("local_date")).select(
         "site", "ts", "local_date", "lat", "lon", *INTERPOLATED, "category", "added", *SITE_DETAILS
     )
@@ -58,9 +70,14 @@ def interpolate_monitors(
     out_dir: str | None = None,
     *,
     dates: Dates = ALL_DATES,
+    max_gap: timedelta | None = None,
     region: Region = STUDY_REGION,
 ) -> DataFrame:
-    """Store the hourly regulatory PM2.5 upsampled to the sensors' ten-minute steps."""
-    steps = monitor_steps(raw_table(spark, data_dir, "monitor_records"), region.zone, dates)
-    stored = Store(spark, out_dir).table("monitor_steps", "local_date").replace(steps)
+    """Store the hourly regulatory PM2.5 upsampled to the sensors' ten-minute steps.
+
+    With a `max_gap`, nothing is interpolated between known values that lie further apart.
+    """
+    records = raw_table(spark, data_dir, "monitor_records")
+    steps = monitor_steps(records, region.zone, dates, max_gap)
+    stored = Store(spark, out_dir).table(MONITOR_STEPS, "local_date").replace(steps)
     return stored.drop("local_date", *SITE_DETAILS)

@@ -1,12 +1,14 @@
 """From polls of the sensor list to the registry of where each sensor stands and how it fares."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.clock import SLOT_MINUTES, floor_time, from_epoch, local_date
 from sensorgrid.functions.text import surrogate_key
 from sensorgrid.operators.keyed import Dimension, first_per_key, last_per_key
-from sensorgrid.operators.temporal import latest_date_by
+from sensorgrid.operators.temporal import date_span, latest_date_by
 from sensorgrid.runtime import report
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
 from sensorgrid.sources.snapshots import (
@@ -20,6 +22,7 @@ from sensorgrid.sources.snapshots import (
 from sensorgrid.sources.store import Store
 from sensorgrid.sources.tables import over_all_cores, raw_table
 
+REGISTRY = "registry"
 FLAGS = ("high_reading_flag", "a_h", "hidden")
 CHANNELS = ("primary_id", "primary_read_key", "secondary_id", "secondary_read_key")
 
@@ -80,7 +83,21 @@ def daily_sensors(registry: DataFrame) -> DataFrame:
 
 def slot_flags(registry: DataFrame) -> DataFrame:
     """Each sensor's flags per slot. A raised flag wins over a lowered one, and that over none."""
-    return registry.groupBy("sensor_id", "ts").agg(*[F.max(flag).alias(flag) for flag in FLAGS])
+    slots = registry.groupBy("sensor_id", "ts", "local_date")
+    return slots.agg(*[F.max(flag).alias(flag) for flag in FLAGS])
+
+
+def newest_registry_day(
+    snapshots: DataFrame, region: Region, up_to: date | None = None
+) -> date | None:
+    """The latest day with a registry record, found by stepping back from the newest poll."""
+    polls = polls_on(snapshots, Dates(last=up_to), region.zone).select("file_name").distinct()
+    span = date_span(polls, poll_time(), region.zone)
+    for dates in span.reaching_back(1) if span else ():
+        (newest,) = registry_records(snapshots, region, dates).agg(F.max("local_date")).first()
+        if newest:
+            return newest
+    return None
 
 
 def latest_records(snapshots: DataFrame) -> DataFrame:
@@ -89,11 +106,16 @@ def latest_records(snapshots: DataFrame) -> DataFrame:
 
 
 def ingest_snapshots(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, region: Region = STUDY_REGION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    dates: Dates = ALL_DATES,
+    region: Region = STUDY_REGION,
 ) -> DataFrame:
     """Store the polls as one typed table by poll date, with their statistics flattened."""
     polls = over_all_cores(raw_table(spark, data_dir, "sensor_snapshots"))
-    records = dated_snapshots(polls, region.zone)
+    records = dated_snapshots(polls_on(polls, dates, region.zone), region.zone)
     counts = Observation()
     unreadable = F.count_if(~F.col("stats_readable")).alias("unreadable_stats")
     records = records.observe(counts, F.count("*").alias("records"), unreadable)
@@ -113,16 +135,19 @@ def consolidate_registry(
 ) -> DataFrame:
     """Store each sensor's distinct positions, channels and flags per ten minutes, by date."""
     records = registry_records(raw_table(spark, data_dir, "sensor_snapshots"), region, dates)
-    return Store(spark, out_dir).table("registry", "local_date").replace(registry_states(records))
+    return Store(spark, out_dir).table(REGISTRY, "local_date").replace(registry_states(records))
 
 
 def latest_registry(
     spark: SparkSession, data_dir: str, *, region: Region = STUDY_REGION
 ) -> DataFrame:
     """For each day on which the map was used, the sensors of the newest registry day by then."""
-    records = registry_records(raw_table(spark, data_dir, "sensor_snapshots"), region)
+    snapshots = raw_table(spark, data_dir, "sensor_snapshots")
     requests = raw_table(spark, data_dir, "map_requests")
     asked = requests.select(local_date("requested_at", region.zone).alias("as_of"))
+    first, last = asked.agg(F.min("as_of"), F.max("as_of")).first()
+    needed = Dates(newest_registry_day(snapshots, region, first) or first, last)
+    records = registry_records(snapshots, region, needed)
     days = Dimension.of(latest_date_by(asked, records).withColumnRenamed("latest", "local_date"))
     uncovered = days.rows.where(F.col("local_date").isNull()).collect()
     report("days without a registry", dates=sorted(str(day.as_of) for day in uncovered))

@@ -1,6 +1,7 @@
 """From the weather stations' text files to the catalogue and the daily wind table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from sensorgrid.operators.keyed import first_per_key, last_per_key
 from sensorgrid.runtime import materialize
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
 from sensorgrid.sources.store import Store
-from sensorgrid.sources.tables import raw_table
+from sensorgrid.sources.tables import raw_stream, raw_table
 from sensorgrid.sources.weather import parse_catalog, parse_reports
+from sensorgrid.streaming.batches import ParsedOnce
 
 WIND = (
     "report_modifier",
@@ -27,6 +29,9 @@ WIND = (
 )
 REPORT_DETAILS = ("interval", "zulu_time", "rec_length", "num_fields")
 
+_REPORT_KEY = ("wban_number", "ts", "local_date")
+_ORIGIN = ("file_name", "line_id")
+
 
 def station_positions(catalog: DataFrame) -> DataFrame:
     """Where each station number stood last, from its first catalogue line with that end date."""
@@ -34,51 +39,70 @@ def station_positions(catalog: DataFrame) -> DataFrame:
     return latest.select("wban_number", "lat", "lon")
 
 
-def wind_table(
-    lines: DataFrame,
-    station_lines: DataFrame,
-    region: Region,
-    dates: Dates = ALL_DATES,
-    call_signs: Sequence[str] | None = None,
-) -> DataFrame:
-    """The last report per station and time, for the region's stations or those of `call_signs`.
-
-    A report whose wind has no readable speed is dropped first, so it corrects nothing.
-    """
+def dated_reports(lines: DataFrame, zone: str) -> DataFrame:
+    """The readable reports. One whose wind has no readable speed is none, and corrects nothing."""
     has_speed = ~F.col("wind_data") | F.col("wind_speed").isNotNull()
-    reports = (
+    return (
         parse_reports(lines)
         .where(F.col("is_report") & has_speed)
-        .withColumn("local_date", local_date("ts", region.zone))
-        .where(dates.hold())
+        .withColumn("local_date", local_date("ts", zone))
+        .select(*_REPORT_KEY, "call_sign", *WIND, *REPORT_DETAILS, *_ORIGIN)
     )
-    if call_signs is not None:
-        reports = reports.where(F.col("call_sign").isin(*call_signs))
-    latest = last_per_key(reports, ["wban_number", "ts", "local_date"], "line_id")
+
+
+def wind_table(reports: DataFrame, station_lines: DataFrame, region: Region) -> DataFrame:
+    """The last of the `dated_reports` per station and time, for the region's stations."""
+    latest = last_per_key(reports, _REPORT_KEY, "line_id")
     stations = station_positions(parse_catalog(station_lines)).where(region.weather_box.holds())
     # Station numbers have five digits, so there are 100,000 short rows at the very most.
     return latest.join(F.broadcast(stations), "wban_number").select(
-        "wban_number", "ts", "local_date", "lat", "lon", "call_sign", *WIND, *REPORT_DETAILS
+        *_REPORT_KEY, "lat", "lon", *reports.drop(*_REPORT_KEY).columns
     )
 
 
 def read_wind(
-    spark: SparkSession, data_dir: str, region: Region, dates: Dates = ALL_DATES
+    spark: SparkSession,
+    data_dir: str,
+    region: Region,
+    dates: Dates = ALL_DATES,
+    store: Store | None = None,
 ) -> DataFrame:
-    """The `wind_table` of the raw tables in a folder."""
-    lines = raw_table(spark, data_dir, "weather_lines")
-    return wind_table(lines, raw_table(spark, data_dir, "station_lines"), region, dates)
+    """The `wind_table` of some dates. A lasting store spares parsing any line again."""
+    parse = partial(dated_reports, zone=region.zone)
+    if store and store.lasting:
+        lines = raw_stream(spark, data_dir, "weather_lines")
+        reports = ParsedOnce(lines, parse, store.table("wind_reports", "local_date")).on(dates)
+    else:
+        reports = parse(raw_table(spark, data_dir, "weather_lines")).where(dates.hold())
+    return wind_table(reports, raw_table(spark, data_dir, "station_lines"), region)
+
+
+def store_wind(store: Store, wind: DataFrame) -> DataFrame:
+    """Have the rows of some files replace those that the same files gave for the same dates.
+
+    In summer a month's file ends an hour into the next local date, so a date can hold rows of files
+    that are not being loaded, and those stay. Returns all stored rows of the dates touched.
+    """
+    table = store.table("wind", "local_date")
+    if table.dates():
+        wind = materialize(wind)
+        stored = table.read(wind.schema, wind.select("local_date").distinct().collect())
+        others = stored.join(wind.select("file_name").distinct(), "file_name", "left_anti")
+        wind = last_per_key(wind.unionByName(others), _REPORT_KEY, F.struct("line_id", "file_name"))
+    return table.replace(wind)
 
 
 def parse_weather_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, fmt: str = "parquet"
 ) -> DataFrame:
     """Parse the wind lines, from a table or 'txt' files, and set the unreadable ones aside."""
+    header = ("line_id", "file_name", "wban_number", "call_sign", "ts", "rec_length")
     parsed = parse_reports(raw_table(spark, data_dir, "weather_lines", fmt))
+    unread = F.when(~F.col("is_report"), F.col("raw_line")).alias("raw_line")
+    parsed = materialize(parsed.select(*header, *WIND, "num_fields", "is_report", unread))
     rejected = parsed.where(~F.col("is_report")).select("line_id", "file_name", "raw_line")
     Store(spark, out_dir).publish("rejected_weather_lines", rejected)
-    header = ("line_id", "file_name", "wban_number", "call_sign", "ts", "rec_length")
-    return parsed.where("is_report").select(*header, *WIND, "num_fields")
+    return parsed.where("is_report").drop("is_report", "raw_line")
 
 
 def load_station_catalog(
@@ -101,13 +125,14 @@ def daily_weather(
 ) -> DataFrame:
     """Store the region's located wind reports by date, corrections replacing earlier reports.
 
-    In summer a month's file ends an hour into the next local date. When loading a single month's
-    files, name its `dates`, so that this hour does not replace that whole day.
+    Files may be loaded together or apart, in any order and again; see `store_wind`.
     """
-    lines = raw_table(spark, data_dir, "weather_lines", fmt)
+    reports = dated_reports(raw_table(spark, data_dir, "weather_lines", fmt), region.zone)
+    if call_signs is not None:
+        reports = reports.where(F.col("call_sign").isin(*call_signs))
     catalog = raw_table(spark, data_dir, "station_lines", fmt)
-    wind = wind_table(lines, catalog, region, dates, call_signs)
-    return Store(spark, out_dir).table("wind", "local_date").replace(wind).drop(*REPORT_DETAILS)
+    wind = wind_table(reports.where(dates.hold()), catalog, region)
+    return store_wind(Store(spark, out_dir), wind).drop(*REPORT_DETAILS, *_ORIGIN)
 
 
 def active_stations(

@@ -1,14 +1,24 @@
 """The production forest, its boosted rival, and how they compare."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.models.metrics import error_measures, predict_mean, residuals_by_band
-from sensorgrid.models.regressors import arrange, boosted_trees, fit, predict, random_forest
+from sensorgrid.models.regressors import (
+    FOREST_BINS,
+    FOREST_DEPTH,
+    arrange,
+    boosted_trees,
+    fit,
+    predict,
+    random_forest,
+)
 from sensorgrid.operators.shaping import union_all
 from sensorgrid.plans.facts.archive import LABEL
-from sensorgrid.plans.features.training import FEATURES, read_train_and_test
+from sensorgrid.plans.features.training import FEATURES, read_train_and_test, stored_train_and_test
 from sensorgrid.runtime import in_parallel, materialize, report
 from sensorgrid.scope import STUDY_REGION, Region
 from sensorgrid.sources.store import Store
@@ -16,9 +26,14 @@ from sensorgrid.sources.store import Store
 PRODUCTION_MODEL = "production_model"
 
 
-def fit_forest(train: DataFrame) -> PipelineModel:
-    """The production forest, fitted on training rows."""
-    return fit(random_forest(), arrange(train, "entry_id"), FEATURES, LABEL)
+def fit_forest(
+    train: DataFrame,
+    key: Sequence[str] = ("entry_id",),
+    depth: int = FOREST_DEPTH,
+    bins: int = FOREST_BINS,
+) -> PipelineModel:
+    """The production forest, fitted on training rows with a unique `key`."""
+    return fit(random_forest(depth=depth, bins=bins), arrange(train, *key), FEATURES, LABEL)
 
 
 def fit_boosted(train: DataFrame) -> PipelineModel:
@@ -43,7 +58,7 @@ def production_model(
     """The store's production model, which is first trained and published if there is none."""
     if model := stored_model(store):
         return model
-    train, _ = read_train_and_test(spark, data_dir, region)
+    train, _ = stored_train_and_test(data_dir, store, region)
     return publish_model(store, fit_forest(train))
 
 
@@ -52,18 +67,37 @@ def against_label(predicted: DataFrame, *kept: str) -> DataFrame:
     return predicted.select(*kept, F.col(LABEL).alias("actual"), "predicted")
 
 
-def _tested(name: str, model: PipelineModel, test: DataFrame) -> DataFrame:
-    scored = materialize(against_label(predict(model, test), "entry_id"))
+def model_and_test_rows(
+    data_dir: str, store: Store, region: Region
+) -> tuple[PipelineModel, DataFrame]:
+    """The store's production model and test rows, of which whatever is missing is made first."""
+    train, test = stored_train_and_test(data_dir, store, region)
+    return stored_model(store) or publish_model(store, fit_forest(train)), test
+
+
+def scored_and_reported(
+    name: str, model: PipelineModel, test: DataFrame, key: Sequence[str] = ("entry_id",)
+) -> DataFrame:
+    """The test rows' `actual` and `predicted` values; their errors are reported under `name`."""
+    scored = materialize(against_label(predict(model, test), *key))
     report(name, **error_measures(scored).select("n", "rmse", "r2").first().asDict())
     return scored
 
 
 def train_random_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, region: Region = STUDY_REGION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    depth: int = FOREST_DEPTH,
+    bins: int = FOREST_BINS,
+    region: Region = STUDY_REGION,
 ) -> DataFrame:
     """Train and publish the production forest, and score the test rows with the stored model."""
-    train, test = read_train_and_test(spark, data_dir, region)
-    return _tested("forest", publish_model(Store(spark, out_dir), fit_forest(train)), test)
+    store = Store(spark, out_dir)
+    train, test = stored_train_and_test(data_dir, store, region)
+    model = publish_model(store, fit_forest(train, depth=depth, bins=bins))
+    return scored_and_reported("forest", model, test)
 
 
 def train_boosted_trees(
@@ -71,35 +105,45 @@ def train_boosted_trees(
 ) -> DataFrame:
     """Train the gradient-boosted rival of the production model and score the test rows."""
     train, test = read_train_and_test(spark, data_dir, region)
-    return _tested("boosted trees", fit_boosted(train), test)
+    return scored_and_reported("boosted trees", fit_boosted(train), test)
 
 
 def residual_report(
-    spark: SparkSession, data_dir: str, *, band_width: int = 10, region: Region = STUDY_REGION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    band_width: int = 10,
+    region: Region = STUDY_REGION,
 ) -> DataFrame:
-    """Where the production forest errs on the test rows, by level of the true value."""
-    train, test = read_train_and_test(spark, data_dir, region)
-    return residuals_by_band(against_label(predict(fit_forest(train), test)), band_width)
+    """Where the stored production forest errs on the test rows, by level of the true value."""
+    store = Store(spark, out_dir)
+    scored = against_label(predict(*model_and_test_rows(data_dir, store, region)))
+    return store.publish("residual_report", residuals_by_band(scored, band_width))
 
 
 def calibration_report(
-    spark: SparkSession, data_dir: str, *, band_width: int = 5, region: Region = STUDY_REGION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    band_width: int = 5,
+    region: Region = STUDY_REGION,
 ) -> DataFrame:
     """How far to trust an estimate of the production forest: its test errors by estimated level."""
-    train, test = read_train_and_test(spark, data_dir, region)
-    scored = against_label(predict(fit_forest(train), test))
-    return residuals_by_band(scored, band_width, of="predicted")
+    store = Store(spark, out_dir)
+    scored = against_label(predict(*model_and_test_rows(data_dir, store, region)))
+    return store.publish("calibration_report", residuals_by_band(scored, band_width, of="predicted"))
 
 
 def compare_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, region: Region = STUDY_REGION
 ) -> DataFrame:
     """The errors of forest, boosted trees and mean on the same rows. Publishes the forest."""
-    train, test = read_train_and_test(spark, data_dir, region)
+    store = Store(spark, out_dir)
+    train, test = stored_train_and_test(data_dir, store, region)
     forest, boosted = in_parallel(
-        spark,
-        lambda: publish_model(Store(spark, out_dir), fit_forest(train)),
-        lambda: fit_boosted(train),
+        spark, lambda: publish_model(store, fit_forest(train)), lambda: fit_boosted(train)
     )
     rows = train.unionByName(test)
     predictions = {

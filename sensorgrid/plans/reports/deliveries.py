@@ -11,6 +11,7 @@ from sensorgrid.plans.ingest.weather import station_positions
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
 from sensorgrid.sources.feeds import answered, parse_payloads
 from sensorgrid.sources.monitors import monitor_hours
+from sensorgrid.sources.store import Store
 from sensorgrid.sources.tables import raw_table
 from sensorgrid.sources.weather import parse_catalog, parse_reports
 
@@ -136,4 +137,5 @@ def fact_completeness(
     spark: SparkSession, data_dir: str, *, dates: Dates = ALL_DATES, region: Region = STUDY_REGION
 ) -> DataFrame:
     """Count the missing values of the fused facts per day and column."""
-    return null_counts(read_facts(spark, data_dir, region, dates), WATCHED_FACTS, ["local_date"])
+    facts = read_facts(data_dir, Store(spark), region, dates)
+    return null_counts(facts, WATCHED_FACTS, ["local_date"])

@@ -7,7 +7,7 @@ from sensorgrid.functions.geo import has_position
 from sensorgrid.functions.numbers import is_finite
 from sensorgrid.functions.text import joined_id
 from sensorgrid.operators.shaping import conform, union_all
-from sensorgrid.plans.ingest.registry import daily_sensors, registry_records
+from sensorgrid.plans.ingest.registry import daily_sensors, newest_registry_day, registry_records
 from sensorgrid.plans.siting.summary import weekly_cell_summary
 from sensorgrid.runtime import in_parallel, report
 from sensorgrid.scope import STUDY_REGION, Box, Dates, Region
@@ -25,7 +25,7 @@ SHOWN_PM, MAJOR_PM = 0.1, 1.0
 
 def newest_sensors(snapshots: DataFrame, region: Region) -> DataFrame:
     """The sensors of the registry's latest day."""
-    (newest,) = registry_records(snapshots, region).agg(F.max("local_date")).first()
+    newest = newest_registry_day(snapshots, region)
     return daily_sensors(registry_records(snapshots, region, Dates(newest, newest)))
 
 

@@ -1,14 +1,21 @@
 """From the production model to advice: the daily scoring job, and the plan built on its summary."""
 
+from collections.abc import Callable
+from datetime import date, timedelta
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.arrays import count_positive
+from sensorgrid.functions.clock import HOUR_S
 from sensorgrid.models.regressors import predict
+from sensorgrid.operators.grid import with_cell
 from sensorgrid.operators.neighborhood import CELL_TIME, NEIGHBORS
+from sensorgrid.plans.facts.live import daily_table, fuse_absent_dates, outdoor_facts
 from sensorgrid.plans.facts.stations import Stations
-from sensorgrid.plans.features.scoring import ScoringHours, scoring_rows
+from sensorgrid.plans.features.scoring import ScoringHours, latest_archive_hours, scoring_rows
+from sensorgrid.plans.features.space_time import scoring_readings
 from sensorgrid.plans.geography.proximity import (
     STATIC_FEATURES,
     STATIC_SCHEMA,
@@ -17,13 +24,23 @@ from sensorgrid.plans.geography.proximity import (
 from sensorgrid.plans.modelling.trees import production_model
 from sensorgrid.plans.siting.maps import MAP_LAYERS, markers, newest_sensors
 from sensorgrid.plans.siting.placement import answer_requests, score_cells, validate_map_requests
-from sensorgrid.plans.siting.summary import HISTORY_HOURS, merge_history, summarize_history
-from sensorgrid.runtime import in_parallel
+from sensorgrid.plans.siting.summary import (
+    HISTORY,
+    HISTORY_HOURS,
+    merge_history,
+    stored_hours,
+    summarize_history,
+)
+from sensorgrid.runtime import in_parallel, report
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
 from sensorgrid.sources.requests import VALID
 from sensorgrid.sources.store import Store
 from sensorgrid.sources.tables import raw_table
 
+# By then the late deliveries of a day have mostly come.
+SCORING_DELAY = timedelta(days=2)
+
+LIVE_HISTORY = "live_prediction_history"
 CELL_SUMMARY = "cell_summary"
 SUMMARY_SCHEMA = """
     x int, y int, lat double, lon double, n_hours bigint, preds double, n_neighbors double,
@@ -43,12 +60,33 @@ def _static_features(
     spark: SparkSession, data_dir: str, store: Store, region: Region, dates: Dates
 ) -> tuple[DataFrame, Stations]:
     if store.current(STATIC_FEATURES):
-        stations = Stations.read(spark, data_dir, region, dates, per_day=False)
+        stations = Stations.read(spark, data_dir, region, dates, store, per_day=False)
         return store.load(STATIC_FEATURES, STATIC_SCHEMA, "csv"), stations
     static, stations = build_static_features(spark, data_dir, region)
     return store.publish(STATIC_FEATURES, static, "csv"), stations
 
 
+def _score_and_summarize(
+    data_dir: str, store: Store, region: Region, history: str, find: Callable[[], ScoringHours]
+) -> DataFrame:
+    """Score those of some hours that a history lacks and would keep, and publish its summary."""
+    spark = store.spark
+
+    def model_input() -> tuple[DataFrame, ScoringHours, DataFrame]:
+        hours, scored = find(), stored_hours(store, history)
+        expiry = max([*scored, *hours.seconds], default=0) - HISTORY_HOURS * HOUR_S
+        hours = hours.where(lambda second: second > expiry and second not in scored)
+        static, stations = _static_features(spark, data_dir, store, region, hours.dates)
+        return static, hours, scoring_rows(static, stations, hours)
+
+    model, (static, hours, rows) = in_parallel(
+        spark, lambda: production_model(spark, data_dir, store, region), model_input
+    )
+    report("scoring", new_hours=len(hours.seconds))
+    merged = merge_history(store, hourly_predictions(model, rows), history, hours.seconds)
+    return store.publish(CELL_SUMMARY, summarize_history(merged, static), "csv")
+
+
 def predict_grid(
     spark: SparkSession,
     data_dir: str,
@@ -60,23 +98,46 @@ def predict_grid(
     """The daily scoring job: estimate every land cell hourly and publish the seven-day summary.
 
     It uses the model and the static features published in `out_dir`, building whichever is
-    missing. The hours of `dates` are merged into the stored history, so days can be scored one at
-    a time, together or again with the same summary.
+    missing. It scores only the hours of `dates` that the stored history lacks, so days can be
+    scored one at a time, together or again with the same summary.
+    """
+
+    def hours() -> ScoringHours:
+        return latest_archive_hours(spark, data_dir, region, HISTORY_HOURS, dates)
+
+    return _score_and_summarize(data_dir, Store(spark, out_dir), region, HISTORY, hours)
+
+
+def score_live_facts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    dates: Dates = ALL_DATES,
+    run_date: date | None = None,
+    region: Region = STUDY_REGION,
+) -> DataFrame:
+    """The daily production run: `predict_grid` from the stored fused facts, not the archive.
+
+    Dates whose facts are missing are fused first. Given a `run_date` and no `dates`, it scores the
+    day that lies `SCORING_DELAY` before it.
     """
     store = Store(spark, out_dir)
-    archive = raw_table(spark, data_dir, "sensor_readings")
+    if run_date and dates == ALL_DATES:
+        dates = Dates(run_date - SCORING_DELAY, run_date - SCORING_DELAY)
 
-    def model_input() -> tuple[DataFrame, ScoringHours, DataFrame]:
-        hours = ScoringHours.of(archive, region, dates).last(HISTORY_HOURS)
-        static, stations = _static_features(spark, data_dir, store, region, dates)
-        return static, hours, scoring_rows(static, stations, hours)
+    def source(some_dates: Dates) -> DataFrame:
+        readings = with_cell(scoring_readings(outdoor_facts(store, some_dates)), region.grid)
+        # A sensor has one fact per minute, so there are no deliveries to choose among.
+        return readings.withColumn("entry_id", F.lit(0))
 
-    model, (static, hours, rows) = in_parallel(
-        spark, lambda: production_model(spark, data_dir, store, region), model_input
-    )
-    newest = max(hours.seconds, default=None)
-    history = merge_history(store, hourly_predictions(model, rows), newest)
-    return store.publish(CELL_SUMMARY, summarize_history(history, static), "csv")
+    def hours() -> ScoringHours:
+        fuse_absent_dates(data_dir, store, region, dates)
+        days = [day for day in daily_table(store).dates() if day in dates]
+        span = Dates(days[0], days[-1]) if days else None
+        return ScoringHours(source, region.zone).latest(HISTORY_HOURS, span)
+
+    return _score_and_summarize(data_dir, store, region, LIVE_HISTORY, hours)
 
 
 def advise(spark: SparkSession, data_dir: str, store: Store, region: Region) -> DataFrame:

@@ -1,10 +1,12 @@
 """Seven days of hourly estimates per cell: their stored history and their summary."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.arrays import loneliness
-from sensorgrid.functions.clock import HOUR_S
+from sensorgrid.functions.clock import DAY_S, HOUR_S
 from sensorgrid.operators.neighborhood import (
     CELL,
     CELL_TIME,
@@ -15,12 +17,11 @@ from sensorgrid.operators.neighborhood import (
 from sensorgrid.operators.profiling import equal_width_histogram
 from sensorgrid.operators.shaping import union_all
 from sensorgrid.plans.facts.archive import LABEL
-from sensorgrid.plans.features.scoring import ScoringHours
+from sensorgrid.plans.features.scoring import latest_archive_hours
 from sensorgrid.plans.geography.terrain import land_cells
 from sensorgrid.runtime import in_parallel, materialize
 from sensorgrid.scope import STUDY_REGION, Region
 from sensorgrid.sources.store import Store
-from sensorgrid.sources.tables import raw_table
 
 HISTORY = "prediction_history"
 HISTORY_HOURS = 168
@@ -29,28 +30,46 @@ HISTORY_HOURS = 168
 COVERAGE_RADIUS = 5
 
 _MEANS = ("preds", "n_neighbors", "lonely_factor")
+_N_FOLDERS = HISTORY_HOURS // 24
+
+
+def _hours_in(rows: DataFrame) -> set[int]:
+    return {second for (second,) in rows.select(F.unix_seconds("ts")).distinct().collect()}
+
+
+def stored_hours(store: Store, name: str = HISTORY) -> set[int]:
+    """The hours, in epoch seconds, that a stored history holds."""
+    return _hours_in(store.table(name, "weekday").read("ts timestamp"))
 
 
 def merge_history(
-    store: Store, batch: DataFrame, newest: int | None = None, hours: int = HISTORY_HOURS
+    store: Store, batch: DataFrame, name: str = HISTORY, new_hours: Collection[int] | None = None
 ) -> DataFrame:
     """Merge hourly predictions into the stored history, expire old rows and return the history.
 
-    A stored row wins over a new one for the same cell and hour, so merging a batch again changes
-    nothing. The history ends at its newest hour; `newest`, in epoch seconds, spares computing the
-    batch just to find that.
+    A stored row wins over a new one for the same cell and hour, so merging a batch again writes
+    nothing. If the batch is known to be just these `new_hours`, it is not computed to find them.
+
+    The history has a folder for each day of the week, so that a new hour falls into the folder of
+    the hour that it expires, and only folders with new or expired rows are written. After a gap in
+    the predictions a folder may hold expired rows alone; they are never returned, and go when its
+    day comes round again.
     """
-    dated = [batch.select("ts")] if newest is None else []
-    if store.current(HISTORY):
-        stored = store.load(HISTORY, batch.schema)
-        unseen = batch.join(stored.hint("merge"), list(CELL_TIME), "left_anti")
-        batch = stored.unionByName(unseen)
-        dated.append(stored.select("ts"))
-    if dated:
-        latest = F.greatest(F.unix_seconds(F.max("ts")), F.lit(newest))
-        (newest,) = union_all(*dated).agg(latest).first()
-    expiry = F.timestamp_seconds(F.lit(newest).cast("bigint") - hours * HOUR_S)
-    return store.publish(HISTORY, batch.where(F.col("ts") > expiry))
+    table = store.table(name, "weekday")
+    stored, old_hours = table.read(batch.schema), stored_hours(store, name)
+    if new_hours is None:
+        batch = materialize(batch.join(stored, list(CELL_TIME), "left_anti"))
+        new_hours = _hours_in(batch)
+    expiry = max([*old_hours, *new_hours], default=0) - HISTORY_HOURS * HOUR_S
+    is_current = F.col("ts") > F.timestamp_seconds(F.lit(expiry))
+
+    changed = [hour for hour in new_hours if hour > expiry]
+    changed += [hour for hour in old_hours if hour <= expiry]
+    if changed:
+        weekday = F.pmod(F.floor(F.unix_seconds("ts") / DAY_S), _N_FOLDERS)
+        rows = stored.unionByName(batch).where(is_current).withColumn("weekday", weekday)
+        table.overwrite(rows.where(weekday.isin({hour // DAY_S % _N_FOLDERS for hour in changed})))
+    return table.read(batch.schema).where(is_current)
 
 
 def _located(cells: DataFrame) -> DataFrame:
@@ -97,10 +116,9 @@ def weekly_cell_summary(
     spark: SparkSession, data_dir: str, *, region: Region = STUDY_REGION
 ) -> DataFrame:
     """Each land cell's mean neighbourhood estimate over the last seven days, and its coverage."""
-    archive = raw_table(spark, data_dir, "sensor_readings")
     week, cells = in_parallel(
         spark,
-        lambda: ScoringHours.of(archive, region).last(HISTORY_HOURS),
+        lambda: latest_archive_hours(spark, data_dir, region, HISTORY_HOURS),
         lambda: land_cells(spark, data_dir, region),
     )
     return summarize_readings(week.readings(), len(week.seconds), cells)

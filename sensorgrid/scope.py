@@ -1,8 +1,10 @@
 """Where and when a job works: boxes, the map grid, the region and ranges of local dates."""
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import groupby
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -105,6 +107,22 @@ class Dates:
         if self.first and self.last and self.first > self.last:
             raise ValueError(f"the first date {self.first} is after the last date {self.last}")
 
+    def __contains__(self, day: date) -> bool:
+        return (self.first or day) <= day <= (self.last or day)
+
+    @classmethod
+    def runs_of(cls, days: Iterable[date]) -> list["Dates"]:
+        """The ranges of consecutive days among some days."""
+        runs = groupby(enumerate(sorted(days)), lambda pair: pair[1].toordinal() - pair[0])
+        return [cls(run[0][1], run[-1][1]) for run in (list(pairs) for _, pairs in runs)]
+
+    def reaching_back(self, n_days: int) -> Iterator["Dates"]:
+        """The last `n_days` of a closed range, then twice as many, and so on up to all of it."""
+        while n_days <= (self.last - self.first).days:
+            yield Dates(self.last - timedelta(days=n_days - 1), self.last)
+            n_days *= 2
+        yield self
+
     def hold(self, day: ColumnOrName = "local_date") -> Column:
         """Whether a date is in the range."""
         condition = F.lit(True)

@@ -16,14 +16,14 @@ MEASURES = ("concentration", "raw_concentration", "aqi", "category")
 MISSING_CODES = (-999,)
 
 
-def monitor_hours(records: DataFrame, zone: str) -> DataFrame:
-    """The first delivery for each site, pollutant and hour, with missing values as null.
+def monitor_deliveries(records: DataFrame, zone: str) -> DataFrame:
+    """The records that have a site, position, pollutant and hour, with missing values as null.
 
     A site is known by its normalised name, so spelling it in another case changes nothing.
     """
     ts = floor_time("utc", 60)
     usable = records.where(has_position()).dropna(subset=["site_name", "pollutant", "utc"])
-    deliveries = usable.select(
+    return usable.select(
         normalize_name("site_name").alias("site"),
         "pollutant",
         ts.alias("ts"),
@@ -37,4 +37,8 @@ def monitor_hours(records: DataFrame, zone: str) -> DataFrame:
         "full_aqs_code",
         "intl_aqs_code",
     )
-    return first_per_key(deliveries, HOUR_KEY, "record_id")
+
+
+def monitor_hours(records: DataFrame, zone: str) -> DataFrame:
+    """The first of the `monitor_deliveries` for each site, pollutant and hour."""
+    return first_per_key(monitor_deliveries(records, zone), HOUR_KEY, "record_id")

@@ -1,4 +1,4 @@
-"""The declared schemas of the raw tables. Nothing is inferred from the files."""
+"""The declared schemas of the raw tables and the facts. Nothing is inferred from the files."""
 
 RAW_SCHEMAS = {
     "sensor_readings": """
@@ -36,3 +36,21 @@ RAW_SCHEMAS = {
         tile_id bigint, raster string, band int, west double, north double, pixel_w double,
         pixel_h double, row_off int, col_off int, height int, width int, pixels array<int>""",
 }
+
+FACT_SCHEMA = """
+    sensor_id bigint, ts timestamp, local_date date,
+    um0_3 double, um0_5 double, um1_0 double, um2_5 double, um5_0 double, um10_0 double,
+    pm1_0 double, pm10_0 double, pm1_0_atm double, pm2_5_atm double, pm10_0_atm double,
+    uptime double, rssi double, temperature double, humidity double, pm2_5_cf_1 double,
+    sensor_name string, parent_id bigint, device_loc_typ string, lat double, lon double,
+    is_owner boolean, primary_id string, primary_read_key string, secondary_id string,
+    secondary_read_key string, high_reading_flag boolean, a_h boolean, hidden boolean,
+    country string, state string, county string, city string, zipcode string,
+    wban_number string, call_sign string, report_modifier string, wind_data boolean,
+    wind_direction string, wind_speed double, gusts boolean, gust_speed double,
+    variable_winds boolean, variable_wind_info string, sys_maint_reqd boolean, `interval` string,
+    zulu_time string, rec_length int, num_fields int,
+    site string, monitor_pm25 double, raw_concentration double, aqi double, category int,
+    unit string, agency_name string, full_aqs_code string, intl_aqs_code string"""
+MONTHLY_FACT_SCHEMA = f"""{FACT_SCHEMA},
+    local_month string, wkday int, daytype string, timeofday string, wind_compass string"""

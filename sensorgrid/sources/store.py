@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorgrid.runtime import fresh_folder, materialize, no_rows
+from sensorgrid.scope import Dates
 from sensorgrid.sources import files
 from sensorgrid.sources.tables import read_table, write_table
 
@@ -49,10 +50,14 @@ class PeriodTable:
         return reader.parquet(*folders).select(*schema.names)
 
     def dates(self) -> list[date]:
-        """The stored dates of a table by date, from its folder names alone."""
-        pattern = re.compile(rf"{self.by[0]}=(\d{{4}}-\d\d-\d\d)")
-        matches = map(pattern.fullmatch, files.names_in(self.spark, self.path))
-        return [date.fromisoformat(match[1]) for match in matches if match]
+        """The stored dates, or the first days of the stored months, from folder names alone."""
+        return list(self._periods_by_start())
+
+    def read_dates(self, schema: StructType | str, dates: Dates) -> DataFrame:
+        """The stored days, or months, that a range touches. No other folder is opened."""
+        starts = dates.whole_months() if self.by[0] == "local_month" else dates
+        stored = self._periods_by_start().items()
+        return self.read(schema, [period for start, period in stored if start in starts])
 
     def overwrite(self, df: DataFrame) -> list[Period]:
         """Replace the periods in which `df` has rows, leave the others, and say which they were."""
@@ -77,6 +82,11 @@ class PeriodTable:
             df = df.join(stored, [df[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
         self._write(df, "append")
 
+    def _periods_by_start(self) -> dict[date, Period]:
+        pattern = re.compile(rf"{self.by[0]}=((\d{{4}})-?(\d\d)(?:-(\d\d))?)")
+        matches = filter(None, map(pattern.fullmatch, files.names_in(self.spark, self.path)))
+        return {date(int(m[2]), int(m[3]), int(m[4] or 1)): (m[1],) for m in matches}
+
     def _folder(self, period: Period) -> str:
         values = (_NULL_FOLDER if value is None else value for value in period)
         return "/".join([self.path, *(f"{n}={v}" for n, v in zip(self.by, values, strict=False))])
@@ -107,10 +117,13 @@ class Store:
     A product that is rebuilt whole, such as a model or an export, goes into a new numbered version
     folder that counts only once it is complete. Readers never see half a product, a stopped job
     leaves the previous version in force, and nothing is ever deleted.
+
+    A store with a `root` is `lasting`: later runs will find it, so it pays to keep parsed input.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
+        self.lasting = bool(root)
         self.root = str(root).rstrip("/") if root else fresh_folder(spark, "results")
 
     def path(self, name: str) -> str:

@@ -85,8 +85,10 @@ def raw_stream(
 ) -> DataFrame:
     """A raw table as a stream of its landed files, in batches of about `batch_bytes` at most."""
     reader = spark.readStream.format(fmt).options(**_READ_OPTIONS[fmt]).schema(RAW_SCHEMAS[name])
+    # By default Spark would skip a file that lands with a time stamp a week behind the newest.
+    reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     # A stream needs a folder or a pattern; the pattern also matches a table that is one file.
-    return reader.option("maxBytesPerTrigger", batch_bytes).load(f"{data_dir}/{name}[.]{fmt}")
+    return reader.load(f"{data_dir}/{name}[.]{fmt}")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ overwrites its own entries and rebuilds the same periods, and no other entry is
 """
 
 from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from sensorgrid.runtime import no_rows, scratch_scope
+from sensorgrid.scope import Dates
 from sensorgrid.sources.files import parquet_options
 from sensorgrid.sources.store import Period, PeriodTable
 
@@ -61,6 +63,28 @@ class BatchLog:
         return self._entries.read(schema, periods)
 
 
+class ParsedOnce(BatchLog):
+    """A source whose times lie inside its text, kept by local date so that a day can be read alone.
+
+    Creating it parses the files that have landed since the last time, whichever dates they hold.
+    """
+
+    def __init__(
+        self, stream: DataFrame, parse: Callable[[DataFrame], DataFrame], table: PeriodTable
+    ) -> None:
+        super().__init__(table)
+        self._schema = parse(stream).schema
+        for_each_batch(stream, lambda rows, number: self.record(parse(rows), number), table, None)
+
+    def dates(self) -> list[date]:
+        """The dates for which anything has been delivered."""
+        return self._entries.dates()
+
+    def on(self, dates: Dates) -> DataFrame:
+        """All that has been delivered for some dates."""
+        return self._entries.read_dates(self._schema, dates)
+
+
 def keep_current(
     stream: DataFrame,
     table: PeriodTable,

@@ -1,12 +1,10 @@
-"""Streams over the deliveries of the monitors and of the feed service."""
+"""The stream over the deliveries of the monitors."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.clock import local_date
 from sensorgrid.operators.keyed import first_per_key
-from sensorgrid.plans.facts.live import FACT_KEY, FACTS, fuse, read_context
 from sensorgrid.scope import STUDY_REGION, Region
-from sensorgrid.sources.feeds import feed_entries, merge_channels, parse_payloads
 from sensorgrid.sources.monitors import HOUR_KEY, monitor_hours
 from sensorgrid.sources.store import Store
 from sensorgrid.sources.tables import raw_stream
@@ -38,32 +36,3 @@ def stream_monitors(
     table = Store(spark, out_dir).table("live_monitor_hours", "local_month", "local_date")
     stored = keep_current(records, table, hours_of, first_deliveries, every)
     return stored.select(*HOUR_KEY, "record_id", "local_month", "concentration", "aqi")
-
-
-def stream_fused_facts(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    every: str | None = None,
-    region: Region = STUDY_REGION,
-) -> DataFrame:
-    """Keep the fact table current as feed responses land, whenever a channel or revision comes.
-
-    The log keeps the entries of both channels, so one that is still alone finds its partner later.
-    Polls, wind and monitors are read once, when the job starts.
-    """
-    registry, stations = read_context(spark, data_dir, region)
-
-    def entries_of(batch: DataFrame) -> DataFrame:
-        return feed_entries(parse_payloads(batch), region.zone)
-
-    def facts_of(entries: DataFrame) -> DataFrame:
-        return fuse(merge_channels(entries), registry, stations)
-
-    payloads = raw_stream(spark, data_dir, "feed_payloads")
-    table = Store(spark, out_dir).table(FACTS, "local_date")
-    return keep_current(payloads, table, entries_of, facts_of, every).select(
-        *(*FACT_KEY, "local_date", "um2_5", "temperature", "humidity", "city"),
-        *("wban_number", "wind_speed", "site", "monitor_pm25"),
-    )

@@ -53,18 +53,15 @@ def stream_new_reports(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    lateness: str | None = None,
     every: str | None = None,
     region: Region = STUDY_REGION,
 ) -> DataFrame:
     """Store each same-day report once, although polls repeat it until the sensor reports again.
 
     The stored table is the memory of what has been passed on, and only the hours that a batch
-    touches are consulted, so no poll is ever too late. A `lateness` such as '2 days' keeps that
-    memory in Spark's state behind a watermark instead, which drops reports that are later still.
+    touches are consulted, so no poll is ever too late.
     """
-    name = "recent_reports" if lateness else "new_reports"
-    table = Store(spark, out_dir).table(name, *_HOUR)
+    table = Store(spark, out_dir).table("new_reports", *_HOUR)
     reports = (
         same_day_reports(raw_stream(spark, data_dir, "sensor_snapshots"), region.zone)
         .withColumn("local_hour", local_hour("last_seen", region.zone))
@@ -74,10 +71,7 @@ def stream_new_reports(
     def append_unseen(batch: DataFrame, _: int) -> None:
         table.append_new(batch.distinct(), REPORT)
 
-    if lateness:
-        append_all(reports.withWatermark("last_seen", lateness).dropDuplicates(), table, every)
-    else:
-        for_each_batch(reports, append_unseen, table, every)
+    for_each_batch(reports, append_unseen, table, every)
     return table.read(reports.schema).select(*REPORT)
 
 

@@ -48,6 +48,11 @@ def land(data_dir: Path, name: str, rows: Sequence[Mapping] | pa.Table) -> None:
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def files_in(folder: str | Path) -> set[Path]:
+    """The Parquet files under a folder. Spark gives every file that it writes a new name."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def link_tables(source: str, data_dir: Path) -> None:
     """Complete a folder of raw tables with those of another."""
     for name in RAW_SCHEMAS:

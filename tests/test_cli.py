@@ -1,7 +1,10 @@
 """The command line."""
 
+from functools import wraps
+
 import pytest
 
+from sensorgrid import Box, jobs
 from sensorgrid.cli import main
 from sensorgrid.sources.store import Store
 from tests.support import rows_of
@@ -20,6 +23,18 @@ def test_the_result_of_a_report_is_published_under_its_name(spark, tiny_dir, tmp
     assert [str(day) for (day,) in rows_of(days)] == ["2020-11-01"]
 
 
+def test_a_read_takes_its_box_and_hours_from_the_command_line(spark, monkeypatch):
+    @wraps(jobs.query_facts)
+    def query_facts(*_, **options):
+        given.update(options)
+        return spark.range(0)
+
+    given = {}
+    monkeypatch.setattr(jobs, "query_facts", query_facts)
+    main("query_facts data --grain daily --box 1 2 3 4 --hours 6 9".split())
+    assert given == {"grain": "daily", "box": Box(1, 2, 3, 4), "hours": (6, 9)}
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

@@ -9,8 +9,11 @@ import pytest
 from sensorgrid import Dates, jobs
 from sensorgrid.plans.features.training import FEATURES
 from sensorgrid.plans.modelling.trees import PRODUCTION_MODEL
+from sensorgrid.plans.siting.summary import stored_hours
 from sensorgrid.sources.store import Store
-from tests.support import PlainSql, assert_same_table, rows_of, run_ahead
+from tests.support import PlainSql, assert_same_table, rows_of, run_ahead, utc
+
+NOVEMBER_4 = utc("2019-11-04 08:00").timestamp()
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +34,9 @@ def out_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def forest_scores(spark, tiny_dir, out_dir):
-    return jobs.train_random_forest(spark, tiny_dir, out_dir).toPandas()
+    jobs.training_table(spark, tiny_dir, out_dir)
+    jobs.train_test_tables(spark, "nowhere", out_dir)
+    return jobs.train_random_forest(spark, "nowhere", out_dir).toPandas()
 
 
 @pytest.fixture(scope="module")
@@ -89,10 +94,12 @@ def test_the_comparison_uses_the_same_rows_and_publishes_the_forest(
     ("job", "level", "width"),
     [("residual_report", "actual", 10), ("calibration_report", "predicted", 5)],
 )
-def test_error_reports_describe_the_production_forest(studies, forest_scores, job, level, width):
+def test_error_reports_describe_the_stored_forest_without_any_raw_table(
+    spark, out_dir, forest_scores, job, level, width
+):
     misses = (forest_scores.actual - forest_scores.predicted).abs()
     expected = misses.groupby(forest_scores[level] // width * width).mean().to_dict()
-    report = studies[job].result().set_index("band")
+    report = getattr(jobs, job)(spark, "nowhere", out_dir).toPandas().set_index("band")
     assert report.mean_abs_residual.to_dict() == pytest.approx(expected)
 
 
@@ -199,11 +206,13 @@ def test_the_grid_summary_averages_the_scoring_rows_of_the_last_week(summary, ti
 
 
 def test_scoring_in_overlapping_parts_equals_scoring_all_at_once(
-    spark, tiny_dir, out_dir, tmp_path, summary
+    spark, tiny_dir, out_dir, tmp_path, summary, reported
 ):
     (tmp_path / PRODUCTION_MODEL).symlink_to(Path(out_dir) / PRODUCTION_MODEL)
     for dates in (Dates(last=date(2019, 11, 3)), Dates(first=date(2019, 11, 3))):
         in_parts = jobs.predict_grid(spark, tiny_dir, str(tmp_path), dates=dates)
+    later = [hour for hour in stored_hours(Store(spark, tmp_path)) if hour >= NOVEMBER_4]
+    assert reported("scoring")["new_hours"] == len(later) > 0
     assert_same_table(in_parts, summary)
 
 

@@ -1,19 +1,27 @@
 """The learners and what is derived from them, on a planted signal."""
 
 from functools import partial
+from inspect import signature
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from sensorgrid import jobs
 from sensorgrid.models import importance, metrics, regressors, tuning
 from sensorgrid.models.components import fit_components
 from sensorgrid.models.nearest_readings import NearestReadings
-from sensorgrid.runtime import small_table
-from tests.support import assert_same_table, rows_of, utc
+from sensorgrid.operators.neighborhood import with_ring
+from sensorgrid.plans.features.training import BASE_FEATURES
+from sensorgrid.plans.modelling.explain import VARIANTS, compare_lag_and_images, compare_variants
+from sensorgrid.plans.modelling.tuning import BOOSTED_GRID, FOREST_GRID
+from sensorgrid.runtime import materialize, small_table
+from tests.support import assert_same_table, configured, rows_of, utc
 
 FEATURES = ["strong", "weak_a", "weak_b", "constant"]
+DEEP_JOBS = (jobs.tune_random_forest, jobs.train_random_forest, jobs.retrain_from_facts)
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +73,17 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_rows(planted, forest):
     assert_same_table(regressors.predict(again, planted), regressors.predict(forest, planted))
 
 
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, planted, monkeypatch):
+    many = planted.withColumn("id", F.explode(F.sequence(F.col("id") * 12, F.col("id") * 12 + 11)))
+    predictions = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with configured(spark, {"spark.sql.shuffle.partitions": cores}):
+            model = fitted(regressors.random_forest(5, depth=3), many)
+        predictions.append(regressors.predict(model, planted))
+    assert_same_table(*predictions)
+
+
 def test_a_saved_model_keeps_its_feature_order(planted, forest, tmp_path):
     forest.save(str(tmp_path / "model"))
     loaded = PipelineModel.load(str(tmp_path / "model"))
@@ -113,27 +132,66 @@ def test_shuffling_costs_a_linear_model_what_theory_says(planted):
     assert drops["strong"].std_drop > 0 == drops["constant"].std_drop
 
 
-def test_larger_forests_reuse_the_trees_of_smaller_ones():
-    small, large = (tuning.forest_parts({"n_trees": n}, [25, 10]) for n in (10, 25))
-    assert large[:1] == small == [{"n_trees": 10, "seed": regressors.SEED}]
-    assert large[1]["n_trees"] == 15 and large[1]["seed"] != regressors.SEED
-
-
-def test_cross_validation_equals_fitting_each_fold_by_hand(planted):
+def test_cross_validation_equals_fitting_each_whole_forest_by_hand(planted):
     folds = tuning.Folds.of(planted, "id", FEATURES, "actual", 3)
     learner = partial(regressors.random_forest, depth=3)
-    parts = tuning.forest_parts({"n_trees": 4}, [1, 4])
     errors = []
     for fold in range(3):
         held_out = F.col("fold") == fold
         rest, rows = folds.stored.rows.where(~held_out), folds.stored.rows.where(held_out)
-        one, three = (
-            regressors.predict(fitted(learner(**part), rest), rows).orderBy("id").toPandas()
-            for part in parts
-        )
-        errors.append(np.mean((one.actual - (one.predicted + 3 * three.predicted) / 4) ** 2))
-    found = dict(rows_of(folds.validate(learner, [parts[:1], parts]).select("candidate", "mse")))
-    assert found[1] == pytest.approx(np.mean(errors)) and found[0] != found[1]
+        scored = regressors.predict(fitted(learner(n_trees=4), rest), rows).toPandas()
+        errors.append(np.mean((scored.actual - scored.predicted) ** 2))
+    settings = [{"n_trees": 2}, {"n_trees": 4}, {"n_trees": 2}]
+    found = dict(rows_of(folds.validate(learner, settings).select("candidate", "mse")))
+    assert found[1] == pytest.approx(np.mean(errors)) and found[0] == found[2] != found[1]
+
+
+def test_the_default_searches_try_every_setting_with_the_production_seed_and_depth():
+    forests = [regressors.random_forest(**setting) for setting in tuning.settings_of(FOREST_GRID)]
+    tried = [(f.getNumTrees(), f.getFeatureSubsetStrategy(), f.getSubsamplingRate()) for f in forests]
+    assert tried == list(product((100, 200), ("all", "sqrt"), (0.1, 0.25, 0.5, 1.0)))
+    assert {forest.getSeed() for forest in forests} == {23}
+    depths = {signature(job).parameters["depth"].default for job in DEEP_JOBS}
+    assert depths == {regressors.random_forest().getMaxDepth()}
+    penalties = (0.1, 0.5, 1.0)
+    expected = product((10, 100), penalties, penalties, (25, 50, 100), ("half", "mean"))
+    assert [tuple(setting.values()) for setting in tuning.settings_of(BOOSTED_GRID)] == list(expected)
+
+
+@pytest.fixture(scope="module")
+def ring_world(spark):
+    """Rows whose label sums the next cell now, that cell a slot earlier, and an image's score."""
+
+    def noise(*parts):
+        return F.pmod(F.xxhash64(*parts), F.lit(100)) / 10
+
+    slot, sensor = F.expr("id div 20"), F.col("id") % 20
+    rows = spark.range(600).select(
+        *(F.col("id").alias("entry_id"), sensor.alias("sensor_id")),
+        *(F.timestamp_seconds(slot * 600).alias("ts"), (10 * sensor).cast("int").alias("x")),
+        *(F.lit(0).alias(name) for name in ("y", "lat", "lon", *BASE_FEATURES)),
+        F.when(slot % 4 == 3, "dev").otherwise("train").alias("dataset"),
+        (noise(sensor, slot) + noise(sensor, slot - 1) + noise(sensor)).alias("um2_5"),
+        noise(sensor, slot).alias("next_door"),
+    )
+    sources = rows.select("ts", (F.col("x") + 1).alias("x"), "y", F.col("next_door").alias("um2_5"))
+    images = rows.select("sensor_id", "lat", "lon", F.array(noise("sensor_id")).alias("scores"))
+    ringed = materialize(with_ring(rows, sources, "um2_5").drop("lag_steps"))
+    return ringed, sources, images.distinct()
+
+
+def held_out_r2(errors):
+    return dict(rows_of(errors.where("dataset = 'dev'").select("variant", "r2")))
+
+
+def test_the_neighbour_ablation_finds_a_planted_ring(ring_world):
+    r2 = held_out_r2(compare_variants(ring_world[0].withColumn("um2_5", F.col("next_door")), VARIANTS))
+    assert r2["base"] < 0.01 and r2["ring"] > 0.95 and r2["ring_sqrt"] > 0.1
+
+
+def test_the_second_ablation_finds_a_planted_lag_and_a_planted_image(ring_world):
+    r2 = held_out_r2(compare_lag_and_images(*ring_world, n_components=1))
+    assert min(r2["ring_lagged"], r2["ring_images"]) > r2["ring"] + 0.15
 
 
 def test_nearest_readings_prefer_time_break_ties_by_id_and_can_be_saved(spark, tmp_path):

@@ -1,14 +1,21 @@
 """The shapes of plans that must hold for the jobs to work on large and skewed data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from sensorgrid import jobs
+from sensorgrid import STUDY_REGION, Dates, jobs
 from sensorgrid.operators.keyed import Dimension, lookup
-from sensorgrid.plans.ingest.feeds import live_readings
+from sensorgrid.operators.sampling import sample_exactly
+from sensorgrid.operators.selection import VIEW, contenders
+from sensorgrid.plans.features.scoring import ScoringHours, latest_archive_hours
+from sensorgrid.plans.ingest.feeds import live_readings, read_readings
+from sensorgrid.plans.ingest.monitors import monitor_steps
+from sensorgrid.plans.ingest.weather import read_wind
 from sensorgrid.runtime import BROADCAST_SETTING
+from sensorgrid.sources.store import Store
 from sensorgrid.sources.tables import raw_table
 from tests.support import configured, plan_of
 
@@ -42,6 +49,44 @@ def test_feeds_of_many_splits_are_parsed_once_and_merged_in_one_shuffle(spark, t
     assert shuffles(plan) == 1 and "Join" not in plan
 
 
+def test_one_day_reads_one_day_of_every_source(spark, tiny_dir, tmp_path):
+    day, store, zone = Dates(*[date(2020, 11, 1)] * 2), Store(spark, tmp_path), STUDY_REGION.zone
+    feeds = read_readings(tiny_dir, store, zone, day)
+    for parsed in (feeds, read_wind(spark, tiny_dir, STUDY_REGION, day, store)):
+        opened = [file for file in parsed.inputFiles() if "station_lines" not in file]
+        assert opened and all("local_date=2020-11-01" in file for file in opened)
+    steps = monitor_steps(raw_table(spark, tiny_dir, "monitor_records"), zone, day)
+    assert "GreaterThanOrEqual(utc,2020-11-01" in plan_of(steps)
+    hours = latest_archive_hours(spark, tiny_dir, STUDY_REGION, 1)
+    assert "GreaterThanOrEqual(created_at,2019-11-05" in plan_of(hours.readings())
+
+
+def test_the_newest_hours_are_found_without_reading_all_dates(spark):
+    def source(dates):
+        asked.append(dates)
+        hours = spark.range(24 * 900).select(F.timestamp_seconds(F.col("id") * 3600).alias("ts"))
+        return hours.where(dates.hold_instant("ts", "UTC"))
+
+    asked, known = [], Dates(date(1970, 1, 1), date(1972, 7, 1))
+    found = ScoringHours(source, "UTC").latest(168, known)
+    assert found.seconds == [3600 * hour for hour in range(24 * 893, 24 * 900)]
+    assert min(dates.first for dates in asked) > date(1972, 5, 1)
+
+
+def test_the_best_sites_need_no_python_and_a_wide_view_meets_few_cells(spark, tiny_dir):
+    assert not re.search("Python|Arrow", plan_of(jobs.top_sites(spark, tiny_dir)))
+    cells = spark.range(250_000).selectExpr("int(id div 500) AS x", "int(id % 500) AS y")
+    cells = cells.selectExpr("*", "y / 1e3 AS lat", "x / 1e3 AS lon", "sin(x / 40) * y AS score")
+    world = spark.createDataFrame([(-90.0, -180.0, 90.0, 180.0, 2)], VIEW)
+    met, counts = contenders(world, Dimension.of(cells), F.lit(5000))
+    assert 5000 <= met.count() < 20_000 and counts.first().n_candidates == 250_000
+
+
+def test_a_sample_stays_where_its_rows_lie(spark):
+    sample = sample_exactly(spark.range(0, 5000, 1, 4), "id", 2000, seed=1)
+    assert not re.search("Exchange|Limit|TakeOrdered", plan_of(sample)) and sample.count() == 2000
+
+
 def test_matching_stations_adds_no_shuffle_and_searches_once(spark, tiny_dir):
     plan = plan_of(jobs.match_stations(spark, tiny_dir))
     assert shuffles(plan) == 1 and plan.count("ArrowEvalPython") == 1

@@ -1,17 +1,29 @@
 """Stored tables and published products, and jobs that are run again."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from sensorgrid import Dates, jobs
 from sensorgrid.plans.facts.live import FACT_COLUMNS
 from sensorgrid.plans.siting.summary import merge_history
 from sensorgrid.runtime import in_parallel, materialize, scratch_scope, shared_folder, small_table
 from sensorgrid.sources.store import REGROUP_SETTING, Store, read_latest
-from tests.support import assert_same_table, bag_of, configured, land, link_tables, rows_of, utc
+from tests.support import (
+    assert_same_table,
+    bag_of,
+    configured,
+    files_in,
+    land,
+    link_tables,
+    rows_of,
+    utc,
+)
 
 SCHEMA = "day date, key string, value int"
 MON, TUE, WED = (date(2020, 11, day) for day in (2, 3, 4))
@@ -107,11 +119,72 @@ def test_stored_predictions_win_and_expire_after_168_hours(spark, store):
         assert_same_table(merge_history(store, merged), expected)
 
 
+def test_daily_merges_leave_no_expired_hour_in_any_file(spark, store):
+    def day(number):
+        hours = [utc("2019-11-01 07:00") + timedelta(number, hours=hour) for hour in range(24)]
+        return small_table(spark, [(hour, 1, 1) for hour in hours], "ts timestamp, x int, y int")
+
+    for number in range(9):
+        merge_history(store, day(number))
+    with pytest.raises(PySparkException, match="stopped"):
+        stopping = day(9).where("raise_error('stopped') IS NULL")
+        merge_history(store, stopping, new_hours=[int(utc("2019-11-10 07:00").timestamp())])
+    before = files_in(store.root)
+    merge_history(store, day(9))
+    after = files_in(store.root)
+    hours = sorted(ts for (ts,) in rows_of(spark.read.parquet(*map(str, after)).select("ts")))
+    assert hours == [utc("2019-11-04 07:00") + timedelta(hours=hour) for hour in range(168)]
+    assert len({file.parent for file in after - before}) == 2
+    merge_history(store, day(9))
+    assert files_in(store.root) == after
+
+
+@pytest.mark.parametrize("months", [("10", "11", "10"), ("11", "10", "11")])
+def test_wind_files_loaded_month_by_month_equal_one_load(spark, tiny_dir, tmp_path, store, months):
+    # Made up for the test: 23:30 at the station is already November in summer time.
+    line = "11111KAAA AAA2019{}07901/01/19 00:00:00 5-MIN KAAA 010000Z 17012KT 10SM"
+    times = {"10": ["10311200", "10312330"], "11": ["11010030", "11021200"]}
+    station = "708604 11111 SOMEWHERE  +37.500 -122.000 +0001.0 20060101 20201102"
+    for month, its_times in times.items():
+        lines = [{"line_id": int(t), "file_name": month, "raw_line": line.format(t)} for t in its_times]
+        for folder in (tmp_path / month, tmp_path / "both"):
+            land(folder, "weather_lines", lines)
+            land(folder, "station_lines", [{"line_id": 1, "raw_line": station}])
+    for month in months:
+        jobs.daily_weather(spark, str(tmp_path / month), store.root)
+    whole = jobs.daily_weather(spark, str(tmp_path / "both"))
+    assert sorted(bag_of(whole.select("local_date")).values()) == [1, 1, 2]
+    assert_same_table(spark.read.parquet(store.path("wind")).select(whole.columns), whole)
+
+
+def test_a_read_writes_only_the_days_asked_for_that_have_changed(spark, tiny_dir, tmp_path, store):
+    def read():
+        asked = Dates(date(2019, 11, 1), date(2019, 11, 2))
+        return jobs.query_readings(spark, str(tmp_path), store.root, dates=asked, hours=(0, 23))
+
+    archive = pq.read_table(Path(tiny_dir) / "sensor_readings.parquet")
+    land(tmp_path, "sensor_readings", archive)
+    first, written = read().toArrow(), files_in(store.root)
+    assert {file.parent.name[-5:] for file in written} == {"11-01", "11-02"}
+    assert {Path(urlparse(file).path) for file in read().inputFiles()} == files_in(store.root) == written
+
+    again = archive.filter(pc.equal(archive["entry_id"], first["entry_id"][0]))
+    land(tmp_path, "sensor_readings", again)
+    assert read().count() == len(first) + len(again)
+    rewritten = {file.parent.name for file in files_in(store.root) - written}
+    assert rewritten == {f"local_date={first['local_date'][0]}"}
+
+
 @pytest.mark.parametrize(
-    "job",
-    ["consolidate_registry", "interpolate_monitors", "fuse_daily_facts", "curate_monthly_facts"],
+    ("job", "table"),
+    [
+        ("consolidate_registry", "registry"),
+        ("interpolate_monitors", "monitor_steps"),
+        ("fuse_daily_facts", "facts"),
+        ("curate_monthly_facts", "monthly_facts"),
+    ],
 )
-def test_date_ranges_add_up_and_a_rerun_adds_nothing(spark, tiny_dir, tiny_sql, store, job):
+def test_date_ranges_add_up_and_a_rerun_adds_nothing(spark, tiny_dir, tiny_sql, store, job, table):
     def run(dates):
         return getattr(jobs, job)(spark, tiny_dir, store.root, dates=dates).toArrow()
 
@@ -121,8 +194,7 @@ def test_date_ranges_add_up_and_a_rerun_adds_nothing(spark, tiny_dir, tiny_sql,
     assert_same_table(run(october), first)
     both = spark.createDataFrame(first).union(spark.createDataFrame(second))
     assert_same_table(both, tiny_sql.result(job))
-    (table,) = Path(store.root).iterdir()
-    assert spark.read.parquet(str(table)).count() == first.num_rows + second.num_rows
+    assert spark.read.parquet(store.path(table)).count() == first.num_rows + second.num_rows
 
 
 def test_a_month_can_be_added_to_the_training_table(spark, tiny_dir, tiny_sql, store):

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the order of the files and wherever they stop."""
 
+import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 from sensorgrid import jobs
 from sensorgrid.runtime import small_table
 from sensorgrid.sources.store import PeriodTable, Store
+from sensorgrid.streaming.facts import LIVE_FACTS
 from sensorgrid.streaming.predictions import keep_sliding_summary
-from tests.support import assert_same_table, land, link_tables, rows_of, utc
+from tests.support import assert_same_table, files_in, land, link_tables, rows_of, utc
 
 SOURCES = {
     "stream_snapshots": "sensor_snapshots",
@@ -56,12 +58,33 @@ def test_shuffled_files_and_restarts_change_nothing(spark, tiny_dir, tiny_sql, t
     assert_same_table(run(), tiny_sql.result(job))
 
 
-def test_a_watermark_drops_repeats_across_restarts_as_well(spark, tiny_dir, tiny_sql, tmp_path):
-    rows = pq.read_table(Path(tiny_dir) / "sensor_snapshots.parquet").sort_by("record_id")
-    for part in (rows[: len(rows) * 2 // 3], rows[len(rows) // 3 :]):
-        land(tmp_path, "sensor_snapshots", part)
-        found = jobs.stream_new_reports(spark, str(tmp_path), f"{tmp_path}/out", lateness="2 days")
-    assert_same_table(found, tiny_sql.result("stream_new_reports"))
+def test_facts_wait_for_late_polls_and_stations_and_a_revision_rewrites_only_its_hour(
+    spark, tiny_dir, tiny_sql, tmp_path, reported
+):
+    def run():
+        return jobs.stream_fused_facts(spark, str(data), str(tmp_path / "out"))
+
+    data, table = tmp_path / "data", tmp_path / "out" / LIVE_FACTS
+    late = ("sensor_snapshots", "weather_lines", "monitor_records")
+    for source in late:
+        land(data, source, [])
+    land(data, "feed_payloads", pq.read_table(Path(tiny_dir) / "feed_payloads.parquet"))
+    link_tables(tiny_dir, data)
+    assert run().count() == 0 < reported("live facts")["awaiting_polls"]
+    for sources in (late[:1], late[1:]):
+        for source in sources:
+            land(data, source, pq.read_table(Path(tiny_dir) / f"{source}.parquet"))
+        facts = run().toArrow()
+    assert_same_table(facts, tiny_sql.result("stream_fused_facts"))
+
+    fact, before = facts.to_pylist()[0], files_in(table)
+    # A revision made up for the test.
+    entry = {"created_at": f"{fact['ts']:%Y-%m-%dT%H:%M:%S}Z", "field4": "12345"}
+    revision = {"fetch_id": 10**9, "sensor_id": fact["sensor_id"], "channel": "secondary"}
+    revision |= {"http_status": 200, "body": json.dumps({"feeds": [entry]})}
+    land(data, "feed_payloads", [revision])
+    assert run().where("um2_5 = 12345").count() == 1
+    assert len({file.parent for file in files_in(table) - before}) == 1 < len(before)
 
 
 def test_a_late_prediction_updates_the_periods_that_hold_it(spark, tmp_path):

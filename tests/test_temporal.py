@@ -1,6 +1,6 @@
 """Interpolation, calendars and the three ways of choosing a station or sensor in time."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tests.support import bag_of, raw_rows, rows_of, utc
 ZONE = "America/Los_Angeles"
 
 
-def interpolated(spark, sites):
+def interpolated(spark, sites, **options):
     """Each site's ten-minute values, from its hourly ones on 2019-10-28, which began at 07 UTC."""
     hours = [(site, hour, v) for site, values in sites.items() for hour, v in values.items()]
     records = [
@@ -27,7 +27,8 @@ def interpolated(spark, sites):
         | {"utc": utc(f"2019-10-28 {hour:02}:00"), "concentration": value}
         for number, (site, hour, value) in enumerate(hours)
     ]
-    steps = monitor_steps(spark.createDataFrame(raw_rows("monitor_records", records)), ZONE)
+    records = spark.createDataFrame(raw_rows("monitor_records", records))
+    steps = monitor_steps(records, ZONE, **options)
     rows = rows_of(steps.orderBy("ts").select("site", "monitor_pm25"))
     return {site: [value for name, value in rows if name == site] for site in sites}
 
@@ -54,6 +55,11 @@ def test_monitor_values_are_interpolated_per_site_and_day(spark):
     }
 
 
+def test_nothing_is_interpolated_across_too_long_a_gap(spark):
+    found = interpolated(spark, {"a": {10: 0, 11: 6, 14: 9}}, max_gap=timedelta(hours=2))
+    assert found == {"a": [0, 1, 2, 3, 4, 5, 6, *[None] * 5, 9]}
+
+
 @pytest.fixture
 def reports(spark):
     """The near station is silent at 12:10, and nothing reports on the next local day."""
@@ -89,6 +95,12 @@ def test_time_first_lets_a_farther_station_answer_but_only_that_day(spark, repor
     assert rows_of(found.orderBy("ts").select("station", "v")) == list(answers.values())
 
 
+def test_a_report_beyond_the_tolerance_answers_nothing(spark, reports):
+    asked = probes(spark, "2019-10-28 12:34", "2019-10-28 12:35")
+    found = as_of(asked, "ts", reports, ["station", "v"], 5, ZONE, timedelta(minutes=9))
+    assert rows_of(found.orderBy("ts").select("v")) == [(4,), (None,)]
+
+
 def test_the_first_listed_sensor_that_reported_wins_even_with_nulls(either_spark):
     lists = [("a", 1, [7, 8, 9]), ("b", 2, [7, 8, 9]), ("c", 3, [7, 8, 9]), ("d", 1, [])]
     cells = small_table(either_spark, lists, "cell string, hour int, ids array<int>")
