@@ -107,6 +107,16 @@ def stored_alone(build: Callable[[], DataFrame]) -> DataFrame:
         return outside.run(stored, build())
 
 
+def hash_sample(df: DataFrame, key: str, n: int) -> DataFrame:
+    """At most `n` distinct rows, chosen by a hash of `key`; all of them if there are no more.
+
+    A cut-off on the hash leaves only about `n` rows to sort, however many partitions there are.
+    """
+    hashed = F.xxhash64(key)
+    likely = df.where(F.pmod(hashed, F.lit(max(df.count(), 1))) < n)
+    return likely.distinct().orderBy(hashed).limit(n)
+
+
 def shards(table: DataFrame, row_bytes: Column, shard_bytes: int) -> Iterator[pa.Table]:
     """Fetch the distinct rows of a table in parts of about `shard_bytes`, at least one."""
     rows = table.distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorgrid.llm.folding import Folder
 from sensorgrid.llm.lexicon import ENGLISH, STEM, Lexicon, LexiconMatcher, densities, sigmoid
-from sensorgrid.llm.steps import map_slices, quoted, stored, text_of, with_computed
+from sensorgrid.llm.steps import hash_sample, map_slices, quoted, stored, text_of, with_computed
 from sensorgrid.llm.words import Words
 from sensorgrid.runtime import broadcast_object, report, scratch_scope
 
@@ -94,8 +94,7 @@ def _labelled_sample(
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     toxic, clean = (
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
-        for label in (True, False)
+        hash_sample(known.where(side), "doc_id", per_class) for side in ("toxic", "NOT toxic")
     )
     texts = docs.select(quoted(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     one_each = texts.join(F.broadcast(toxic.union(clean)), "doc_id").groupBy("doc_id", "toxic")
