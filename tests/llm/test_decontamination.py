@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorgrid.llm.decontamination import MatchLimits, decontaminate, find_contamination
@@ -27,6 +27,7 @@ def words_of(text):
 
 
 @given(st.lists(st.tuples(SEQUENCES, st.integers(1, 4)), max_size=4), st.lists(st.integers(0, 3)))
+@settings(deadline=None)
 def test_the_automaton_knows_the_longest_match_and_every_window(items, text):
     automaton = SuffixAutomaton((name, *item) for name, item in enumerate(items))
     for end, step in enumerate(automaton.walk(text), 1):

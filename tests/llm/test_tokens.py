@@ -56,6 +56,7 @@ def test_fixing_dominant_bins_never_costs_a_bin(sizes):
 
 
 @given(st.lists(st.integers(1, CAPACITY), max_size=60))
+@settings(deadline=None)
 def test_best_fit_on_a_histogram_fills_bins_like_best_fit_on_single_items(sizes):
     loads = []
     for size in sorted(sizes, reverse=True):

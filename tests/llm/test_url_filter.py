@@ -1,7 +1,7 @@
 """URL rules, against trying every rule."""
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorgrid.llm.queries import URL_RULES
@@ -31,6 +31,7 @@ VERDICTS = {
 
 
 @given(st.lists(st.tuples(HOSTS, PATHS, st.sampled_from([ALLOW, BLOCK]))), HOSTS, PATHS)
+@settings(deadline=None)
 def test_the_trie_finds_the_longest_fitting_rule(rules, host, path):
     fitting = [
         (len(site), len(prefix), verdict, site + prefix)

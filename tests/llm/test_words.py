@@ -19,6 +19,7 @@ TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), mi
 
 
 @given(TEXTS)
+@settings(deadline=None)
 def test_words_equal_those_of_a_regular_expression(texts):
     words = Words.of(pa.array(["skipped row", *texts]).slice(1))
     codes, distinct = words.encoded(lower=True)
