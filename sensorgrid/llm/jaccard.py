@@ -127,11 +127,7 @@ def drop_near_duplicates(
     """
     rows = _keyed_texts(docs, id_col, text_col)
     classes = stored_alone(lambda: _text_classes(rows, similarity, STRIP_ROWS))
-    leading = classes.where("leads AND size > 0")
-    leading = leading.select(F.col("digest").alias("its_digest"), "first_id", "copies")
-    is_first = (F.col("digest") == F.col("its_digest")) & F.col("id").eqNullSafe(F.col("first_id"))
-    # Joining on the id too spreads a group of copies over all tasks.
-    firsts = rows.drop("text").join(leading.hint("shuffle_hash"), is_first)
+    firsts = _first_rows(rows, classes.where("leads AND size > 0"))
     firsts = stored(firsts.select("digest", "copies", "row"))
     kept = [
         firsts.where("copies = 1"),
@@ -181,6 +177,12 @@ def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def _first_rows(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows with the `digest` and `first_id` of some texts; the id spreads a group of copies."""
+    is_first = (F.col("digest") == F.col("its_digest")) & F.col("id").eqNullSafe(F.col("first_id"))
+    return rows.join(texts.withColumnRenamed("digest", "its_digest").hint("shuffle_hash"), is_first)
+
+
 def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """One `node` per text, with its `posted` shingles, of which a partner has `needed` or more."""
 
@@ -228,12 +230,14 @@ def _tiles(rows: DataFrame, texts: DataFrame, strip_rows: int) -> DataFrame:
     blocks = members.groupBy("block").agg(
         F.count("*").alias("height"), F.least(F.ceil(fill), F.count("*")).alias("n_strips")
     )
-    its_blocks = F.collect_list(F.struct("block", "n_strips")).alias("blocks")
-    wanted = members.join(stored(blocks.where("height > 1")), "block").groupBy("node").agg(its_blocks)
-    wanted = wanted.join(texts.withColumnRenamed("digest", "its_digest"), "node")
-    is_first = (F.col("digest") == F.col("its_digest")) & F.col("id").eqNullSafe(F.col("first_id"))
+    wanted = (
+        members.join(stored(blocks.where("height > 1")), "block")
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("block", "n_strips")).alias("blocks"))
+        .join(texts, "node")
+    )
     own = ["node", "first_id", "copies", "text"]
-    found = rows.join(wanted.hint("shuffle_hash"), is_first).select(*own, "blocks")
+    found = _first_rows(rows, wanted).select(*own, "blocks")
     placed = found.dropDuplicates(["node"]).select("*", F.inline("blocks")).select(
         *own,
         "block",
@@ -294,7 +298,7 @@ def _summarise(tile: pa.Table, links: _Links) -> dict:
 
 
 def _text_classes(rows: DataFrame, similarity: Similarity, strip_rows: int) -> DataFrame:
-    """Each distinct text with its `component_id`, its `n_links` and whether it `leads` its class."""
+    """Each distinct text with its `component_id`, `n_links` and whether it `leads` its class."""
     texts = _distinct_texts(rows, similarity)
     tiles = _tiles(rows, texts, strip_rows)
     found = stored(

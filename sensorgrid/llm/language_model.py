@@ -215,9 +215,9 @@ def _common_words(counts: DataFrame, shape: ModelShape) -> _CommonWords:
     frequent = short.where(F.col("n") >= spectrum[n_levels - 1][0] if n_levels else F.lit(False))
     frequent = frequent.toArrow()
     # An own word may come a second time; looking it up finds its first place.
-    words = pa.concat_arrays([pa.array(own.keys(), frequent["word"].type), *frequent["word"].chunks])
+    words = pa.array([*own, *frequent["word"].to_numpy()], pa.large_string())
     numbers = np.concatenate([list(own.values()), frequent["n"].to_numpy()])
-    return _CommonWords(shape, words.cast(pa.large_string()), numbers, len(own))
+    return _CommonWords(shape, words, numbers, len(own))
 
 
 def _count_symbols(texts: DataFrame, common: _CommonWords) -> np.ndarray:

@@ -133,7 +133,7 @@ class _Matcher:
 
 @dataclass(frozen=True)
 class _Extension:
-    """Seeds in the order of one flank, with the words that each shares there with the one before."""
+    """Seeds in the order of one flank, and the words that each shares with the one before."""
 
     order: np.ndarray
     shared: np.ndarray
@@ -223,7 +223,7 @@ def remove_repeats(
 
 
 def _seeds(rows: DataFrame, matcher: _Matcher, seeds_per_part: int) -> DataFrame:
-    """Each document's `seeds`: their `place`, and their `part`, which is 0 unless they are split."""
+    """Each document's `seeds`: their `place` and `part`, which is 0 unless they are split."""
     schema = "key bigint, check int, anchor bigint, place int"
     anchors = stored(map_slices(rows.select("text", *_DOCUMENT), matcher.anchors, schema))
     # Against a stored table, adaptive execution can split the partition of a widespread anchor.

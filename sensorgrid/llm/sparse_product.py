@@ -27,7 +27,7 @@ def overlap_counts(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> n
     for chosen, add in ((dense, _add_panels), (~dense & (products > 0), _add_entries)):
         if chosen.any():
             place = np.cumsum(chosen) - 1
-            entries = [(row[chosen[column]], place[column[chosen[column]]]) for row, column in sides]
+            entries = [(row[chosen[at]], place[at[chosen[at]]]) for row, at in sides]
             add(overlaps, *entries, place[-1] + 1)
     return overlaps
 

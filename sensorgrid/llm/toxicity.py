@@ -27,7 +27,9 @@ _FIT_STEPS = 400
 _PENALTY = 0.1
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH, text_col: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, lexicon: Lexicon = ENGLISH, text_col: str = "text"
+) -> DataFrame:
     """Add `toxicity`, from 0 to 1, and `n_toxic_terms`, in place of columns of these names.
 
     The score depends on the whole text and nothing else; a null or empty one scores the lexicon's
@@ -63,8 +65,8 @@ def learn_lexicon(
 ) -> Lexicon:
     """Add terms to a lexicon and weigh them, from `labels` (`doc_id`, `toxic` 0 or 1).
 
-    It learns from at most `sample_per_class` toxic and as many clean documents, those with the
-    lowest hashes of their ids. Words and stems that mark the toxic texts which the lexicon still
+    It learns from at most `sample_per_class` toxic and as many clean documents, chosen by
+    a hash of their ids. Words and stems that mark the toxic texts which the lexicon still
     misses become candidates, and a sparse logistic regression keeps those that it needs. This is
     repeated, so that the words of one much-copied text cannot crowd out all others.
 
@@ -80,7 +82,8 @@ def learn_lexicon(
             candidates = _candidates(sample, class_sizes, lexicon, folder)
             if not candidates:
                 break
-            widened = replace(lexicon, weights=dict.fromkeys(candidates, 0.0) | dict(lexicon.weights))
+            weights = {**dict.fromkeys(candidates, 0.0), **lexicon.weights}
+            widened = replace(lexicon, weights=weights)
             lexicon, n_missed = _reweighted(sample, widened, start, folder)
             if n_missed <= class_sizes[True] // 100:
                 break

@@ -47,7 +47,8 @@ def test_the_automaton_knows_the_longest_match_and_every_window(items, text):
 )
 def test_findings_equal_a_comparison_of_all_windows(spark, limits, shard_bytes):
     texts = [prose(seed, length, vocabulary=3) for seed, length in enumerate((9, 10, 11, 30, 60))]
-    items = [*enumerate([*texts, texts[3], "ONE!", "Ünï çode", "...", "", None], 5), (None, "wa, wn")]
+    odd_items = [texts[3], "ONE!", "Ünï çode", "...", "", None]
+    items = [*enumerate(texts + odd_items, 5), (None, "wa, wn")]
     draw = random.Random(0)
     rows = [(n, prose(n, draw.randrange(40), vocabulary=3).title()) for n in range(100, 160)]
     rows += [(n, f"(x) {text.replace(' ', ',\n')}: y") for n, text in enumerate(texts)] + odd_rows()

@@ -115,7 +115,7 @@ def test_held_out_text_beats_the_unigram_model_and_its_own_shuffle(spark, model)
     assert ordered.perplexity < 8 < shuffled.perplexity
 
 
-def test_scores_depend_neither_on_the_layout_nor_on_what_is_broadcast(spark, shuffling_spark, model):
+def test_scores_depend_neither_on_the_layout_nor_on_broadcasts(spark, shuffling_spark, model):
     docs = documents(shuffling_spark, TRAINING[::-1]).repartition(7)
     joined = LanguageModel.fit(docs, ModelShape(own_symbols=40, broadcast_words=0))
     assert_same_table(joined.score(docs), model.score(documents(spark, TRAINING)))

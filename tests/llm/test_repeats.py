@@ -12,7 +12,7 @@ from tests.support import configured, rows_of
 
 
 def corpus():
-    """Overlapping excerpts of all lengths, a line in most texts, and texts that repeat themselves."""
+    """Overlapping excerpts of all lengths, a line in most texts, and self-repeating texts."""
     draw, source = random.Random(0), prose(10, 400).split()
     texts = []
     for number in range(120):
@@ -27,7 +27,12 @@ def corpus():
 
 @pytest.mark.parametrize(
     ("session", "window", "anchor_words", "seeds_per_part"),
-    [("spark", 35, 12, 512), ("shuffling_spark", 35, 12, 4), ("spark", 9, 2, 30), ("spark", 3, 8, 50)],
+    [
+        ("spark", 35, 12, 512),
+        ("shuffling_spark", 35, 12, 4),
+        ("spark", 9, 2, 30),
+        ("spark", 3, 8, 50),
+    ],
 )
 def test_removed_words_equal_counting_all_windows(
     request, session, window, anchor_words, seeds_per_part

@@ -63,7 +63,8 @@ def test_known_patterns_are_found_at_their_code_points(spark, model):
 
 def test_the_models_tell_held_out_keys_from_held_out_identifiers(spark, tiny_dir, model):
     texts = queries.corpus_table(spark, tiny_dir, "documents").where("doc_id >= 100").collect()
-    words, draw = re.findall(r"\b[a-z]{5,}\b", " ".join(row.text for row in texts)), random.Random(1)
+    words = re.findall(r"\b[a-z]{5,}\b", " ".join(row.text for row in texts))
+    draw = random.Random(1)
     styles = ["_".join, "-".join, "".join, lambda parts: "".join(map(str.title, parts))]
     ordinary = [style(draw.choices(words, k=4)) for style in styles for _ in range(100)]
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + string.digits]

@@ -15,7 +15,7 @@ HOSTS, PATHS = st.text("ab.", max_size=5), st.text("ab/", max_size=5)
 
 LONG_PATH = "/es" * 100_000
 VERDICTS = {
-    "https://WWW.Example.com/en/1?x=/#y": ("www.example.com", "/en/1", "www.example.com/en/", ALLOW),
+    "http://WWW.Example.com/en/1?x=/#y": ("www.example.com", "/en/1", "www.example.com/en/", ALLOW),
     "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", BLOCK),
     "http://example.com/en": ("example.com", "/en", "com/", ALLOW),
     "http://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),

@@ -15,7 +15,8 @@ from sensorgrid.llm.words import Words, gram_hashes
 from tests.llm.corpora import lower_ascii, split_words
 
 PIECES = [*"aZ9 .,'\n\r\t\x0b\x1c\x00é \u0085 　 中😀", "'s", "'ll", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=5)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
+TEXTS = st.lists(TEXT, min_size=1, max_size=5)
 
 
 @given(TEXTS)
