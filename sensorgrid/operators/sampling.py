@@ -72,7 +72,8 @@ def sample_exactly(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     if n_rows <= n or n <= 0:
         return df.where(F.lit(n > 0))
     place = F.struct(digest(key, seed).alias("digest"), F.col(key).alias("key"))
-    places, share, last = df.select(place.alias("place")), (n + 6 * math.sqrt(n) + 20) / n_rows, None
+    places = df.select(place.alias("place"))
+    share, last = (n + 6 * math.sqrt(n) + 20) / n_rows, None
     while last is None:
         cutoff = f"{int(share * 16**_PREFIX_DIGITS):0{_PREFIX_DIGITS}x}"
         lowest = places.where(F.col("place.digest") < cutoff) if share < 1 else places

@@ -116,7 +116,7 @@ def _as_of_entries(
 
 
 def _store_changed_periods(table: PeriodTable, dated: DataFrame, dates: Dates) -> None:
-    """Rewrite the periods, among those of `dates`, whose stored entries are not those of `dated`."""
+    """Rewrite those periods of `dates` whose stored entries are not those of `dated`."""
     (period,) = table.by
 
     def tallies(rows: DataFrame) -> set[tuple]:

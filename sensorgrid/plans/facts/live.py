@@ -147,7 +147,7 @@ def read_facts(
 
 
 def fuse_absent_dates(data_dir: str, store: Store, region: Region, dates: Dates) -> None:
-    """Store the facts of those of some dates for which feeds have landed but no facts are stored."""
+    """Fuse and store those of some dates that have feeds but no stored facts."""
     table, absent = daily_table(store), [dates]
     if stored := set(table.dates()):
         delivered = landed_entries(data_dir, store, region.zone).dates()

@@ -1,4 +1,4 @@
-"""The nightly load, in which each stage reads what the earlier ones stored, and reading its facts."""
+"""The nightly load, whose stages read what the earlier ones stored, and reads of its facts."""
 
 from collections.abc import Mapping
 from datetime import date

@@ -169,7 +169,7 @@ def train_test_tables(
 ) -> DataFrame:
     """Publish a train and a test table, split 80/20, in which no feature is missing.
 
-    They are split from the training table in `out_dir` if there is one, or else from the raw tables.
+    They are split from the training table in `out_dir` if there is one, else from the raw tables.
     Jobs that fit or judge a model with the same `out_dir` then use them.
     """
     store = Store(spark, out_dir)

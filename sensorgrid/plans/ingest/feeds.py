@@ -29,7 +29,9 @@ def live_readings(
     return merge_channels(_entries(payloads, zone, counts).where(dates.hold()))
 
 
-def landed_entries(data_dir: str, store: Store, zone: str, counts: list | None = None) -> ParsedOnce:
+def landed_entries(
+    data_dir: str, store: Store, zone: str, counts: list | None = None
+) -> ParsedOnce:
     """The entries of all payloads that have landed so far, by their own dates."""
     return ParsedOnce(
         raw_stream(store.spark, data_dir, "feed_payloads"),

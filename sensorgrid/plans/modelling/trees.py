@@ -133,7 +133,8 @@ def calibration_report(
     """How far to trust an estimate of the production forest: its test errors by estimated level."""
     store = Store(spark, out_dir)
     scored = against_label(predict(*model_and_test_rows(data_dir, store, region)))
-    return store.publish("calibration_report", residuals_by_band(scored, band_width, of="predicted"))
+    bands = residuals_by_band(scored, band_width, of="predicted")
+    return store.publish("calibration_report", bands)
 
 
 def compare_models(

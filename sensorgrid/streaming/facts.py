@@ -36,11 +36,11 @@ def _deliveries(spark: SparkSession, data_dir: str, region: Region) -> DataFrame
     zone = region.zone
     entries = feed_entries(parse_payloads(raw_stream(spark, data_dir, "feed_payloads")), zone)
     # The record of a midnight is also the last anchor of the day before.
-    anchored = F.array(local_date("utc", zone), local_date(add_minutes("utc", -60), zone))
+    days = F.array(local_date("utc", zone), local_date(add_minutes("utc", -60), zone))
     dated = [
         registry_records(raw_stream(spark, data_dir, "sensor_snapshots"), region),
         dated_reports(raw_stream(spark, data_dir, "weather_lines"), zone),
-        raw_stream(spark, data_dir, "monitor_records").withColumn("local_date", F.explode(anchored)),
+        raw_stream(spark, data_dir, "monitor_records").withColumn("local_date", F.explode(days)),
     ]
     timed = entries.withColumn("local_hour", local_hour("ts", zone))
     return union_all(timed, *(rows.select("local_date").dropna() for rows in dated))

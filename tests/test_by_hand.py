@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import date
+from inspect import signature
 
 import pytest
 
@@ -16,8 +17,6 @@ PITCH = math.degrees(500 / 6378137)
 NOON = utc("2020-11-01 12:00")
 DAY = NOON.date()
 
-WITHOUT_REGION = ("sensors_per_metro", "top_places", "weather_file_report", "sensors_by_location_type")
-
 
 def rows(columns, *values, **same):
     return [dict(zip(columns.split(), row, strict=True)) | same for row in values]
@@ -136,7 +135,8 @@ def network_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def answers(request, spark, network_dir):
     def run(job):
-        options = {} if job in WITHOUT_REGION else {"region": REGION}
+        takes_region = "region" in signature(getattr(jobs, job)).parameters
+        options = {"region": REGION} if takes_region else {}
         return getattr(jobs, job)(spark, network_dir, **options).toArrow()
 
     yield from run_ahead(request, run)
@@ -173,7 +173,8 @@ def test_the_map_shows_what_is_in_the_box_and_the_log_of_the_only_reading(answer
 @pytest.mark.parametrize("job", ["coverage_gaps"])
 def test_the_widest_gap_is_the_corner_farthest_from_both_positions(answers, job):
     gaps = in_order(answers[job].result())
-    assert [gap[1:4] for gap in gaps] == [(x, *rest) for x in (2, 1, 0) for rest in ((0, 1), (1, 3))]
+    cells_and_sensors = [(2, 0, 1), (2, 1, 3), (1, 0, 1), (1, 1, 3), (0, 0, 1), (0, 1, 3)]
+    assert [gap[1:4] for gap in gaps] == cells_and_sensors
     north, east = PITCH / 2 - 0.001, 2.5 * PITCH - 0.001
     km = math.hypot(north * 110.574, east * 111.319)
     assert gaps[0][4:] == pytest.approx((km, north, east), rel=1e-4)

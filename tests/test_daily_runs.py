@@ -1,4 +1,4 @@
-"""The daily schedule: deliveries become stored facts, and those become a model, a map and advice."""
+"""The daily schedule: deliveries become stored facts, and those a model, a map and advice."""
 
 import hashlib
 import json
@@ -117,7 +117,7 @@ def test_a_run_date_scores_two_days_earlier_and_no_hour_twice(spark, folders, ni
     assert_same_table(summary, nights[1]["summary"])
 
 
-def test_areas_are_ranked_from_the_first_location_that_has_the_data(spark, folders, nights, tmp_path):
+def test_areas_are_ranked_from_the_first_location_with_data(spark, folders, nights, tmp_path):
     areas = jobs.rank_areas(spark, folders[0], str(tmp_path), fallbacks=[folders[1]]).toPandas()
     areas = areas.sort_values("area_rank")
     assert areas.area_rank.tolist() == list(range(1, len(areas) + 1)) and not files_in(tmp_path)

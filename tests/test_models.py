@@ -148,14 +148,18 @@ def test_cross_validation_equals_fitting_each_whole_forest_by_hand(planted):
 
 def test_the_default_searches_try_every_setting_with_the_production_seed_and_depth():
     forests = [regressors.random_forest(**setting) for setting in tuning.settings_of(FOREST_GRID)]
-    tried = [(f.getNumTrees(), f.getFeatureSubsetStrategy(), f.getSubsamplingRate()) for f in forests]
+    tried = [
+        (forest.getNumTrees(), forest.getFeatureSubsetStrategy(), forest.getSubsamplingRate())
+        for forest in forests
+    ]
     assert tried == list(product((100, 200), ("all", "sqrt"), (0.1, 0.25, 0.5, 1.0)))
     assert {forest.getSeed() for forest in forests} == {23}
     depths = {signature(job).parameters["depth"].default for job in DEEP_JOBS}
     assert depths == {regressors.random_forest().getMaxDepth()}
     penalties = (0.1, 0.5, 1.0)
     expected = product((10, 100), penalties, penalties, (25, 50, 100), ("half", "mean"))
-    assert [tuple(setting.values()) for setting in tuning.settings_of(BOOSTED_GRID)] == list(expected)
+    tried = [tuple(setting.values()) for setting in tuning.settings_of(BOOSTED_GRID)]
+    assert tried == list(expected)
 
 
 @pytest.fixture(scope="module")
@@ -185,7 +189,8 @@ def held_out_r2(errors):
 
 
 def test_the_neighbour_ablation_finds_a_planted_ring(ring_world):
-    r2 = held_out_r2(compare_variants(ring_world[0].withColumn("um2_5", F.col("next_door")), VARIANTS))
+    rows = ring_world[0].withColumn("um2_5", F.col("next_door"))
+    r2 = held_out_r2(compare_variants(rows, VARIANTS))
     assert r2["base"] < 0.01 and r2["ring"] > 0.95 and r2["ring_sqrt"] > 0.1
 
 

@@ -59,7 +59,7 @@ def test_text_that_only_looks_like_json_or_a_number_gives_nothing(spark, tmp_pat
     assert reported("feed payloads") == {"tried": len(bodies) + 1, "failed": len(bodies)}
     assert jobs.feed_fetch_report(spark, str(tmp_path)).first().n_bad_body == len(bodies)
 
-    stats = ['{"v1":1},"x":1', '{"v1":1},"x":{}', *(f'{{"v1":"{v}"}}' for v in ("1d", "7f", "0x1p3"))]
+    stats = ['{"v1":1},"x":1', '{"v1":1},"x":{}', '{"v1":"1d"}', '{"v1":"7f"}', '{"v1":"0x1p3"}']
     land(tmp_path, "sensor_snapshots", [{"stats": text} for text in [*stats, '{"v1":2.5}']])
     means = jobs.ingest_snapshots(spark, str(tmp_path)).select("avg_10m")
     assert bag_of(means) == {(None,): len(stats), (2.5,): 1}

@@ -140,13 +140,16 @@ def test_daily_merges_leave_no_expired_hour_in_any_file(spark, store):
 
 
 @pytest.mark.parametrize("months", [("10", "11", "10"), ("11", "10", "11")])
-def test_wind_files_loaded_month_by_month_equal_one_load(spark, tiny_dir, tmp_path, store, months):
+def test_wind_files_loaded_month_by_month_equal_one_load(spark, tmp_path, store, months):
     # Made up for the test: 23:30 at the station is already November in summer time.
     line = "11111KAAA AAA2019{}07901/01/19 00:00:00 5-MIN KAAA 010000Z 17012KT 10SM"
     times = {"10": ["10311200", "10312330"], "11": ["11010030", "11021200"]}
     station = "708604 11111 SOMEWHERE  +37.500 -122.000 +0001.0 20060101 20201102"
     for month, its_times in times.items():
-        lines = [{"line_id": int(t), "file_name": month, "raw_line": line.format(t)} for t in its_times]
+        lines = [
+            {"line_id": int(time), "file_name": month, "raw_line": line.format(time)}
+            for time in its_times
+        ]
         for folder in (tmp_path / month, tmp_path / "both"):
             land(folder, "weather_lines", lines)
             land(folder, "station_lines", [{"line_id": 1, "raw_line": station}])
@@ -166,7 +169,8 @@ def test_a_read_writes_only_the_days_asked_for_that_have_changed(spark, tiny_dir
     land(tmp_path, "sensor_readings", archive)
     first, written = read().toArrow(), files_in(store.root)
     assert {file.parent.name[-5:] for file in written} == {"11-01", "11-02"}
-    assert {Path(urlparse(file).path) for file in read().inputFiles()} == files_in(store.root) == written
+    opened = {Path(urlparse(file).path) for file in read().inputFiles()}
+    assert opened == files_in(store.root) == written
 
     again = archive.filter(pc.equal(archive["entry_id"], first["entry_id"][0]))
     land(tmp_path, "sensor_readings", again)
