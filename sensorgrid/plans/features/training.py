@@ -50,21 +50,25 @@ def plausible_readings(matched: DataFrame, zone: str) -> DataFrame:
 
 
 def read_extract(
-    spark: SparkSession, data_dir: str, region: Region, dates: Dates = ALL_DATES
+    spark: SparkSession,
+    data_dir: str,
+    region: Region,
+    dates: Dates = ALL_DATES,
+    store: Store | None = None,
 ) -> DataFrame:
     """The `plausible_readings` of the raw tables in a folder."""
     archive = raw_table(spark, data_dir, "sensor_readings")
     readings = usable_readings(archive.where(dates.hold_instant("created_at", region.zone)), region)
-    stations = Stations.read(spark, data_dir, region, dates)
+    stations = Stations.read(spark, data_dir, region, dates, store)
     return plausible_readings(matched_readings(readings, stations, region.zone), region.zone)
 
 
 def _extract_and_terrain(
-    spark: SparkSession, data_dir: str, region: Region, dates: Dates
+    spark: SparkSession, data_dir: str, region: Region, dates: Dates, store: Store | None
 ) -> tuple[DataFrame, Rasters]:
     extract, terrain = in_parallel(
         spark,
-        lambda: materialize(read_extract(spark, data_dir, region, dates)),
+        lambda: materialize(read_extract(spark, data_dir, region, dates, store)),
         lambda: read_terrain(spark, data_dir),
     )
     return extract, terrain
@@ -81,15 +85,19 @@ def with_features(extract: DataFrame, terrain: Rasters) -> DataFrame:
 
 def read_base_rows(spark: SparkSession, data_dir: str, region: Region) -> DataFrame:
     """The extract with terrain, and with the slot's mean where its site's PM2.5 is missing."""
-    extract, terrain = _extract_and_terrain(spark, data_dir, region, ALL_DATES)
+    extract, terrain = _extract_and_terrain(spark, data_dir, region, ALL_DATES, None)
     return _with_base_features(extract, extract, terrain)
 
 
 def read_training_rows(
-    spark: SparkSession, data_dir: str, region: Region, dates: Dates = ALL_DATES
+    spark: SparkSession,
+    data_dir: str,
+    region: Region,
+    dates: Dates = ALL_DATES,
+    store: Store | None = None,
 ) -> DataFrame:
     """The extract of the raw tables in a folder, with all features."""
-    return with_features(*_extract_and_terrain(spark, data_dir, region, dates))
+    return with_features(*_extract_and_terrain(spark, data_dir, region, dates, store))
 
 
 def split_and_fill(
@@ -141,9 +149,9 @@ def training_extract(
     region: Region = STUDY_REGION,
 ) -> DataFrame:
     """Store the plausible readings, with wind as a vector, for each month that `dates` touch."""
-    counts = Observation()
-    extract = read_extract(spark, data_dir, region, dates.whole_months())
-    table = Store(spark, out_dir).table("training_extract", "local_month")
+    store, counts = Store(spark, out_dir), Observation()
+    extract = read_extract(spark, data_dir, region, dates.whole_months(), store)
+    table = store.table("training_extract", "local_month")
     stored = table.replace(extract.observe(counts, F.count("*").alias("rows")))
     report("training extract", **counts.get)
     return stored
@@ -158,8 +166,9 @@ def training_table(
     region: Region = STUDY_REGION,
 ) -> DataFrame:
     """Add the months that `dates` touch to the training table, replacing them if they are there."""
-    rows = read_training_rows(spark, data_dir, region, dates.whole_months())
-    table = Store(spark, out_dir).table(_TABLE, "local_month")
+    store = Store(spark, out_dir)
+    rows = read_training_rows(spark, data_dir, region, dates.whole_months(), store)
+    table = store.table(_TABLE, "local_month")
     stored = table.replace(rows.select("entry_id", "ts", LABEL, *FEATURES, "local_month"))
     return stored.drop("local_month")
 

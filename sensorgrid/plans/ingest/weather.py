@@ -60,6 +60,17 @@ def wind_table(reports: DataFrame, station_lines: DataFrame, region: Region) ->
     )
 
 
+def _read_reports(
+    spark: SparkSession, data_dir: str, zone: str, dates: Dates, store: Store | None, fmt: str
+) -> DataFrame:
+    """The `dated_reports` of some dates. A lasting store spares parsing the others again."""
+    parse = partial(dated_reports, zone=zone)
+    if store and store.lasting and dates != ALL_DATES and fmt == "parquet":
+        lines = raw_stream(spark, data_dir, "weather_lines")
+        return ParsedOnce(lines, parse, store.table("wind_reports", "local_date")).on(dates)
+    return parse(raw_table(spark, data_dir, "weather_lines", fmt)).where(dates.hold())
+
+
 def read_wind(
     spark: SparkSession,
     data_dir: str,
@@ -67,13 +78,8 @@ def read_wind(
     dates: Dates = ALL_DATES,
     store: Store | None = None,
 ) -> DataFrame:
-    """The `wind_table` of some dates. A lasting store spares parsing any line again."""
-    parse = partial(dated_reports, zone=region.zone)
-    if store and store.lasting:
-        lines = raw_stream(spark, data_dir, "weather_lines")
-        reports = ParsedOnce(lines, parse, store.table("wind_reports", "local_date")).on(dates)
-    else:
-        reports = parse(raw_table(spark, data_dir, "weather_lines")).where(dates.hold())
+    """The `wind_table` of the raw tables in a folder."""
+    reports = _read_reports(spark, data_dir, region.zone, dates, store, "parquet")
     return wind_table(reports, raw_table(spark, data_dir, "station_lines"), region)
 
 
@@ -127,12 +133,12 @@ def daily_weather(
 
     Files may be loaded together or apart, in any order and again; see `store_wind`.
     """
-    reports = dated_reports(raw_table(spark, data_dir, "weather_lines", fmt), region.zone)
+    store = Store(spark, out_dir)
+    reports = _read_reports(spark, data_dir, region.zone, dates, store, fmt)
     if call_signs is not None:
         reports = reports.where(F.col("call_sign").isin(*call_signs))
     catalog = raw_table(spark, data_dir, "station_lines", fmt)
-    wind = wind_table(reports.where(dates.hold()), catalog, region)
-    return store_wind(Store(spark, out_dir), wind).drop(*REPORT_DETAILS, *_ORIGIN)
+    return store_wind(store, wind_table(reports, catalog, region)).drop(*REPORT_DETAILS, *_ORIGIN)
 
 
 def active_stations(

@@ -62,6 +62,10 @@ class BatchLog:
         """The entries of all batches so far in some periods."""
         return self._entries.read(schema, periods)
 
+    def dates(self) -> list[date]:
+        """The dates that have entries."""
+        return self._entries.dates()
+
 
 class ParsedOnce(BatchLog):
     """A source whose times lie inside its text, kept by local date so that a day can be read alone.
@@ -76,10 +80,6 @@ class ParsedOnce(BatchLog):
         self._schema = parse(stream).schema
         for_each_batch(stream, lambda rows, number: self.record(parse(rows), number), table, None)
 
-    def dates(self) -> list[date]:
-        """The dates for which anything has been delivered."""
-        return self._entries.dates()
-
     def on(self, dates: Dates) -> DataFrame:
         """All that has been delivered for some dates."""
         return self._entries.read_dates(self._schema, dates)

@@ -78,10 +78,10 @@ class _LiveFacts:
         return self.store.table(LIVE_FACTS, *_HOUR)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        touched = BatchLog(self.table).record(batch.dropna(subset="local_hour"), batch_id)
-        days = [day for (day,) in batch.select("local_date").distinct().collect()]
-        for dates in Dates.runs_of(days):
+        batch, log = materialize(batch), BatchLog(self.table)
+        touched = log.record(batch.dropna(subset="local_hour"), batch_id)
+        days = {day for (day,) in batch.select("local_date").distinct().collect()}
+        for dates in Dates.runs_of(days.intersection(log.dates())):
             self._rebuild(dates, (hour for hour in touched if hour[0] in dates), batch.schema)
 
     def _rebuild(self, dates: Dates, touched: Iterable[Hour], entry_schema: StructType) -> None:
