@@ -3,6 +3,7 @@
 import json
 import os
 import string
+from itertools import count, repeat
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,8 @@ from sensorgrid.runtime import broadcast_object
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 24 * 2**20
+_REMEMBERED_BYTES = 192 * 2**20
+_BYTES_PER_ENTRY = 130
 _CHUNKS_PER_CALL = 2000
 
 _OTHER, _SPACE, _BREAK, _LETTER, _PUNCTUATION, _VISIBLE = range(6)
@@ -91,29 +93,35 @@ class TextEncoder:
         return self._ids[ranges(offsets_of(self._sizes)[codes], sizes)], offsets_of(sizes)[offsets]
 
     def _forget(self) -> None:
-        self._chunks = pa.array([], pa.large_string())
+        self._numbers: dict[str, int] = {}
+        self._n_bytes = 0
         self._sizes = np.zeros(0, np.int32)
         self._ids = np.zeros(0, np.uint32)
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the texts' chunks among the remembered ones, and each text's first."""
-        if self._chunks.nbytes > _REMEMBERED_BYTES:
+        if self._n_bytes > _REMEMBERED_BYTES:
             self._forget()
         data, text_offsets = joined_bytes(texts)
         cuts = _chunk_offsets(data, text_offsets) if self._by_chunks else np.unique(text_offsets)
-        n_known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, strings_at(data, cuts)]).dictionary_encode()
+        coded = strings_at(data, cuts).dictionary_encode()
+        chunks = coded.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._numbers.get, chunks, repeat(-1)), np.int32, len(chunks))
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._numbers) + np.arange(len(new))
+        self._remember(chunks[new].tolist())
+        return numbers[coded.indices.to_numpy()], np.searchsorted(cuts, text_offsets)
+
+    def _remember(self, chunks: list[str]) -> None:
         sizes, ids = [self._sizes], [self._ids]
-        for first in range(n_known, len(coded.dictionary), _CHUNKS_PER_CALL):
-            new = coded.dictionary.slice(first, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False)
-            encoding = self._loaded().encode(
-                new.tolist(), is_pretokenized=True, add_special_tokens=False
-            )
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int32), minlength=len(new)))
+        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
+            some = chunks[first : first + _CHUNKS_PER_CALL]
+            encoding = self._loaded().encode(some, is_pretokenized=True, add_special_tokens=False)
+            sizes.append(np.bincount(np.array(encoding.word_ids, np.int32), minlength=len(some)))
             ids.append(np.array(encoding.ids, np.uint32))
         self._sizes, self._ids = np.concatenate(sizes, dtype=np.int32), np.concatenate(ids)
-        self._chunks = coded.dictionary
-        return coded.indices.to_numpy()[n_known:], np.searchsorted(cuts, text_offsets)
+        self._numbers.update(zip(chunks, count(len(self._numbers))))
+        self._n_bytes += _BYTES_PER_ENTRY * len(chunks) + 2 * sum(map(len, chunks))
 
     def _loaded(self) -> Tokenizer:
         if self._tokenizer is None:
