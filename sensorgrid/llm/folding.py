@@ -52,9 +52,8 @@ def _folding_table() -> np.ndarray:
     def folded(character: str) -> int:
         if unicodedata.category(character) in ("Mn", "Cf"):
             return _DROPPED
-        parts = unicodedata.normalize("NFKD", character).lower()
-        parts = [part for part in parts if not unicodedata.combining(part)]
-        plain = parts[0] if len(parts) == 1 else character
+        plain = unicodedata.normalize("NFKC", character).lower()
+        plain = plain if len(plain) == 1 else character
         plain = looks_like.get(character) or looks_like.get(plain, plain)
         return ord(plain) if unicodedata.category(plain)[0] in "LNM" else _BLANK
 
@@ -62,7 +61,10 @@ def _folding_table() -> np.ndarray:
 
 
 class Folder:
-    """Drops accents and invisible characters, and undoes case, width, homoglyphs and digits."""
+    """Undoes case, width, homoglyphs and digits, and drops invisible characters and loose marks.
+
+    Accented letters stay, since in many languages they are all that tells two words apart.
+    """
 
     def __init__(self) -> None:
         self._table = _folding_table()
@@ -70,6 +72,7 @@ class Folder:
     def fold(self, texts: pa.Array | list[str]) -> list[str]:
         """Each text as its folded words, with one blank before, between and after them."""
         texts = texts.to_pylist() if isinstance(texts, pa.Array) else texts
+        texts = [unicodedata.normalize("NFC", text) for text in texts]
         points = np.frombuffer("".join(f" {text} " for text in texts).encode("utf-32-le"), "<u4")
         starts = offsets_of([len(text) + 2 for text in texts])
         points = np.where(points < _N_FOLDED, self._table.take(points, mode="clip"), points)

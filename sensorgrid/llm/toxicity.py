@@ -1,5 +1,7 @@
 """Score texts for toxicity by a weighted lexicon, and learn the lexicon from labelled texts."""
 
+import math
+from collections.abc import Mapping
 from dataclasses import replace
 
 import numpy as np
@@ -9,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.folding import Folder
+from sensorgrid.llm.jaccard import Similarity
 from sensorgrid.llm.lexicon import ENGLISH, STEM, Lexicon, LexiconMatcher, densities, sigmoid
 from sensorgrid.llm.steps import hash_sample, map_slices, quoted, stored, text_of, with_computed
 from sensorgrid.llm.words import Words
@@ -23,6 +26,9 @@ _LONGEST_TERM = 40
 _LEAST_LIFT = 5
 _CANDIDATES_PER_ROUND = 2000
 _ROUNDS = 3
+# A candidate starts with this weight, not 0, if nine in ten of its texts are toxic and chance would
+# give its counts with a probability of e^-8 at most.
+_SURE_WEIGHT, _SURE_SHARE, _SURE_NATS = 10.0, 0.9, 8
 _FIT_STEPS = 400
 _PENALTY = 0.1
 
@@ -65,15 +71,16 @@ def learn_lexicon(
 ) -> Lexicon:
     """Add terms to a lexicon and weigh them, from `labels` (`doc_id`, `toxic` 0 or 1).
 
-    It learns from at most `sample_per_class` toxic and as many clean documents, chosen by
-    a hash of their ids. Words and stems that mark the toxic texts which the lexicon still
-    misses become candidates, and a sparse logistic regression keeps those that it needs. This is
-    repeated, so that the words of one much-copied text cannot crowd out all others.
+    It learns from at most `sample_per_class` toxic and as many clean documents, chosen by a hash of
+    their ids. Words and stems that mark the toxic texts which the lexicon still misses become
+    candidates. A sparse logistic regression keeps the sure ones unless they do harm, and the others
+    if it needs them. This is repeated, so that one much-quoted text cannot crowd out all others.
 
-    Labels with a null are ignored, an id with both labels is toxic, and copies count once. Unless
-    both classes occur, the result is `start`. A text without any term never reaches `THRESHOLD`.
+    Labels with a null are ignored, and an id with both labels is toxic. Texts with the same least
+    shingle, as copies and most near copies have, count once. Unless both classes occur, the result
+    is `start`. A text without any term never reaches `THRESHOLD`.
     """
-    lexicon, folder = start, Folder()
+    lexicon, priors, folder = start, dict(start.weights), Folder()
     with scratch_scope():
         sample = stored(_labelled_sample(docs, labels, sample_per_class, id_col, text_col))
         class_sizes = dict(sample.groupBy("toxic").count().collect())
@@ -82,9 +89,9 @@ def learn_lexicon(
             candidates = _candidates(sample, class_sizes, lexicon, folder)
             if not candidates:
                 break
-            weights = {**dict.fromkeys(candidates, 0.0), **lexicon.weights}
-            widened = replace(lexicon, weights=weights)
-            lexicon, n_missed = _reweighted(sample, widened, start, folder)
+            priors |= candidates
+            widened = replace(lexicon, weights={**candidates, **lexicon.weights})
+            lexicon, n_missed = _reweighted(sample, widened, priors, folder)
             if n_missed <= class_sizes[True] // 100:
                 break
     report("lexicon", terms=len(lexicon.weights), texts=sum(class_sizes.values()), missed=n_missed)
@@ -102,13 +109,18 @@ def _labelled_sample(
     texts = docs.select(quoted(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     one_each = texts.join(F.broadcast(toxic.union(clean)), "doc_id").groupBy("doc_id", "toxic")
     one_each = one_each.agg(F.max("text").alias("text"))
-    return one_each.groupBy("text").agg(F.max("toxic").alias("toxic"))
+
+    def least_shingle(texts: pa.Array) -> list:
+        return [[shingles[:1].sum() for shingles in Similarity().shingle_sets(texts)]]
+
+    alike = with_computed(one_each, [F.col("text")], least_shingle, "shingle bigint")
+    return alike.groupBy("shingle", "toxic").agg(F.max("text").alias("text"))["text", "toxic"]
 
 
 def _candidates(
     sample: DataFrame, class_sizes: dict[bool, int], lexicon: Lexicon, folder: Folder
-) -> list[str]:
-    """The new words and stems that best tell the missed toxic texts from the clean ones."""
+) -> dict[str, float]:
+    """The new words and stems that best mark the missed toxic texts, with their first weights."""
     shared = broadcast_object(sample.sparkSession, (LexiconMatcher(lexicon, folder), folder))
 
     def count(texts: pa.Array, toxic: pa.Array) -> list:
@@ -140,11 +152,19 @@ def _candidates(
     telling = telling.where(F.length("term") <= _LONGEST_TERM)
     new = telling.where(~F.col("term").isin(list(lexicon.weights)))
     best = new.orderBy(F.desc(F.col("missed") * F.log(lift)), "term").limit(_CANDIDATES_PER_ROUND)
-    return [row.term for row in best.collect()]
+    toxic_share = class_sizes[True] / sum(class_sizes.values())
+    return {row.term: _first_weight(row.toxic, row.clean, toxic_share) for row in best.collect()}
+
+
+def _first_weight(n_toxic: int, n_clean: int, toxic_share: float) -> float:
+    by_chance = math.log(math.comb(n_toxic + n_clean, n_clean))
+    by_chance += n_toxic * math.log(toxic_share) + n_clean * math.log(1 - toxic_share)
+    is_sure = by_chance <= -_SURE_NATS and n_toxic >= _SURE_SHARE * (n_toxic + n_clean)
+    return _SURE_WEIGHT if is_sure else 0.0
 
 
 def _reweighted(
-    sample: DataFrame, lexicon: Lexicon, start: Lexicon, folder: Folder
+    sample: DataFrame, lexicon: Lexicon, priors: Mapping[str, float], folder: Folder
 ) -> tuple[Lexicon, int]:
     """The lexicon fitted to the sample, and the number of toxic texts that it misses there."""
     matcher = broadcast_object(sample.sparkSession, LexiconMatcher(lexicon, folder))
@@ -159,9 +179,9 @@ def _reweighted(
     text = pc.list_parent_indices(rows["terms"]).to_numpy()
     term, count = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "counts"))
     toxic = rows["toxic"].to_numpy()
-    priors = np.array([start.weights.get(term, 0.0) for term in lexicon.weights])
+    first = np.array([priors[term] for term in lexicon.weights])
     density = densities(count, rows["n_words"].to_numpy()[text])
-    weights, bias, log_odds = _sparse_logistic_fit(text, term, density, toxic, priors)
+    weights, bias, log_odds = _sparse_logistic_fit(text, term, density, toxic, first)
     kept = {term: float(weight) for term, weight in zip(lexicon.weights, weights) if weight > 0}
     return replace(lexicon, weights=kept, bias=bias), int((toxic & (log_odds < 0)).sum())
 

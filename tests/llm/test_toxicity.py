@@ -26,16 +26,16 @@ def folder():
 
 def test_folding_leaves_plain_words_between_single_blanks(folder):
     texts = ["", "...", "Ｈéllo,\n W0R​LD!", "é 𝐀 中 \U00020000"]
-    assert folder.fold(texts) == [" ", " ", " hello world ", " e a 中 \U00020000 "]
+    assert folder.fold(texts) == [" ", " ", " héllo world ", " é a 中 \U00020000 "]
 
 
 @pytest.mark.parametrize(
     ("text", "n_hits"),
     [
-        ("LOSER! l0$3r, 1oser; lоsеr lo­ser ｌöser", 6),
+        ("LOSER! l0$3r, 1oser; lоsеr lo­ser ｌo\u0336ser", 6),
         ("1d10t idiots ΙDΙΟΤ", 3),
         ("get\n  lost, get lostness", 1),
-        ("closer losers anidiot", 0),
+        ("closer losers anidiot löser", 0),
         ("an idiot-proof plan", 0),
         ("idiot idiot proof idiot proofs", 2),
     ],
