@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorgrid.llm.steps import quoted, text_of
+from sensorgrid.llm.steps import hash_sample, quoted, text_of
 
 SAMPLE_DOCS = 2000
 
@@ -106,12 +106,11 @@ def labelled_samples(
 ) -> DataFrame:
     """Samples (`token`, `is_random`) for a corpus that comes without any.
 
-    Ordinary are the words of the `max_docs` texts with the lowest hashes, and the identifiers that
+    Ordinary are the words of at most `max_docs` texts, chosen by hash, and the identifiers that
     the usual naming styles make of neighbouring words. Random are digests of those words, written
     in the alphabets that keys are issued in.
     """
-    texts = docs.select(text_of(text_col).alias("text")).where("text != ''")
-    sample = texts.orderBy(F.xxhash64("text")).limit(max_docs)
+    sample = hash_sample(docs.select(text_of(text_col).alias("text")), "text", max_docs)
     words = F.regexp_extract_all("text", F.lit(r"(?<![\p{L}\d])[A-Za-z][a-z]+(?![\p{L}\d])"), 0)
     pairs = _let(
         words,
