@@ -80,7 +80,7 @@ def test_facts_wait_for_late_polls_and_stations_and_a_revision_rewrites_only_its
     fact, before = facts.to_pylist()[0], files_in(table)
     # A revision made up for the test.
     entry = {"created_at": f"{fact['ts']:%Y-%m-%dT%H:%M:%S}Z", "field4": "12345"}
-    revision = {"fetch_id": 10**9, "sensor_id": fact["sensor_id"], "channel": "secondary"}
+    revision = {"fetch_id": 2**62, "sensor_id": fact["sensor_id"], "channel": "secondary"}
     revision |= {"http_status": 200, "body": json.dumps({"feeds": [entry]})}
     land(data, "feed_payloads", [revision])
     assert run().where("um2_5 = 12345").count() == 1
