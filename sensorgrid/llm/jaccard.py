@@ -160,7 +160,7 @@ def similar_pairs(
         }
 
     rows = _keyed_texts(docs, id_col, text_col)
-    tiles = _tiles(rows, _distinct_texts(rows, similarity), strip_rows)
+    tiles = _tiles(rows, _distinct_texts(rows, similarity), similarity, strip_rows)
     found = _multiply(
         tiles, similarity, pairs, "one bigint, other bigint, overlap bigint, jaccard double"
     )
@@ -223,19 +223,34 @@ def _block_members(texts: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(rows: DataFrame, texts: DataFrame, strip_rows: int) -> DataFrame:
-    """The texts of each tile (`block`, `low`, `high`), with their `strip` and `earlier` blocks."""
-    members = stored_alone(lambda: _block_members(texts))
-    fill = F.greatest(F.count("*") / strip_rows, F.sum("size") / _STRIP_SHINGLES)
-    blocks = members.groupBy("block").agg(
-        F.count("*").alias("height"), F.least(F.ceil(fill), F.count("*")).alias("n_strips")
+def _blocks_of_nodes(members: DataFrame, similarity: Similarity, strip_rows: int) -> DataFrame:
+    """Each node's `blocks`, with their `n_strips`, in which another text is near enough in size.
+
+    So an anthology is not sent to every text that it quotes.
+    """
+    # A band of sizes is wider than the ratio of any two partners, so theirs are equal or adjacent.
+    members = members.withColumn("band", F.floor(F.log(101 / similarity.percent, "size")))
+    bands = members.groupBy("block", "band").agg(
+        F.count("*").alias("n"), F.sum("size").alias("size")
+    )
+    fill = F.greatest(F.sum("n") / strip_rows, F.sum("size") / _STRIP_SHINGLES)
+    blocks = bands.groupBy("block").agg(
+        F.map_from_entries(F.collect_list(F.struct("band", "n"))).alias("heights"),
+        F.least(F.ceil(fill), F.sum("n")).alias("n_strips"),
     )
-    wanted = (
-        members.join(stored(blocks.where("height > 1")), "block")
+    nearby = [F.try_element_at("heights", F.col("band") + step) for step in (-1, 0, 1)]
+    return (
+        members.join(stored(blocks), "block")
+        .where(sum(map(F.zeroifnull, nearby)) > 1)
         .groupBy("node")
         .agg(F.collect_list(F.struct("block", "n_strips")).alias("blocks"))
-        .join(texts, "node")
     )
+
+
+def _tiles(rows: DataFrame, texts: DataFrame, similarity: Similarity, strip_rows: int) -> DataFrame:
+    """The texts of each tile (`block`, `low`, `high`), with their `strip` and `earlier` blocks."""
+    members = stored_alone(lambda: _block_members(texts))
+    wanted = _blocks_of_nodes(members, similarity, strip_rows).join(texts, "node")
     own = ["node", "first_id", "copies", "text"]
     found = _first_rows(rows, wanted).select(*own, "blocks")
     placed = found.dropDuplicates(["node"]).select("*", F.inline("blocks")).select(
@@ -300,7 +315,7 @@ def _summarise(tile: pa.Table, links: _Links) -> dict:
 def _text_classes(rows: DataFrame, similarity: Similarity, strip_rows: int) -> DataFrame:
     """Each distinct text with its `component_id`, `n_links` and whether it `leads` its class."""
     texts = _distinct_texts(rows, similarity)
-    tiles = _tiles(rows, texts, strip_rows)
+    tiles = _tiles(rows, texts, similarity, strip_rows)
     found = stored(
         _multiply(tiles, similarity, _summarise, "node bigint, parent bigint, links bigint")
     )

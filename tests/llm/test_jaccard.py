@@ -29,7 +29,7 @@ def edited(text, n_edits, draw):
 
 
 def corpus():
-    """Near copies on both sides of the threshold, a chain, a large group and boilerplate."""
+    """Copies around the threshold, a chain, a large group, boilerplate and an anthology."""
     draw, texts = random.Random(0), []
     for seed, length in enumerate((8, 25, 70, 200, 900, 3000), 10):
         texts += [edited(prose(seed, length), n * length // 200 + n % 2, draw) for n in range(12)]
@@ -38,6 +38,7 @@ def corpus():
     texts += [edited(prose(21, 150), draw.randrange(5), draw) for _ in range(120)]
     texts += [f"{prose(22, 90)} {prose(100 + n, 2 * n)}" for n in range(40)]
     texts += [prose(200 + n, 60, vocabulary=2) for n in range(20)]
+    texts += [" ".join(texts[:48])]
     texts += ["one  TWO", "One\ntwo", "two one", "Ä", "ä", "a a a a a a a", "a a a a a"]
     draw.shuffle(texts)
     return [*enumerate(texts), *odd_rows(), (None, texts[0])]
