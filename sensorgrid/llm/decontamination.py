@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorgrid.llm.steps import quoted, shards, stored, text_of, with_computed
+from sensorgrid.llm.steps import numbered, shards, stored, text_of, with_computed
 from sensorgrid.llm.suffix_automaton import SuffixAutomaton
 from sensorgrid.llm.words import NOT_PUNCTUATION, Words, merged
 from sensorgrid.runtime import broadcast_object
@@ -127,16 +127,20 @@ def find_contamination(
     items = benchmark.select(
         F.col("item_id").cast("string").alias("item"), text_of("text").alias("text")
     )
-    found, so_far = docs, [F.lit(0), F.array().cast(_SPANS), F.array().cast("array<string>")]
+    nothing_yet = {
+        "longest_match": F.lit(0),
+        "spans": F.array().cast(_SPANS),
+        "items": F.array().cast("array<string>"),
+    }
+    found = docs.withColumns(nothing_yet)
     for number, shard in enumerate(shards(items, F.octet_length("text") + 8, shard_bytes)):
         index = broadcast_object(docs.sparkSession, _ItemIndex(shard, limits))
         found = with_computed(
             stored(found) if number else found,
-            [text_of(text_col), *so_far],
+            [text_col, *nothing_yet],
             lambda *columns, index=index: index.value.add_findings(*columns),
             _FINDINGS,
         )
-        so_far = [F.col("longest_match"), F.col("spans"), F.col("items")]
     return found
 
 
@@ -152,8 +156,9 @@ def decontaminate(
     A document with more than `max_hit_share` of its words in spans is mostly benchmark and goes.
     Documents without a span, null texts among them, and all other columns stay as they are.
     """
-    rows = docs.select(F.struct("*").alias("row"), quoted(text_col).alias("text"))
-    found = find_contamination(rows, benchmark, limits)
+    rows = numbered(docs)
+    text = rows.columns[docs.columns.index(text_col)]
+    found = find_contamination(rows, benchmark, limits, text)
     kept = found.where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
-    cleaned = {text_col: F.coalesce("clean_text", "text")}
-    return kept.select(*(cleaned.get(n, F.col("row")[n]).alias(n) for n in docs.columns))
+    cleaned = kept.withColumn(text, F.coalesce("clean_text", text))
+    return cleaned.select(rows.columns).toDF(*docs.columns)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from sensorgrid.runtime import materialize, scratch_scope
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -62,6 +62,8 @@ def map_slices(
         for rows in cut(batches):
             columns = zip(compute(*rows.columns), arrow_schema.types, strict=True)
             yield pa.record_batch([_typed(*column) for column in columns], schema=arrow_schema)
+        # The worker lives on, and its next task may need memory from another allocator.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, struct)
 
@@ -71,22 +73,30 @@ def _typed(values: Sequence, kind: pa.DataType) -> pa.Array:
 
 
 def with_computed(
-    df: DataFrame, inputs: Sequence[Column], compute: Callable[..., Sequence], schema: str
+    df: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], schema: str
 ) -> DataFrame:
-    """Add the columns of `schema`, which `compute` makes from slices of `inputs`, a text first.
+    """Add the columns of `schema`, which `compute` makes from slices of the columns `inputs`.
 
-    Columns of the same names are replaced. All others pass through, whatever they are called.
+    The first of those is a text, in which null becomes ''. Columns of the added names are replaced,
+    and all others pass through, whatever they are called.
     """
-    added, n_inputs = StructType.fromDDL(schema), len(inputs)
+    added = StructType.fromDDL(schema)
     kept = df.drop(*added.names).columns
-    wide = df.select(*inputs, *map(quoted, kept))
-    wide = wide.toDF(*(f"_{place}" for place in range(len(wide.columns))))
-    result = StructType([*wide.schema.fields[n_inputs:], *added.fields])
+    sent = list(dict.fromkeys([*inputs, *kept]))
+    places, n_inputs = [sent.index(name) for name in kept], len(inputs)
+    rows = numbered(df.select(*map(quoted, sent)))
 
     def extend(*columns: pa.Array) -> list:
-        return [*columns[n_inputs:], *compute(*columns[:n_inputs])]
+        texts = columns[0].cast(pa.large_string()).fill_null("")
+        return [*(columns[place] for place in places), *compute(texts, *columns[1:n_inputs])]
 
-    return map_slices(wide, extend, result).toDF(*kept, *added.names)
+    result = StructType([*(rows.schema[place] for place in places), *added.fields])
+    return map_slices(rows, extend, result).toDF(*kept, *added.names)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """The columns under the names `_0`, `_1` and so on, which clash with none that a step adds."""
+    return df.toDF(*(f"_{place}" for place in range(len(df.columns))))
 
 
 def stored(df: DataFrame) -> DataFrame:

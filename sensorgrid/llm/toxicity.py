@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from sensorgrid.llm.folding import Folder
 from sensorgrid.llm.jaccard import Similarity
 from sensorgrid.llm.lexicon import ENGLISH, STEM, Lexicon, LexiconMatcher, densities, sigmoid
-from sensorgrid.llm.steps import hash_sample, map_slices, quoted, stored, text_of, with_computed
+from sensorgrid.llm.steps import (
+    hash_sample,
+    map_slices,
+    numbered,
+    quoted,
+    stored,
+    text_of,
+    with_computed,
+)
 from sensorgrid.llm.words import Words
 from sensorgrid.runtime import broadcast_object, report, scratch_scope
 
@@ -44,7 +52,7 @@ def score_toxicity(
     matcher = broadcast_object(docs.sparkSession, LexiconMatcher(lexicon, Folder()))
     return with_computed(
         docs,
-        [text_of(text_col)],
+        [text_col],
         lambda texts: matcher.value.scores(texts),
         "toxicity double, n_toxic_terms bigint",
     )
@@ -57,8 +65,9 @@ def drop_toxic(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows, with all their columns as they are, whose toxicity is below the threshold."""
-    rows = docs.select(F.struct("*").alias("row"), quoted(text_col).alias("text"))
-    return score_toxicity(rows, lexicon).where(F.col("toxicity") < threshold).select("row.*")
+    rows = numbered(docs)
+    scored = score_toxicity(rows, lexicon, rows.columns[docs.columns.index(text_col)])
+    return scored.where(F.col("toxicity") < threshold).select(rows.columns).toDF(*docs.columns)
 
 
 def learn_lexicon(
@@ -113,7 +122,7 @@ def _labelled_sample(
     def least_shingle(texts: pa.Array) -> list:
         return [[shingles[:1].sum() for shingles in Similarity().shingle_sets(texts)]]
 
-    alike = with_computed(one_each, [F.col("text")], least_shingle, "shingle bigint")
+    alike = with_computed(one_each, ["text"], least_shingle, "shingle bigint")
     return alike.groupBy("shingle", "toxic").agg(F.max("text").alias("text"))["text", "toxic"]
 
 

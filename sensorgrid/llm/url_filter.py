@@ -124,7 +124,7 @@ def judge_urls(
             return [list(map(trie.value.longest_match, hosts.to_pylist(), paths.to_pylist()))]
 
         judged = stored(judged) if number else judged
-        judged = with_computed(judged, [F.col("path"), F.col("host")], match, _MATCH)
+        judged = with_computed(judged, ["path", "host"], match, _MATCH)
         judged = judged.withColumn("best", F.greatest("best", "match"))
     return judged.select(
         *(F.col("row")[name].alias(name) for name in own_columns),
