@@ -49,13 +49,15 @@ def _chunk_offsets(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
     They lie before the last white space of a run, also after it unless it is a blank, which joins
     the next word, and between a letter and punctuation.
     """
-    kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
-    here, following = kinds[:-1], kinds[1:]
+    here = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
+    following = np.append(here, np.uint8(_OTHER))
+    following[text_offsets] = _OTHER
+    following = following[1:]
     visible_next = following >= _LETTER
     last_break = (here == _BREAK) & visible_next
     cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = last_break | ((here == _SPACE) & visible_next)
-    cut[1:-1] |= last_break | ((here == _LETTER) & (following == _PUNCTUATION))
+    cut[:-1] = last_break | ((here == _SPACE) & visible_next)
+    cut[1:] |= last_break | ((here == _LETTER) & (following == _PUNCTUATION))
     cut[text_offsets] = True
     return np.flatnonzero(cut)
 

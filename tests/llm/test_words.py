@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -54,6 +54,7 @@ def test_remembering_words_gives_the_ids_of_whole_texts(name, monkeypatch):
     plain.encode_special_tokens = True
 
     @given(TEXTS)
+    @example(["\n\n", "a", "b  ", "c"])
     @settings(max_examples=300, deadline=None)
     def check(texts):
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
