@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from sensorgrid import jobs
+from sensorgrid import Dates, jobs
 from sensorgrid.runtime import small_table
 from sensorgrid.sources.requests import parse_requests
 from sensorgrid.sources.shapes import polygon_rings, read_features, ring_edges
@@ -106,6 +106,19 @@ def test_bad_payloads_are_skipped_and_counted(spark, tmp_path, reported):
     assert reported("feed payloads") == {"tried": len(bad) + 1, "failed": len(bad)}
 
 
+def test_a_payload_is_parsed_once_and_counts_however_late_it_was_fetched(spark, tmp_path, reported):
+    def ingest(*payloads):
+        land(tmp_path, "feed_payloads", payloads)
+        day = Dates(date(2020, 10, 31), date(2020, 10, 31))
+        readings = jobs.ingest_feeds(spark, str(tmp_path), str(tmp_path / "out"), dates=day)
+        return rows_of(readings.select("um2_5")), reported("feed payloads")["tried"]
+
+    late = payload(2, "secondary", entry("19:00:00", field4="2"), fetched_at=utc("2020-11-20"))
+    assert ingest(payload(1, "secondary", entry("19:00:00", field4="1"))) == ([(1.0,)], 1)
+    assert ingest(late) == ([(2.0,)], 1)
+    assert ingest() == ([(2.0,)], 0)
+
+
 def test_wind_tokens(spark):
     cases = {
         "28012KT 10SM CLR": (None, True, "280", 12.0, None, False, None, False),

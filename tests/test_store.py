@@ -183,6 +183,7 @@ def test_a_read_writes_only_the_days_asked_for_that_have_changed(spark, tiny_dir
     ("job", "table"),
     [
         ("consolidate_registry", "registry"),
+        ("daily_weather", "wind"),
         ("interpolate_monitors", "monitor_steps"),
         ("fuse_daily_facts", "facts"),
         ("curate_monthly_facts", "monthly_facts"),
