@@ -17,12 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from sensorgrid.llm.steps import map_slices, quoted, slices, stored, stored_alone, text_of
-from sensorgrid.llm.words import Words, gram_hashes, merged, offsets_of, ranges, strings_at
+from sensorgrid.llm.words import Words, gram_hashes, merged, offsets_of
 
 SEEDS_PER_PART = 512
 
@@ -82,10 +82,9 @@ class _Matcher:
         place, part = (field.to_numpy() for field in seeds.flatten().flatten())
         seed = np.searchsorted(found.at, words.offsets[text] + place)
         first = found.first[seed]
-        sizes = words.ends[found.end[seed] - 1] - words.starts[first]
-        spelled = np.frombuffer(words.data, np.uint8)[ranges(words.starts[first], sizes)]
+        extents = zip(words.starts[first].tolist(), words.ends[found.end[seed] - 1].tolist())
         return [
-            strings_at(spelled, offsets_of(sizes)),
+            [words.data[start:end] for start, end in extents],
             found.hash[seed] + part,
             part > 0,
             first - words.offsets[text],
@@ -93,43 +92,54 @@ class _Matcher:
             *(column.take(text) for column in document),
         ]
 
-    def extend(self, snippets: pa.Array, *columns: pa.Array) -> list:
+    def extend(self, snippets: pa.Array, groups: pa.Array, *columns: pa.Array) -> list:
         """The repeated spans among whole groups of seeds, and the windows that split groups name.
 
         Returns the document, start, end and digest, which is null for a repeat.
         """
-        _, split, first, lead = (column.to_numpy(zero_copy_only=False) for column in columns[:4])
+        split, first, lead = (column.to_numpy(zero_copy_only=False) for column in columns[:3])
         words = Words.of(snippets)
-        at, leads = words.offsets[:-1] + lead, np.arange(self.reach + 1)
-        flanks = _Flanks(words)
-        left = flanks.extended(at[:, None] - 1 - leads)
-        right = flanks.extended(at[:, None] + np.arange(self.window))
-        fits = (leads <= lead[:, None]) & (leads >= (lead - words.counts + self.window)[:, None])
-        repeated, named = np.zeros_like(fits), np.zeros_like(fits)
-        for n_left in leads:
-            rows = np.flatnonzero(fits[:, n_left])
-            alike = left.classes(n_left) * len(at) + right.classes(self.window - n_left)
-            _, firsts, kinds, sizes = np.unique_all(alike[rows])
-            repeated[rows, n_left] = sizes[kinds] > 1
-            one_per_group = np.unique(kinds * len(at) + _runs(columns[0])[rows], return_index=True)
-            named[rows[one_per_group[1]], n_left] = True
-
+        kinds = self._kinds_of_windows(words, lead)
+        repeated = (kinds > 0) & (np.bincount(kinds.ravel())[kinds] > 1)
         # All windows of a seed hold its anchor, so the repeated ones make up one span.
         matched = np.flatnonzero(repeated.any(axis=1))
         least_left = repeated[matched].argmax(axis=1)
         most_left = self.reach - repeated[matched, ::-1].argmax(axis=1)
-        witness, its_left = np.nonzero(named & split[:, None])
-        hashes = words.hashes() if len(witness) else None
-        digests = [xxh3_128_digest(hashes[w : w + self.window]) for w in at[witness] - its_left]
-        rows = np.append(matched, witness)
+
+        named, its_left = np.nonzero((kinds > 0) & split[:, None])
+        in_group = kinds[named, its_left] * len(groups) + _runs(groups)[named]
+        _, once = np.unique(in_group, return_index=True)
+        named, its_left = named[once], its_left[once]
+        hashes = words.hashes() if len(named) else None
+        starts = (words.offsets[named] + lead[named] - its_left).tolist()
+        digests = [xxh3_128_digest(hashes[start : start + self.window]) for start in starts]
+
+        rows = np.append(matched, named)
         anchor = (first + lead)[rows]
         return [
-            *(column.take(rows) for column in columns[4:]),
+            *(column.take(rows) for column in columns[3:]),
             anchor - np.append(most_left, its_left),
             anchor - np.append(least_left, its_left) + self.window,
             [None] * len(matched) + digests,
         ]
 
+    def _kinds_of_windows(self, words: Words, lead: np.ndarray) -> np.ndarray:
+        """By seed and words left of its anchor, a number that equal windows share, or 0 for none.
+
+        Two windows are equal if the match of their seeds extends far enough in both directions.
+        """
+        at, n_lefts = words.offsets[:-1] + lead, np.arange(self.reach + 1)
+        flanks = _Flanks(words)
+        left = flanks.extended(at[:, None] - 1 - n_lefts)
+        right = flanks.extended(at[:, None] + np.arange(self.window))
+        kinds = np.zeros((len(at), len(n_lefts)), np.int64)
+        for n_left in n_lefts:
+            n_right = self.window - n_left
+            fits = (n_left <= lead) & (n_right <= words.counts - lead)
+            alike = left.classes(n_left) * len(at) + right.classes(n_right)
+            kinds[fits, n_left] = 1 + n_left * len(at) + np.unique_inverse(alike[fits])[1]
+        return kinds
+
 
 @dataclass(frozen=True)
 class _Extension:
@@ -249,7 +259,7 @@ def _repeated_spans(rows: DataFrame, matcher: _Matcher, seeds_per_part: int) ->
         cut=_whole_groups,
     )
     found = stored(found)
-    n_parts = F.count("*").over(Window.partitionBy("digest"))
-    across = found.where("digest IS NOT NULL").withColumn("n_parts", n_parts).where("n_parts > 1")
-    repeats = found.where("digest IS NULL").unionByName(across.drop("n_parts"))
+    named = found.where("digest IS NOT NULL")
+    across = stored(named.groupBy("digest").count().where("count > 1"))
+    repeats = found.where("digest IS NULL").unionByName(named.join(across, "digest", "left_semi"))
     return repeats.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
