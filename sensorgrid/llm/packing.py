@@ -16,8 +16,8 @@ from sensorgrid.llm.tokenization import broadcast_encoder
 from sensorgrid.llm.words import offsets_of, ranges
 from sensorgrid.runtime import report, small_table
 
-_LEAST_SALTS = 64
-_PIECES_PER_SALT = 1_000_000
+# The pieces of one length are ranked in groups of the square root of their number, within these.
+_PIECES_PER_SALT = (128, 16_384)
 _SLOTS = (
     "length bigint, first_rank bigint, end_rank bigint, per_sequence bigint,"
     " first_sequence bigint, first_offset bigint"
@@ -60,10 +60,9 @@ def pack_documents(
         lower_bound=math.ceil(n_tokens / capacity),
     )
 
-    n_salts = _LEAST_SALTS + max(histogram.values(), default=0) // _PIECES_PER_SALT
     slots = F.broadcast(small_table(docs.sparkSession, _slots(plan), _SLOTS))
     in_slot = (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank"))
-    placed = _ranked_by_length(pieces, n_salts).join(slots, "length").where(in_slot)
+    placed = _ranked_by_length(pieces, histogram).join(slots, "length").where(in_slot)
     return placed.select(
         *pieces.drop("ids").columns,
         F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id"),
@@ -119,10 +118,13 @@ def _slots(plan: Mapping[Pattern, int]) -> Iterator[tuple[int, ...]]:
         sequence += n_sequences
 
 
-def _ranked_by_length(pieces: DataFrame, n_salts: int) -> DataFrame:
+def _ranked_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Add `rank`, from 0 among the pieces of one length, without bringing those to one task."""
+    counts = np.array([histogram.get(length, 1) for length in range(max(histogram, default=0) + 1)])
+    n_salts = np.ceil(counts / np.sqrt(counts).clip(*_PIECES_PER_SALT)).astype(np.int64)
     identity = ["doc_id", "piece", "start", "ids_crc32"]
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64(*identity), F.lit(n_salts)))
+    salt = F.pmod(F.xxhash64(*identity), F.get(F.lit(n_salts), F.col("length").cast("int")))
+    salted = pieces.withColumn("salt", salt)
     through = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     groups = salted.groupBy("length", "salt").count()
     groups = groups.select("length", "salt", (through - F.col("count")).alias("before"))

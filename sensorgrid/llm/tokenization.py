@@ -3,22 +3,22 @@
 import json
 import os
 import string
-from itertools import count, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from sensorgrid.llm.words import joined_bytes, offsets_of, ranges, strings_at
+from sensorgrid.llm.words import fingerprints, joined_bytes, offsets_of, ranges, strings_at
 from sensorgrid.runtime import broadcast_object
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 192 * 2**20
-_BYTES_PER_ENTRY = 130
+# Of remembered text; its ids and its index take about twice as much again.
+_REMEMBERED_BYTES = 32 * 2**20
 _CHUNKS_PER_CALL = 2000
 
 _OTHER, _SPACE, _BREAK, _LETTER, _PUNCTUATION, _VISIBLE = range(6)
@@ -85,45 +85,52 @@ class TextEncoder:
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
-        codes, offsets = self._look_up(texts)
-        return np.diff(offsets_of(self._sizes[codes])[offsets])
+        _, sizes, offsets = self._look_up(texts)
+        return np.diff(offsets_of(sizes)[offsets])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where those of each begin and the last end."""
-        codes, offsets = self._look_up(texts)
-        sizes = self._sizes[codes]
-        return self._ids[ranges(offsets_of(self._sizes)[codes], sizes)], offsets_of(sizes)[offsets]
+        starts, sizes, offsets = self._look_up(texts)
+        return self._ids[ranges(starts, sizes)], offsets_of(sizes)[offsets]
 
     def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
-        self._n_bytes = 0
-        self._sizes = np.zeros(0, np.int32)
-        self._ids = np.zeros(0, np.uint32)
-
-    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the texts' chunks among the remembered ones, and each text's first."""
-        if self._n_bytes > _REMEMBERED_BYTES:
+        """Keep only the empty chunk. `_numbers` lists the chunks in the order of `_hashes`."""
+        self._chunks = pa.array([""], pa.large_string())
+        self._hashes, self._numbers = fingerprints(self._chunks), np.zeros(1, np.int32)
+        self._ids, self._id_offsets = np.zeros(0, np.uint32), np.zeros(2, np.int64)
+
+    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each chunk's ids begin, how many they are, and each text's first chunk."""
+        if self._chunks.nbytes > _REMEMBERED_BYTES:
             self._forget()
         data, text_offsets = joined_bytes(texts)
         cuts = _chunk_offsets(data, text_offsets) if self._by_chunks else np.unique(text_offsets)
         coded = strings_at(data, cuts).dictionary_encode()
-        chunks = coded.dictionary.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self._numbers.get, chunks, repeat(-1)), np.int32, len(chunks))
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._numbers) + np.arange(len(new))
-        self._remember(chunks[new].tolist())
-        return numbers[coded.indices.to_numpy()], np.searchsorted(cuts, text_offsets)
-
-    def _remember(self, chunks: list[str]) -> None:
-        sizes, ids = [self._sizes], [self._ids]
+        chunks, hashes = coded.dictionary, fingerprints(coded.dictionary)
+        numbers = self._numbers.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._chunks.take(numbers), chunks))
+        new = new[np.argsort(hashes[new])]
+        numbers[new] = self._remember(chunks.take(new), hashes[new])
+        starts, codes = self._id_offsets[numbers], coded.indices.to_numpy()
+        sizes = self._id_offsets[numbers + 1] - starts
+        return starts[codes], sizes[codes], np.searchsorted(cuts, text_offsets)
+
+    def _remember(self, chunks: pa.Array, sorted_hashes: np.ndarray) -> np.ndarray:
+        """Encode new chunks and return their numbers."""
+        ids, id_offsets = [self._ids], [self._id_offsets]
         for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[first : first + _CHUNKS_PER_CALL]
+            some = chunks.slice(first, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             encoding = self._loaded().encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int32), minlength=len(some)))
+            sizes = np.bincount(np.array(encoding.word_ids, np.int32), minlength=len(some))
             ids.append(np.array(encoding.ids, np.uint32))
-        self._sizes, self._ids = np.concatenate(sizes, dtype=np.int32), np.concatenate(ids)
-        self._numbers.update(zip(chunks, count(len(self._numbers))))
-        self._n_bytes += _BYTES_PER_ENTRY * len(chunks) + 2 * sum(map(len, chunks))
+            id_offsets.append(id_offsets[-1][-1] + np.cumsum(sizes))
+        numbers = len(self._chunks) + np.arange(len(chunks))
+        places = np.searchsorted(self._hashes, sorted_hashes)
+        self._ids, self._id_offsets = np.concatenate(ids), np.concatenate(id_offsets)
+        self._chunks = pa.concat_arrays([self._chunks, chunks])
+        self._hashes = np.insert(self._hashes, places, sorted_hashes)
+        self._numbers = np.insert(self._numbers, places, numbers)
+        return numbers
 
     def _loaded(self) -> Tokenizer:
         if self._tokenizer is None:

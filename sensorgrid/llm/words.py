@@ -52,6 +52,12 @@ def merged(spans: Iterable[Span]) -> list[Span]:
     return result
 
 
+def fingerprints(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    spelled = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+
+
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """A 64-bit fingerprint of the `n` words from each position on, given those of single words."""
     count = max(len(hashes) - n + 1, 0)
@@ -107,8 +113,7 @@ class Words:
     def hashes(self, lower: bool = False) -> np.ndarray:
         """A 64-bit fingerprint of each word."""
         codes, distinct = self.encoded(lower)
-        spelled = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))[codes]
+        return fingerprints(distinct)[codes]
 
     def without(self, text: int, spans: Iterable[Span]) -> str:
         """One text without ordered, disjoint spans of its words; what lies around them stays."""
