@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.folding import Folder
@@ -159,10 +159,25 @@ def _candidates(
     lift = (F.col("toxic") / class_sizes[True]) / ((F.col("clean") + 0.5) / class_sizes[False])
     telling = terms.where((F.col("toxic") > 1) & (F.col("missed") > 0) & (lift >= _LEAST_LIFT))
     telling = telling.where(F.length("term") <= _LONGEST_TERM)
-    new = telling.where(~F.col("term").isin(list(lexicon.weights)))
-    best = new.orderBy(F.desc(F.col("missed") * F.log(lift)), "term").limit(_CANDIDATES_PER_ROUND)
+    best_first = telling.orderBy(F.desc(F.col("missed") * F.log(lift)), F.desc("term"))
+    best = best_first.limit(_CANDIDATES_PER_ROUND + len(lexicon.weights)).collect()
+    new = [row for row in _most_specific(best) if row.term not in lexicon.weights]
     toxic_share = class_sizes[True] / sum(class_sizes.values())
-    return {row.term: _first_weight(row.toxic, row.clean, toxic_share) for row in best.collect()}
+    return {row.term: _first_weight(row.toxic, row.clean, toxic_share) for row in new}
+
+
+def _most_specific(terms: list[Row]) -> list[Row]:
+    """Leave out each stem that is in no more toxic texts than one of its longer terms.
+
+    The labels are then no evidence against its other words, as 'pathetic' is none against 'path'.
+    """
+    explained = {
+        (stem, row.toxic)
+        for row in terms
+        for length in _STEM_LENGTHS
+        if (stem := row.term.removesuffix(STEM)[:length] + STEM) != row.term
+    }
+    return [row for row in terms if (row.term, row.toxic) not in explained]
 
 
 def _first_weight(n_toxic: int, n_clean: int, toxic_share: float) -> float:
