@@ -77,6 +77,14 @@ def test_terms_and_stems_are_learned_although_one_toxic_text_has_many_near_copie
     assert sorted(rows_of(rejected)) == [(number,) for number in range(400, 600, 8)]
 
 
+def test_a_learned_word_does_not_condemn_others_that_begin_like_it(spark):
+    labels = [(number, int(number % 5 == 0)) for number in range(200)]
+    rows = [(number, prose(number, 40, 100) + " pathetic" * toxic) for number, toxic in labels]
+    lexicon = learn_lexicon(documents(spark, rows), small_table(spark, labels, LABELS))
+    unseen = documents(spark, [(1, "how pathetic"), (2, "the garden path"), (3, "plant pathology")])
+    assert sorted(rows_of(drop_toxic(unseen, lexicon).select("doc_id"))) == [(2,), (3,)]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0)], [(1, 1), (2, 0)]])
 def test_too_few_labels_leave_the_lexicon_as_it_was(spark, labels):
     docs = documents(spark, [(1, "some text"), (2, None)])
