@@ -23,8 +23,9 @@ def length_histogram(
     - `quantile`: the share of the documents that have this length or less;
     - `truncated_tokens`: the tokens left if every document is cut to this length.
 
-    Null and empty texts have length 0, repeated rows count each time, other columns are ignored,
-    and an empty table gives no rows.
+    Texts are encoded whole, however long, and the string of a special token is that one token. Null
+    and empty texts have length 0, repeated rows count each time, other columns are ignored, and an
+    empty table gives no rows.
     """
     encoder = broadcast_encoder(docs.sparkSession, tokenizer_path)
     lengths = map_slices(

@@ -1,8 +1,11 @@
-"""Token ids of whole texts, by a tokenizer file of the `tokenizers` library."""
+"""Token ids of whole texts, by a file of the `tokenizers` library or a SentencePiece model."""
 
 import json
 import os
 import string
+from abc import ABC, abstractmethod
+from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,17 +13,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from sensorgrid.llm.words import fingerprints, joined_bytes, offsets_of, ranges, strings_at
 from sensorgrid.runtime import broadcast_object
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_PIECES = "piece_bpe_32k.model"
 
 # Of remembered text; its ids and its index take about twice as much again.
 _REMEMBERED_BYTES = 32 * 2**20
 _CHUNKS_PER_CALL = 2000
 
+# What SentencePiece writes for a blank.
+_PIECE_BLANK = "\u2581"
+
 _OTHER, _SPACE, _BREAK, _LETTER, _PUNCTUATION, _VISIBLE = range(6)
 
 
@@ -62,27 +70,28 @@ def _chunk_offsets(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-class TextEncoder:
-    """Encodes texts without adding special tokens, whose strings count as ordinary text.
+class ChunkEncoder(ABC):
+    """Encodes texts, without adding special tokens, in chunks that no token reaches across.
 
-    A plain byte-level tokenizer never merges across words, so each distinct word is encoded once
-    and remembered, within a fixed amount of memory. Any other tokenizer gets the whole texts.
+    Each distinct chunk is encoded once and remembered, within a fixed amount of memory.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._definition = definition
-        self._tokenizer: Tokenizer | None = None
-        parts = json.loads(definition)
-        splitter = parts.get("pre_tokenizer") or {}
-        self._by_chunks = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter.get("add_prefix_space")
-            and not parts.get("normalizer")
-            and all(token["special"] for token in parts.get("added_tokens", []))
-        )
+    def __init__(self) -> None:
         self._forget()
 
+    @property
+    @abstractmethod
+    def spellings(self) -> pa.Array:
+        """The bytes that each id stands for."""
+
+    @abstractmethod
+    def _cuts(self, data: bytes, text_offsets: np.ndarray) -> np.ndarray:
+        """Where the chunks of texts that lie end to end begin, and where the last ends."""
+
+    @abstractmethod
+    def _encode_chunks(self, chunks: list[str]) -> tuple[list[int], np.ndarray]:
+        """The ids of some chunks end to end, and how many each has."""
+
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
         _, sizes, offsets = self._look_up(texts)
@@ -104,7 +113,7 @@ class TextEncoder:
         if self._chunks.nbytes > _REMEMBERED_BYTES:
             self._forget()
         data, text_offsets = joined_bytes(texts)
-        cuts = _chunk_offsets(data, text_offsets) if self._by_chunks else np.unique(text_offsets)
+        cuts = self._cuts(data, text_offsets)
         coded = strings_at(data, cuts).dictionary_encode()
         chunks, hashes = coded.dictionary, fingerprints(coded.dictionary)
         numbers = self._numbers.take(np.searchsorted(self._hashes, hashes), mode="clip")
@@ -120,9 +129,8 @@ class TextEncoder:
         ids, id_offsets = [self._ids], [self._id_offsets]
         for first in range(0, len(chunks), _CHUNKS_PER_CALL):
             some = chunks.slice(first, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._loaded().encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.int32), minlength=len(some))
-            ids.append(np.array(encoding.ids, np.uint32))
+            its_ids, sizes = self._encode_chunks(some)
+            ids.append(np.array(its_ids, np.uint32))
             id_offsets.append(id_offsets[-1][-1] + np.cumsum(sizes))
         numbers = len(self._chunks) + np.arange(len(chunks))
         places = np.searchsorted(self._hashes, sorted_hashes)
@@ -132,20 +140,118 @@ class TextEncoder:
         self._numbers = np.insert(self._numbers, places, numbers)
         return numbers
 
-    def _loaded(self) -> Tokenizer:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.encode_special_tokens = True
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer
 
+class TextEncoder(ChunkEncoder):
+    """A tokenizer of the `tokenizers` library.
+
+    A plain byte-level one never merges across words, which are then its chunks; any other gets the
+    whole texts. As in that library, the string of a special token becomes that token, unless
+    `specials_as_text` is set.
+    """
 
-def broadcast_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Broadcast:
-    """Send a tokenizer, whose size its vocabulary fixes, to the executors as a `TextEncoder`.
+    def __init__(self, definition: str, specials_as_text: bool = False) -> None:
+        super().__init__()
+        self._definition, self._specials_as_text = definition, specials_as_text
+        parts = json.loads(definition)
+        splitter = parts.get("pre_tokenizer") or {}
+        self._by_words = (
+            splitter.get("type") == "ByteLevel"
+            and splitter.get("use_regex", True)
+            and not splitter.get("add_prefix_space")
+            and not parts.get("normalizer")
+        )
+        added = parts.get("added_tokens", [])
+        self._matched = [t["content"] for t in added if not (specials_as_text and t["special"])]
 
-    The file is read where the job is submitted. It defaults to `DEFAULT_TOKENIZER` in the folder
-    that the environment variable TOKENIZER_DIR names.
+    @cached_property
+    def spellings(self) -> pa.Array:
+        """The bytes that each id stands for, if the tokenizer is a byte-level one.
+
+        Its entries show a visible byte as itself, and the others as the characters from 256 on.
+        """
+        hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+        unhide = dict(enumerate(hidden, 256))
+        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        spelled = [entry.translate(unhide).encode("latin-1", "replace") for entry in entries]
+        return pa.array(spelled, pa.large_binary())
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = self._specials_as_text
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _cuts(self, data: bytes, text_offsets: np.ndarray) -> np.ndarray:
+        if not self._by_words:
+            return np.unique(text_offsets)
+        cuts, texts = _chunk_offsets(data, text_offsets), strings_at(data, text_offsets)
+        # An added token is found before words are, so a text that holds one stays whole.
+        for token in (token for token in self._matched if token.encode() in data):
+            whole = np.append(pc.match_substring(texts, token), False)
+            owners = np.searchsorted(text_offsets, cuts, "right") - 1
+            cuts = cuts[~whole[owners] | (cuts == text_offsets[owners])]
+        return cuts
+
+    def _encode_chunks(self, chunks: list[str]) -> tuple[list[int], np.ndarray]:
+        found = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        return found.ids, np.bincount(np.array(found.word_ids, np.int32), minlength=len(chunks))
+
+
+class PieceEncoder(ChunkEncoder):
+    """A SentencePiece model, for texts that are given with the blank that it puts before them.
+
+    Words with their leading blanks are the chunks, unless some piece holds a blank after a letter.
     """
-    path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    return broadcast_object(spark, TextEncoder(path.read_text("utf-8")))
+
+    def __init__(self, model: bytes) -> None:
+        super().__init__()
+        self._model = model
+
+    @cached_property
+    def spellings(self) -> pa.Array:
+        """The bytes that each id stands for; a piece such as <0x0A> is that one byte."""
+
+        def spelled(number: int) -> bytes:
+            piece = self._processor.id_to_piece(number)
+            if self._processor.is_byte(number):
+                return bytes([int(piece[1:-1], 16)])
+            return piece.replace(_PIECE_BLANK, " ").encode()
+
+        return pa.array(map(spelled, range(self._processor.vocab_size())), pa.large_binary())
+
+    @cached_property
+    def _processor(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._model)
+
+    @cached_property
+    def _by_words(self) -> bool:
+        return not any(b" " in piece.lstrip(b" ") for piece in self.spellings.to_pylist())
+
+    def _cuts(self, data: bytes, text_offsets: np.ndarray) -> np.ndarray:
+        cut = np.zeros(len(data) + 1, bool)
+        if self._by_words:
+            blank = np.frombuffer(data, np.uint8) == ord(" ")
+            cut[1:-1] = blank[1:] & ~blank[:-1]
+            # A last blank stays with its word: alone, it would reach the model as an empty text.
+            cut[text_offsets[1:] - 1] = False
+        cut[text_offsets] = True
+        return np.flatnonzero(cut)
+
+    def _encode_chunks(self, chunks: list[str]) -> tuple[list[int], np.ndarray]:
+        found = self._processor.encode([chunk[1:] for chunk in chunks], num_threads=1)
+        return list(chain.from_iterable(found)), np.fromiter(map(len, found), np.int64)
+
+
+def tokenizer_file(path: str | None, default: str) -> Path:
+    """A file on the machine that submits the job, or else `default` in the folder TOKENIZER_DIR."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], default))
+
+
+def broadcast_encoder(
+    spark: SparkSession, tokenizer_path: str | None = None, specials_as_text: bool = False
+) -> Broadcast:
+    """Send a `tokenizer_file`, whose size its vocabulary fixes, to the executors as an encoder."""
+    definition = tokenizer_file(tokenizer_path, DEFAULT_TOKENIZER).read_text("utf-8")
+    return broadcast_object(spark, TextEncoder(definition, specials_as_text))

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from sensorgrid.llm import queries
 from sensorgrid.llm.bin_patterns import best_fit_decreasing, reduce_by_dominance
 from sensorgrid.llm.packing import assemble_sequences, pack_documents
 from sensorgrid.llm.token_counts import length_histogram, length_quantiles, truncated_totals
@@ -22,7 +23,9 @@ from tests.support import rows_of
 
 CAPACITY = 20
 SIZES = st.lists(st.integers(1, CAPACITY), max_size=9)
+SPECIAL = ["a <|endoftext|> b", "<|endoftext|>", "a  <|endoftext|>\n\n<|endoftext|>'s <|endoftext"]
 ROWS = [(n, prose(n, n % 37)) for n in range(150)] + [(500, "a" + " a" * 62)] + odd_rows()
+ROWS += enumerate(SPECIAL, 600)
 
 
 @pytest.fixture(scope="module")
@@ -125,3 +128,12 @@ def test_no_documents_give_no_lengths_and_no_pieces(spark):
     assert rows_of(histogram) == rows_of(pack_documents(documents(spark, []))) == []
     assert rows_of(length_quantiles(histogram, [0.5])) == [(0.5, None)]
     assert rows_of(truncated_totals(histogram, [8])) == [(8, 0, 0, 0)]
+
+
+def test_both_queries_take_the_string_of_a_special_token_as_that_token(spark, encoded, tmp_path):
+    documents(spark, ROWS[-3:]).write.parquet(f"{tmp_path}/documents.parquet")
+    lengths = queries.token_length_histogram(spark, str(tmp_path)).select("length", "n_docs")
+    assert dict(rows_of(lengths)) == Counter(map(len, encoded[-3:]))
+    pieces = queries.packed_pieces(spark, str(tmp_path)).orderBy("doc_id")
+    expected = [(len(ids) + 1, zlib.crc32(np.array([*ids, 2], "<u4"))) for ids in encoded[-3:]]
+    assert rows_of(pieces.select("length", "ids_crc32")) == expected and expected[0][0] == 5
