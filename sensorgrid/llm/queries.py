@@ -8,10 +8,12 @@ and lists are returned as digests, by which two runs can be compared.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorgrid.llm.alignment import align_tokens, link_counts, summarize_alignment
 from sensorgrid.llm.decontamination import MatchLimits, find_contamination
 from sensorgrid.llm.jaccard import Similarity, similarity_classes
 from sensorgrid.llm.language_model import LanguageModel
 from sensorgrid.llm.packing import pack_documents
+from sensorgrid.llm.periodic_runs import RunLimits, find_runs
 from sensorgrid.llm.repeats import remove_repeats
 from sensorgrid.llm.secrets import (
     KNOWN_PATTERNS,
@@ -20,6 +22,8 @@ from sensorgrid.llm.secrets import (
     labelled_samples,
     scan_secrets,
 )
+from sensorgrid.llm.simhash import as_hex, simhash_classes
+from sensorgrid.llm.steps import stored
 from sensorgrid.llm.token_counts import length_histogram
 from sensorgrid.llm.top_k import quantised, top_k_inner_products
 from sensorgrid.llm.toxicity import THRESHOLD, learn_lexicon, score_toxicity
@@ -49,6 +53,10 @@ def _digest(items: Column) -> Column:
     return F.sha2(F.array_join(items, ","), 256)
 
 
+def _words_digest(text: str) -> Column:
+    return F.sha2(F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")), 256)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words that lie in ten words of a benchmark item, or a whole shorter one."""
     found = find_contamination(
@@ -128,10 +136,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words or more that occur twice."""
     cut = remove_repeats(corpus_table(spark, data_dir, "documents"), window=35)
-    single_blanks = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select(
-        "doc_id", "n_words", "n_removed", F.sha2(single_blanks, 256).alias("kept_sha256")
-    )
+    return cut.select("doc_id", "n_words", "n_removed", _words_digest("text").alias("kept_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +156,37 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
     rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
     return judge_urls(pages, rules).drop("url")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's runs of six words and four periods or more, the longest, and what is left.
+
+    Of equally long runs the earliest counts as the longest, and then that of the smallest period.
+    """
+    found = find_runs(docs.select("doc_id", "text"), RunLimits(words=6, repeats=4))
+    lengths = F.col("runs.length")
+    longest = F.get("runs", (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+    )
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _words_digest("collapsed").alias("collapsed_sha256"),
+    )
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the two default tokenizers line up on each document, and how usual its links are."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = stored(align_tokens(docs).drop("text"))
+    return summarize_alignment(aligned, link_counts(aligned))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint of three-word shingles, and its class at three differing bits."""
+    classes = simhash_classes(corpus_table(spark, data_dir, "documents"), n=3, max_distance=3)
+    return classes.select("doc_id", as_hex(F.col("simhash")).alias("fingerprint"), "component_id")

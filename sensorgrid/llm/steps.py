@@ -36,10 +36,21 @@ def text_digest(text: Column) -> Column:
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their first column, a text, holds `SLICE_BYTES` plus one row at most."""
+    return _cut(batches, pc.binary_length, SLICE_BYTES)
+
+
+def list_slices(batches: Iterable[pa.RecordBatch], n_items: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that their first column, an array, holds `n_items` plus one row at most."""
+    return _cut(batches, pc.list_value_length, n_items)
+
+
+def _cut(
+    batches: Iterable[pa.RecordBatch], size_of: Callable[[pa.Array], pa.Array], limit: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            sizes = pc.binary_length(batch.column(0)).fill_null(0).to_numpy()
-            part = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
+            sizes = size_of(batch.column(0)).fill_null(0).to_numpy()
+            part = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
             yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
 
