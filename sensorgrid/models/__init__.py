@@ -1 +1 @@
-"""Virtual sensors: fitting, judging and explaining the models, on MLlib and plain DataFrames."""
+"""Virtual sensors: fitting, judging and explaining the models."""

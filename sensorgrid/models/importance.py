@@ -2,19 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorgrid.models.regressors import SEED, feature_array, feature_order, predict
+from sensorgrid.models.regressors import Model
+from sensorgrid.models.trees import Forest
+from sensorgrid.models.trees.samples import SEED, feature_array
 from sensorgrid.operators.ranking import average_rank, running_total
 from sensorgrid.runtime import materialize, shuffle_partitions, small_table
 
 
-def split_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """Each feature's share of the variance that a tree model's splits remove, and its rank."""
-    shares = model.stages[-1].featureImportances.toArray().tolist()
-    rows = [(name, number, shares[number]) for number, name in enumerate(feature_order(model))]
+def split_importance(spark: SparkSession, model: Forest) -> DataFrame:
+    """Each feature's share of the variance that a forest's splits remove, and its rank."""
+    shares = model.importances()
+    rows = [(name, number, shares[number]) for number, name in enumerate(model.features)]
     listed = small_table(spark, rows, "feature string, feature_no int, importance double")
     return listed.withColumn("importance_rank", average_rank("importance"))
 
@@ -33,7 +34,7 @@ def _shuffles(rows: DataFrame, repeats: int, seed: int) -> DataFrame:
 
 
 def shuffle_importance(
-    model: PipelineModel, rows: DataFrame, key: str, label: str, repeats: int = 5, seed: int = SEED
+    model: Model, rows: DataFrame, key: str, label: str, repeats: int = 5, seed: int = SEED
 ) -> DataFrame:
     """Per feature, the mean and deviation of the fall in R2 when its values are shuffled.
 
@@ -42,10 +43,8 @@ def shuffle_importance(
     """
     spark = rows.sparkSession
     miss = F.pow(F.col("actual") - F.col("predicted"), 2)
-    known = rows.select(
-        F.col(key).alias("key"), F.col(label).alias("actual"), feature_array(model).alias("values")
-    )
-    scored = materialize(predict(model, known, F.col("values")).withColumn("miss", miss))
+    known = rows.select(key, label, feature_array(model.features)).toDF("key", "actual", "values")
+    scored = materialize(model.predict(known, F.col("values")).withColumn("miss", miss))
     spread = F.var_pop("actual") * F.count("*")
     n_rows, total_spread, base_r2 = scored.agg(
         F.count("*"), spread, 1 - F.try_divide(F.sum("miss"), spread)
@@ -61,10 +60,10 @@ def shuffle_importance(
     altered = F.concat(
         F.slice(values, 1, number), F.array("drawn"), F.slice(values, number + 2, F.size(values))
     )
-    losses = predict(model, changed, altered).groupBy("feature_no", "repeat")
+    losses = model.predict(changed, altered).groupBy("feature_no", "repeat")
     drops = losses.agg(F.try_divide(F.sum(miss - F.col("miss")), F.lit(total_spread)).alias("drop"))
 
-    features = enumerate(feature_order(model))
+    features = enumerate(model.features)
     trials = [(name, at, repeat + 1) for at, name in features for repeat in range(repeats)]
     return (
         small_table(spark, trials, "feature string, feature_no int, repeat int")

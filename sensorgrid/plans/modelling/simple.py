@@ -9,7 +9,7 @@ from sensorgrid.functions.arrays import widen
 from sensorgrid.functions.numbers import round_noise
 from sensorgrid.models.metrics import error_measures, predict_mean
 from sensorgrid.models.nearest_readings import NearestReadings
-from sensorgrid.models.regressors import coefficients, fit, linear
+from sensorgrid.models.regressors import Linear
 from sensorgrid.operators.ranking import trim_above_quantile
 from sensorgrid.operators.sampling import DEV, TRAIN, split_by_group
 from sensorgrid.plans.facts.archive import LABEL, clean_readings
@@ -35,8 +35,8 @@ SPIKE_QUANTILE = 0.995
 
 def linear_terms(train: DataFrame, features: Sequence[str], l1: float = 0.0) -> DataFrame:
     """Each `term` of a linear fit with its `coefficient`, and the number of rows fitted on."""
-    model, n_train = fit(linear(l1), train, features, LABEL), train.count()
-    terms = [(*term, n_train) for term in coefficients(model)]
+    model, n_train = Linear.fit(train, features, LABEL, l1), train.count()
+    terms = [(*term, n_train) for term in model.coefficients()]
     return small_table(train.sparkSession, terms, "term string, coefficient double, n_train bigint")
 
 

@@ -1,29 +1,31 @@
 """The production forest, its boosted rival, and how they compare."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.models.metrics import error_measures, predict_mean, residuals_by_band
-from sensorgrid.models.regressors import (
-    FOREST_BINS,
-    FOREST_DEPTH,
-    arrange,
-    boosted_trees,
-    fit,
-    predict,
-    random_forest,
-)
-from sensorgrid.operators.shaping import union_all
+from sensorgrid.models.regressors import Model
+from sensorgrid.models.trees import Boosted, BoostSettings, Forest, ForestSettings
+from sensorgrid.models.trees.growth import FOREST_BINS, FOREST_DEPTH
+from sensorgrid.operators.sampling import TEST, TRAIN
+from sensorgrid.operators.shaping import conform, union_all
 from sensorgrid.plans.facts.archive import LABEL
+from sensorgrid.plans.features.datasets import of_dataset
 from sensorgrid.plans.features.training import FEATURES, read_train_and_test, stored_train_and_test
-from sensorgrid.runtime import in_parallel, materialize, report
+from sensorgrid.runtime import in_parallel, materialize, no_rows, report, small_table
 from sensorgrid.scope import STUDY_REGION, Region
 from sensorgrid.sources.store import Store
 
 PRODUCTION_MODEL = "production_model"
+FULL_DEPTH_MODEL = "full_depth_forest"
+
+_IN_BAG_SCHEMA = """
+    entry_id bigint, dataset string, actual double, predicted double, n_in_bag int,
+    in_bag_predicted double"""
+_TREES_SCHEMA = "tree int, n_train bigint, start_value double, learning_rate double, nodes string"
 
 
 def fit_forest(
@@ -31,30 +33,30 @@ def fit_forest(
     key: Sequence[str] = ("entry_id",),
     depth: int = FOREST_DEPTH,
     bins: int = FOREST_BINS,
-) -> PipelineModel:
+) -> Forest:
     """The production forest, fitted on training rows with a unique `key`."""
-    return fit(random_forest(depth=depth, bins=bins), arrange(train, *key), FEATURES, LABEL)
+    return Forest.fit(train, key, FEATURES, LABEL, ForestSettings(depth=depth, bins=bins))
 
 
-def fit_boosted(train: DataFrame) -> PipelineModel:
+def fit_boosted(train: DataFrame, settings: BoostSettings = BoostSettings()) -> Boosted:
     """The boosted trees, fitted on training rows."""
-    return fit(boosted_trees(), arrange(train, "entry_id"), FEATURES, LABEL)
+    return Boosted.fit(train, ["entry_id"], FEATURES, LABEL, settings)
 
 
-def publish_model(store: Store, model: PipelineModel) -> PipelineModel:
-    """Make a model the production model, and return it as loaded back from storage."""
-    return PipelineModel.load(store.publish_with(PRODUCTION_MODEL, model.save))
+def publish_model(store: Store, model: Forest, name: str = PRODUCTION_MODEL) -> Forest:
+    """Publish a forest, by default as the production model, and return it as loaded back."""
+    return Forest.load(store.spark, store.publish_with(name, model.save))
 
 
-def stored_model(store: Store) -> PipelineModel | None:
+def stored_model(store: Store) -> Forest | None:
     """The production model, if one has been published."""
     folder = store.current(PRODUCTION_MODEL)
-    return PipelineModel.load(folder) if folder else None
+    return Forest.load(store.spark, folder) if folder else None
 
 
 def production_model(
     spark: SparkSession, data_dir: str, store: Store, region: Region
-) -> PipelineModel:
+) -> Forest:
     """The store's production model, which is first trained and published if there is none."""
     if model := stored_model(store):
         return model
@@ -69,17 +71,17 @@ def against_label(predicted: DataFrame, *kept: str) -> DataFrame:
 
 def model_and_test_rows(
     data_dir: str, store: Store, region: Region
-) -> tuple[PipelineModel, DataFrame]:
+) -> tuple[Forest, DataFrame]:
     """The store's production model and test rows, of which whatever is missing is made first."""
     train, test = stored_train_and_test(data_dir, store, region)
     return stored_model(store) or publish_model(store, fit_forest(train)), test
 
 
 def scored_and_reported(
-    name: str, model: PipelineModel, test: DataFrame, key: Sequence[str] = ("entry_id",)
+    name: str, model: Model, test: DataFrame, key: Sequence[str] = ("entry_id",)
 ) -> DataFrame:
     """The test rows' `actual` and `predicted` values; their errors are reported under `name`."""
-    scored = materialize(against_label(predict(model, test), *key))
+    scored = materialize(against_label(model.predict(test), *key))
     report(name, **error_measures(scored).select("n", "rmse", "r2").first().asDict())
     return scored
 
@@ -108,6 +110,61 @@ def train_boosted_trees(
     return scored_and_reported("boosted trees", fit_boosted(train), test)
 
 
+def fit_full_depth_forest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, region: Region = STUDY_REGION
+) -> DataFrame:
+    """Grow the forest until no leaf can be split, publish its nodes, and score all rows from them.
+
+    Such a forest has more nodes than a hundred times its rows, so it is never gathered in one
+    place. A training row also gets the number of trees that drew it, and their mean. Without
+    training rows there is no model and no result.
+    """
+    store, key = Store(spark, out_dir), ["entry_id"]
+    train, test = stored_train_and_test(data_dir, store, region)
+    if train.isEmpty():
+        return no_rows(spark, _IN_BAG_SCHEMA)
+    grown = Forest.fit(train, key, FEATURES, LABEL, ForestSettings(depth=None, min_leaf=1))
+    forest = publish_model(store, grown, FULL_DEPTH_MODEL)
+    scored = forest.predict_in_bag(train.unionByName(test), key, F.col("dataset") == TRAIN)
+    scored = materialize(conform(scored, _IN_BAG_SCHEMA, {LABEL: "actual"}))
+    errors = error_measures(of_dataset(scored, TEST)).select("n", "rmse", "r2").first().asDict()
+    report("full-depth forest", **errors, depth=forest.shape.depth, nodes=forest.shape.n_nodes)
+    return scored
+
+
+def fit_penalised_boosting(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    n_rounds: int = BoostSettings.n_rounds,
+    l1: float = BoostSettings.l1,
+    l2: float = BoostSettings.l2,
+    sample_percent: int = BoostSettings.sample_percent,
+    start: float | None = None,
+    region: Region = STUDY_REGION,
+) -> DataFrame:
+    """Fit the boosted trees, and publish each as nested JSON with the errors that remain after it.
+
+    The arguments are those of `BoostSettings`. Without training rows there are no trees.
+    """
+    store, settings = Store(spark, out_dir), BoostSettings(n_rounds, l1, l2, sample_percent, start)
+    train, test = stored_train_and_test(data_dir, store, region)
+    if not (n_train := train.count()):
+        return no_rows(spark, f"{_TREES_SCHEMA}, train_rmse double, test_rmse double")
+    model = fit_boosted(train, settings)
+    scored_and_reported("boosted trees", model, test)
+    described = [
+        (number, n_train, model.start, settings.learning_rate, json.dumps(model.nested(tree)))
+        for number, tree in enumerate(model.trees, 1)
+    ]
+    trees = small_table(spark, described, _TREES_SCHEMA)
+    for name, rows in ((TRAIN, train), (TEST, test)):
+        curve = model.learning_curve(rows, LABEL).withColumnRenamed("rmse", f"{name}_rmse")
+        trees = trees.join(curve, "tree", "left")
+    return store.publish("boosted_trees", trees)
+
+
 def residual_report(
     spark: SparkSession,
     data_dir: str,
@@ -118,7 +175,8 @@ def residual_report(
 ) -> DataFrame:
     """Where the stored production forest errs on the test rows, by level of the true value."""
     store = Store(spark, out_dir)
-    scored = against_label(predict(*model_and_test_rows(data_dir, store, region)))
+    model, test = model_and_test_rows(data_dir, store, region)
+    scored = against_label(model.predict(test))
     return store.publish("residual_report", residuals_by_band(scored, band_width))
 
 
@@ -132,7 +190,8 @@ def calibration_report(
 ) -> DataFrame:
     """How far to trust an estimate of the production forest: its test errors by estimated level."""
     store = Store(spark, out_dir)
-    scored = against_label(predict(*model_and_test_rows(data_dir, store, region)))
+    model, test = model_and_test_rows(data_dir, store, region)
+    scored = against_label(model.predict(test))
     bands = residuals_by_band(scored, band_width, of="predicted")
     return store.publish("calibration_report", bands)
 
@@ -149,8 +208,8 @@ def compare_models(
     rows = train.unionByName(test)
     predictions = {
         "mean": predict_mean(rows, train, LABEL),
-        "forest": predict(forest, rows),
-        "boosted": predict(boosted, rows),
+        "forest": forest.predict(rows),
+        "boosted": boosted.predict(rows),
     }
     scored = [
         against_label(predicted, "dataset").withColumn("model", F.lit(model))

@@ -94,24 +94,34 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/sensorgrid-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, scope: ExitStack | None = None) -> DataFrame:
     """Compute `df` once into a table in the shared folder and read it from there.
 
     This cuts the lineage in a way that survives lost executors, and later steps read only the
-    columns they use. The table is removed when the application, or its `scratch_scope`, ends.
+    columns they use. The table is removed when its `scope`, else its `scratch_scope`, else the
+    application ends.
     """
     spark = df.sparkSession
     own_folder = fresh_folder(spark, "step")
     try:
         df.write.options(**files.parquet_options(df.schema)).parquet(own_folder)
     finally:
-        if scope := _scratch_scope.get():
+        if scope := scope or _scratch_scope.get():
             scope.callback(files.remove_now, spark, own_folder)
         else:
             files.remove_at_exit(spark, own_folder)
     return spark.read.schema(df.schema).parquet(own_folder)
 
 
+class Relay(ExitStack):
+    """The state of an iteration: each table that is stored takes the place of the one before."""
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """`materialize` a table, which may be computed from the last, and remove the last."""
+        with self.pop_all():
+            return materialize(df, self)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables that `materialize` makes within a block as soon as the block ends."""

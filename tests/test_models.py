@@ -1,19 +1,20 @@
 """The learners and what is derived from them, on a planted signal."""
 
-from functools import partial
 from inspect import signature
 from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from sensorgrid import jobs
-from sensorgrid.models import importance, metrics, regressors, tuning
+from sensorgrid.models import importance, metrics, tuning
 from sensorgrid.models.components import fit_components
 from sensorgrid.models.nearest_readings import NearestReadings
+from sensorgrid.models.regressors import Linear
+from sensorgrid.models.trees import Boosted, BoostSettings, Forest, ForestSettings
 from sensorgrid.operators.neighborhood import with_ring
+from sensorgrid.operators.sampling import assign_folds
 from sensorgrid.plans.features.training import BASE_FEATURES
 from sensorgrid.plans.modelling.explain import VARIANTS, compare_lag_and_images, compare_variants
 from sensorgrid.plans.modelling.tuning import BOOSTED_GRID, FOREST_GRID
@@ -33,13 +34,13 @@ def planted(spark):
     return small_table(spark, [(number, *row) for number, row in enumerate(values)], schema)
 
 
-def fitted(learner, rows):
-    return regressors.fit(learner, regressors.arrange(rows, "id"), FEATURES, "actual")
+def fitted(settings, rows):
+    return Forest.fit(rows, ["id"], FEATURES, "actual", settings)
 
 
 @pytest.fixture(scope="module")
 def forest(planted):
-    return fitted(regressors.random_forest(20, depth=6), planted.where("id < 700"))
+    return fitted(ForestSettings(20, depth=6), planted.where("id < 700"))
 
 
 def test_error_measures_skip_only_the_rows_they_cannot_use(spark):
@@ -61,16 +62,17 @@ def test_residual_bands_floor_negative_values_too(spark):
 
 
 def test_tree_models_predict_held_out_rows(planted, forest):
-    boosted = fitted(regressors.boosted_trees(n_rounds=8), planted.where("id < 700"))
+    settings = BoostSettings(n_rounds=8, learning_rate=0.3)
+    boosted = Boosted.fit(planted.where("id < 700"), ["id"], FEATURES, "actual", settings)
     for model in (forest, boosted):
-        scored = regressors.predict(model, planted.where("id >= 700"))
+        scored = model.predict(planted.where("id >= 700"))
         assert metrics.error_measures(scored).first().r2 > 0.8
 
 
 def test_a_forest_does_not_depend_on_the_layout_of_its_rows(planted, forest):
     shuffled = planted.where("id < 700").repartition(5).sortWithinPartitions("weak_b")
-    again = fitted(regressors.random_forest(20, depth=6), shuffled)
-    assert_same_table(regressors.predict(again, planted), regressors.predict(forest, planted))
+    again = fitted(ForestSettings(20, depth=6), shuffled)
+    assert_same_table(again.predict(planted), forest.predict(planted))
 
 
 def test_a_forest_does_not_depend_on_the_number_of_cores(spark, planted, monkeypatch):
@@ -79,29 +81,29 @@ def test_a_forest_does_not_depend_on_the_number_of_cores(spark, planted, monkeyp
     for cores in (2, 4):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         with configured(spark, {"spark.sql.shuffle.partitions": cores}):
-            model = fitted(regressors.random_forest(5, depth=3), many)
-        predictions.append(regressors.predict(model, planted))
+            model = fitted(ForestSettings(5, depth=3), many)
+        predictions.append(model.predict(planted))
     assert_same_table(*predictions)
 
 
-def test_a_saved_model_keeps_its_feature_order(planted, forest, tmp_path):
+def test_a_saved_model_keeps_its_feature_order(spark, planted, forest, tmp_path):
     forest.save(str(tmp_path / "model"))
-    loaded = PipelineModel.load(str(tmp_path / "model"))
-    assert regressors.feature_order(loaded) == FEATURES
-    expected = regressors.predict(forest, planted)
-    reordered = regressors.predict(loaded, planted.select(planted.columns[::-1]))
+    loaded = Forest.load(spark, str(tmp_path / "model"))
+    assert list(loaded.features) == FEATURES and loaded.settings == forest.settings
+    expected = forest.predict(planted)
+    reordered = loaded.predict(planted.select(planted.columns[::-1]))
     assert_same_table(reordered.select(expected.columns), expected)
 
 
 def test_fitting_on_nothing_is_refused(planted):
     with pytest.raises(ValueError, match="no rows"):
-        fitted(regressors.random_forest(), planted.where("id < 0"))
+        fitted(ForestSettings(), planted.where("id < 0"))
 
 
 def test_linear_models_recover_the_signal_and_the_lasso_drops_noise(planted):
-    plain = dict(regressors.coefficients(fitted(regressors.linear(), planted)))
+    plain = dict(Linear.fit(planted, FEATURES, "actual").coefficients())
     assert [plain[name] for name in FEATURES[:3]] == pytest.approx([5, 1, 0], abs=0.02)
-    sparse = dict(regressors.coefficients(fitted(regressors.linear(l1=0.1), planted)))
+    sparse = dict(Linear.fit(planted, FEATURES, "actual", l1=0.1).coefficients())
     assert sparse["weak_b"] == sparse["constant"] == 0
     assert sparse["weak_a"] == pytest.approx(0.9, abs=0.03)
 
@@ -124,7 +126,7 @@ def test_both_importances_find_the_planted_feature(spark, planted, forest):
 
 
 def test_shuffling_costs_a_linear_model_what_theory_says(planted):
-    model = fitted(regressors.linear(), planted)
+    model = Linear.fit(planted, FEATURES, "actual")
     shuffles = importance.shuffle_importance(model, planted, "id", "actual")
     drops = {row.feature: row for row in shuffles.collect()}
     strong, label = planted.agg(F.var_pop("strong"), F.var_pop("actual")).first()
@@ -134,28 +136,25 @@ def test_shuffling_costs_a_linear_model_what_theory_says(planted):
 
 def test_cross_validation_equals_fitting_each_whole_forest_by_hand(planted):
     folds = tuning.Folds.of(planted, "id", FEATURES, "actual", 3)
-    learner = partial(regressors.random_forest, depth=3)
-    errors = []
+    dealt, errors = materialize(assign_folds(planted, "id", 3, 23)), []
+    settings = [ForestSettings(n_trees, depth=3) for n_trees in (2, 4, 2, 5)]
     for fold in range(3):
         held_out = F.col("fold") == fold
-        rest, rows = folds.stored.rows.where(~held_out), folds.stored.rows.where(held_out)
-        scored = regressors.predict(fitted(learner(n_trees=4), rest), rows).toPandas()
-        errors.append(np.mean((scored.actual - scored.predicted) ** 2))
-    settings = [{"n_trees": 2}, {"n_trees": 4}, {"n_trees": 2}]
-    found = dict(rows_of(folds.validate(learner, settings).select("candidate", "mse")))
-    assert found[1] == pytest.approx(np.mean(errors)) and found[0] == found[2] != found[1]
+        scored = fitted(settings[1], dealt.where(~held_out)).predict(dealt.where(held_out))
+        errors.append(metrics.error_measures(scored).first().mse)
+    searched = folds.search_forests([*settings, ForestSettings(4, "all", 50, depth=3)])
+    found = dict(rows_of(searched.select("candidate", "mse")))
+    assert found[1] == pytest.approx(np.mean(errors)) and found[0] == pytest.approx(found[2])
+    assert len({round(mse, 6) for mse in found.values()}) == 4
 
 
 def test_the_default_searches_try_every_setting_with_the_production_seed_and_depth():
-    forests = [regressors.random_forest(**setting) for setting in tuning.settings_of(FOREST_GRID)]
-    tried = [
-        (forest.getNumTrees(), forest.getFeatureSubsetStrategy(), forest.getSubsamplingRate())
-        for forest in forests
-    ]
-    assert tried == list(product((100, 200), ("all", "sqrt"), (0.1, 0.25, 0.5, 1.0)))
-    assert {forest.getSeed() for forest in forests} == {23}
+    forests = [ForestSettings(**setting) for setting in tuning.settings_of(FOREST_GRID)]
+    tried = [(forest.n_trees, forest.max_features, forest.sample_percent) for forest in forests]
+    assert tried == list(product((100, 200), ("all", "sqrt"), (10, 25, 50, 100)))
+    assert {forest.seed for forest in forests} == {23}
     depths = {signature(job).parameters["depth"].default for job in DEEP_JOBS}
-    assert depths == {regressors.random_forest().getMaxDepth()}
+    assert depths == {ForestSettings().depth}
     penalties = (0.1, 0.5, 1.0)
     expected = product((10, 100), penalties, penalties, (25, 50, 100), ("half", "mean"))
     tried = [tuple(setting.values()) for setting in tuning.settings_of(BOOSTED_GRID)]
