@@ -73,3 +73,13 @@ def degree_distance(lat1: Value, lon1: Value, lat2: Value, lon2: Value, m: Modul
     """The Euclidean distance between two positions, in degrees."""
     rise, run = lat2 - lat1, lon2 - lon1
     return m.sqrt(rise * rise + run * run)
+
+
+def z_order(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
+    """A position's place on a Z-shaped curve over the globe, in steps of a few metres; else null."""
+
+    def spread(degrees: ColumnOrName) -> Column:
+        # Read in base 4, the digits of a binary number move to every other bit.
+        return F.conv(F.bin(F.floor((column(degrees) + 180) * 2**15)), 4, 10).cast("bigint")
+
+    return F.when(has_position(lat, lon), 2 * spread(lat) + spread(lon))

@@ -20,6 +20,7 @@ from sensorgrid.plans.ingest.monitors import monitor_steps
 from sensorgrid.plans.ingest.weather import read_wind
 from sensorgrid.runtime import in_parallel, materialize
 from sensorgrid.scope import CORE_BOX, STUDY_REGION, Box, Dates, Region
+from sensorgrid.sources.file_spans import FileSpans
 from sensorgrid.sources.store import PeriodTable, Store
 from sensorgrid.sources.tables import raw_table
 
@@ -30,6 +31,11 @@ ARCHIVE_MEASURES = ("um1_0", LABEL, "um10_0", "pm2_5_atm", "rssi", "temperature"
 _WIND_STEP_MINUTES = 5
 
 
+def archive_spans(data_dir: str, store: Store, zone: str) -> FileSpans:
+    """The dates that each file of the archive holds, as kept in a store."""
+    return FileSpans.of(data_dir, store, "sensor_readings", "created_at", zone)
+
+
 def usable_deliveries(archive: DataFrame, region: Region) -> DataFrame:
     """The region's unflagged outdoor rows with their slot `ts`, repeats included."""
     usable = archive.where(
@@ -157,14 +163,18 @@ def query_readings(
 
     Only the periods asked for are looked at, and only those with new deliveries are written.
     """
+    store = Store(spark, out_dir)
     periods = dates.whole_months() if period == "local_month" else dates
+    if store.lasting:
+        archive = archive_spans(data_dir, store, region.zone).read(periods)
+    else:
+        archive = raw_table(spark, data_dir, "sensor_readings")
     dated = (
-        raw_table(spark, data_dir, "sensor_readings")
-        .where(periods.hold_instant("created_at", region.zone))
+        archive.where(periods.hold_instant("created_at", region.zone))
         .withColumn("local_date", local_date("created_at", region.zone))
         .withColumn("local_month", month_of("local_date"))
     )
-    table = Store(spark, out_dir).table(f"archive_by_{period}", period)
+    table = store.table(f"archive_by_{period}", period, by_place=True)
     _store_changed_periods(table, dated, dates)
     stored = table.read_dates(dated.schema, dates)
     found = outdoor_slice(stored, "created_at", box, dates, hours, region.zone)

@@ -1,6 +1,6 @@
 """The fact table of the live days: feed readings with their sensor, place, wind and PM2.5."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -57,12 +57,12 @@ _read_stations = partial(Stations.read, wind_values=WIND_FIELDS, monitor_values=
 
 def daily_table(store: Store) -> PeriodTable:
     """The table that the daily job and the backfill write."""
-    return store.table("facts", "local_date")
+    return store.table("facts", "local_date", by_place=True)
 
 
 def monthly_table(store: Store) -> PeriodTable:
-    """The table of the curated facts."""
-    return store.table("monthly_facts", "local_month")
+    """The table of the curated facts. Its months are divided, so that a date can be replaced."""
+    return store.table("monthly_facts", "local_month", "local_date", by_place=True)
 
 
 def _sensor_days(records: DataFrame) -> DataFrame:
@@ -199,6 +199,14 @@ def curate(facts: DataFrame, zone: str, *, keep_high_readings: bool = False) ->
     )
 
 
+def replace_facts(
+    store: Store, facts: DataFrame, days: Sequence[date], zone: str
+) -> tuple[DataFrame, DataFrame]:
+    """Make `facts` all that some days hold in the daily and the monthly table; return both."""
+    daily = daily_table(store).replace_days(facts, days)
+    return daily, monthly_table(store).replace_days(curate(daily, zone), days)
+
+
 def enrich_readings(
     spark: SparkSession, data_dir: str, *, dates: Dates = ALL_DATES, region: Region = STUDY_REGION
 ) -> DataFrame:

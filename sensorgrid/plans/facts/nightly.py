@@ -17,10 +17,8 @@ from sensorgrid.plans.facts.live import (
     MONITOR_FIELDS,
     WIND_FIELDS,
     Registry,
-    curate,
-    daily_table,
     fuse,
-    monthly_table,
+    replace_facts,
     stored_daily_facts,
     stored_monthly_facts,
 )
@@ -57,8 +55,8 @@ def run_daily_ingest(
     """The whole nightly load: registry, address book, readings, stations, daily and monthly facts.
 
     Each stage replaces only the dates of the run, or appends only what is new, so a stopped run can
-    be started again. Returns the daily facts with the `local_month` that holds each, which is null
-    where curation dropped it.
+    be started again; `load_night` also finds those dates. Returns the daily facts with the
+    `local_month` that holds each, which is null where curation dropped it.
     """
     store = Store(spark, out_dir)
 
@@ -81,10 +79,9 @@ def run_daily_ingest(
         return Network.of(stored, "site", MONITOR_FIELDS, KILOMETRES, per_day=True)
 
     listed, measured, *networks = in_parallel(spark, registry, readings, wind, monitors)
-    facts = daily_table(store).replace(fuse(measured, listed, Stations(*networks)))
-    monthly = monthly_table(store)
-    monthly.append_new(curate(facts, region.zone), FACT_KEY)
-    held = monthly.read_dates(MONTHLY_FACT_SCHEMA, dates).where(dates.hold())
+    polled = [day for (day,) in listed.sensors.rows.select("local_date").distinct().collect()]
+    fused = fuse(measured, listed, Stations(*networks))
+    facts, held = replace_facts(store, fused, polled, region.zone)
     return facts.join(held.select(*FACT_KEY, "local_month"), list(FACT_KEY), "left").select(
         *(*FACT_KEY, "local_date", "lat", "lon", "um2_5", "wind_speed", "monitor_pm25"),
         *("city", "county", "zipcode", "local_month"),

@@ -21,7 +21,7 @@ from sensorgrid.operators.neighborhood import (
     neighbor_means,
 )
 from sensorgrid.operators.temporal import date_span
-from sensorgrid.plans.facts.archive import LABEL, usable_readings
+from sensorgrid.plans.facts.archive import LABEL, archive_spans, usable_readings
 from sensorgrid.plans.facts.stations import Stations
 from sensorgrid.plans.features.space_time import scoring_readings
 from sensorgrid.plans.features.training import BASE_FEATURES, CONDITIONS, FEATURES
@@ -33,6 +33,7 @@ from sensorgrid.plans.geography.proximity import (
 from sensorgrid.plans.geography.terrain import CENTRE, land_cells
 from sensorgrid.runtime import in_parallel, materialize
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
+from sensorgrid.sources.store import Store
 from sensorgrid.sources.tables import raw_table
 
 CLIMATE = ("humidity", "temperature")
@@ -104,9 +105,24 @@ class ScoringHours:
 
 
 def latest_archive_hours(
-    spark: SparkSession, data_dir: str, region: Region, n_hours: int, dates: Dates = ALL_DATES
+    spark: SparkSession,
+    data_dir: str,
+    region: Region,
+    n_hours: int,
+    dates: Dates = ALL_DATES,
+    store: Store | None = None,
 ) -> ScoringHours:
-    """The archive's scoring hours on some dates that are less than `n_hours` before the newest."""
+    """The archive's scoring hours on some dates that are less than `n_hours` before the newest.
+
+    A lasting store knows the dates of each file, so that no older one is opened.
+    """
+    if store and store.lasting:
+        spans = archive_spans(data_dir, store, region.zone)
+
+        def source(some_dates: Dates) -> DataFrame:
+            return ScoringHours.of_archive(spans.read(some_dates), region).source(some_dates)
+
+        return ScoringHours(source, region.zone).latest(n_hours, spans.dates(dates))
     archive = raw_table(spark, data_dir, "sensor_readings")
     dated = archive.where(dates.hold_instant("created_at", region.zone))
     span = date_span(dated, F.col("created_at"), region.zone)

@@ -8,7 +8,8 @@ from sensorgrid.operators.nearest import Neighbors
 from sensorgrid.plans.ingest.registry import latest_records, registry_records
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
 from sensorgrid.sources.store import Store
-from sensorgrid.sources.tables import raw_table
+from sensorgrid.sources.tables import raw_stream, raw_table
+from sensorgrid.streaming.batches import for_each_batch
 
 POSITION = ("lat", "lon")
 PLACE = ("country", "state", "county", "city", "zipcode")
@@ -43,7 +44,8 @@ def _rounded(df: DataFrame) -> DataFrame:
 
 def with_stored_address(rows: DataFrame, store: Store) -> DataFrame:
     """Add the place that the store's book has for each row's rounded position, or nulls."""
-    book = store.table(_BOOK).read(_BOOK_SCHEMA)
+    in_use = _rounded(rows.select(*POSITION)).distinct()
+    book = lookup(store.table(_BOOK).read(_BOOK_SCHEMA), in_use, POSITION, "left_semi")
     keys = {axis: f"_book_{axis}" for axis in POSITION}
     keyed = rows.withColumns({key: F.round(axis, _DECIMALS) for axis, key in keys.items()})
     found = lookup(keyed, book.withColumnsRenamed(keys), list(keys.values()))
@@ -51,10 +53,20 @@ def with_stored_address(rows: DataFrame, store: Store) -> DataFrame:
 
 
 def extend_book(data_dir: str, store: Store, registry: DataFrame) -> DataFrame:
-    """Append the given addresses and a registry's unseen positions to the book, and return it."""
+    """Append the given addresses and a registry's unseen positions to the book, and return it.
+
+    A lasting store reads each file of addresses only once.
+    """
     book = store.table(_BOOK)
-    given = address_book(_rounded(raw_table(store.spark, data_dir, "addresses")))
-    book.append_new(given.withColumn("is_new", F.lit(False)), POSITION)
+
+    def add_given(addresses: DataFrame, _: int = 0) -> None:
+        given = address_book(_rounded(addresses))
+        book.append_new(given.withColumn("is_new", F.lit(False)), POSITION)
+
+    if store.lasting:
+        for_each_batch(raw_stream(store.spark, data_dir, "addresses"), add_given, book, None)
+    else:
+        add_given(raw_table(store.spark, data_dir, "addresses"))
 
     in_use = _rounded(registry.select(*POSITION).distinct())
     unseen = new_keys(in_use, book.read(_BOOK_SCHEMA), POSITION)

@@ -19,13 +19,38 @@ INTERPOLATED = ("monitor_pm25", "raw_concentration", "aqi")
 SITE_DETAILS = ("unit", "agency_name", "full_aqs_code", "intl_aqs_code")
 
 
+def particle_deliveries(records: DataFrame, zone: str) -> DataFrame:
+    """The PM2.5 deliveries, once for each `local_date` that they bear on; works on streams too.
+
+    The next midnight serves as a day's last anchor, so days can be built one at a time.
+    """
+    deliveries = monitor_deliveries(records.where(F.col("pollutant") == FINE_PARTICLES), zone)
+    days = F.array(local_date("ts", zone), local_date(add_minutes("ts", -1), zone))
+    return deliveries.withColumn("local_date", F.explode(F.array_distinct(days)))
+
+
+def interpolated_steps(
+    deliveries: DataFrame, sites: DataFrame, zone: str, max_gap: timedelta | None = None
+) -> DataFrame:
+    """The first of the `particle_deliveries` of each hour in ten-minute steps, at their `sites`."""
+    spans = (
+        first_per_key(deliveries, [*HOUR_KEY, "local_date"], "record_id")
+        .drop("lat", "lon")
+        .join(sites.select("site", "lat", "lon"), "site")
+        .withColumnRenamed("concentration", "monitor_pm25")
+    )
+    steps = upsample_hours(spans, ["site", "local_date"], INTERPOLATED, max_gap=max_gap)
+    return steps.where(local_date("ts", zone) == F.col("local_date")).select(
+        "site", "ts", "local_date", "lat", "lon", *INTERPOLATED, "category", "added", *SITE_DETAILS
+    )
+
+
 def monitor_steps(
     records: DataFrame, zone: str, dates: Dates = ALL_DATES, max_gap: timedelta | None = None
 ) -> DataFrame:
     """Each site's PM2.5 per ten minutes, interpolated within each local day.
 
-    The next midnight serves as a day's last anchor, so days can be rebuilt one at a time with the
-    same result. A site stands where its first record puts it.
+    A site stands where its first record puts it.
     """
     records = records.where(F.col("pollutant") == FINE_PARTICLES)
     sites = first_per_key(monitor_deliveries(records, zone), ["site"], "record_id")
@@ -34,19 +59,8 @@ def monitor_steps(
         records = records.where(F.col("utc") >= start)
     if end:
         records = records.where(F.col("utc") < end + timedelta(hours=1))
-    days = F.array(local_date("ts", zone), local_date(add_minutes("ts", -1), zone))
-    spans = (
-        monitor_hours(records, zone)
-        .drop("lat", "lon")
-        .join(sites.select("site", "lat", "lon"), "site")
-        .withColumn("local_date", F.explode(F.array_distinct(days)))
-        .where(dates.hold())
-        .withColumnRenamed("concentration", "monitor_pm25")
-    )
-    steps = upsample_hours(spans, ["site", "local_date"], INTERPOLATED, max_gap=max_gap)
-    return steps.where(local_date("ts", zone) == F.col("local_date")).select(
-        "site", "ts", "local_date", "lat", "lon", *INTERPOLATED, "category", "added", *SITE_DETAILS
-    )
+    deliveries = particle_deliveries(records, zone).where(dates.hold())
+    return interpolated_steps(deliveries, sites, zone, max_gap)
 
 
 def ingest_monitors(

@@ -16,6 +16,7 @@ from sensorgrid.sources.tables import raw_stream, raw_table
 from sensorgrid.sources.weather import parse_catalog, parse_reports
 from sensorgrid.streaming.batches import ParsedOnce
 
+DAILY_WIND = "wind"
 WIND = (
     "report_modifier",
     "wind_data",
@@ -60,15 +61,22 @@ def wind_table(reports: DataFrame, station_lines: DataFrame, region: Region) ->
     )
 
 
+def landed_reports(data_dir: str, store: Store, zone: str) -> ParsedOnce:
+    """The `dated_reports` of all lines that have landed so far, by their own dates."""
+    return ParsedOnce(
+        raw_stream(store.spark, data_dir, "weather_lines"),
+        partial(dated_reports, zone=zone),
+        store.table("wind_reports", "local_date"),
+    )
+
+
 def _read_reports(
     spark: SparkSession, data_dir: str, zone: str, dates: Dates, store: Store | None, fmt: str
 ) -> DataFrame:
     """The `dated_reports` of some dates. A lasting store spares parsing the others again."""
-    parse = partial(dated_reports, zone=zone)
     if store and store.lasting and dates != ALL_DATES and fmt == "parquet":
-        lines = raw_stream(spark, data_dir, "weather_lines")
-        return ParsedOnce(lines, parse, store.table("wind_reports", "local_date")).on(dates)
-    return parse(raw_table(spark, data_dir, "weather_lines", fmt)).where(dates.hold())
+        return landed_reports(data_dir, store, zone).on(dates)
+    return dated_reports(raw_table(spark, data_dir, "weather_lines", fmt), zone).where(dates.hold())
 
 
 def read_wind(
@@ -89,7 +97,7 @@ def store_wind(store: Store, wind: DataFrame) -> DataFrame:
     In summer a month's file ends an hour into the next local date, so a date can hold rows of files
     that are not being loaded, and those stay. Returns all stored rows of the dates touched.
     """
-    table = store.table("wind", "local_date")
+    table = store.table(DAILY_WIND, "local_date")
     if table.dates():
         wind = materialize(wind)
         stored = table.read(wind.schema, wind.select("local_date").distinct().collect())

@@ -1,16 +1,20 @@
 """Learning from the network's own fused facts instead of the archive."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.wind import wind_vector
-from sensorgrid.models.regressors import FOREST_BINS, FOREST_DEPTH
+from sensorgrid.models.trees.growth import FOREST_BINS, FOREST_DEPTH
 from sensorgrid.operators.grid import with_cell
 from sensorgrid.operators.neighborhood import CELL
+from sensorgrid.operators.rasters import Rasters
 from sensorgrid.operators.shaping import within_bounds
 from sensorgrid.operators.temporal import month_spine
 from sensorgrid.plans.facts.archive import LABEL
-from sensorgrid.plans.facts.live import FACT_KEY, monthly_table, stored_monthly_facts
+from sensorgrid.plans.facts.live import FACT_KEY, daily_table, monthly_table, stored_monthly_facts
 from sensorgrid.plans.features.training import (
     CONDITIONS,
     FEATURES,
@@ -25,13 +29,15 @@ from sensorgrid.runtime import in_parallel, no_rows, report, small_table
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
 from sensorgrid.sources.store import Store
 
+_PERIOD = ("local_month", "local_date")
+
 
 def plausible_facts(facts: DataFrame, region: Region) -> DataFrame:
     """The curated facts that are fit to learn from, with their month, cell and wind vector."""
     month = {"month_start": F.trunc("local_date", "month"), "month_end": F.last_day("local_date")}
     plausible = with_cell(facts.where(within_bounds(PLAUSIBLE)), region.grid)
     return plausible.withColumns(month | wind_vector()).select(
-        *FACT_KEY, "local_month", *month, "lat", "lon", *CELL, LABEL, *CONDITIONS
+        *FACT_KEY, *_PERIOD, *month, "lat", "lon", *CELL, LABEL, *CONDITIONS
     )
 
 
@@ -42,22 +48,34 @@ def _months_without_facts(store: Store, months: Dates) -> list[str]:
     return [f"{start} to {end}" for start, end in spine if start not in stored]
 
 
-def _extend_training_table(data_dir: str, store: Store, region: Region, dates: Dates) -> DataFrame:
-    months, counts = dates.whole_months(), Observation()
+def replace_extract(
+    store: Store, facts: DataFrame, days: Sequence[date], region: Region
+) -> DataFrame:
+    """Make the plausible ones of some curated facts all that their days hold in the extract."""
+    return store.table("facts_extract", *_PERIOD).replace_days(plausible_facts(facts, region), days)
 
-    def store_extracts() -> DataFrame:
-        rows = plausible_facts(stored_monthly_facts(data_dir, store, region, months), region)
-        counted = rows.observe(counts, F.count("*").alias("rows"))
-        return store.table("facts_extract", "local_month").replace(counted)
 
-    extract, terrain = in_parallel(
-        store.spark, store_extracts, lambda: read_terrain(store.spark, data_dir)
-    )
-    report("facts extract", **counts.get, skipped=_months_without_facts(store, months))
+def replace_training_rows(
+    store: Store, extract: DataFrame, days: Sequence[date], terrain: Rasters
+) -> DataFrame:
+    """Make a stored extract, with its features, all that its days hold in the training table."""
     rows = with_features(extract, terrain).select(
-        *FACT_KEY, "month_start", "month_end", *CELL, LABEL, *FEATURES, "local_month"
+        *FACT_KEY, "month_start", "month_end", *CELL, LABEL, *FEATURES, *_PERIOD
+    )
+    return store.table("facts_training_table", *_PERIOD).replace_days(rows, days)
+
+
+def _extend_training_table(data_dir: str, store: Store, region: Region, dates: Dates) -> DataFrame:
+    months = dates.whole_months()
+    facts, terrain = in_parallel(
+        store.spark,
+        lambda: stored_monthly_facts(data_dir, store, region, months),
+        lambda: read_terrain(store.spark, data_dir),
     )
-    return store.table("facts_training_table", "local_month").replace(rows).drop("local_month")
+    days = [day for day in daily_table(store).dates() if day in months]
+    extract = replace_extract(store, facts, days, region)
+    report("facts extract", rows=extract.count(), skipped=_months_without_facts(store, months))
+    return replace_training_rows(store, extract, days, terrain).drop(*_PERIOD)
 
 
 def facts_training_table(

@@ -45,7 +45,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 def feed_entries(parsed: DataFrame, zone: str) -> DataFrame:
     """One row per entry with a valid time: its minute `ts`, raw `fields` and order of `arrival`."""
     entries = parsed.where(F.col("channel").isin(*CHANNEL_MEASURES)).select(
-        "sensor_id", "channel", "fetch_id", F.posexplode("entries").alias("place", "entry")
+        *("sensor_id", "channel", "fetch_id", local_date("fetched_at", zone).alias("fetched_on")),
+        F.posexplode("entries").alias("place", "entry"),
     )
     timed = evaluate_once(entries, created_at=parse_time("entry.created_at", "iso"))
     return timed.where(F.col("created_at").isNotNull()).select(
@@ -53,6 +54,7 @@ def feed_entries(parsed: DataFrame, zone: str) -> DataFrame:
         floor_time("created_at", 1).alias("ts"),
         local_date("created_at", zone).alias("local_date"),
         "channel",
+        "fetched_on",
         F.struct("fetch_id", "place").alias("arrival"),
         F.struct(*[f"entry.{field}" for field in _FIELDS]).alias("fields"),
     )

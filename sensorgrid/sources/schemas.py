@@ -37,6 +37,9 @@ RAW_SCHEMAS = {
         pixel_h double, row_off int, col_off int, height int, width int, pixels array<int>""",
 }
 
+# The column by which unpacked polls lie in folders.
+POLL_DATE = "poll_date"
+
 FACT_SCHEMA = """
     sensor_id bigint, ts timestamp, local_date date,
     um0_3 double, um0_5 double, um1_0 double, um2_5 double, um5_0 double, um10_0 double,

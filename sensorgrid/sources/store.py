@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorgrid.functions.geo import z_order
 from sensorgrid.runtime import fresh_folder, materialize, no_rows
 from sensorgrid.scope import Dates
 from sensorgrid.sources import files
@@ -32,11 +33,16 @@ _COMPLETE = "_PUBLISHED"
 
 @dataclass(frozen=True)
 class PeriodTable:
-    """A compressed Parquet table with one folder per period, such as a local date or month."""
+    """A compressed Parquet table with one folder per period, such as a local date or month.
+
+    A table that is `by_place` keeps the rows of each file along a space-filling curve. Its row
+    groups and pages then cover small areas, and a read of a box skips most by their statistics.
+    """
 
     spark: SparkSession
     path: str
     by: tuple[str, ...]
+    by_place: bool = False
 
     def read(self, schema: StructType | str, periods: Iterable[Period] = ((),)) -> DataFrame:
         """The stored rows, or only those of some periods, whose folders alone are then listed."""
@@ -59,16 +65,41 @@ class PeriodTable:
         stored = self._periods_by_start().items()
         return self.read(schema, [period for start, period in stored if start in starts])
 
-    def overwrite(self, df: DataFrame) -> list[Period]:
-        """Replace the periods in which `df` has rows, leave the others, and say which they were."""
+    def read_days(self, schema: StructType | str, days: Iterable[date]) -> DataFrame:
+        """Some days of a table by date, or by month and date."""
+        return self.read(schema, map(self._period_of, days))
+
+    def names_under(self, period: Period) -> list[str]:
+        """The stored values of the next period column within a period, from folder names alone."""
+        names = files.names_in(self.spark, self._folder(period))
+        return [name.partition("=")[2] for name in names if "=" in name]
+
+    def overwrite(self, df: DataFrame, owned: Iterable[Period] = ()) -> list[Period]:
+        """Replace the periods in which `df` has rows, and say which they were.
+
+        `df` is also all that the `owned` periods hold from now on, so one in which it has no rows
+        becomes an empty table. Other periods are left as they are.
+        """
         watched, periods = self._watched(df)
         self._write(watched, "overwrite")
-        return periods()
+        written = periods()
+        for folder in set(map(self._folder, owned)) - set(map(self._folder, written)):
+            if files.exists(self.spark, folder):
+                no_rows(self.spark, df.drop(*self.by).schema).write.parquet(folder, "overwrite")
+        return written
 
     def replace(self, df: DataFrame) -> DataFrame:
         """`overwrite` the periods of `df` and return its rows as they are now stored."""
         return self.read(df.schema, self.overwrite(df))
 
+    def replace_days(self, df: DataFrame, days: Iterable[date]) -> DataFrame:
+        """`replace`, and empty those of some days in which `df` has no rows."""
+        return self.read(df.schema, self.overwrite(df, map(self._period_of, days)))
+
+    def append(self, df: DataFrame) -> None:
+        """Add rows in new files, whatever is stored."""
+        self._write(df, "append")
+
     def append_new(self, df: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, creating the table if it is absent.
 
@@ -80,7 +111,10 @@ class PeriodTable:
             df = materialize(watched)
             stored = self.read(df.schema, periods()).select(*keys)
             df = df.join(stored, [df[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
-        self._write(df, "append")
+        self.append(df)
+
+    def _period_of(self, day: date) -> Period:
+        return (f"{day:%Y%m}", day) if self.by[0] == "local_month" else (day,)
 
     def _periods_by_start(self) -> dict[date, Period]:
         pattern = re.compile(rf"{self.by[0]}=((\d{{4}})-?(\d\d)(?:-(\d\d))?)")
@@ -102,6 +136,9 @@ class PeriodTable:
     def _write(self, df: DataFrame, mode: str) -> None:
         if self.spark.conf.get(REGROUP_SETTING, "false") == "true":
             df = df.hint("rebalance", *self.by)
+        if self.by_place:
+            df = df.withColumn("_place", z_order()).sortWithinPartitions(*self.by, "_place")
+            df = df.drop("_place")
         options = files.parquet_options(df.schema) | {
             "partitionOverwriteMode": "dynamic",
             # All jobs stage their files as attempt 0 by default, so an append would also commit
@@ -130,9 +167,9 @@ class Store:
         """The folder of a table or product."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, *by: str) -> PeriodTable:
+    def table(self, name: str, *by: str, by_place: bool = False) -> PeriodTable:
         """The table of that name, stored by the given period columns."""
-        return PeriodTable(self.spark, self.path(name), by)
+        return PeriodTable(self.spark, self.path(name), by, by_place)
 
     def publish(self, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
         """Publish a table as the new version of a product and return it as read from there."""

@@ -6,7 +6,11 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from sensorgrid.operators.ranking import running_total
 from sensorgrid.sources.files import parquet_options
-from sensorgrid.sources.schemas import RAW_SCHEMAS
+from sensorgrid.sources.schemas import POLL_DATE, RAW_SCHEMAS
+
+# By default a stream would skip a file that lands with a time stamp a week behind the newest.
+EVERY_FILE = {"maxFileAge": "36500d"}
+BATCH_BYTES = 2**36
 
 _COSTLY_TO_PARSE = ("feed_payloads", "weather_lines", "monitor_records")
 
@@ -65,7 +69,7 @@ def raw_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet
     path = f"{data_dir}/{name}.{fmt}"
     if fmt == "txt":
         return read_lines(spark, path).select(*StructType.fromDDL(RAW_SCHEMAS[name]).names)
-    table = read_table(spark, path, RAW_SCHEMAS[name], fmt)
+    table = read_table(spark, path, RAW_SCHEMAS[name], fmt).drop(POLL_DATE)
     return over_all_cores(table) if name in _COSTLY_TO_PARSE else table
 
 
@@ -81,12 +85,15 @@ def over_all_cores(scanned: DataFrame) -> DataFrame:
 
 
 def raw_stream(
-    spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", batch_bytes: int = 2**36
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    fmt: str = "parquet",
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """A raw table as a stream of its landed files, in batches of about `batch_bytes` at most."""
     reader = spark.readStream.format(fmt).options(**_READ_OPTIONS[fmt]).schema(RAW_SCHEMAS[name])
-    # By default Spark would skip a file that lands with a time stamp a week behind the newest.
-    reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    reader = reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True, **EVERY_FILE)
     # A stream needs a folder or a pattern; the pattern also matches a table that is one file.
     return reader.load(f"{data_dir}/{name}[.]{fmt}")
 

@@ -37,6 +37,7 @@ def for_each_batch(
     update: Callable[[DataFrame, int], None],
     table: PeriodTable,
     every: str | None,
+    mode: str = "append",
 ) -> None:
     """Have each numbered batch `update` a table, beside which the stream's progress is saved."""
 
@@ -44,7 +45,7 @@ def for_each_batch(
         with scratch_scope():
             update(batch, batch_id)
 
-    _run(stream.writeStream.foreachBatch(handle), table, every)
+    _run(stream.writeStream.outputMode(mode).foreachBatch(handle), table, every)
 
 
 class BatchLog:
@@ -84,6 +85,15 @@ class ParsedOnce(BatchLog):
         """All that has been delivered for some dates."""
         return self._entries.read_dates(self._schema, dates)
 
+    def of_days(self, days: Iterable[date]) -> DataFrame:
+        """All that has been delivered for single days."""
+        return self._entries.read_days(self._schema, days)
+
+    def except_batches(self, known: Iterable[int | str]) -> DataFrame:
+        """The rows of all other batches, with their `batch_id`. No known batch is opened."""
+        rows = self._entries.read(StructType(list(self._schema)).add("batch_id", "integer"))
+        return rows.where(~F.col("batch_id").isin(list(map(int, known))))
+
 
 def keep_current(
     stream: DataFrame,

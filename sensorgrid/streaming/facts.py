@@ -95,7 +95,7 @@ class _LiveFacts:
 
         readings = materialize(merge_channels(BatchLog(self.table).read(entry_schema, hours)))
         facts = fuse(readings, registry, stations)
-        self.table.overwrite(facts.withColumn("local_hour", local_hour("ts", zone)))
+        self.table.overwrite(facts.withColumn("local_hour", local_hour("ts", zone)), hours)
         unlisted = registry.sensors.attach(readings, ["sensor_id", "local_date"], "left_anti")
         report("live facts", first=dates.first, last=dates.last, awaiting_polls=unlisted.count())
         # Noted last, so that a batch which is replayed after a stop rebuilds the same hours.

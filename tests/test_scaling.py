@@ -3,6 +3,9 @@
 import re
 from datetime import date
 
+import pyarrow.compute as pc
+import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from sensorgrid.plans.ingest.weather import read_wind
 from sensorgrid.runtime import BROADCAST_SETTING
 from sensorgrid.sources.store import Store
 from sensorgrid.sources.tables import raw_table
-from tests.support import configured, plan_of
+from tests.support import configured, land, plan_of, utc
 
 
 @pytest.fixture(autouse=True)
@@ -73,6 +76,35 @@ def test_the_newest_hours_are_found_without_reading_all_dates(spark):
     assert min(dates.first for dates in asked) > date(1972, 5, 1)
 
 
+def test_the_newest_hours_are_found_without_opening_older_files(spark, tiny_dir, tmp_path):
+    data, store = tmp_path / "raw + data", Store(spark, tmp_path / "out")
+    archive = pq.read_table(f"{tiny_dir}/sensor_readings.parquet")
+    is_old = pc.field("created_at") < utc("2019-11-01")
+    land(data, "sensor_readings", archive.filter(is_old))
+    earlier = latest_archive_hours(spark, str(data), STUDY_REGION, 1, store=store)
+    # Damage made up for the test: any read of the older file would fail.
+    next(data.glob("*/*.parquet")).write_bytes(b"unreadable")
+    land(data, "sensor_readings", archive.filter(~is_old))
+    hours = latest_archive_hours(spark, str(data), STUDY_REGION, 1, store=store)
+    expected = latest_archive_hours(spark, tiny_dir, STUDY_REGION, 1)
+    assert earlier.seconds < hours.seconds == expected.seconds
+    assert hours.readings().count() == expected.readings().count()
+
+
+def test_a_small_box_skips_most_row_groups_of_a_table_by_place(spark, tmp_path):
+    rows = spark.range(0, 100_000, 1, 2).selectExpr("1 AS day", "rand(1) AS lat", "rand(7) AS lon")
+    box = (pc.field("lat") > 0.3) & (pc.field("lat") < 0.35) & (pc.field("lon") < 0.05)
+    shares = []
+    for by_place in (False, True):
+        table = Store(spark, tmp_path).table(str(by_place), "day", by_place=by_place)
+        with configured(spark, {"parquet.block.size": "16384"}):
+            table.overwrite(rows)
+        files = list(ds.dataset(table.path).get_fragments())
+        needed = sum(len(file.split_by_row_group(box)) for file in files)
+        shares.append(needed / sum(file.num_row_groups for file in files))
+    assert shares[0] > 0.9 and 0 < shares[1] < 0.15
+
+
 def test_the_best_sites_need_no_python_and_a_wide_view_meets_few_cells(spark, tiny_dir):
     assert not re.search("Python|Arrow", plan_of(jobs.top_sites(spark, tiny_dir)))
     cells = spark.range(250_000).selectExpr("int(id div 500) AS x", "int(id % 500) AS y")

@@ -12,7 +12,14 @@ from pyspark.errors import PySparkException
 from sensorgrid import Dates, jobs
 from sensorgrid.plans.facts.live import FACT_COLUMNS
 from sensorgrid.plans.siting.summary import merge_history
-from sensorgrid.runtime import in_parallel, materialize, scratch_scope, shared_folder, small_table
+from sensorgrid.runtime import (
+    Relay,
+    in_parallel,
+    materialize,
+    scratch_scope,
+    shared_folder,
+    small_table,
+)
 from sensorgrid.sources.store import REGROUP_SETTING, Store, read_latest
 from tests.support import (
     assert_same_table,
@@ -43,6 +50,22 @@ def test_replacing_touches_only_the_periods_given(spark, store):
     assert table.dates() == [MON, TUE]
 
 
+def test_an_owned_day_without_rows_is_emptied(spark, store):
+    table = store.table("t", "day")
+    table.replace(small_table(spark, [(MON, "a", 1), (TUE, "a", 2)], SCHEMA))
+    assert table.replace_days(small_table(spark, [], SCHEMA), [TUE, WED]).count() == 0
+    assert rows_of(table.read(SCHEMA)) == [(MON, "a", 1)] and WED not in table.dates()
+
+
+def test_a_relay_keeps_only_its_last_table(spark):
+    with Relay() as relay:
+        first = relay.store(spark.range(3))
+        last = relay.store(first.union(first))
+        paths = [Path(urlparse(table.inputFiles()[0]).path) for table in (first, last)]
+        assert [path.exists() for path in paths] == [False, True] and last.count() == 6
+    assert not paths[1].exists()
+
+
 def test_appending_keeps_stored_rows_and_takes_null_keys_as_equal(spark, store):
     table = store.table("t", "day")
     assert rows_of(table.read(SCHEMA)) == []
@@ -137,6 +160,8 @@ def test_daily_merges_leave_no_expired_hour_in_any_file(spark, store):
     assert len({file.parent for file in after - before}) == 2
     merge_history(store, day(9))
     assert files_in(store.root) == after
+    assert merge_history(store, day(13)).count() == 96
+    assert spark.read.parquet(*map(str, files_in(store.root))).count() == 96
 
 
 @pytest.mark.parametrize("months", [("10", "11", "10"), ("11", "10", "11")])
@@ -167,15 +192,16 @@ def test_a_read_writes_only_the_days_asked_for_that_have_changed(spark, tiny_dir
 
     archive = pq.read_table(Path(tiny_dir) / "sensor_readings.parquet")
     land(tmp_path, "sensor_readings", archive)
-    first, written = read().toArrow(), files_in(store.root)
+    table = store.path("archive_by_local_date")
+    first, written = read().toArrow(), files_in(table)
     assert {file.parent.name[-5:] for file in written} == {"11-01", "11-02"}
     opened = {Path(urlparse(file).path) for file in read().inputFiles()}
-    assert opened == files_in(store.root) == written
+    assert opened == files_in(table) == written
 
     again = archive.filter(pc.equal(archive["entry_id"], first["entry_id"][0]))
     land(tmp_path, "sensor_readings", again)
     assert read().count() == len(first) + len(again)
-    rewritten = {file.parent.name for file in files_in(store.root) - written}
+    rewritten = {file.parent.name for file in files_in(table) - written}
     assert rewritten == {f"local_date={first['local_date'][0]}"}
 
 
