@@ -138,14 +138,21 @@ def with_ring(
     return joined.select(*readings.columns, "lag_steps", *names).fillna(0.0, names)
 
 
-def spread_weighted(cells: DataFrame, value: str, radius: int, name: str) -> DataFrame:
+def spread_weighted(
+    cells: DataFrame, value: str, radius: int, name: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Each cell near a non-zero value, with the sum of those values over 1 + their distance."""
-    sources = cells.where(F.col(value) != 0).select(*CELL, value)
+    sources = cells.where(F.col(value) != 0).select(*by, *CELL, value)
     distance = F.sqrt(F.col("dx") * F.col("dx") + F.col("dy") * F.col("dy"))
-    return _gather(sources, radius, [], [F.sum(F.col(value) / (1 + distance)).alias(name)])
+    return _gather(sources, radius, by, [F.sum(F.col(value) / (1 + distance)).alias(name)])
+
 
+def convolve(
+    cells: DataFrame, value: str, radius: int, name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add to every cell the weighted sum of `spread_weighted`; absent cells contribute nothing.
 
-def convolve(cells: DataFrame, value: str, radius: int, name: str) -> DataFrame:
-    """Add to every cell the weighted sum of `spread_weighted`; absent cells contribute nothing."""
-    sums = spread_weighted(cells, value, radius, name)
-    return cells.join(sums, list(CELL), "left").fillna(0.0, [name])
+    Each value of the columns `by` is a grid of its own.
+    """
+    sums = spread_weighted(cells, value, radius, name, by)
+    return cells.join(sums, [*by, *CELL], "left").fillna(0.0, [name])

@@ -1,8 +1,10 @@
 """Choosing the best cells inside each of many map views, with or without a spacing rule."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorgrid.functions.geo import degree_distance
 from sensorgrid.operators.keyed import Dimension, lookup
+from sensorgrid.operators.ranking import running_total
+from sensorgrid.operators.spaced_rounds import BEST_FIRST, Surroundings, accept_in_rounds
 from sensorgrid.runtime import materialize, shuffle_partitions
 
 VIEW = ["sw_lat", "sw_lon", "ne_lat", "ne_lon", "q"]
 SITE = ["x", "y", "lat", "lon", "score"]
 
-# A spaced walk scans a broadcast list of cells, so beyond this many it pays to join on tiles.
-_MOST_BROADCAST_CELLS = 250_000
+# The most cells that one task ranks or walks.
+TASK_CELLS = 250_000
+
 _CELLS_PER_TILE = 256
 _PICKS_AT_ONCE = 250_000
 
@@ -39,26 +43,26 @@ class Spacing:
 
     def pick(self, lat: np.ndarray, lon: np.ndarray, q: int) -> np.ndarray:
         """Indices into ranked candidates, in the order in which they are accepted."""
+        return self.walk(lat, lon, q)[0]
+
+    def walk(self, lat: np.ndarray, lon: np.ndarray, q: int) -> np.ndarray:
+        """Two rows: what `pick` gives, and how often the spacing had been halved for each."""
         if len(lat) <= q or not self.degrees:
-            return np.arange(min(q, len(lat)))
-        spacing, picks = self.degrees, []
-        by_lat = np.argsort(lat)
-        lats = lat[by_lat]
+            return np.outer([1, 0], np.arange(min(q, len(lat))))
+        around, picks = Surroundings(lat, lon), []
         # The distance to the nearest pick, where that was within the spacing when it was made.
         room = np.full(len(lat), np.inf)
-        while True:
+        for halvings in count():
+            spacing = math.ldexp(self.degrees, -halvings)
             for best in np.flatnonzero(room >= spacing).tolist():
                 if room[best] < spacing:
                     continue
-                picks.append(best)
+                picks.append((best, halvings))
                 if len(picks) == q:
-                    return np.array(picks)
-                south = lats.searchsorted(lat[best] - spacing)
-                near = by_lat[south : lats.searchsorted(lat[best] + spacing, "right")]
-                away = degree_distance(lat[best], lon[best], lat[near], lon[near], np)
+                    return np.transpose(picks)
+                near, away = around.of(best, spacing)
                 room[near] = np.minimum(room[near], away)
                 room[best] = -1
-            spacing /= 2
 
 
 def best_first() -> list[Column]:
@@ -66,31 +70,34 @@ def best_first() -> list[Column]:
     return [F.desc("score"), F.asc("x"), F.asc("y")]
 
 
-def pick_sites(views: DataFrame, cells: DataFrame, spacing: Spacing) -> DataFrame:
+def pick_sites(
+    views: DataFrame, cells: DataFrame, spacing: Spacing, task_cells: int = TASK_CELLS
+) -> DataFrame:
     """For each row of `views`, up to `q` of the scored cells strictly inside its corners.
 
     Candidates are walked best first, and one is accepted unless it is closer than the spacing to
     an earlier pick. When they run out, the spacing is halved. Adds `n_candidates`, `pick` from 1,
-    and the cell's columns.
+    the cell's columns and the `spacing` then in force, which is null if all candidates are taken.
+    No task gets much more than `task_cells` of a view, which changes the plan and no row.
     """
     has_area = (F.col("sw_lat") < F.col("ne_lat")) & (F.col("sw_lon") < F.col("ne_lon"))
     asking = views.where(has_area & (F.col("q") > 0))
     scored = Dimension.of(cells.select(SITE))
-    if spacing.degrees and scored.is_small and scored.n_rows <= _MOST_BROADCAST_CELLS:
+    if spacing.degrees and scored.is_small and scored.n_rows <= task_cells:
         picks = _pick_from_list(asking, scored.rows, spacing)
     else:
-        answers = _pick_from_tiles(asking.select(VIEW).distinct(), scored, spacing)
+        answers = _pick_from_tiles(asking.select(VIEW).distinct(), scored, spacing, task_cells)
         picks = lookup(asking, answers, VIEW, "inner")
-    return picks.select(*views.columns, "n_candidates", "pick", *SITE)
+    in_force = F.when(F.col("n_candidates") > F.col("q"), spacing.degrees / F.pow(2, "halvings"))
+    return picks.select(*views.columns, "n_candidates", "pick", *SITE, in_force.alias("spacing"))
 
 
 def _pick_from_list(views: DataFrame, small: DataFrame, spacing: Spacing) -> DataFrame:
     """Answer views where they lie, from a broadcast ranking; a popular view meets no join."""
     spark = small.sparkSession
-    order = [("score", "descending"), ("x", "ascending"), ("y", "ascending")]
-    ranking = spark.sparkContext.broadcast(small.toArrow().sort_by(order))
-    numbers = StructType.fromDDL("n_candidates bigint, pick int")
-    schema = StructType([*views.schema, *numbers, *small.schema])
+    ranking = spark.sparkContext.broadcast(small.toArrow().sort_by(BEST_FIRST))
+    added = StructType.fromDDL("n_candidates bigint, pick int, halvings bigint")
+    schema = StructType([*views.schema, *added, *small.schema])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = [values.combine_chunks() for values in ranking.value.columns]
@@ -100,19 +107,20 @@ def _pick_from_list(views: DataFrame, small: DataFrame, spacing: Spacing) -> Dat
         def choose(south: float, west: float, north: float, east: float, q: int) -> tuple:
             inside = np.flatnonzero((lat > south) & (lat < north) & (lon > west) & (lon < east))
             best = inside[: q * spacing.rules_out]
-            return len(inside), best[spacing.pick(lat[best], lon[best], q)]
+            picks, halvings = spacing.walk(lat[best], lon[best], q)
+            return len(inside), best[picks], halvings
 
         for batch in batches:
             part = np.cumsum(np.minimum(batch["q"].to_numpy(), len(lat))) // _PICKS_AT_ONCE
             _, starts, sizes = np.unique(part, return_index=True, return_counts=True)
             for asked in map(batch.slice, starts, sizes):
                 answers = map(choose, *asked.select(VIEW).to_pydict().values())
-                counts, chosen = zip(*answers, strict=True)
+                counts, chosen, halvings = zip(*answers, strict=True)
                 row = np.repeat(np.arange(len(asked)), [len(picks) for picks in chosen])
                 pick = (np.arange(len(row)) - np.searchsorted(row, row) + 1).astype(np.int32)
                 sites = [values.take(np.concatenate(chosen)) for values in cells]
-                columns = [*asked.take(row).columns, np.take(counts, row), pick, *sites]
-                yield pa.record_batch(columns, names=schema.names)
+                numbers = np.take(counts, row), pick, np.concatenate(halvings)
+                yield pa.record_batch([*asked.take(row).columns, *numbers, *sites], schema.names)
 
     return views.repartition(shuffle_partitions(spark), *views.columns).mapInArrow(answer, schema)
 
@@ -169,20 +177,51 @@ def contenders(views: DataFrame, cells: Dimension, depth: Column) -> tuple[DataF
     return cells_of(met.where("_contends")), counts.agg(F.sum("_n").alias("n_candidates"))
 
 
-def _pick_from_tiles(views: DataFrame, cells: Dimension, spacing: Spacing) -> DataFrame:
+def _pick_from_tiles(
+    views: DataFrame, cells: Dimension, spacing: Spacing, task_cells: int
+) -> DataFrame:
     """Answer distinct views from their `contenders`; without a spacing no Python is involved."""
     depth = F.col("q").cast("bigint") * spacing.rules_out
     near_best, counts = contenders(views, cells, depth)
+    if cells.n_rows <= task_cells:
+        return _pick_by_view(near_best, counts, depth, spacing)
+    counts, is_wide = materialize(counts), F.least(depth, "n_candidates") > task_cells
+    wide = Dimension.of(counts.where(is_wide))
+    picks = _pick_by_view(wide.attach(near_best, VIEW, "left_anti"), counts, depth, spacing)
+    if not wide.n_rows:
+        return picks
+    of_wide = materialize(wide.attach(near_best, VIEW, "inner"))
+    return picks.unionByName(_pick_across_tasks(of_wide, spacing, task_cells))
+
+
+def _pick_by_view(
+    near_best: DataFrame, counts: DataFrame, depth: Column, spacing: Spacing
+) -> DataFrame:
     pick = F.row_number().over(Window.partitionBy(*VIEW).orderBy(best_first()))
     ranked = near_best.withColumn("pick", pick).where(F.col("pick") <= depth).join(counts, VIEW)
+    unspaced = ranked.withColumn("halvings", F.lit(0).cast("bigint"))
     if not spacing.degrees:
-        return ranked
+        return unspaced
 
     def walk(candidates: pa.Table) -> pa.Table:
         best = candidates.sort_by("pick")
         lat, lon = best["lat"].to_numpy(), best["lon"].to_numpy()
-        chosen = best.take(spacing.pick(lat, lon, best["q"][0].as_py()))
+        picks, halvings = spacing.walk(lat, lon, best["q"][0].as_py())
+        chosen = best.take(picks).append_column("halvings", pa.array(halvings))
         numbers = best["pick"].slice(0, len(chosen))
         return chosen.set_column(chosen.schema.get_field_index("pick"), "pick", numbers)
 
-    return ranked.groupBy(*VIEW).applyInArrow(walk, ranked.schema)
+    return ranked.groupBy(*VIEW).applyInArrow(walk, unspaced.schema)
+
+
+def _pick_across_tasks(candidates: DataFrame, spacing: Spacing, task_cells: int) -> DataFrame:
+    """Answer views whose walk may see more cells than a task takes."""
+    accepted = candidates.withColumn("halvings", F.lit(0))
+    if spacing.degrees:
+        # One pick rules out at most the cells of a square of twice the spacing.
+        side = spacing.degrees * max(2 * math.sqrt(task_cells / spacing.rules_out) - 2, 2)
+        has_choice = F.col("n_candidates") > F.col("q")
+        walked = accept_in_rounds(candidates.where(has_choice), VIEW, spacing.degrees, side)
+        accepted = accepted.where(~has_choice).unionByName(walked)
+    numbered = running_total(accepted, ["halvings", *best_first()], by=VIEW).where("running <= q")
+    return numbered.select(*accepted.columns, F.col("running").cast("int").alias("pick"))

@@ -16,7 +16,7 @@ from sensorgrid.plans.ingest.registry import (
     daily_sensors,
     newest_registry_day,
 )
-from sensorgrid.plans.siting.network import CELL_SUMMARY, SUMMARY_SCHEMA, score_live_facts
+from sensorgrid.plans.siting.network import CELL_SUMMARY, LIVE, SUMMARY_SCHEMA, score_live_facts
 from sensorgrid.plans.siting.placement import score_cells
 from sensorgrid.runtime import in_parallel, no_rows, report
 from sensorgrid.scope import STUDY_REGION, Box, Dates, Region
@@ -60,7 +60,7 @@ def rank_areas(
 ) -> DataFrame:
     """Rank the map's areas by their need for sensors, beside their sensors and known emitters.
 
-    The published summary, and the newest registry day by `run_date`, each come from the first of
+    The live summary, and the newest registry day by `run_date`, each come from the first of
     `out_dir` and the `fallbacks` that has one. If none has, that is reported and it is made in
     `out_dir`.
     """
@@ -68,8 +68,8 @@ def rank_areas(
     roots = [store.root for store in stores]
 
     def summary() -> DataFrame:
-        if store := next((store for store in stores if store.current(CELL_SUMMARY)), None):
-            return store.load(CELL_SUMMARY, SUMMARY_SCHEMA, "csv")
+        if store := next((store for store in stores if store.current(LIVE + CELL_SUMMARY)), None):
+            return store.load(LIVE + CELL_SUMMARY, SUMMARY_SCHEMA, "csv")
         report("no published summary", locations=roots)
         dates = Dates(last=run_date)
         return score_live_facts(spark, data_dir, out_dir, dates=dates, region=region)

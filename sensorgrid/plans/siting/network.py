@@ -3,16 +3,17 @@
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorgrid.functions.arrays import count_positive
 from sensorgrid.functions.clock import HOUR_S
-from sensorgrid.models.regressors import predict
+from sensorgrid.models.regressors import Model
 from sensorgrid.operators.grid import with_cell
-from sensorgrid.operators.neighborhood import CELL_TIME, NEIGHBORS
+from sensorgrid.operators.keyed import lookup
+from sensorgrid.operators.neighborhood import CELL, CELL_TIME, NEIGHBORS
 from sensorgrid.plans.facts.live import daily_table, fuse_absent_dates, outdoor_facts
+from sensorgrid.plans.facts.nightly import run_daily_ingest
 from sensorgrid.plans.facts.stations import Stations
 from sensorgrid.plans.features.scoring import ScoringHours, latest_archive_hours, scoring_rows
 from sensorgrid.plans.features.space_time import scoring_readings
@@ -40,25 +41,29 @@ from sensorgrid.sources.tables import raw_table
 # By then the late deliveries of a day have mostly come.
 SCORING_DELAY = timedelta(days=2)
 
-LIVE_HISTORY = "live_prediction_history"
+# The history and products of the live facts begin with this, and so never replace the archive's.
+LIVE = "live_"
 CELL_SUMMARY = "cell_summary"
 SUMMARY_SCHEMA = """
     x int, y int, lat double, lon double, n_hours bigint, preds double, n_neighbors double,
     lonely_factor double, robust_lonely double"""
 
+_REASONS = ("preds", "robust_lonely")
 
-def hourly_predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
+
+def hourly_predictions(model: Model, rows: DataFrame) -> DataFrame:
     """Per cell and hour, the model's estimate `preds` and how many neighbours it had to go on."""
-    return predict(model, rows).select(
+    return model.predict(rows).select(
         *CELL_TIME,
         F.col("predicted").alias("preds"),
         count_positive(NEIGHBORS).alias("n_neighbors"),
     )
 
 
-def _static_features(
+def stored_static_features(
     spark: SparkSession, data_dir: str, store: Store, region: Region, dates: Dates
 ) -> tuple[DataFrame, Stations]:
+    """The store's static features, which are built if it has none, and the stations' reports."""
     if store.current(STATIC_FEATURES):
         stations = Stations.read(spark, data_dir, region, dates, store, per_day=False)
         return store.load(STATIC_FEATURES, STATIC_SCHEMA, "csv"), stations
@@ -67,16 +72,16 @@ def _static_features(
 
 
 def _score_and_summarize(
-    data_dir: str, store: Store, region: Region, history: str, find: Callable[[], ScoringHours]
+    data_dir: str, store: Store, region: Region, prefix: str, find: Callable[[], ScoringHours]
 ) -> DataFrame:
     """Score those of some hours that a history lacks and would keep, and publish its summary."""
-    spark = store.spark
+    spark, history = store.spark, prefix + HISTORY
 
     def model_input() -> tuple[DataFrame, ScoringHours, DataFrame]:
         hours, scored = find(), stored_hours(store, history)
         expiry = max([*scored, *hours.seconds], default=0) - HISTORY_HOURS * HOUR_S
         hours = hours.where(lambda second: second > expiry and second not in scored)
-        static, stations = _static_features(spark, data_dir, store, region, hours.dates)
+        static, stations = stored_static_features(spark, data_dir, store, region, hours.dates)
         return static, hours, scoring_rows(static, stations, hours)
 
     model, (static, hours, rows) = in_parallel(
@@ -84,7 +89,7 @@ def _score_and_summarize(
     )
     report("scoring", new_hours=len(hours.seconds))
     merged = merge_history(store, hourly_predictions(model, rows), history, hours.seconds)
-    return store.publish(CELL_SUMMARY, summarize_history(merged, static), "csv")
+    return store.publish(prefix + CELL_SUMMARY, summarize_history(merged, static), "csv")
 
 
 def predict_grid(
@@ -101,11 +106,12 @@ def predict_grid(
     missing. It scores only the hours of `dates` that the stored history lacks, so days can be
     scored one at a time, together or again with the same summary.
     """
+    store = Store(spark, out_dir)
 
     def hours() -> ScoringHours:
-        return latest_archive_hours(spark, data_dir, region, HISTORY_HOURS, dates)
+        return latest_archive_hours(spark, data_dir, region, HISTORY_HOURS, dates, store)
 
-    return _score_and_summarize(data_dir, Store(spark, out_dir), region, HISTORY, hours)
+    return _score_and_summarize(data_dir, store, region, "", hours)
 
 
 def score_live_facts(
@@ -137,29 +143,33 @@ def score_live_facts(
         span = Dates(days[0], days[-1]) if days else None
         return ScoringHours(source, region.zone).latest(HISTORY_HOURS, span)
 
-    return _score_and_summarize(data_dir, store, region, LIVE_HISTORY, hours)
+    return _score_and_summarize(data_dir, store, region, LIVE, hours)
 
 
-def advise(spark: SparkSession, data_dir: str, store: Store, region: Region) -> DataFrame:
-    """Answer all map requests from the store's published summary.
+def advise(data_dir: str, store: Store, region: Region, prefix: str = "") -> DataFrame:
+    """Answer all map requests from the store's published summary, the archive's or the `LIVE` one.
 
     Publishes the recommendations, the map's layers and the refused requests as JSON.
     """
-    summary = store.load(CELL_SUMMARY, SUMMARY_SCHEMA, "csv")
+    spark = store.spark
+    summary = store.load(prefix + CELL_SUMMARY, SUMMARY_SCHEMA, "csv")
     requests = validate_map_requests(spark, data_dir)
 
     def recommendations() -> DataFrame:
         sites = answer_requests(requests, score_cells(summary, region.box), region.grid)
-        return store.publish("recommendations", sites, "json")
+        explained = lookup(sites, summary.select(*CELL, *_REASONS), CELL).select(
+            "request_id", "pick", "n_candidates", *CELL, "lat", "lon", *_REASONS, "score", "spacing"
+        )
+        return store.publish(f"{prefix}recommendations", explained, "json")
 
     def layers() -> None:
         sensors = newest_sensors(raw_table(spark, data_dir, "sensor_snapshots"), region)
         emitters = raw_table(spark, data_dir, "emitters")
-        store.publish(MAP_LAYERS, markers(sensors, emitters, summary, region.box), "json")
+        store.publish(prefix + MAP_LAYERS, markers(sensors, emitters, summary, region.box), "json")
 
     def refusals() -> None:
         refused = requests.where(F.col("status") != VALID).select("request_id", "status")
-        store.publish("refused_requests", refused, "json")
+        store.publish(f"{prefix}refused_requests", refused, "json")
 
     return in_parallel(spark, recommendations, layers, refusals)[0]
 
@@ -175,4 +185,27 @@ def plan_network(
     """From raw tables to advice: train, score the grid and recommend sites for every request."""
     store = Store(spark, out_dir)
     predict_grid(spark, data_dir, store.root, dates=dates, region=region)
-    return advise(spark, data_dir, store, region)
+    return advise(data_dir, store, region).drop(*_REASONS, "spacing")
+
+
+def publish_live_advice(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    dates: Dates = ALL_DATES,
+    region: Region = STUDY_REGION,
+) -> DataFrame:
+    """The whole production day: load the deliveries, score the grid, and advise from that summary.
+
+    Each stage reads what the one before has stored, and can be run again. A site comes with its
+    cell's `preds` and `robust_lonely`, and with the `spacing` at which it was accepted.
+    """
+    store = Store(spark, out_dir)
+    in_parallel(
+        spark,
+        lambda: run_daily_ingest(spark, data_dir, store.root, dates=dates, region=region),
+        lambda: production_model(spark, data_dir, store, region),
+    )
+    score_live_facts(spark, data_dir, store.root, dates=dates, region=region)
+    return advise(data_dir, store, region, LIVE)

@@ -35,7 +35,7 @@ def answer_requests(
     """The sites for each valid parsed request, kept `spacing` degrees apart while that can be."""
     valid = requests.where(F.col("status") == VALID).drop("status")
     picks = pick_sites(valid, scored, Spacing(spacing, grid.cells_within(spacing)))
-    return picks.select("request_id", "pick", "n_candidates", *SITE)
+    return picks.select("request_id", "pick", "n_candidates", *SITE, "spacing")
 
 
 def pick_one_by_one(summary: DataFrame, box: Box, n_sites: int) -> DataFrame:
@@ -85,7 +85,7 @@ def recommend_sites(
     """The best cells in each request's view, kept apart by a spacing that halves when it must."""
     scored = placement_scores(spark, data_dir, region=region)
     requests = validate_map_requests(spark, data_dir)
-    return answer_requests(requests, scored, region.grid, spacing).drop("n_candidates")
+    return answer_requests(requests, scored, region.grid, spacing).drop("n_candidates", "spacing")
 
 
 def top_sites(spark: SparkSession, data_dir: str, *, region: Region = STUDY_REGION) -> DataFrame:

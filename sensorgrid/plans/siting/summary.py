@@ -1,6 +1,6 @@
 """Seven days of hourly estimates per cell: their stored history and their summary."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ HISTORY_HOURS = 168
 # Sensors count as a cell's coverage up to this many cells away.
 COVERAGE_RADIUS = 5
 
-_MEANS = ("preds", "n_neighbors", "lonely_factor")
+MEANS = ("preds", "n_neighbors", "lonely_factor")
 _N_FOLDERS = HISTORY_HOURS // 24
 
 
@@ -51,9 +51,8 @@ def merge_history(
     nothing. If the batch is known to be just these `new_hours`, it is not computed to find them.
 
     The history has a folder for each day of the week, so that a new hour falls into the folder of
-    the hour that it expires, and only folders with new or expired rows are written. After a gap in
-    the predictions a folder may hold expired rows alone; they are never returned, and go when its
-    day comes round again.
+    the hour that it expires, and only folders with new or expired rows are written. One that a gap
+    in the predictions leaves without a current row is emptied.
     """
     table = store.table(name, "weekday")
     stored, old_hours = table.read(batch.schema), stored_hours(store, name)
@@ -68,7 +67,8 @@ def merge_history(
     if changed:
         weekday = F.pmod(F.floor(F.unix_seconds("ts") / DAY_S), _N_FOLDERS)
         rows = stored.unionByName(batch).where(is_current).withColumn("weekday", weekday)
-        table.overwrite(rows.where(weekday.isin({hour // DAY_S % _N_FOLDERS for hour in changed})))
+        folders = {hour // DAY_S % _N_FOLDERS for hour in changed}
+        table.overwrite(rows.where(weekday.isin(folders)), [(folder,) for folder in folders])
     return table.read(batch.schema).where(is_current)
 
 
@@ -76,16 +76,16 @@ def _located(cells: DataFrame) -> DataFrame:
     return cells.select(*CELL, F.col("center_lat").alias("lat"), F.col("center_lon").alias("lon"))
 
 
-def with_coverage(means: DataFrame) -> DataFrame:
+def with_coverage(means: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `robust_lonely`, the distance-weighted sum of `n_neighbors`. It rises with coverage."""
-    return convolve(materialize(means), "n_neighbors", COVERAGE_RADIUS, "robust_lonely")
+    return convolve(materialize(means), "n_neighbors", COVERAGE_RADIUS, "robust_lonely", by)
 
 
 def summarize_history(history: DataFrame, cells: DataFrame) -> DataFrame:
     """Per scored cell: its centre, its hours, their means and its coverage."""
     hourly = history.withColumn("lonely_factor", loneliness("n_neighbors"))
     means = hourly.groupBy(*CELL).agg(
-        F.count("*").alias("n_hours"), *[F.avg(name).alias(name) for name in _MEANS]
+        F.count("*").alias("n_hours"), *[F.avg(name).alias(name) for name in MEANS]
     )
     return with_coverage(_located(cells).join(means, list(CELL)))
 
@@ -108,7 +108,7 @@ def summarize_readings(readings: DataFrame, n_hours: int, cells: DataFrame) -> D
     )
     sums = _located(cells).where(F.lit(n_hours > 0)).join(covered, list(CELL), "left").fillna(0)
     sums = sums.withColumn("lonely_factor", sums.lonely_factor + (n_hours - sums.covered_hours))
-    means = sums.withColumns({name: F.col(name) / n_hours for name in _MEANS})
+    means = sums.withColumns({name: F.col(name) / n_hours for name in MEANS})
     return with_coverage(means.drop("covered_hours"))
 
 

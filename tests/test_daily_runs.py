@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import math
 from datetime import date
 from pathlib import Path
 
@@ -68,9 +69,9 @@ def test_reading_facts_writes_nothing_and_opens_only_the_periods_asked_for(
 ):
     before = files_in(folders[1])
     assert_same_table(jobs.query_facts(spark, *folders), tiny_sql.result("query_facts"))
-    for grain, period in (("daily", "local_date=2020-11-01"), ("monthly", "local_month=202011")):
+    for grain in ("daily", "monthly"):
         found = jobs.query_facts(spark, *folders, grain=grain, dates=NOVEMBER, all_columns=True)
-        assert {Path(file).parent.name for file in found.inputFiles()} == {period}
+        assert {Path(file).parent.name for file in found.inputFiles()} == {"local_date=2020-11-01"}
         assert "um0_3" in found.columns
     assert files_in(folders[1]) == before
 
@@ -124,6 +125,28 @@ def test_areas_are_ranked_from_the_first_location_with_data(spark, folders, nigh
     assert areas.score.is_monotonic_decreasing and areas.n_sensors.sum() > 0
 
 
+def test_live_advice_comes_from_the_live_summary_whatever_the_archive_publishes(
+    spark, tiny_sql, folders, nights
+):
+    areas = jobs.rank_areas(spark, *folders).toArrow()
+    jobs.predict_grid(spark, *folders, dates=Dates(first=date(2019, 11, 5)))
+    assert_same_table(jobs.rank_areas(spark, *folders), areas)
+
+    advice = jobs.publish_live_advice(spark, *folders, dates=NOVEMBER)
+    sql = "SELECT request_id, place AS pick, n_candidates, q FROM ranked_candidates WHERE place <= q"
+    wanted = tiny_sql.query(sql)
+    assert_same_table(advice["request_id", "pick", "n_candidates"], wanted.drop_columns("q"))
+    picks = advice.toPandas().merge(wanted.to_pandas()).sort_values("pick")
+    assert picks.spacing.isna().equals(picks.n_candidates <= picks.q)
+    cells = picks.merge(nights[1]["summary"].to_pandas(), on=["x", "y"])
+    np.testing.assert_allclose(cells.preds_x, cells.preds_y)
+    for _, answer in picks.dropna(subset="spacing").groupby("request_id"):
+        places = list(zip(answer.lat, answer.lon))
+        assert answer.spacing.iloc[0] == 0.02 and answer.spacing.is_monotonic_decreasing
+        for at, spacing in enumerate(answer.spacing):
+            assert all(math.dist(places[at], earlier) >= spacing for earlier in places[:at])
+
+
 def test_areas_count_what_they_share_and_need_a_cell(spark):
     def square(west, east):
         ring = [[west, 0], [east, 0], [east, 2], [west, 2], [west, 0]]

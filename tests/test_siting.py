@@ -87,6 +87,26 @@ def test_picks_equal_a_walk_over_all_candidates(either_spark, spacing):
     assert sorted(rows_of(found.select("id", "pick", "n_candidates", "x", "y"))) == expected
 
 
+@pytest.mark.parametrize("degrees", [0.0, 0.011])
+def test_views_too_wide_for_a_task_equal_the_serial_walk(spark, degrees):
+    grid, random = Grid(Box(37.0, 37.15, -122.0, -121.8), 500), np.random.default_rng(2)
+    centres = rows_of(grid_cells(spark, grid).select("x", "y", "center_lat", "center_lon"))
+    cells = [(x, y, *at, round(x / 9 + random.random(), 1)) for x, y, *at in centres]
+    views = [(q, -90.0, -180.0, 90.0, 180.0, q) for q in (3, 60, 400, 10**6)]
+    tables = small_table(spark, views, VIEWS), small_table(spark, cells, CELLS)
+    spacing = Spacing(degrees, grid.cells_within(degrees))
+    ranked = sorted(cells, key=lambda cell: (-cell[4], cell[0], cell[1]))
+    lat, lon = np.array(ranked)[:, 2:4].T
+    expected = [
+        (q, pick, *ranked[at][:2], degrees / 2**halvings if q < len(cells) else None)
+        for *_, q in views
+        for pick, (at, halvings) in enumerate(spacing.walk(lat, lon, q).T.tolist(), 1)
+    ]
+    found = pick_sites(*tables, spacing, task_cells=len(cells) // 3)
+    assert sorted(rows_of(found.select("id", "pick", "x", "y", "spacing"))) == expected
+    assert {row[-1] for row in expected} == {None, degrees, degrees / 2}
+
+
 def test_recommended_sites_follow_the_rule_for_every_request(spark, tiny_dir, tiny_sql):
     candidates = tiny_sql.query("SELECT * FROM ranked_candidates ORDER BY request_id, place")
     in_view = defaultdict(list)
