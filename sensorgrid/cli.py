@@ -17,7 +17,7 @@ from sensorgrid.sources.store import Store
 _EDGES = ("SOUTH", "NORTH", "WEST", "EAST")
 _PASSED_AS_GIVEN = (
     *("grain", "all_columns", "run_date", "stored_addresses"),
-    *("depth", "bins", "every"),
+    *("depth", "bins", "n_rounds", "l1", "l2", "sample_percent", "start", "every"),
 )
 
 
@@ -34,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add = parser.add_argument
     add("job", choices=jobs.__all__, metavar="job", help="one of the jobs below")
-    add("data_dir", help="the folder of the raw tables")
+    add("data_dir", help="the folder of the raw tables, or of the poll files to unpack")
     add("--out", help="the folder in which results are kept")
     add("--first", type=date.fromisoformat, help="the first local date to work on")
     add("--last", type=date.fromisoformat, help="the last local date to work on")
@@ -46,6 +46,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--stored-addresses", action="store_true", default=None, help="use the book in --out")
     add("--depth", type=int, help="the depth of a forest's trees")
     add("--bins", type=int, help="the number of bins into which a forest cuts each feature")
+    add("--n-rounds", type=int, help="the number of boosted trees")
+    add("--l1", type=float, help="the L1 penalty on leaf values, or of the lasso")
+    add("--l2", type=float, help="the L2 penalty on leaf values")
+    add("--sample-percent", type=int, help="the share of the rows in each round of boosting")
+    add("--start", type=float, help="the prediction before the first round, if not the mean")
     add("--every", help="keep a stream running with this interval, such as '5 minutes'")
     add("--format", choices=["parquet", "csv", "json", "txt"], help="the format of the input")
     add("--box", type=float, nargs=4, metavar=_EDGES, help="the area to study, or to read")

@@ -8,6 +8,7 @@ from sensorgrid.plans.facts.archive import (
     query_readings,
     union_archive_and_feeds,
 )
+from sensorgrid.plans.facts.catch_up import catch_up_late_deliveries, load_night, pending_deliveries
 from sensorgrid.plans.facts.live import (
     backfill_history,
     curate_monthly_facts,
@@ -81,11 +82,14 @@ from sensorgrid.plans.modelling.simple import (
 from sensorgrid.plans.modelling.trees import (
     calibration_report,
     compare_models,
+    fit_full_depth_forest,
+    fit_penalised_boosting,
     residual_report,
     train_boosted_trees,
     train_random_forest,
 )
 from sensorgrid.plans.modelling.tuning import tune_boosted_trees, tune_random_forest
+from sensorgrid.plans.reports.conditions import pollution_by_wind_and_time
 from sensorgrid.plans.reports.deliveries import (
     fact_completeness,
     feed_fetch_report,
@@ -113,7 +117,12 @@ from sensorgrid.plans.reports.readings import (
 )
 from sensorgrid.plans.siting.areas import rank_areas
 from sensorgrid.plans.siting.maps import major_emitters, map_layers
-from sensorgrid.plans.siting.network import plan_network, predict_grid, score_live_facts
+from sensorgrid.plans.siting.network import (
+    plan_network,
+    predict_grid,
+    publish_live_advice,
+    score_live_facts,
+)
 from sensorgrid.plans.siting.placement import (
     placement_scores,
     recommend_sites,
@@ -124,7 +133,14 @@ from sensorgrid.plans.siting.placement import (
 from sensorgrid.plans.siting.summary import prediction_histogram, weekly_cell_summary
 from sensorgrid.streaming.deliveries import stream_monitors
 from sensorgrid.streaming.facts import stream_fused_facts
-from sensorgrid.streaming.polls import stream_new_reports, stream_registry, stream_snapshots
+from sensorgrid.streaming.polls import (
+    stream_new_reports,
+    stream_registry,
+    stream_snapshots,
+    stream_timely_reports,
+    unpack_poll_files,
+)
+from sensorgrid.streaming.weekly_maps import stream_weekly_maps
 
 __all__ = [
     "active_stations",
@@ -138,6 +154,7 @@ __all__ = [
     "build_grid",
     "calendar_features",
     "calibration_report",
+    "catch_up_late_deliveries",
     "cell_hour_climate",
     "cell_hour_stations",
     "cell_time_means",
@@ -153,6 +170,8 @@ __all__ = [
     "fact_completeness",
     "facts_training_table",
     "feed_fetch_report",
+    "fit_full_depth_forest",
+    "fit_penalised_boosting",
     "fuse_daily_facts",
     "grouped_importance",
     "hourly_coverage",
@@ -169,6 +188,7 @@ __all__ = [
     "lagged_neighbor_ring",
     "lasso_feature_selection",
     "latest_registry",
+    "load_night",
     "load_station_catalog",
     "major_emitters",
     "map_layers",
@@ -179,15 +199,18 @@ __all__ = [
     "neighbor_vectors",
     "parse_weather_reports",
     "patch_components",
+    "pending_deliveries",
     "permutation_importance",
     "placement_scores",
     "plan_network",
     "pollutants_per_site",
+    "pollution_by_wind_and_time",
     "predict_grid",
     "prediction_histogram",
     "profile_categorical",
     "profile_numeric",
     "profile_polled_measures",
+    "publish_live_advice",
     "query_facts",
     "query_readings",
     "rank_areas",
@@ -216,6 +239,8 @@ __all__ = [
     "stream_new_reports",
     "stream_registry",
     "stream_snapshots",
+    "stream_timely_reports",
+    "stream_weekly_maps",
     "top_places",
     "top_sites",
     "train_boosted_trees",
@@ -228,6 +253,7 @@ __all__ = [
     "tune_boosted_trees",
     "tune_random_forest",
     "union_archive_and_feeds",
+    "unpack_poll_files",
     "update_interval_histogram",
     "validate_map_requests",
     "weather_field_usage",

@@ -1,15 +1,23 @@
 """Streams over the poll files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.functions.clock import local_hour
+from sensorgrid.functions.clock import local_date, local_hour
 from sensorgrid.plans.ingest.registry import dated_snapshots, registry_records, same_day_reports
+from sensorgrid.runtime import materialize, report
 from sensorgrid.scope import STUDY_REGION, Region
-from sensorgrid.sources.store import Store
-from sensorgrid.sources.tables import raw_stream
+from sensorgrid.sources.poll_files import FILE_SCHEMA, decode_poll_files
+from sensorgrid.sources.schemas import POLL_DATE
+from sensorgrid.sources.store import PeriodTable, Store
+from sensorgrid.sources.tables import BATCH_BYTES, EVERY_FILE, raw_stream
 from sensorgrid.streaming.batches import append_all, for_each_batch, keep_current
 
+UNREADABLE_POLLS = "unreadable_polls"
+
 # What makes a report a new one.
 REPORT = (
     *("sensor_id", "last_seen", "lat", "lon", "device_loc_typ"),
@@ -30,6 +38,50 @@ def _merge_slots(parts: DataFrame) -> DataFrame:
     )
 
 
+def _reports(polls: DataFrame, zone: str) -> DataFrame:
+    reports = same_day_reports(polls, zone).withColumn("local_hour", local_hour("last_seen", zone))
+    return reports.select(*REPORT, *_HOUR)
+
+
+def unpack_poll_files(
+    spark: SparkSession,
+    poll_dir: str,
+    out_dir: str | None = None,
+    *,
+    members: Mapping[str, str] | None = None,
+    every: str | None = None,
+    region: Region = STUDY_REGION,
+) -> DataFrame:
+    """Unpack a folder of poll files, as they land, into the table that the other jobs read.
+
+    That is `sensor_snapshots.parquet` in `out_dir`; see `decode_poll_files` for its rows. What
+    cannot be read is counted and listed with its problem in `UNREADABLE_POLLS`, and costs nothing
+    else. A record's id follows from its file, so a batch that is replayed appends none twice.
+    """
+    store = Store(spark, out_dir)
+    table = store.table("sensor_snapshots.parquet", POLL_DATE)
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+    files = reader.options(maxBytesPerTrigger=BATCH_BYTES, **EVERY_FILE).load(poll_dir)
+    decoded = decode_poll_files(files, members)
+    decoded = decoded.withColumn(POLL_DATE, local_date("poll_ts", region.zone))
+    is_read, is_record = F.col("problem").isNull(), F.col("record_no").isNotNull()
+    kinds = {"records": is_read, "bad_records": ~is_read & is_record, "bad_files": ~is_record}
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        table.append_new(batch.where(is_read).drop("problem"), ["record_id"])
+        unread = batch.where(~is_read).select("file_name", "record_no", "problem")
+        unread = unread.withColumn("batch_id", F.lit(batch_id))
+        store.table(UNREADABLE_POLLS, "batch_id").overwrite(unread)
+        counts = batch.agg(*(F.count_if(kind).alias(name) for name, kind in kinds.items()))
+        report("poll files", **counts.first().asDict())
+
+    for_each_batch(decoded, take_in, table, every)
+    place = ("poll_ts", "record_no", "from_text")
+    polled = decoded.drop("record_id", "file_name", "problem", POLL_DATE, *place).columns
+    return table.read(decoded.schema).select(*place, *polled)
+
+
 def stream_snapshots(
     spark: SparkSession,
     data_dir: str,
@@ -62,11 +114,7 @@ def stream_new_reports(
     touches are consulted, so no poll is ever too late.
     """
     table = Store(spark, out_dir).table("new_reports", *_HOUR)
-    reports = (
-        same_day_reports(raw_stream(spark, data_dir, "sensor_snapshots"), region.zone)
-        .withColumn("local_hour", local_hour("last_seen", region.zone))
-        .select(*REPORT, *_HOUR)
-    )
+    reports = _reports(raw_stream(spark, data_dir, "sensor_snapshots"), region.zone)
 
     def append_unseen(batch: DataFrame, _: int) -> None:
         table.append_new(batch.distinct(), REPORT)
@@ -75,6 +123,60 @@ def stream_new_reports(
     return table.read(reports.schema).select(*REPORT)
 
 
+class _TimelyReports:
+    """Appends batches in which each report comes as polled, and again if Spark saw it `first`.
+
+    The newest report is always stored, so the stream's watermark is never ahead of `delay` before
+    that one. What is later than this is for Spark's state to judge, and the rest for the table.
+    """
+
+    def __init__(self, table: PeriodTable, delay: timedelta) -> None:
+        self._table, self._delay = table, delay
+        self._newest: int | None = None
+
+    def append(self, batch: DataFrame, _: int) -> None:
+        seen, second = Observation(), F.unix_seconds("last_seen")
+        # A run's first batch may be the replay of one that was written, so none of it is trusted.
+        is_timely = F.lit(False)
+        if self._newest is not None:
+            is_timely = second > self._newest - self._delay.total_seconds()
+        timely, late = is_timely & F.col("first"), ~is_timely & ~F.col("first")
+        counts = F.count_if(timely).alias("timely"), F.count_if(late).alias("looked_up")
+        batch = materialize(batch.observe(seen, *counts))
+        self._table.append(batch.where(timely).drop("first"))
+        if seen.get["looked_up"]:
+            self._table.append_new(batch.where(late).drop("first").distinct(), REPORT)
+        report("timely reports", **seen.get)
+        if self._newest is None:
+            batch = self._table.read_days("last_seen timestamp", self._table.dates()[-1:])
+        (self._newest,) = batch.agg(F.greatest(F.max(second), F.lit(self._newest))).first()
+
+
+def stream_timely_reports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    delay: timedelta = timedelta(hours=1),
+    batch_bytes: int = BATCH_BYTES,
+    every: str | None = None,
+    region: Region = STUDY_REGION,
+) -> DataFrame:
+    """The rows of `stream_new_reports`, for a stream that keeps running and seldom reads its table.
+
+    Spark's state remembers the reports of the last `delay` and then lets them go. Only a report
+    that is older than that is looked up in the table, so none is dropped for being late.
+    """
+    table = Store(spark, out_dir).table("timely_reports", *_HOUR)
+    polls = raw_stream(spark, data_dir, "sensor_snapshots", batch_bytes=batch_bytes)
+    reports = _reports(polls, region.zone)
+    watched = reports.withWatermark("last_seen", f"{delay.total_seconds()} seconds")
+    firsts = watched.dropDuplicatesWithinWatermark(list(REPORT)).withColumn("first", F.lit(True))
+    both = reports.withColumn("first", F.lit(False)).union(firsts)
+    for_each_batch(both, _TimelyReports(table, delay).append, table, every)
+    return table.read(reports.schema).select(*REPORT)
+
+
 def stream_registry(
     spark: SparkSession,
     data_dir: str,

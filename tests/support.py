@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from sensorgrid import plain_sql
 from sensorgrid.sources.schemas import RAW_SCHEMAS
+from sensorgrid.sources.store import PeriodTable
 
 
 def utc(text: str) -> datetime:
@@ -90,6 +91,17 @@ def run_ahead(
     pool.shutdown(cancel_futures=True)
 
 
+def stop_after_next_write(patch: pytest.MonkeyPatch) -> None:
+    """Have the next batch write something and then fail before its progress is saved."""
+    write = PeriodTable._write
+
+    def write_and_stop(*arguments):
+        write(*arguments)
+        raise InterruptedError("stopped by the test")
+
+    patch.setattr(PeriodTable, "_write", write_and_stop)
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan; after an action on `df` itself, the one that was finally run."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,7 @@
 """The jobs that train and use models, from the raw tables to their published results."""
 
-from datetime import date
+import json
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -156,20 +157,53 @@ def test_ablations_fit_on_the_trimmed_rows(studies, tiny_sql, job):
     assert len(errors.merge(tiny_sql.query(sql).to_pandas())) == 6
 
 
-def test_forest_tuning_ranks_every_setting(spark, tiny_dir, train):
-    grid = {"n_trees": (2, 8), "max_features": ("sqrt",), "sample_percent": (10, 100)}
-    results = jobs.tune_random_forest(spark, tiny_dir, grid=grid).toPandas().sort_values("mse_rank")
-    assert results.mse_rank.tolist() == [1, 2, 3, 4] and set(results.n_rows) == {len(train)}
+@pytest.mark.parametrize("job", ["tune_random_forest"])
+def test_forest_tuning_ranks_all_of_its_settings(studies, train, job):
+    results = studies[job].result().sort_values("mse_rank")
+    assert results.mse_rank.tolist() == list(range(1, 17)) and set(results.n_rows) == {len(train)}
     assert results.mse.is_monotonic_increasing and results.mse.is_unique
     assert results.r2.iloc[0] > 0 and (results.msle > 0).all()
 
 
-def test_boosting_tuning_says_which_settings_it_cannot_honour(spark, tiny_dir, reported):
-    grid = {"n_rounds": (1, 4), "sample_percent": (100,)}
-    results = jobs.tune_boosted_trees(spark, tiny_dir, grid=grid).toPandas()
-    assert sorted(results.mse_rank) == list(range(1, 37)) and results.mse.nunique() == 2
-    assert results.n_rounds[results.mse_rank == 1].item() == 4
-    assert reported("boosted trees") == {"settings_not_honoured": ["l2", "l1", "start_from"]}
+@pytest.mark.parametrize("job", ["tune_boosted_trees"])
+def test_boosting_tuning_honours_all_of_its_settings(studies, job):
+    results = studies[job].result()
+    assert sorted(results.mse_rank) == list(range(1, 109)) and results.mse.round(9).is_unique
+    best = results[results.mse_rank == 1]
+    assert best.n_rounds.item() == 100 and best.r2.item() > 0
+
+
+@pytest.mark.parametrize("job", ["fit_full_depth_forest"])
+def test_the_full_depth_forest_returns_the_labels_that_it_drew(studies, table, train, job):
+    scores = studies[job].result().set_index("entry_id", drop=False)
+    tested, fitted = scores[scores.dataset == "test"], scores.loc[train.entry_id]
+    check_beats_the_mean(tested, table, train)
+    assert not tested.n_in_bag.any() and tested.in_bag_predicted.isna().all()
+    assert 61 < fitted.n_in_bag.mean() < 65
+    alone = scores.loc[train.entry_id[~train[list(FEATURES)].round(6).duplicated(keep=False)]]
+    assert alone.in_bag_predicted.tolist() == pytest.approx(alone.actual.tolist())
+
+
+def test_the_published_boosted_trees_give_their_learning_curve(
+    spark, out_dir, forest_scores, table, train
+):
+    def estimates(node, rows):
+        if "value" not in node:
+            below = table[node["feature"]] < node["threshold"]
+            return estimates(node["left"], rows & below) + estimates(node["right"], rows & ~below)
+        own = misses[rows & is_train]
+        shrunk = np.sign(own.sum()) * max(abs(own.sum()) - 2, 0)
+        assert node["value"] == pytest.approx(0.1 * shrunk / (len(own) + 3))
+        return rows * node["value"]
+
+    trees = jobs.fit_penalised_boosting(spark, "nowhere", out_dir, n_rounds=4, l1=2, l2=3, start=5)
+    misses, is_train = table.um2_5 - 5, table.dataset == "train"
+    for number, tree in enumerate(trees.orderBy("tree").collect(), 1):
+        assert tree[:4] == (number, len(train), 5, 0.1)
+        misses = misses - estimates(json.loads(tree.nodes), table.um2_5.notna())
+        errors = rmse(misses[is_train], 0), rmse(misses[~is_train], 0)
+        assert (tree.train_rmse, tree.test_rmse) == pytest.approx(errors)
+    assert number == 4
 
 
 def test_patch_components_have_the_variances_of_a_full_decomposition(spark, tiny_dir, tiny_sql):
@@ -216,6 +250,21 @@ def test_scoring_in_overlapping_parts_equals_scoring_all_at_once(
     assert_same_table(in_parts, summary)
 
 
+def test_the_streamed_history_is_the_week_that_the_grid_summary_averages(
+    spark, tiny_dir, out_dir, summary, train
+):
+    maps = jobs.stream_weekly_maps(spark, tiny_dir, out_dir)
+    landed = spark.read.parquet(f"{out_dir}/hourly_predictions").where("x = 150 AND y = 100")
+    hours = dict(rows_of(landed.select("ts", "preds")))
+    found = rows_of(maps.where("x = 150 AND y = 100").select("period_end", "n_hours", "preds"))
+    assert len(found) == (max(hours).date() - min(hours).date()).days + 1 > 7
+    for end, *mean in found:
+        week = [preds for ts, preds in hours.items() if end - timedelta(7) <= ts < end]
+        assert mean == pytest.approx([len(week), np.mean(week)])
+    history = spark.read.parquet(f"{out_dir}/streamed_prediction_history").groupBy("x", "y")
+    assert_same_table(history.avg("preds").toDF("x", "y", "preds"), summary["x", "y", "preds"])
+
+
 def test_the_plan_answers_every_valid_request(spark, tiny_dir, tiny_sql, out_dir, summary):
     sites = jobs.plan_network(spark, tiny_dir, out_dir)
     sql = "SELECT request_id, place AS pick, n_candidates FROM ranked_candidates WHERE place <= q"

@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the order of the files and wherever they stop."""
 
 import json
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,31 +12,29 @@ from pyspark.errors import StreamingQueryException
 
 from sensorgrid import jobs
 from sensorgrid.runtime import small_table
-from sensorgrid.sources.store import PeriodTable, Store
+from sensorgrid.sources.store import Store
 from sensorgrid.streaming.facts import LIVE_FACTS
 from sensorgrid.streaming.predictions import keep_sliding_summary
-from tests.support import assert_same_table, files_in, land, link_tables, rows_of, utc
+from tests.support import (
+    assert_same_table,
+    files_in,
+    land,
+    link_tables,
+    rows_of,
+    stop_after_next_write,
+    utc,
+)
 
 SOURCES = {
     "stream_snapshots": "sensor_snapshots",
     "stream_new_reports": "sensor_snapshots",
+    "stream_timely_reports": "sensor_snapshots",
     "stream_registry": "sensor_snapshots",
     "stream_monitors": "monitor_records",
     "stream_fused_facts": "feed_payloads",
 }
 
 
-def stop_after_next_write(patch):
-    """Have the next batch write something and then fail before its progress is saved."""
-    write = PeriodTable._write
-
-    def write_and_stop(*arguments):
-        write(*arguments)
-        raise InterruptedError("stopped by the test")
-
-    patch.setattr(PeriodTable, "_write", write_and_stop)
-
-
 @pytest.mark.parametrize("job", SOURCES)
 def test_shuffled_files_and_restarts_change_nothing(spark, tiny_dir, tiny_sql, tmp_path, job):
     def run():
@@ -112,3 +111,23 @@ def test_a_late_prediction_updates_the_periods_that_hold_it(spark, tmp_path):
         | periods("2019-11-01", 1, (2, 16))
         | periods("2019-11-02", 6, (1, 30))
     )
+
+
+def test_only_late_reports_are_looked_up_and_the_state_forgets_old_ones(spark, tmp_path, caplog):
+    def seen_at(hour):
+        return int(utc("2020-10-31 08:00").timestamp()) + 3600 * hour
+
+    polls = [(0, 1), (1, 2, 9, 9), (9, 10), (10, 2, 3)]
+    for hours in polls:
+        poll = {"record_id": 1, "file_name": "202010312000.parquet", "sensor_id": 1}
+        land(tmp_path, "sensor_snapshots", [poll | {"last_seen": seen_at(h)} for h in hours])
+    for number, file in enumerate(sorted(tmp_path.glob("*/*.parquet"))):
+        os.utime(file, (seen_at(number), seen_at(number)))
+    caplog.set_level("INFO", "sensorgrid")
+    found = jobs.stream_timely_reports(spark, str(tmp_path), str(tmp_path / "out"), batch_bytes=1)
+    seconds = sorted(ts.timestamp() for (ts,) in rows_of(found.select("last_seen")))
+    assert seconds == [seen_at(hour) for hour in (0, 1, 2, 3, 9, 10)]
+    paths = [tuple(r.figures.values()) for r in caplog.records if r.name == "sensorgrid"]
+    assert paths[:4] == [(0, 2), (2, 0), (1, 0), (0, 2)]
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/timely_reports.progress")
+    assert state.count() == 2
