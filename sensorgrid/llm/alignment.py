@@ -6,19 +6,17 @@ which of the other. Those places cut both sequences into groups that spell the s
 two tokens that end a group are a link.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from sensorgrid.llm.steps import list_slices, map_slices, quoted, with_computed
+from sensorgrid.llm.steps import map_slices, quoted, text_of, with_computed
 from sensorgrid.llm.tokenization import (
     DEFAULT_PIECES,
     DEFAULT_TOKENIZER,
@@ -35,10 +33,9 @@ ALIGNMENT = ("ids_a", "ids_b", "sizes_a", "sizes_b")
 # A long document enters the merge as several lanes of about this many tokens, so that it does not
 # take its last steps alone.
 _LANE_TOKENS = 64
-_SLICES = partial(list_slices, n_items=2**19)
 _SUMMARY = """
-    n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint,
-    groups_sha256 string"""
+    doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint,
+    count_sum bigint, groups_sha256 string"""
 
 
 @dataclass(frozen=True)
@@ -89,127 +86,145 @@ def merge_in_lockstep(
     return linked, partners[linked]
 
 
-def align_tokens(
-    docs: DataFrame,
-    tokenizer_path: str | None = None,
-    pieces_path: str | None = None,
-    text_col: str = "text",
-) -> DataFrame:
-    """Add each text's tokens `ids_a` and `ids_b`, and `sizes_a` and `sizes_b`, those of each group.
+@dataclass(frozen=True)
+class _Alignment:
+    """Both kinds of tokens of some texts, and the places of those that end a group."""
 
-    A is a byte-level file of the `tokenizers` library and B a SentencePiece model; see
-    `tokenizer_file` for the defaults. B puts a blank before a text, so A is given one too. Neither
-    adds special tokens, and their strings are ordinary text.
+    a: _Tokens
+    b: _Tokens
+    lasts_a: np.ndarray
+    lasts_b: np.ndarray
 
-    A text that is null or empty, or that either tokenizer does not spell byte for byte, gets four
-    empty arrays. Rows are aligned alone and whole, without a shuffle, be they repeated, without an
-    id or as long as a worker's memory allows. Columns of the added names are replaced, all others
-    pass through, and no rows give no rows.
-    """
-    definition = tokenizer_file(tokenizer_path, DEFAULT_TOKENIZER).read_text("utf-8")
-    model = tokenizer_file(pieces_path, DEFAULT_PIECES).read_bytes()
-    encoders = (TextEncoder(definition, specials_as_text=True), PieceEncoder(model))
-    shared = broadcast_object(docs.sparkSession, encoders)
-
-    def compute(texts: pa.Array) -> Iterator[pa.Array]:
-        led = pc.utf8_replace_slice(texts, 0, 0, " ")
-        a, b = (_Tokens.of(encoder, led) for encoder in shared.value)
+    @classmethod
+    def of(cls, encoders: tuple[ChunkEncoder, ChunkEncoder], texts: pa.Array) -> "_Alignment":
+        led = pc.utf8_replace_slice(texts.cast(pa.large_string()), 0, 0, " ")
+        a, b = (_Tokens.of(encoder, led) for encoder in encoders)
         usable = a.faithful & b.faithful & (pc.binary_length(texts).to_numpy() > 0)
         a, b = a.only(usable), b.only(usable)
-        firsts = offsets_of(a.counts)
-        links = merge_in_lockstep(np.cumsum(a.n_bytes), np.cumsum(b.n_bytes), firsts)
-        for tokens in (a, b):
-            yield _lists(offsets_of(tokens.counts), tokens.ids)
-        for places in links:
-            yield _lists(np.searchsorted(links[0], firsts), np.diff(places, prepend=-1))
-
-    added = ", ".join(f"{name} array<int>" for name in ALIGNMENT)
-    return with_computed(docs, [text_col], compute, added)
-
-
-def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.astype(np.int32))
-
-
-def _flat(*lists: pa.Array) -> list[np.ndarray]:
-    return [column.flatten().to_numpy() for column in lists]
+        ends = np.cumsum(a.n_bytes), np.cumsum(b.n_bytes)
+        return cls(a, b, *merge_in_lockstep(*ends, offsets_of(a.counts)))
+
+    @property
+    def groups(self) -> np.ndarray:
+        """Where the groups of each text begin, and where the last end."""
+        return np.searchsorted(self.lasts_a, offsets_of(self.a.counts))
+
+    @property
+    def sizes(self) -> list[np.ndarray]:
+        """The number of A tokens and of B tokens in each group."""
+        return [np.diff(lasts, prepend=-1) for lasts in (self.lasts_a, self.lasts_b)]
+
+    @property
+    def links(self) -> pa.Array:
+        """The two ids of each link as one number."""
+        return pa.array(_pair_keys(self.a.ids[self.lasts_a], self.b.ids[self.lasts_b]))
+
+    def digests(self) -> list[str]:
+        """The digest of each text's groups, or '' if it has none."""
+        marks, halves = ",|;", np.column_stack(self.sizes).ravel()
+        is_a = np.repeat(np.tile([True, False], len(self.lasts_a)), halves)
+        codes = np.empty(len(is_a), np.int32)
+        codes[np.flatnonzero(is_a)], codes[np.flatnonzero(~is_a)] = self.a.ids, self.b.ids
+        codes *= len(marks)
+        codes[np.cumsum(halves) - 1] += np.tile(np.int32([1, 2]), len(self.lasts_a))
+        coded = pa.array(codes).dictionary_encode()
+        numbers, its_marks = np.divmod(coded.dictionary.to_numpy(), len(marks))
+        spelled = pc.binary_join_element_wise(
+            pa.array(numbers).cast(pa.string()), pa.array(list(marks)).take(its_marks), ""
+        )
+        data, offsets = joined_bytes(spelled.take(coded.indices))
+        cuts = offsets[offsets_of(self.a.counts + self.b.counts)].tolist()
+        return [sha256(data[i : j - 1]).hexdigest() if j > i else "" for i, j in pairwise(cuts)]
 
 
 def _pair_keys(id_a: np.ndarray, id_b: np.ndarray) -> np.ndarray:
     return id_a.astype(np.int64) << 32 | id_b
 
 
-def _link_keys(
-    ids_a: np.ndarray, ids_b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray
-) -> pa.Array:
-    return pa.array(_pair_keys(ids_a[np.cumsum(sizes_a) - 1], ids_b[np.cumsum(sizes_b) - 1]))
-
-
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """Each linked `id_a` and `id_b` with its `count` over all rows: a map between the vocabularies.
-
-    `is_best` marks the highest count of each B id, ties included. Tasks count before the shuffle.
-    Of two tokens that end together one is a suffix of the other, so the table has about as many
-    rows at most as both vocabularies have bytes, whatever the corpus.
-    """
-
-    def count(*alignment: pa.Array) -> list:
-        keys, counts = pc.value_counts(_link_keys(*_flat(*alignment))).flatten()
-        return [*np.divmod(keys.to_numpy(), 2**32), counts]
+def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.astype(np.int32))
 
-    schema = "id_a int, id_b int, count bigint"
-    partial_counts = map_slices(aligned.select(*ALIGNMENT), count, schema, _SLICES)
-    counts = partial_counts.groupBy("id_a", "id_b").agg(F.sum("count").alias("count"))
-    highest = F.max("count").over(Window.partitionBy("id_b"))
-    return counts.withColumn("is_best", F.col("count") == highest)
 
+class TokenAligner:
+    """Aligns A, a byte-level file of the `tokenizers` library, with B, a SentencePiece model.
 
-def summarize_alignment(aligned: DataFrame, counts: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Per row of `align_tokens`: its id, its sizes, and how usual its links are by `link_counts`.
+    See `tokenizer_file` for the defaults. B puts a blank before a text, so A is given one too.
+    Neither adds special tokens, and their strings are ordinary text. Each method encodes the texts
+    where they lie; no token is stored or shuffled.
 
-    The sizes are `n_a`, `n_b`, `n_groups` and `n_links`. `n_best` links are the best of their B id,
-    and `count_sum` adds up the counts of all, of which a link that `counts` lacks has 0.
-    `groups_sha256` is the digest of the groups written as `a1,a2|b1;a3|b2,b3`. A row without tokens
-    has zeros and ''. The counts are broadcast, since the vocabularies bound them.
+    A text that is null or empty, or that either tokenizer does not spell byte for byte, has no
+    tokens. Rows are aligned alone and whole, be they repeated, without an id or as long as a
+    worker's memory allows. No rows give no rows.
     """
-    table = counts.select("id_a", "id_b", "count", F.col("is_best").cast("int")).toArrow()
-    id_a, id_b, *figures = (column.to_numpy() for column in table.columns)
-    keys = np.append(_pair_keys(id_a, id_b), np.iinfo(np.int64).max)
-    order = np.argsort(keys)
-    known = aligned.sparkSession.sparkContext.broadcast(
-        np.stack([keys, *(np.append(figure, 0) for figure in figures)])[:, order]
-    )
-
-    def summarize(*columns: pa.Array) -> list:
-        (*alignment, ids), (pairs, frequency, is_best) = columns, known.value
-        n_a, n_b, n_groups, _ = (column.value_lengths().to_numpy() for column in alignment)
-        flat, groups = _flat(*alignment), offsets_of(n_groups)
-        links = _link_keys(*flat).dictionary_encode()
-        distinct, codes = links.dictionary.to_numpy(), links.indices.to_numpy()
-        places = np.searchsorted(pairs, distinct)
-        places[pairs[places] != distinct] = -1
-        sums = [np.diff(offsets_of(of[places][codes])[groups]) for of in (is_best, frequency)]
-        return [ids, n_a, n_b, n_groups, n_groups, *sums, _digests(flat, n_a + n_b)]
-
-    rows = aligned.select(*ALIGNMENT, quoted(id_col).alias("doc_id"))
-    schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_SUMMARY)])
-    return map_slices(rows, summarize, schema, _SLICES)
-
-
-def _digests(alignment: list[np.ndarray], n_ids: np.ndarray) -> list[str]:
-    """The digest of each row's groups, where a row has `n_ids` ids of both kinds."""
-    ids_a, ids_b, sizes_a, sizes_b = alignment
-    marks, halves = ",|;", np.column_stack([sizes_a, sizes_b]).ravel()
-    is_a = np.repeat(np.tile([True, False], len(sizes_a)), halves)
-    codes = np.empty(len(is_a), np.int32)
-    codes[np.flatnonzero(is_a)], codes[np.flatnonzero(~is_a)] = ids_a, ids_b
-    codes *= len(marks)
-    codes[np.cumsum(halves) - 1] += np.tile(np.int32([1, 2]), len(sizes_a))
-    coded = pa.array(codes).dictionary_encode()
-    numbers, its_marks = np.divmod(coded.dictionary.to_numpy(), len(marks))
-    spelled = pc.binary_join_element_wise(
-        pa.array(numbers).cast(pa.string()), pa.array(list(marks)).take(its_marks), ""
-    )
-    data, offsets = joined_bytes(spelled.take(coded.indices))
-    cuts = offsets[offsets_of(n_ids)].tolist()
-    return [sha256(data[i : j - 1]).hexdigest() if j > i else "" for i, j in zip(cuts, cuts[1:])]
+
+    def __init__(
+        self, spark: SparkSession, tokenizer_path: str | None = None, pieces_path: str | None = None
+    ) -> None:
+        definition = tokenizer_file(tokenizer_path, DEFAULT_TOKENIZER).read_text("utf-8")
+        model = tokenizer_file(pieces_path, DEFAULT_PIECES).read_bytes()
+        encoders = TextEncoder(definition, specials_as_text=True), PieceEncoder(model)
+        self._encoders = broadcast_object(spark, encoders)
+
+    def align(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """Add the tokens `ids_a` and `ids_b`, and `sizes_a` and `sizes_b`, those of each group.
+
+        Columns of these names are replaced, and all others pass through.
+        """
+        encoders = self._encoders
+
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            found = _Alignment.of(encoders.value, texts)
+            ids = [_lists(offsets_of(tokens.counts), tokens.ids) for tokens in (found.a, found.b)]
+            return [*ids, *(_lists(found.groups, sizes) for sizes in found.sizes)]
+
+        added = ", ".join(f"{name} array<int>" for name in ALIGNMENT)
+        return with_computed(docs, [text_col], compute, added)
+
+    def link_counts(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """Each linked `id_a` and `id_b` with its `count` over all rows: a map of the vocabularies.
+
+        `is_best` marks the highest count of each B id, ties included. Tasks count before the
+        shuffle. Of two tokens that end together one is a suffix of the other, so the table has
+        about as many rows at most as both vocabularies have bytes, whatever the corpus.
+        """
+        encoders = self._encoders
+
+        def count(texts: pa.Array) -> list:
+            keys, counts = pc.value_counts(_Alignment.of(encoders.value, texts).links).flatten()
+            return [*np.divmod(keys.to_numpy(), 2**32), counts]
+
+        texts = docs.select(text_of(text_col).alias("text"))
+        counted = map_slices(texts, count, "id_a int, id_b int, count bigint")
+        counts = counted.groupBy("id_a", "id_b").agg(F.sum("count").alias("count"))
+        highest = F.max("count").over(Window.partitionBy("id_b"))
+        return counts.withColumn("is_best", F.col("count") == highest)
+
+    def summarize(
+        self, docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    ) -> DataFrame:
+        """Each row's `doc_id`, its sizes, and how usual its links are by some `link_counts`.
+
+        The sizes are `n_a`, `n_b`, `n_groups` and `n_links`. `n_best` links are the best of their B
+        id, and `count_sum` adds up the counts of all, of which a link that `counts` lacks has 0.
+        `groups_sha256` is the digest of the groups written as `a1,a2|b1;a3|b2,b3`. A row without
+        tokens has zeros and ''. Other columns are ignored. The vocabularies bound the counts, which
+        are therefore broadcast.
+        """
+        table = counts.select("id_a", "id_b", "count", F.col("is_best").cast("int")).toArrow()
+        id_a, id_b, *figures = (column.to_numpy() for column in table.columns)
+        keys = np.append(_pair_keys(id_a, id_b), np.iinfo(np.int64).max)
+        known = np.stack([keys, *(np.append(figure, 0) for figure in figures)])[:, keys.argsort()]
+        encoders, known = self._encoders, docs.sparkSession.sparkContext.broadcast(known.copy())
+
+        def summarize(texts: pa.Array, ids: pa.Array) -> list:
+            found, (pairs, count, is_best) = _Alignment.of(encoders.value, texts), known.value
+            links, groups = found.links.dictionary_encode(), found.groups
+            distinct, codes = links.dictionary.to_numpy(), links.indices.to_numpy()
+            places = np.searchsorted(pairs, distinct)
+            places[pairs[places] != distinct] = -1
+            sums = [np.diff(offsets_of(of[places][codes])[groups]) for of in (is_best, count)]
+            sizes = found.a.counts, found.b.counts, np.diff(groups), np.diff(groups)
+            return [ids, *sizes, *sums, found.digests()]
+
+        rows = docs.select(text_of(text_col), quoted(id_col).cast("bigint")).toDF("text", "id")
+        return map_slices(rows, summarize, _SUMMARY)

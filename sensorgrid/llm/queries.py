@@ -8,7 +8,7 @@ and lists are returned as digests, by which two runs can be compared.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorgrid.llm.alignment import align_tokens, link_counts, summarize_alignment
+from sensorgrid.llm.alignment import TokenAligner
 from sensorgrid.llm.decontamination import MatchLimits, find_contamination
 from sensorgrid.llm.jaccard import Similarity, similarity_classes
 from sensorgrid.llm.language_model import LanguageModel
@@ -23,7 +23,6 @@ from sensorgrid.llm.secrets import (
     scan_secrets,
 )
 from sensorgrid.llm.simhash import as_hex, simhash_classes
-from sensorgrid.llm.steps import stored
 from sensorgrid.llm.token_counts import length_histogram
 from sensorgrid.llm.top_k import quantised, top_k_inner_products
 from sensorgrid.llm.toxicity import THRESHOLD, learn_lexicon, score_toxicity
@@ -181,9 +180,8 @@ def run_report(docs: DataFrame) -> DataFrame:
 
 def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the two default tokenizers line up on each document, and how usual its links are."""
-    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    aligned = stored(align_tokens(docs).drop("text"))
-    return summarize_alignment(aligned, link_counts(aligned))
+    docs, aligner = corpus_table(spark, data_dir, "documents"), TokenAligner(spark)
+    return aligner.summarize(docs, aligner.link_counts(docs))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from sensorgrid.llm import queries
-from sensorgrid.llm.alignment import ALIGNMENT, align_tokens, link_counts, summarize_alignment
+from sensorgrid.llm.alignment import ALIGNMENT, TokenAligner
 from sensorgrid.llm.tokenization import DEFAULT_PIECES, DEFAULT_TOKENIZER, tokenizer_file
 from tests.llm.corpora import CLASHING, documents, odd_rows
 from tests.support import bag_of, rows_of
@@ -78,21 +78,30 @@ def test_the_samples_equal_the_token_by_token_comparison(spark, groups_of, tiny_
     assert bag_of(queries.tokenizer_agreement(spark, tiny_dir)) == expected_summary(rows, groups_of)
 
 
-def test_texts_that_are_not_spelled_back_have_no_tokens_and_keep_their_columns(spark):
-    docs = documents(spark, [(1, None), (2, ""), (3, "a\u2581b")])
-    aligned = align_tokens(docs.withColumn("ids_a", docs.doc_id))
+@pytest.fixture(scope="module")
+def aligner(spark):
+    return TokenAligner(spark)
+
+
+def test_aligned_rows_hold_their_groups_and_keep_their_columns(spark, aligner, groups_of):
+    docs = documents(spark, [(1, None), (2, ""), (3, "a\u2581b"), (4, "Tokenizers: 2024 中文")])
+    aligned = aligner.align(docs.withColumn("ids_a", docs.doc_id))
     assert aligned.columns == [*docs.columns, *ALIGNMENT]
-    assert [row[2:] for row in rows_of(aligned)] == [(*CLASHING, [], [], [], [])] * 3
-    summary = summarize_alignment(aligned, link_counts(aligned))
-    assert sorted(rows_of(summary)) == [(n, 0, 0, 0, 0, 0, 0, "") for n in (1, 2, 3)]
+    for doc_id, text, *others, ids_a, ids_b, sizes_a, sizes_b in rows_of(aligned):
+        groups = groups_of(text)
+        assert others == list(CLASHING) and bool(groups) == (doc_id == 4)
+        assert (ids_a, ids_b) == tuple(sum((group[side] for group in groups), []) for side in (0, 1))
+        assert list(zip(sizes_a, sizes_b)) == [(len(a), len(b)) for a, b in groups]
 
 
-def test_links_that_another_corpus_never_had_count_nothing(spark):
-    counts = link_counts(align_tokens(documents(spark, [(1, "the the the")])))
-    summary = summarize_alignment(align_tokens(documents(spark, [(2, "of the and")])), counts)
+def test_links_that_another_corpus_never_had_count_nothing(spark, aligner):
+    counts = aligner.link_counts(documents(spark, [(1, "the the the")]))
+    summary = aligner.summarize(documents(spark, [(2, "of the and")]), counts)
     assert rows_of(summary.select("n_links", "n_best", "count_sum")) == [(3, 1, 3)]
 
 
-def test_no_rows_give_none(spark):
-    aligned = align_tokens(documents(spark, []))
-    assert summarize_alignment(aligned, link_counts(aligned)).count() == 0
+@pytest.mark.parametrize("rows", [[], [(1, None)]])
+def test_a_corpus_without_tokens_gives_zeros(spark, aligner, rows):
+    docs = documents(spark, rows)
+    summary = aligner.summarize(docs, aligner.link_counts(docs))
+    assert rows_of(summary) == [(1, 0, 0, 0, 0, 0, 0, "")] * len(rows)
