@@ -76,7 +76,7 @@ def degree_distance(lat1: Value, lon1: Value, lat2: Value, lon2: Value, m: Modul
 
 
 def z_order(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
-    """A position's place on a Z-shaped curve over the globe, in steps of a few metres; else null."""
+    """A position's place on a Z-shaped curve over the globe, to a few metres; else null."""
 
     def spread(degrees: ColumnOrName) -> Column:
         # Read in base 4, the digits of a binary number move to every other bit.

@@ -17,7 +17,7 @@ from sensorgrid.models.trees.samples import Samples, feature_array, with_predict
 from sensorgrid.runtime import broadcast_limit, broadcast_object, materialize, small_table
 from sensorgrid.sources.tables import read_table, write_table
 
-_DESCRIPTION = "features array<string>, settings string"
+_ABOUT = "features array<string>, settings string"
 
 
 @dataclass(frozen=True)
@@ -43,14 +43,14 @@ class Forest:
 
     def save(self, folder: str) -> None:
         """Write the nodes, and beside them the order of the features and the settings."""
-        described = [(list(self.features), json.dumps(asdict(self.settings)))]
+        about = [(list(self.features), json.dumps(asdict(self.settings)))]
         write_table(self.nodes, f"{folder}/nodes")
-        write_table(small_table(self.nodes.sparkSession, described, _DESCRIPTION), f"{folder}/about")
+        write_table(small_table(self.nodes.sparkSession, about, _ABOUT), f"{folder}/about")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forest":
         """The forest that `save` wrote."""
-        features, settings = read_table(spark, f"{folder}/about", _DESCRIPTION).first()
+        features, settings = read_table(spark, f"{folder}/about", _ABOUT).first()
         nodes = read_table(spark, f"{folder}/nodes", NODE_SCHEMA)
         return cls(nodes, tuple(features), ForestSettings(**json.loads(settings)))
 
@@ -62,13 +62,14 @@ class Forest:
         return self.nodes.agg(*sizes, *ends).first()
 
     def importances(self) -> list[float]:
-        """Each feature's share of the error that a tree's splits remove, averaged over the trees."""
+        """Each feature's share of the error that a tree's splits remove, averaged over trees."""
         splits = self.nodes.where(F.col("feature") != NONE)
         gains = np.zeros((self.settings.n_trees, len(self.features)))
         for tree, feature, gain in splits.groupBy("tree", "feature").sum("gain").collect():
             gains[tree, feature] = gain
         gains = gains[gains.any(axis=1)]
-        return ((gains / gains.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(gains), 1)).tolist()
+        shares = gains / gains.sum(axis=1, keepdims=True)
+        return (shares.sum(axis=0) / max(len(shares), 1)).tolist()
 
     def predict(self, rows: DataFrame, values: Column | None = None) -> DataFrame:
         """Add `predicted`, the trees' mean, from the feature columns or an array of their `values`.

@@ -25,6 +25,11 @@ TOP_NODES = 2**32
 _LEVELS_AT_ONCE = 6
 
 
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The elements or rows at places known to be in range; not checking them is twice as fast."""
+    return values.take(places, axis=0, mode="wrap")
+
+
 def leaves(n: int) -> np.ndarray:
     """Nodes that do not split yet."""
     nodes = np.zeros(n, NODE)
@@ -66,15 +71,15 @@ class Walker:
         """For each row of a matrix of features, the place of the node at which it ends."""
         flat, found = values.ravel(), np.zeros(len(values), np.intp)
         rows, at = np.arange(len(values)), found.copy()
-        while (moving := self.left.take(at) != at).any():
+        while (moving := pick(self.left, at) != at).any():
             rows, at = rows[moving], at[moving]
             starts = rows * values.shape[1]
             for _ in range(_LEVELS_AT_ONCE):
-                right = flat.take(starts + self.feature.take(at)) >= self.threshold.take(at)
-                at = self.left.take(at) + right
+                right = pick(flat, starts + pick(self.feature, at)) >= pick(self.threshold, at)
+                at = pick(self.left, at) + right
             found[rows] = at
         return found
 
     def estimates(self, values: np.ndarray) -> np.ndarray:
         """For each row of a matrix of features, the value of the node at which it ends."""
-        return self.value.take(self.ends(values))
+        return pick(self.value, self.ends(values))

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from sensorgrid.models.trees.nodes import NONE, TOP_NODES, leaves
+from sensorgrid.models.trees.nodes import NONE, TOP_NODES, leaves, pick
 
 # A draw is sorted as one integer, of which its node, its value's rank and its place take these.
 _BITS = 21
@@ -90,14 +90,14 @@ class RankedSamples:
     def _best_splits(
         self, nodes: np.ndarray, draws: np.ndarray, offered: np.ndarray, min_leaf: int
     ) -> tuple[np.ndarray, ...]:
-        """The draws in the order of each node's best feature, and its feature, left size and gain.
+        """The draws ordered by each node's best feature, and its feature, left size and gain.
 
         The arrays have a row per offered feature and a column per draw. Labels are taken from their
         node's mean, so one running sum serves all nodes: it is 0 again at the end of each.
         """
         sizes, places = nodes["n_draws"], np.arange(len(draws))
         node, starts = np.repeat(np.arange(len(nodes)), sizes), np.cumsum(sizes) - sizes
-        keys = self._ranks.take(np.repeat(offered.T * len(self._labels), sizes, axis=1) + draws)
+        keys = pick(self._ranks, np.repeat(offered.T * len(self._labels), sizes, axis=1) + draws)
         keys |= node << 2 * _BITS | places
         keys.sort(axis=1)
         order = keys & (2**_BITS - 1)
@@ -105,8 +105,8 @@ class RankedSamples:
 
         n_left = places - starts[node] + 1
         n_right = sizes[node] - n_left
-        gains = (self._labels[draws] - nodes["value"][node]).take(order).cumsum(axis=1)
-        gains *= gains
+        gains = pick(self._labels[draws] - nodes["value"][node], order)
+        np.square(gains.cumsum(axis=1, out=gains), out=gains)
         # A split that gains nothing is still one: its children may have much to gain.
         gains += 1e-200
         gains *= (np.minimum(n_left, n_right) >= min_leaf) * (1 / n_left + 1 / n_right.clip(1))

@@ -33,7 +33,7 @@ _WIND_STEP_MINUTES = 5
 
 def archive_spans(data_dir: str, store: Store, zone: str) -> FileSpans:
     """The dates that each file of the archive holds, as kept in a store."""
-    return FileSpans.of(data_dir, store, "sensor_readings", "created_at", zone)
+    return FileSpans.of(data_dir, store, "sensor_readings", F.col("created_at"), zone)
 
 
 def usable_deliveries(archive: DataFrame, region: Region) -> DataFrame:

@@ -18,6 +18,7 @@ from sensorgrid.plans.facts.deliveries import (
     POLLS,
     WIND_LINES,
     Deliveries,
+    merged_amounts,
 )
 from sensorgrid.plans.facts.live import (
     FACT_KEY,
@@ -108,8 +109,7 @@ class _Night:
         return Network.of(wind, "wban_number", WIND_FIELDS, KILOMETRES, per_day=True)
 
     def _monitors(self) -> Network:
-        sites = self.deliveries.monitor_sites()
-        build = partial(interpolated_steps, sites=sites, zone=self.region.zone)
+        build = partial(interpolated_steps, sites=self.deliveries.sites, zone=self.region.zone)
         steps = self._current(MONITOR_RECORDS, MONITOR_STEPS, build)
         return Network.of(steps, "site", MONITOR_FIELDS, KILOMETRES, per_day=True)
 
@@ -186,8 +186,4 @@ def pending_deliveries(
 ) -> DataFrame:
     """Per date and source, the usable deliveries that `load_night` has not built in yet."""
     pending = Deliveries(data_dir, Store(spark, out_dir), region).pending()
-    return pending.groupBy("local_date", "source").agg(
-        F.sum("n_deliveries").alias("n_deliveries"),
-        F.min("first_id").alias("first_id"),
-        F.max("last_id").alias("last_id"),
-    )
+    return pending.groupBy("local_date", "source").agg(*merged_amounts())

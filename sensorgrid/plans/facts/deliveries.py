@@ -7,22 +7,18 @@ date was last built from, so a receipt that it lacks marks a date to build again
 
 from collections.abc import Iterable
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorgrid.operators.keyed import first_per_key
 from sensorgrid.operators.shaping import conform, union_all
 from sensorgrid.plans.ingest.feeds import landed_entries
-from sensorgrid.plans.ingest.monitors import particle_deliveries
-from sensorgrid.plans.ingest.registry import registry_records
+from sensorgrid.plans.ingest.monitors import landed_particles, stored_sites
+from sensorgrid.plans.ingest.registry import landed_polls
 from sensorgrid.plans.ingest.weather import landed_reports
 from sensorgrid.runtime import in_parallel
 from sensorgrid.scope import Region
 from sensorgrid.sources.store import Store
-from sensorgrid.sources.tables import raw_stream
-from sensorgrid.streaming.batches import ParsedOnce
 
 PAYLOADS, POLLS, WIND_LINES, MONITOR_RECORDS = "payloads", "polls", "wind_lines", "monitor_records"
 
@@ -34,9 +30,13 @@ _IDS = {
     MONITOR_RECORDS: "record_id",
 }
 _RECEIPT = ("local_date", "source", "batch_id", "fetched_on")
-_RECEIPT_TYPES = "local_date date, source string, batch_id int, fetched_on date"
-_SITE_TYPES = "site string, lat double, lon double"
-_AMOUNT_TYPES = "n_deliveries bigint, first_id bigint, last_id bigint"
+_TALLY_KEY = "local_date date, source string, batch_id int, fetched_on date, site string"
+
+
+def merged_amounts() -> list[Column]:
+    """The aggregates that add up receipts: how many deliveries, from which id to which."""
+    merges = {"n_deliveries": F.sum, "first_id": F.min, "last_id": F.max}
+    return [merge(name).alias(name) for name, merge in merges.items()]
 
 
 class Deliveries:
@@ -48,49 +48,35 @@ class Deliveries:
     def __init__(
         self, data_dir: str, store: Store, region: Region, up_to: date | None = None
     ) -> None:
-        def landed(table: str, parse: partial, log: str) -> ParsedOnce:
-            stream = raw_stream(store.spark, data_dir, table)
-            return ParsedOnce(stream, parse, store.table(log, "local_date"))
-
-        zone = region.zone
         logs = in_parallel(
             store.spark,
-            lambda: landed_entries(data_dir, store, zone),
-            lambda: landed("sensor_snapshots", partial(registry_records, region=region), "polled"),
-            lambda: landed_reports(data_dir, store, zone),
-            lambda: landed("monitor_records", partial(particle_deliveries, zone=zone), "particles"),
+            lambda: landed_entries(data_dir, store, region.zone),
+            lambda: landed_polls(data_dir, store, region),
+            lambda: landed_reports(data_dir, store, region.zone),
+            lambda: landed_particles(data_dir, store, region.zone),
         )
         self.logs = dict(zip(_IDS, logs, strict=True))
         self._is_due = ~(F.col("fetched_on") > F.lit(up_to).cast("date")).eqNullSafe(True)
         self._ledger = store.table("ledger", "local_date")
-        self._tallies = self._tallied(store)
+        self._tallies, self.sites = in_parallel(
+            store.spark,
+            lambda: self._tallied(store),
+            lambda: stored_sites(store, self.logs[MONITOR_RECORDS]),
+        )
 
     def of(self, source: str, days: Iterable[date]) -> DataFrame:
         """A source's parsed rows of some dates."""
         rows = self.logs[source].of_days(days)
         return rows.where(self._is_due) if source == PAYLOADS else rows
 
-    def monitor_sites(self) -> DataFrame:
-        """Each regulatory site where its first record puts it."""
-        placed = self._tallies.select("site", "lat", "lon", "first_id").dropna()
-        return first_per_key(placed, ["site"], "first_id").drop("first_id")
-
     def receipts(self) -> DataFrame:
-        """Per date, source, batch and day of fetching: how many deliveries, from which id to which.
+        """The `merged_amounts` per date, source, batch and day of fetching.
 
         A record can move its site on all dates, so a receipt also has a hash of its `sites`.
         """
-        due = self._tallies.where(self._is_due).drop("lat", "lon")
-        return (
-            due.join(self.monitor_sites(), "site", "left")
-            .groupBy(*_RECEIPT)
-            .agg(
-                F.sum("n_deliveries").alias("n_deliveries"),
-                F.min("first_id").alias("first_id"),
-                F.max("last_id").alias("last_id"),
-                F.bit_xor(F.xxhash64("site", "lat", "lon")).alias("sites"),
-            )
-        )
+        due = self._tallies.where(self._is_due).join(self.sites, "site", "left")
+        sites = F.bit_xor(F.xxhash64("site", "lat", "lon")).alias("sites")
+        return due.groupBy(*_RECEIPT).agg(*merged_amounts(), sites)
 
     def pending(self) -> DataFrame:
         """The `receipts` that the ledger lacks."""
@@ -108,22 +94,13 @@ class Deliveries:
 
     def _tallied(self, store: Store) -> DataFrame:
         """Count the batches that have not been counted, and return the counts of all."""
-        table = store.table("delivered", "source", "batch_id")
-        schema = f"{_RECEIPT_TYPES}, {_SITE_TYPES}, {_AMOUNT_TYPES}"
-        new = []
+        table, new = store.table("delivered", "source", "batch_id"), []
         for source, log in self.logs.items():
             rows = log.except_batches(table.names_under((source,)))
-            rows = rows.withColumns({"source": F.lit(source), "id": F.col(_IDS[source])})
-            new.append(conform(rows, f"{_RECEIPT_TYPES}, {_SITE_TYPES}, id bigint"))
-        table.overwrite(
-            union_all(*new)
-            .distinct()
-            .groupBy(*_RECEIPT, "site")
-            .agg(
-                *(F.min_by(axis, "id").alias(axis) for axis in ("lat", "lon")),
-                F.count("*").alias("n_deliveries"),
-                F.min("id").alias("first_id"),
-                F.max("id").alias("last_id"),
-            )
-        )
-        return table.read(schema)
+            rows = rows.withColumns({"source": F.lit(source), "first_id": F.col(_IDS[source])})
+            new.append(conform(rows, f"{_TALLY_KEY}, first_id bigint"))
+        single = {"n_deliveries": F.lit(1), "last_id": F.col("first_id")}
+        deliveries = union_all(*new).distinct().withColumns(single)
+        tallies = deliveries.groupBy(*_RECEIPT, "site").agg(*merged_amounts())
+        table.overwrite(tallies)
+        return table.read(tallies.schema)

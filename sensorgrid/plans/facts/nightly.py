@@ -25,14 +25,13 @@ from sensorgrid.plans.facts.live import (
 from sensorgrid.plans.facts.stations import Network, Stations
 from sensorgrid.plans.ingest.addresses import extend_book, with_stored_address
 from sensorgrid.plans.ingest.feeds import LIVE_READINGS, read_readings
-from sensorgrid.plans.ingest.monitors import MONITOR_STEPS, monitor_steps
+from sensorgrid.plans.ingest.monitors import MONITOR_STEPS, read_monitor_steps
 from sensorgrid.plans.ingest.registry import consolidate_registry
 from sensorgrid.plans.ingest.weather import read_wind, store_wind
 from sensorgrid.runtime import in_parallel, no_rows
 from sensorgrid.scope import ALL_DATES, CORE_BOX, STUDY_REGION, Box, Dates, Region
 from sensorgrid.sources.schemas import MONTHLY_FACT_SCHEMA
 from sensorgrid.sources.store import Store
-from sensorgrid.sources.tables import raw_table
 
 ALL_HOURS = (0, 23)
 GRAINS = {"daily": stored_daily_facts, "monthly": stored_monthly_facts}
@@ -74,7 +73,7 @@ def run_daily_ingest(
         return Network.of(stored, "wban_number", WIND_FIELDS, KILOMETRES, per_day=True)
 
     def monitors() -> Network:
-        steps = monitor_steps(raw_table(spark, data_dir, "monitor_records"), region.zone, dates)
+        steps = read_monitor_steps(spark, data_dir, region.zone, dates, store)
         stored = store.table(MONITOR_STEPS, "local_date").replace(steps)
         return Network.of(stored, "site", MONITOR_FIELDS, KILOMETRES, per_day=True)
 

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.operators.keyed import Dimension
 from sensorgrid.operators.nearest import KILOMETRES, Metric, Neighbors
-from sensorgrid.plans.ingest.monitors import monitor_steps
+from sensorgrid.plans.ingest.monitors import read_monitor_steps
 from sensorgrid.plans.ingest.weather import read_wind
 from sensorgrid.runtime import in_parallel
 from sensorgrid.scope import ALL_DATES, Dates, Region
 from sensorgrid.sources.store import Store
-from sensorgrid.sources.tables import raw_table
 
 # What the models need to know from the two networks.
 MODEL_WIND = ("wind_direction", "wind_speed", "sys_maint_reqd")
@@ -71,7 +70,7 @@ class Stations:
             return Network.of(reports, "wban_number", wind_values, metric, per_day)
 
         def monitors() -> Network:
-            steps = monitor_steps(raw_table(spark, data_dir, "monitor_records"), region.zone, dates)
+            steps = read_monitor_steps(spark, data_dir, region.zone, dates, store)
             return Network.of(steps, "site", monitor_values, metric, per_day)
 
         return cls(*in_parallel(spark, wind, monitors))

@@ -1,6 +1,7 @@
 """From the regulatory monitors' deliveries to hourly tables and ten-minute PM2.5."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from sensorgrid.operators.temporal import upsample_hours
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
 from sensorgrid.sources.monitors import HOUR_KEY, monitor_deliveries, monitor_hours
 from sensorgrid.sources.store import Store
-from sensorgrid.sources.tables import raw_table
+from sensorgrid.sources.tables import raw_stream, raw_table
+from sensorgrid.streaming.batches import ParsedOnce
 
 MONITOR_STEPS = "monitor_steps"
 FINE_PARTICLES = "PM2.5"
@@ -63,6 +65,39 @@ def monitor_steps(
     return interpolated_steps(deliveries, sites, zone, max_gap)
 
 
+def landed_particles(data_dir: str, store: Store, zone: str) -> ParsedOnce:
+    """The `particle_deliveries` of all records that have landed so far, by their dates."""
+    return ParsedOnce(
+        raw_stream(store.spark, data_dir, "monitor_records"),
+        partial(particle_deliveries, zone=zone),
+        store.table("particle_deliveries", "local_date"),
+    )
+
+
+def stored_sites(store: Store, landed: ParsedOnce) -> DataFrame:
+    """Each site where its first record puts it, from a small table that new batches extend."""
+    table = store.table("monitor_sites", "batch_id")
+    new = landed.except_batches(table.names_under(()))
+    new = new.select("site", "lat", "lon", "record_id", "batch_id")
+    table.overwrite(first_per_key(new, ["site", "batch_id"], "record_id"))
+    return first_per_key(table.read(new.schema), ["site"], "record_id").select("site", "lat", "lon")
+
+
+def read_monitor_steps(
+    spark: SparkSession,
+    data_dir: str,
+    zone: str,
+    dates: Dates = ALL_DATES,
+    store: Store | None = None,
+    max_gap: timedelta | None = None,
+) -> DataFrame:
+    """The `monitor_steps` of a folder. A lasting store spares reading other dates' records."""
+    if store and store.lasting and dates != ALL_DATES:
+        landed = landed_particles(data_dir, store, zone)
+        return interpolated_steps(landed.on(dates), stored_sites(store, landed), zone, max_gap)
+    return monitor_steps(raw_table(spark, data_dir, "monitor_records"), zone, dates, max_gap)
+
+
 def ingest_monitors(
     spark: SparkSession,
     data_dir: str,
@@ -91,7 +126,7 @@ def interpolate_monitors(
 
     With a `max_gap`, nothing is interpolated between known values that lie further apart.
     """
-    records = raw_table(spark, data_dir, "monitor_records")
-    steps = monitor_steps(records, region.zone, dates, max_gap)
-    stored = Store(spark, out_dir).table(MONITOR_STEPS, "local_date").replace(steps)
+    store = Store(spark, out_dir)
+    steps = read_monitor_steps(spark, data_dir, region.zone, dates, store, max_gap)
+    stored = store.table(MONITOR_STEPS, "local_date").replace(steps)
     return stored.drop("local_date", *SITE_DETAILS)

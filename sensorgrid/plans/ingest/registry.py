@@ -1,6 +1,7 @@
 """From polls of the sensor list to the registry of where each sensor stands and how it fares."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from sensorgrid.operators.keyed import Dimension, first_per_key, last_per_key
 from sensorgrid.operators.temporal import date_span, latest_date_by
 from sensorgrid.runtime import report
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
+from sensorgrid.sources.file_spans import FileSpans
 from sensorgrid.sources.snapshots import (
     STAT_MEANS,
     STAT_TIMES,
@@ -20,7 +22,8 @@ from sensorgrid.sources.snapshots import (
     polls_on,
 )
 from sensorgrid.sources.store import Store
-from sensorgrid.sources.tables import over_all_cores, raw_table
+from sensorgrid.sources.tables import over_all_cores, raw_stream, raw_table
+from sensorgrid.streaming.batches import ParsedOnce
 
 REGISTRY = "registry"
 FLAGS = ("high_reading_flag", "a_h", "hidden")
@@ -67,6 +70,15 @@ def registry_records(snapshots: DataFrame, region: Region, dates: Dates = ALL_DA
     )
 
 
+def landed_polls(data_dir: str, store: Store, region: Region) -> ParsedOnce:
+    """The `registry_records` of all polls that have landed so far, by their dates."""
+    return ParsedOnce(
+        raw_stream(store.spark, data_dir, "sensor_snapshots"),
+        partial(registry_records, region=region),
+        store.table("registry_records", "local_date"),
+    )
+
+
 def registry_states(records: DataFrame) -> DataFrame:
     """Each distinct state once, under its first record, with a hash of its two read keys."""
     state = [name for name in records.columns if name != "record_id"]
@@ -100,6 +112,18 @@ def newest_registry_day(
     return None
 
 
+def recent_polls(data_dir: str, store: Store, region: Region) -> DataFrame:
+    """Polls that include the newest registry day. A lasting store spares opening older files."""
+    if store.lasting:
+        spans = FileSpans.of(data_dir, store, "sensor_snapshots", poll_time(), region.zone)
+        span = spans.dates(ALL_DATES)
+        for dates in span.reaching_back(1) if span else ():
+            polls = polls_on(spans.read(dates), dates, region.zone)
+            if not registry_records(polls, region).isEmpty():
+                return polls
+    return raw_table(store.spark, data_dir, "sensor_snapshots")
+
+
 def latest_records(snapshots: DataFrame) -> DataFrame:
     """The newest record of every sensor that was ever listed."""
     return last_per_key(snapshots, ["sensor_id"], "record_id")

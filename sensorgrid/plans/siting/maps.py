@@ -7,8 +7,13 @@ from sensorgrid.functions.geo import has_position
 from sensorgrid.functions.numbers import is_finite
 from sensorgrid.functions.text import joined_id
 from sensorgrid.operators.shaping import conform, union_all
-from sensorgrid.plans.ingest.registry import daily_sensors, newest_registry_day, registry_records
-from sensorgrid.plans.siting.summary import weekly_cell_summary
+from sensorgrid.plans.ingest.registry import (
+    daily_sensors,
+    newest_registry_day,
+    recent_polls,
+    registry_records,
+)
+from sensorgrid.plans.siting.summary import read_weekly_summary
 from sensorgrid.runtime import in_parallel, report
 from sensorgrid.scope import STUDY_REGION, Box, Dates, Region
 from sensorgrid.sources.store import Store
@@ -23,8 +28,9 @@ MARKER_SCHEMA = """
 SHOWN_PM, MAJOR_PM = 0.1, 1.0
 
 
-def newest_sensors(snapshots: DataFrame, region: Region) -> DataFrame:
+def newest_sensors(data_dir: str, store: Store, region: Region) -> DataFrame:
     """The sensors of the registry's latest day."""
+    snapshots = recent_polls(data_dir, store, region)
     newest = newest_registry_day(snapshots, region)
     return daily_sensors(registry_records(snapshots, region, Dates(newest, newest)))
 
@@ -53,14 +59,15 @@ def map_layers(
     region: Region = STUDY_REGION,
 ) -> DataFrame:
     """Publish the map's layers of sensors, emitters and heat as JSON; `fmt` is the emitters'."""
+    store = Store(spark, out_dir)
     sensors, summary = in_parallel(
         spark,
-        lambda: newest_sensors(raw_table(spark, data_dir, "sensor_snapshots"), region),
-        lambda: weekly_cell_summary(spark, data_dir, region=region),
+        lambda: newest_sensors(data_dir, store, region),
+        lambda: read_weekly_summary(spark, data_dir, region, store),
     )
     emitters = raw_table(spark, data_dir, "emitters", fmt)
     layers = markers(sensors, emitters, summary, region.box)
-    return Store(spark, out_dir).publish(MAP_LAYERS, layers, "json")
+    return store.publish(MAP_LAYERS, layers, "json")
 
 
 def major_emitters(spark: SparkSession, data_dir: str, *, fmt: str = "parquet") -> DataFrame:

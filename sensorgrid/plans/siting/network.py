@@ -163,7 +163,7 @@ def advise(data_dir: str, store: Store, region: Region, prefix: str = "") -> Dat
         return store.publish(f"{prefix}recommendations", explained, "json")
 
     def layers() -> None:
-        sensors = newest_sensors(raw_table(spark, data_dir, "sensor_snapshots"), region)
+        sensors = newest_sensors(data_dir, store, region)
         emitters = raw_table(spark, data_dir, "emitters")
         store.publish(prefix + MAP_LAYERS, markers(sensors, emitters, summary, region.box), "json")
 

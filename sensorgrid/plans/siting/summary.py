@@ -112,18 +112,30 @@ def summarize_readings(readings: DataFrame, n_hours: int, cells: DataFrame) -> D
     return with_coverage(means.drop("covered_hours"))
 
 
-def weekly_cell_summary(
-    spark: SparkSession, data_dir: str, *, region: Region = STUDY_REGION
+def read_weekly_summary(
+    spark: SparkSession, data_dir: str, region: Region, store: Store | None = None
 ) -> DataFrame:
-    """Each land cell's mean neighbourhood estimate over the last seven days, and its coverage."""
+    """`summarize_readings` for the archive's last week. A lasting store knows the week's files."""
     week, cells = in_parallel(
         spark,
-        lambda: latest_archive_hours(spark, data_dir, region, HISTORY_HOURS),
+        lambda: latest_archive_hours(spark, data_dir, region, HISTORY_HOURS, store=store),
         lambda: land_cells(spark, data_dir, region),
     )
     return summarize_readings(week.readings(), len(week.seconds), cells)
 
 
+def weekly_cell_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, region: Region = STUDY_REGION
+) -> DataFrame:
+    """Each land cell's mean neighbourhood estimate over the last seven days, and its coverage.
+
+    With an `out_dir` it is published there, and later runs open no older file of the archive.
+    """
+    store = Store(spark, out_dir)
+    summary = read_weekly_summary(spark, data_dir, region, store)
+    return store.publish("weekly_cell_summary", summary) if store.lasting else summary
+
+
 def prediction_histogram(
     spark: SparkSession, data_dir: str, *, n_bins: int = 10, region: Region = STUDY_REGION
 ) -> DataFrame:

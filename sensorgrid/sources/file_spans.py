@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorgrid.operators.temporal import date_span
@@ -23,17 +23,17 @@ class FileSpans:
     zone: str
 
     @classmethod
-    def of(cls, data_dir: str, store: Store, name: str, at: str, zone: str) -> "FileSpans":
-        """Add to a store's spans those of the files that have landed since, by their column `at`."""
+    def of(cls, data_dir: str, store: Store, name: str, at: Column, zone: str) -> "FileSpans":
+        """Add to a store's spans those of the new files, whose rows have their time `at`."""
         table = store.table(f"{name}_spans", "batch_id")
 
         def measure(batch: DataFrame, batch_id: int) -> None:
-            spans = batch.groupBy("file").agg(F.min(at).alias("first"), F.max(at).alias("last"))
-            table.overwrite(spans.withColumn("batch_id", F.lit(batch_id)))
+            spans = batch.groupBy("file").agg(F.min("at"), F.max("at"), F.lit(batch_id))
+            table.overwrite(spans.toDF("file", "first", "last", "batch_id"))
 
         # The metadata gives a URL, in which a plus is no blank.
         file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        landed = raw_stream(store.spark, data_dir, name).select(file.alias("file"), at)
+        landed = raw_stream(store.spark, data_dir, name).select(file.alias("file"), at.alias("at"))
         for_each_batch(landed, measure, table, None)
         return cls(table.read("file string, first timestamp, last timestamp"), name, zone)
 

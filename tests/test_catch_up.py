@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.compute as pc
@@ -31,11 +32,6 @@ def assert_equal_to_one_full_run(spark, data, out):
         assert_same_table(stored.select(expected.column_names), expected)
 
 
-def pending(spark, data, out):
-    found = jobs.pending_deliveries(spark, str(data), str(out))
-    return sorted(rows_of(found.select("local_date", "source", "n_deliveries")))
-
-
 @pytest.fixture(scope="module")
 def loaded(spark, tiny_dir, tmp_path_factory):
     """Folders after two nights, each of which got a random half of all four sources."""
@@ -81,17 +77,18 @@ def test_a_revision_and_flags_that_empty_a_date_survive_a_stop_and_touch_no_othe
     revision |= {"http_status": 200, "body": json.dumps({"feeds": [entry]})}
     flag = {"file_name": "202011010655.parquet", "high_reading_flag": 1}
     flags = [
-        {**fact, **flag, "a_h": None, "record_id": number, "last_seen": int(fact["ts"].timestamp())}
-        for number, fact in enumerate(facts.select(["sensor_id", "ts", "lat", "lon"]).to_pylist(), 2**62)
+        {**place, **flag, "record_id": 2**62 + number, "last_seen": int(place["ts"].timestamp())}
+        for number, place in enumerate(facts.select(["sensor_id", "ts", "lat", "lon"]).to_pylist())
     ]
     land(data, "feed_payloads", [revision])
     land(data, "sensor_snapshots", flags)
     before = files_in(out)
 
-    with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(catch_up, "replace_training_rows", None)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(catch_up, "replace_training_rows", Mock(side_effect=InterruptedError))
         jobs.load_night(spark, str(data), str(out))
-    assert pending(spark, *loaded) == [(OCTOBER_31, "payloads", 1), (OCTOBER_31, "polls", len(flags))]
+    pending = sorted(row[:3] for row in rows_of(jobs.pending_deliveries(spark, *map(str, loaded))))
+    assert pending == [(OCTOBER_31, "payloads", 1), (OCTOBER_31, "polls", len(flags))]
 
     night = jobs.load_night(spark, str(data), str(out)).toPandas().set_index("local_date")
     assert reported("night")["rebuilt"] == [str(OCTOBER_31)]
@@ -119,7 +116,8 @@ def test_each_replayed_night_has_the_figures_of_a_fresh_run_on_what_was_fetched(
     first = early.query("SELECT * REPLACE (DATE '2020-11-04' AS run_date) FROM load_night")
     tiny_sql.connection.register("early_facts", early.result("fuse_daily_facts"))
     second = tiny_sql.query(
-        """SELECT n.* REPLACE (DATE '2020-11-05' AS run_date, added AS n_added, revised AS n_revised)
+        """SELECT n.* REPLACE (
+            DATE '2020-11-05' AS run_date, added AS n_added, revised AS n_revised)
         FROM load_night n JOIN (
             SELECT f.local_date, count(*) - count(e.ts) AS added, count(e.ts) FILTER (
                 (f.um2_5, f.temperature, f.humidity)

@@ -133,7 +133,7 @@ def test_live_advice_comes_from_the_live_summary_whatever_the_archive_publishes(
     assert_same_table(jobs.rank_areas(spark, *folders), areas)
 
     advice = jobs.publish_live_advice(spark, *folders, dates=NOVEMBER)
-    sql = "SELECT request_id, place AS pick, n_candidates, q FROM ranked_candidates WHERE place <= q"
+    sql = "SELECT request_id, place AS pick, n_candidates, q FROM ranked_candidates WHERE pick <= q"
     wanted = tiny_sql.query(sql)
     assert_same_table(advice["request_id", "pick", "n_candidates"], wanted.drop_columns("q"))
     picks = advice.toPandas().merge(wanted.to_pandas()).sort_values("pick")

@@ -45,7 +45,8 @@ def test_both_forms_come_back_whole_across_a_stop_and_feed_the_other_jobs(spark,
     ]
     assert [(*row[:3], *map(repr, row[3:])) for row in rows_of(found)] == expected
 
-    assert raw_table(spark, out, "sensor_snapshots").columns == raw_rows("sensor_snapshots", []).schema.names
+    declared = raw_rows("sensor_snapshots", []).column_names
+    assert raw_table(spark, out, "sensor_snapshots").columns == declared
     ids = [(int(ts.timestamp()) // 60 << 31) + number for ts, number, *_ in expected]
     for job in (jobs.ingest_snapshots, jobs.stream_snapshots):
         assert sorted(job(spark, out).toArrow()["record_id"].to_pylist()) == ids
@@ -53,8 +54,8 @@ def test_both_forms_come_back_whole_across_a_stop_and_feed_the_other_jobs(spark,
 
 def test_unreadable_files_and_records_are_reported_and_cost_no_others(spark, tmp_path, reported):
     polls, out = tmp_path / "polls", tmp_path / "out"
-    texts = ["{'ID': 1}", "{'ID': 2", None, "[3]", "{'ID': 'four'}", "{'ID': exit()}", "{'ID': '7'}"]
-    land_poll(polls, "00", [*texts, f"{{'ID': {2**70}}}", "{'ID': 9, 'new': [1, 'a']}"])
+    texts = ["{'ID': 1}", "{'ID': 2", None, "[3]", "{'ID': 'four'}", "{'ID': exit()}"]
+    land_poll(polls, "00", [*texts, "{'ID': '7'}", f"{{'ID': {2**70}}}", "{'ID': 9, 'new': [1, 'a']}"])
     land_poll(polls, "05", [{"ID": 11}, None, {"ID": 13}])
     land_poll(polls, "10", [])
     land_poll(polls, "99", [{"ID": 21}])

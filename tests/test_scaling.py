@@ -20,7 +20,9 @@ from sensorgrid.plans.ingest.weather import read_wind
 from sensorgrid.runtime import BROADCAST_SETTING
 from sensorgrid.sources.store import Store
 from sensorgrid.sources.tables import raw_table
-from tests.support import configured, land, plan_of, utc
+from tests.support import assert_same_table, configured, land, link_tables, plan_of, utc
+
+ONE_DAY = {"dates": Dates(date(2020, 11, 1), date(2020, 11, 1))}
 
 
 @pytest.fixture(autouse=True)
@@ -91,6 +93,29 @@ def test_the_newest_hours_are_found_without_opening_older_files(spark, tiny_dir,
     assert hours.readings().count() == expected.readings().count()
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "is_old", "options"),
+    [
+        ("interpolate_monitors", "monitor_records", pc.field("utc") < utc("2020-01-01"), ONE_DAY),
+        ("refresh_addresses", "addresses", pc.field("lat") < 91, ONE_DAY),
+        ("map_layers", "sensor_snapshots", pc.field("file_name") < "202011010700", {}),
+    ],
+)
+def test_a_second_run_opens_no_older_file(spark, tiny_dir, tmp_path, job, table, is_old, options):
+    def run():
+        return getattr(jobs, job)(spark, str(data), str(tmp_path / "out"), **options).toArrow()
+
+    data, rows = tmp_path / "data", pq.read_table(f"{tiny_dir}/{table}.parquet")
+    land(data, table, rows.filter(is_old))
+    land(data, table, rows.filter(~is_old))
+    link_tables(tiny_dir, data)
+    expected = getattr(jobs, job)(spark, tiny_dir, **options).toArrow()
+    assert_same_table(run(), expected)
+    # Damage made up for the test: any read of the older file would fail.
+    (data / f"{table}.parquet" / "part-0.parquet").write_bytes(b"unreadable")
+    assert_same_table(run(), expected)
+
+
 def test_a_small_box_skips_most_row_groups_of_a_table_by_place(spark, tmp_path):
     rows = spark.range(0, 100_000, 1, 2).selectExpr("1 AS day", "rand(1) AS lat", "rand(7) AS lon")
     box = (pc.field("lat") > 0.3) & (pc.field("lat") < 0.35) & (pc.field("lon") < 0.05)

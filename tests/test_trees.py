@@ -67,8 +67,8 @@ def visits(nodes, drawn):
 
 
 def gain_of(labels, below):
-    whole, left, right = (side.var() * len(side) for side in (labels, labels[below], labels[~below]))
-    return whole - left - right
+    sides = labels[below], labels[~below]
+    return labels.var() * len(labels) - sum(side.var() * len(side) for side in sides)
 
 
 def best_gain(reached, min_leaf, thresholds=None):
@@ -91,12 +91,14 @@ def test_every_split_of_a_subtree_is_the_best_of_an_exhaustive_search(min_leaf,
     values, labels = random.normal(size=(120, 4)).round(1), random.normal(size=120)
     nodes, records = grown(values, labels, SplitRules(4, min_leaf, depth))
     for node, reached in visits(nodes, records):
-        assert (node["n_draws"], node["value"]) == pytest.approx((len(reached), reached["label"].mean()))
+        assert node["n_draws"] == len(reached)
+        assert node["value"] == pytest.approx(reached["label"].mean())
         if node["feature"] == NONE:
             assert node["depth"] == depth or best_gain(reached, min_leaf) is None
         else:
-            made = gain_of(reached["label"], reached["values"][:, node["feature"]] < node["threshold"])
-            assert made == pytest.approx(best_gain(reached, min_leaf)) == node["gain"]
+            below = reached["values"][:, node["feature"]] < node["threshold"]
+            best = pytest.approx(best_gain(reached, min_leaf))
+            assert gain_of(reached["label"], below) == best == node["gain"]
 
 
 def test_splits_go_on_without_gain_beyond_the_offered_features_and_between_adjacent_numbers():
@@ -182,12 +184,14 @@ def test_boosted_leaves_equal_a_calculation_by_hand(spark):
         predicted[1]
     )
     errors = np.sqrt(np.square(predicted - [y for *_, y in known]).mean(axis=1))
-    assert dict(rows_of(model.learning_curve(rows, "y"))) == pytest.approx(dict(enumerate(errors, 1)))
+    curve = dict(rows_of(model.learning_curve(rows, "y")))
+    assert curve == pytest.approx(dict(enumerate(errors, 1)))
 
 
 def boosted_here(records, edges, settings):
     start = records["label"].mean() if settings.start is None else settings.start
-    block = boosting.Block(records["key"], binned(records["values"], edges), records["label"] - start)
+    bins = binned(records["values"], edges)
+    block = boosting.Block(records["key"], bins, records["label"] - start)
     return Boosted(tuple(FEATURES), edges, start, boosting.boost(block, settings)), block.residuals
 
 
@@ -225,7 +229,7 @@ def test_each_boosting_setting_changes_the_result(records, edges, change):
     assert np.abs(after - before).max() > 1e-4
 
 
-def test_histograms_summed_in_stages_give_the_trees_of_one_task(samples, records, edges, monkeypatch):
+def test_sums_made_in_stages_give_the_trees_of_one_task(samples, records, edges, monkeypatch):
     settings = BoostSettings(3, sample_percent=50, depth=2, bins=8)
     for name, value in (("BLOCK_ROWS", 200), ("_TREES_PER_STORE", 2), ("_SUMS_PER_TASK", 2)):
         monkeypatch.setattr(boosting, name, value)

@@ -23,7 +23,7 @@ CELLS = ((1, 1), (1, 4), (40, 1))
 
 def predictions(days, hours=(0, 23), cells=CELLS):
     times = [START + timedelta(day, hours=hour) for day in days for hour in hours]
-    return [(ts, x, y, ts.day * y + ts.hour / 7, (ts.day + y) % 4) for ts in times for x, y in cells]
+    return [(t, x, y, t.day * y + t.hour / 7, (t.day + y) % 4) for t in times for x, y in cells]
 
 
 def maps_by_hand(landed):
@@ -33,7 +33,8 @@ def maps_by_hand(landed):
         for cell in CELLS:
             week = [row for row in landed if row[1:3] == cell and end - WEEK <= row[0] < end]
             if week:
-                means[cell] = len(week), *np.mean([(p, n, 1 / (n + 1)) for *_, p, n in week], axis=0)
+                hourly = [(preds, n, 1 / (n + 1)) for *_, preds, n in week]
+                means[cell] = len(week), *np.mean(hourly, axis=0)
         for cell, mean in means.items():
             near = [(math.dist(cell, other), means[other][2]) for other in means]
             maps[end, *cell] = pytest.approx((*mean, sum(n / (1 + d) for d, n in near if d < 6)))
