@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorgrid.functions.numbers import is_finite
 from sensorgrid.llm.sorted_lists import SortedLists
 from sensorgrid.llm.steps import quoted
 from sensorgrid.runtime import shuffle_partitions
@@ -14,8 +15,8 @@ from sensorgrid.runtime import shuffle_partitions
 BLOCK_ROWS = 8192
 
 _PAIRS_AT_ONCE = 2**19
-# Below this squared length, scores and both their bounds fit 64-bit integers.
-_LARGEST_SQUARE = 2.0**56
+# The types in which scores are computed, and the bound below which each holds them exactly.
+_EXACT_TYPES = ((np.float32, 2**24), (np.float64, 2**53), (np.int64, 2**62), (object, math.inf))
 
 
 def quantised(
@@ -23,14 +24,19 @@ def quantised(
 ) -> DataFrame:
     """`vec_id` and `vector`, in which each component x has become floor(scale * x).
 
-    Left out are rows without an id or a vector, and vectors that hold a null, NaN or infinity or
-    are so long (2^28 after scaling) that their scores could overflow.
+    Left out are only rows without an id or a vector, and vectors that hold a null, NaN or infinity.
+    A component that is too large for a long raises an error. Other columns are ignored.
     """
-    scaled = F.transform(quoted(vector_col), lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return embeddings.where(quoted(id_col).isNotNull() & (square < _LARGEST_SQUARE)).select(
+
+    def floored(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        return F.when(fits, F.floor(scaled)).otherwise(F.raise_error("a component overflows"))
+
+    is_usable = quoted(id_col).isNotNull() & F.forall(quoted(vector_col), is_finite)
+    return embeddings.where(is_usable).select(
         quoted(id_col).cast("bigint").alias("vec_id"),
-        F.transform(scaled, lambda x: F.floor(x)).alias("vector"),
+        F.transform(quoted(vector_col), floored).alias("vector"),
     )
 
 
@@ -46,7 +52,8 @@ def top_k_inner_products(
     A candidate with the query's id is never a result, and ties go to the smaller id. Missing
     components of a shorter vector are 0. Repeated candidates take a rank each, equal queries are
     answered once, and different queries with one id each get their ranks. With fewer than `k`
-    candidates all are returned, and with none no row.
+    candidates all are returned, and with none no row. Scores are exact at any size, and only a
+    winning one that is too large for a long raises an error. Other columns are ignored.
     """
     queries = queries.select("vec_id", "vector").distinct()
     n_query_blocks, n_blocks = (
@@ -102,7 +109,7 @@ def _exact_matrices(queries: pa.ChunkedArray, vectors: pa.ChunkedArray) -> list[
     lengths = both.value_lengths().to_numpy()
     matrix = np.zeros((len(both), max(1, lengths.max())), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = both.flatten().to_numpy()
-    sizes = np.abs(matrix)
-    bound = int(sizes[: len(queries)].sum(axis=1).max()) * int(sizes[len(queries) :].max())
-    kind = np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else np.int64
+    sizes = np.abs(matrix.astype(float))
+    bound = max(sizes[: len(queries)].sum(axis=1).max(), 1) * max(sizes[len(queries) :].max(), 1)
+    kind = next(kind for kind, limit in _EXACT_TYPES if bound < limit)
     return np.split(matrix.astype(kind), [len(queries)])

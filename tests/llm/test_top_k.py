@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from sensorgrid.llm.sorted_lists import SortedLists
 from sensorgrid.llm.top_k import quantised, top_k_inner_products
@@ -54,10 +55,27 @@ def test_blocks_give_the_ranks_of_a_full_comparison(spark, size):
 
 def test_unusable_vectors_take_no_part(spark):
     rows = [(1, [0.5, -0.01]), (2, None), (3, [1.0, None]), (4, [math.nan]), (5, [-math.inf])]
-    rows += [(6, [1e30]), (None, [1.0]), (7, [])]
+    rows += [(6, [5e6]), (None, [1.0]), (7, [])]
     table = small_table(spark, rows, "vec_id bigint, embedding array<float>")
     clashing = table.selectExpr("*", "1 AS vector", "2 AS score", "3 AS block")
-    assert sorted(rows_of(quantised(clashing))) == [(1, [32, -1]), (7, [])]
+    assert sorted(rows_of(quantised(clashing))) == [(1, [32, -1]), (6, [320_000_000]), (7, [])]
+
+
+@pytest.mark.parametrize("large", [320_000_000, 2**60 + 1])
+def test_a_huge_vector_takes_part_with_its_exact_scores(spark, large):
+    rows = list(enumerate(np.random.default_rng(2).integers(-4, 5, (300, 6)).tolist()))
+    rows.append((400, [large, 1, 0, 0, 0, -1]))
+    table = small_table(spark, rows, VECTORS)
+    found = top_k_inner_products(table.where("vec_id % 20 = 0"), table, k=3)
+    assert bag_of(found) == Counter(row for query in rows[::20] for row in best_of(*query, rows, 3))
+
+
+def test_only_a_real_overflow_is_an_error(spark):
+    too_long = small_table(spark, [(1, [1e30])], "vec_id bigint, embedding array<float>")
+    pair = small_table(spark, [(1, [2**32]), (2, [2**31])], VECTORS)
+    for overflowing in (quantised(too_long), top_k_inner_products(pair, pair)):
+        with pytest.raises(PySparkException, match="(?i)overflow"):
+            overflowing.collect()
 
 
 def test_without_other_candidates_or_queries_there_are_no_rows(spark):
