@@ -1,6 +1,7 @@
 """Reduce disguised spellings to plain lower-case words between single blanks."""
 
 import unicodedata
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ HOMOGLYPHS = {
     "y": "уγ",
 }
 # Digits and signs that are written for letters. A 1 may be an i or an l, so it stays as it is.
-SUBSTITUTIONS = {"a": "4@", "b": "8", "e": "3", "g": "9", "o": "0", "s": "5$", "t": "7"}
+SUBSTITUTIONS = {"a": "4", "b": "8", "e": "3", "g": "9", "o": "0", "s": "5", "t": "7"}
+SIGNS = {"@": "a", "$": "s"}
 
 _BLANK, _DROPPED = ord(" "), 0
 # The first two planes of Unicode hold all characters that fold.
@@ -55,11 +57,18 @@ def _folding_table() -> np.ndarray:
         plain = unicodedata.normalize("NFKC", character).lower()
         plain = plain if len(plain) == 1 else character
         plain = looks_like.get(character) or looks_like.get(plain, plain)
-        return ord(plain) if unicodedata.category(plain)[0] in "LNM" else _BLANK
+        return ord(plain) if plain in SIGNS or unicodedata.category(plain)[0] in "LNM" else _BLANK
 
     return np.array([folded(chr(point)) for point in range(_N_FOLDED)], np.uint32)
 
 
+def replaced(text: str, characters: Mapping[str, str]) -> str:
+    """A text with a few characters replaced, which is much faster than `translate` beyond ASCII."""
+    for old, new in characters.items():
+        text = text.replace(old, new)
+    return text
+
+
 class Folder:
     """Undoes case, width, homoglyphs and digits, and drops invisible characters and loose marks.
 
@@ -69,8 +78,11 @@ class Folder:
     def __init__(self) -> None:
         self._table = _folding_table()
 
-    def fold(self, texts: pa.Array | list[str]) -> list[str]:
-        """Each text as its folded words, with one blank before, between and after them."""
+    def fold(self, texts: pa.Array | list[str], keep_signs: bool = False) -> list[str]:
+        """Each text as its folded words, with one blank before, between and after them.
+
+        The `SIGNS` become their letters too, unless they are kept.
+        """
         texts = texts.to_pylist() if isinstance(texts, pa.Array) else texts
         texts = [unicodedata.normalize("NFC", text) for text in texts]
         points = np.frombuffer("".join(f" {text} " for text in texts).encode("utf-32-le"), "<u4")
@@ -82,5 +94,6 @@ class Folder:
         surplus[starts[:-1]] = False
         dropped = np.flatnonzero(surplus)
         folded = np.delete(points, dropped).tobytes().decode("utf-32-le")
+        folded = folded if keep_signs else replaced(folded, SIGNS)
         starts = (starts - np.searchsorted(dropped, starts)).tolist()
         return [folded[start:end] for start, end in zip(starts, starts[1:])]

@@ -4,19 +4,20 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import accumulate, islice, product
+from itertools import accumulate, product
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 
-from sensorgrid.llm.folding import Folder
+from sensorgrid.llm.folding import SIGNS, Folder, replaced
 
 STEM = "*"
 
 # Every text counts as this many words longer, so that one word cannot weigh without limit.
 _PADDING_WORDS = 100
-_MOST_SPELLINGS = 256
+# The automaton does not tell these apart; each of its hits is then held against the text.
+_ALIKE = SIGNS | {"1": "i", "l": "i"}
 
 
 @dataclass(frozen=True)
@@ -69,44 +70,56 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
+def _is_edge(folded: str, place: int, step: int) -> bool:
+    """Whether only signs lie between a place and the next blank in one direction."""
+    while folded[place] in SIGNS:
+        place += step
+    return folded[place] == " "
+
+
 class LexiconMatcher:
-    """One automaton over all terms and exceptions of a lexicon."""
+    """One automaton over all terms and exceptions of a lexicon.
+
+    Any i or l of a term may be written as 1. A sign such as @ is its letter within a word, and at a
+    word's edge either that or punctuation.
+    """
 
     def __init__(self, lexicon: Lexicon, folder: Folder) -> None:
         self._folder, self._bias = folder, lexicon.bias
         self._weights = list(lexicon.weights.values())
         self._automaton = ahocorasick.Automaton()
         entries = [*enumerate(lexicon.weights), *((None, phrase) for phrase in lexicon.exceptions)]
-        for number, term in entries:
-            for pattern in self._patterns(term):
-                _, numbers = self._automaton.get(pattern, (0, ()))
-                self._automaton.add_word(pattern, (len(pattern), (*numbers, number)))
+        edges = [" ", *SIGNS.values()]
+        for (number, term), folded in zip(entries, folder.fold([term for _, term in entries])):
+            words, is_stem = folded.strip(), term.endswith(STEM)
+            for before, after in product(edges if words else [], [""] if is_stem else edges):
+                pattern = before + replaced(words, _ALIKE) + after
+                others = self._automaton.get(pattern, ())
+                self._automaton.add_word(pattern, (*others, (number, words, is_stem)))
         self._automaton.make_automaton()
 
-    def _patterns(self, term: str) -> Iterator[str]:
-        """The folded term between blanks, also with a 1 for any i or l."""
-        (folded,) = self._folder.fold([term])
-        if folded.strip():
-            folded = folded.rstrip() if term.endswith(STEM) else folded
-            choices = [letter + "1" if letter in "il" else letter for letter in folded]
-            yield from map("".join, islice(product(*choices), _MOST_SPELLINGS))
-
     def count(self, texts: pa.Array) -> tuple[np.ndarray, list[Counter[int]]]:
         """The words of each text, and its occurrences by the term's place in the lexicon."""
-        folded = self._folder.fold(texts)
+        folded = self._folder.fold(texts, keep_signs=True)
         return np.array([text.count(" ") - 1 for text in folded]), list(map(self._hits, folded))
 
+    def _occurrences(self, folded: str) -> Iterator[tuple[int, int, int | None]]:
+        """The start and end of each term, with its number, and of each exception, with None."""
+        found = self._automaton.iter(replaced(folded, _ALIKE)) if len(self._automaton) else ()
+        for last, entries in found:
+            for number, words, is_stem in entries:
+                start, end = last + is_stem - len(words), last + is_stem
+                if _is_edge(folded, start - 1, -1) and (is_stem or _is_edge(folded, end, 1)):
+                    letters = zip(replaced(folded[start:end], SIGNS), words, strict=True)
+                    if all(a == b or (a == "1" and b in "il") for a, b in letters):
+                        yield start, end, number
+
     def _hits(self, folded: str) -> Counter[int]:
-        found = list(self._automaton.iter(folded)) if len(self._automaton) else []
-        excepted = sorted((end - size, end) for end, (size, numbers) in found if None in numbers)
+        found = list(self._occurrences(folded))
+        excepted = sorted((start, end) for start, end, number in found if number is None)
         starts = [start for start, _ in excepted]
         reach = [-1, *accumulate((end for _, end in excepted), max)]
-        return Counter(
-            number
-            for end, (size, numbers) in found
-            if end > reach[bisect_right(starts, end - size)]
-            for number in numbers
-        )
+        return Counter(n for start, end, n in found if end > reach[bisect_right(starts, start)])
 
     def scores(self, texts: pa.Array) -> tuple[np.ndarray, list[int]]:
         """The probability that each text is toxic, and its number of hits."""

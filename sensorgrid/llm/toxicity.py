@@ -29,11 +29,9 @@ SAMPLE_PER_CLASS = 15_000
 THRESHOLD = 0.5
 
 _STEM_LENGTHS = (4, 5, 6)
-_LONGEST_TERM = 40
 # A candidate is in this many times the share of toxic texts that it has of clean ones.
 _LEAST_LIFT = 5
 _CANDIDATES_PER_ROUND = 2000
-_ROUNDS = 3
 # A candidate starts with this weight, not 0, if nine in ten of its texts are toxic and chance would
 # give its counts with a probability of e^-8 at most.
 _SURE_WEIGHT, _SURE_SHARE, _SURE_NATS = 10.0, 0.9, 8
@@ -47,7 +45,8 @@ def score_toxicity(
     """Add `toxicity`, from 0 to 1, and `n_toxic_terms`, in place of columns of these names.
 
     The score depends on the whole text and nothing else; a null or empty one scores the lexicon's
-    bias. Rows are judged one by one without a shuffle.
+    bias. Rows are judged one by one without a shuffle, be they repeated or very long. Other columns
+    pass through, and no rows give no rows.
     """
     matcher = broadcast_object(docs.sparkSession, LexiconMatcher(lexicon, Folder()))
     return with_computed(
@@ -83,7 +82,8 @@ def learn_lexicon(
     It learns from at most `sample_per_class` toxic and as many clean documents, chosen by a hash of
     their ids. Words and stems that mark the toxic texts which the lexicon still misses become
     candidates. A sparse logistic regression keeps the sure ones unless they do harm, and the others
-    if it needs them. This is repeated, so that one much-quoted text cannot crowd out all others.
+    if it needs them. This is repeated, with the best candidates first, until they no longer help or
+    at most one toxic text in a hundred is missed.
 
     Labels with a null are ignored, and an id with both labels is toxic. Texts with the same least
     shingle, as copies and most near copies have, count once. Unless both classes occur, the result
@@ -94,14 +94,14 @@ def learn_lexicon(
         sample = stored(_labelled_sample(docs, labels, sample_per_class, id_col, text_col))
         class_sizes = dict(sample.groupBy("toxic").count().collect())
         n_missed = class_sizes.get(True, 0)
-        for _ in range(_ROUNDS if len(class_sizes) == 2 else 0):
+        while len(class_sizes) == 2:
             candidates = _candidates(sample, class_sizes, lexicon, folder)
             if not candidates:
                 break
             priors |= candidates
             widened = replace(lexicon, weights={**candidates, **lexicon.weights})
-            lexicon, n_missed = _reweighted(sample, widened, priors, folder)
-            if n_missed <= class_sizes[True] // 100:
+            n_before, (lexicon, n_missed) = n_missed, _reweighted(sample, widened, priors, folder)
+            if not class_sizes[True] // 100 < n_missed < n_before:
                 break
     report("lexicon", terms=len(lexicon.weights), texts=sum(class_sizes.values()), missed=n_missed)
     return lexicon
@@ -158,7 +158,6 @@ def _candidates(
     terms = counted.groupBy("term").agg(total("toxic"), total("missed"), total("clean"))
     lift = (F.col("toxic") / class_sizes[True]) / ((F.col("clean") + 0.5) / class_sizes[False])
     telling = terms.where((F.col("toxic") > 1) & (F.col("missed") > 0) & (lift >= _LEAST_LIFT))
-    telling = telling.where(F.length("term") <= _LONGEST_TERM)
     best_first = telling.orderBy(F.desc(F.col("missed") * F.log(lift)), F.desc("term"))
     best = best_first.limit(_CANDIDATES_PER_ROUND + len(lexicon.weights)).collect()
     new = [row for row in _most_specific(best) if row.term not in lexicon.weights]

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -37,6 +38,7 @@ def test_folding_leaves_plain_words_between_single_blanks(folder):
         ("get\n  lost, get lostness", 1),
         ("closer losers anidiot löser", 0),
         ("an idiot-proof plan", 0),
+        ("@idiot loser$ $@lo$er@@ iosers ldiot aloser loser@home", 3),
         ("idiot idiot proof idiot proofs", 2),
     ],
 )
@@ -44,6 +46,44 @@ def test_disguises_count_but_parts_of_words_and_exceptions_do_not(folder, text,
     assert LexiconMatcher(LEXICON, folder).scores(pa.array([text]))[1] == [n_hits]
 
 
+def test_a_one_may_stand_for_any_number_of_a_terms_letters(folder):
+    term = "silly little illiterate idiot"
+    texts = [f"{term[:at]}1{term[at + 1 :]}" for at, letter in enumerate(term) if letter in "il"]
+    texts.append(re.sub("[il]", "1", term))
+    assert set(LexiconMatcher(Lexicon({term: 1.0}), folder).scores(pa.array(texts))[1]) == {1}
+
+
+def test_hits_equal_trying_every_term_at_every_place(folder):
+    spelled = {"a": "[a@4]", "s": "[s$5]", "i": "[i1]", "l": "[l1]", " ": " +"}
+
+    def places(term, text):
+        words = "".join(spelled[letter] for letter in term.rstrip("*"))
+        pattern = re.compile(words + ("" if term.endswith("*") else r"(?=[@$]*( |$))"))
+        edges = [at for at in range(len(text)) if re.search(r"(^| )[@$]*$", text[:at])]
+        return [found.span() for at in edges if (found := pattern.match(text, at))]
+
+    def hits(text):
+        excepted = [span for phrase in lexicon.exceptions for span in places(phrase, text)]
+        return Counter(
+            number
+            for number, term in enumerate(lexicon.weights)
+            for start, end in places(term, text)
+            if not any(first <= start and end <= last for first, last in excepted)
+        )
+
+    lexicon = Lexicon(dict.fromkeys(["as", "il*", "li", "s a", "a"], 1.0), ("a i", "ila"))
+    draw = random.Random(1)
+    texts = ["".join(draw.choices("a@4s$il1   ", k=30)) for _ in range(1000)]
+    assert LexiconMatcher(lexicon, folder).count(pa.array(texts))[1] == list(map(hits, texts))
+
+
+def test_a_very_long_insult_is_learned(spark):
+    insult, labels = "harmless" * 8, [(number, int(number % 5 == 0)) for number in range(200)]
+    rows = [(n, f"{prose(n, 40, 100)} harmless {insult * toxic}") for n, toxic in labels]
+    lexicon = learn_lexicon(documents(spark, rows), small_table(spark, labels, LABELS))
+    assert insult in lexicon.weights
+
+
 def test_the_score_is_the_weight_per_hundred_words(spark):
     rows = [(1, "loser idiot " + prose(1, 98)), (2, prose(2, 9899) + " loser"), (3, None), (4, "")]
     found = dict(rows_of(score_toxicity(documents(spark, rows), LEXICON)["doc_id", "toxicity"]))
