@@ -170,7 +170,8 @@ class LanguageModel:
 
         `score` is the model's log10 probability of the text, and `base_score` that of an add-one
         unigram model, as a yardstick. A null or empty text is just its end. Rows with null or
-        repeated ids are scored one by one, and other columns are ignored.
+        repeated ids are scored one by one and whole, however long. Other columns are ignored, and
+        no rows give no rows.
         """
         scorer = broadcast_object(docs.sparkSession, self.scorer)
         sums = map_slices(
@@ -205,9 +206,9 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _common_words(counts: DataFrame, shape: ModelShape) -> _CommonWords:
+    first = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(shape.own_symbols)
+    own = {END: 0} | dict(first.select("word", "n").collect())
     short = counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD).select("word", "n")
-    first = short.orderBy(F.col("word") != END, F.desc("n"), "word").limit(shape.own_symbols)
-    own = {END: 0} | dict(first.collect())
     # There are fewer distinct counts than the square root of twice the tokens.
     spectrum = sorted(short.groupBy("n").count().collect(), reverse=True)
     reached = accumulate(n_words for _, n_words in spectrum)

@@ -106,6 +106,33 @@ def test_the_first_words_of_all_texts_have_a_probability_of_one(spark, model):
     assert of_seen + of_unseen == pytest.approx(1, abs=1e-4)
 
 
+def test_a_score_equals_one_softmax_after_another(spark, model):
+    text, network = f"{sentences(500)} never seen.", model.scorer.network
+    counts = Counter(token for _, known in TRAINING for token in tokens(known))
+    words = [*counts, *tokens(text)]
+    symbols = dict(zip(words, model.scorer.common.look_up(pa.array(words))[1]))
+    expected, before = 0.0, (0, 0)
+    for token in tokens(text):
+        predicted = 0
+        for back, (symbol, size) in enumerate(zip(before, SHAPE.context_sizes)):
+            row = symbol if symbol < size - 1 else SHAPE.n_symbols + back
+            predicted = predicted + network.inputs[row] @ network.maps[back]
+        weights, symbol = np.exp(network.outputs @ predicted + network.biases), symbols[token]
+        expected += math.log10(weights[symbol] / weights.sum())
+        if symbol >= SHAPE.own_symbols:
+            mass = 1 + sum(n + 1 for word, n in counts.items() if symbols[word] == symbol)
+            expected += math.log10((counts[token] + 1) / mass)
+        before = symbol, before[0]
+    found = model.score(documents(spark, [(1, text)])).first().score
+    assert found == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_frequent_word_of_a_very_long_text_is_its_own_symbol_at_any_length(spark):
+    word = "long" * 40
+    fitted = LanguageModel.fit(documents(spark, [(1, f"{word} " * 50_000), *odd_rows()]), SHAPE)
+    assert fitted.scorer.common.look_up(pa.array([word]))[1].tolist() == [1]
+
+
 def test_held_out_text_beats_the_unigram_model_and_its_own_shuffle(spark, model):
     words = sentences(999).split()
     rows = [(1, " ".join(words)), (2, " ".join(random.Random(0).sample(words, len(words))))]
