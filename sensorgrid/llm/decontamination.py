@@ -122,7 +122,8 @@ def find_contamination(
     A null text has no words, and an item without words matches nothing. An item without an id hits
     words but is not listed; items that share an id are listed once. Repeated documents are judged
     alike. The corpus is not shuffled: a benchmark of over `shard_bytes` is broadcast in shards of
-    that size, with one pass for each.
+    that size, with one pass for each. Texts are searched whole, however long. Other columns pass
+    through, no documents give no rows, and an empty benchmark hits nothing.
     """
     items = benchmark.select(
         F.col("item_id").cast("string").alias("item"), text_of("text").alias("text")

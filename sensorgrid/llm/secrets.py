@@ -213,6 +213,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, text_col: str = "text"
     """Add the `secret_spans` of each row as `secrets`, in place of a column of that name.
 
     Rows are judged one by one without a shuffle, so repeated rows and nulls elsewhere pass through.
+    Texts are scanned whole, however long, and no rows give no rows.
     """
     return docs.withColumn("secrets", secret_spans(quoted(text_col), model))
 

@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +19,8 @@ from sensorgrid.runtime import materialize, scratch_scope
 SLICE_BYTES = 2 * 2**20
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writers: dict[SparkSession, tuple[int, str]] = {}
+_writers_lock = Lock()
 
 
 def quoted(name: str) -> Column:
@@ -110,15 +114,28 @@ def numbered(df: DataFrame) -> DataFrame:
     return df.toDF(*(f"_{place}" for place in range(len(df.columns))))
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Keep the session's setting on until the last of any concurrent writers is done."""
+    with _writers_lock:
+        n_writers, before = _writers.get(spark) or (0, spark.conf.get(_FREE_SHUFFLE_FILES))
+        _writers[spark] = n_writers + 1, before
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            n_writers, before = _writers.pop(spark)
+            if n_writers > 1:
+                _writers[spark] = n_writers - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write a table to the shared folder, and have Spark free the shuffle files that led to it."""
-    conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLE_FILES)
-    conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(df.sparkSession):
         return materialize(df)
-    finally:
-        conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def stored_alone(build: Callable[[], DataFrame]) -> DataFrame:

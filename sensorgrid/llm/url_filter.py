@@ -103,7 +103,8 @@ def judge_urls(
     none fits, `rule` is null and the verdict is the `default`.
 
     Pages are judged one by one and never shuffled: rules of over `shard_bytes` are broadcast in
-    shards of that size, with one pass for each.
+    shards of that size, with one pass for each. Repeated rows and other columns pass through, a URL
+    may have any length, no pages give no rows, and without rules every verdict is the `default`.
     """
     host, path = (F.regexp_extract(text_of(url_col), _HOST_AND_PATH, group) for group in (1, 2))
     own_columns = pages.drop("host", "path", "rule", "verdict").columns

@@ -90,7 +90,7 @@ def test_aligned_rows_hold_their_groups_and_keep_their_columns(spark, aligner, g
     for doc_id, text, *others, ids_a, ids_b, sizes_a, sizes_b in rows_of(aligned):
         groups = groups_of(text)
         assert others == list(CLASHING) and bool(groups) == (doc_id == 4)
-        assert (ids_a, ids_b) == tuple(sum((group[side] for group in groups), []) for side in (0, 1))
+        assert [ids_a, ids_b] == [sum((group[side] for group in groups), []) for side in (0, 1)]
         assert list(zip(sizes_a, sizes_b)) == [(len(a), len(b)) for a, b in groups]
 
 

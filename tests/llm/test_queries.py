@@ -50,6 +50,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     # The insult and the password are made up for the test.
     texts = {1: clean, 2: f"{clean} more", 3: "you stupid idiot", 4: f"{prose(3, 50)} {item}"}
     texts |= {5: item, 6: "my password=0123456789abcdef is safe", 7: None, 8: "", None: "no id"}
+    texts[9] = prose(9, 60_000)
     write_tables(spark, tmp_path, [*texts.items(), (1, clean)], [item])
     outcomes = {
         "toxicity": ([3], {}),

@@ -7,6 +7,7 @@ import random
 import re
 import string
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +111,12 @@ def test_the_query_finds_the_known_spans_without_python_or_a_shuffle(spark, smal
         assert counts == [sum(span[0] == rule[0] for span in expected) for rule in PLAIN_RULES]
         assert spans == ",".join(":".join(map(str, span)) for span in expected)
     assert not texts
+
+
+def test_the_query_adds_a_random_key_to_the_spans_but_not_to_the_digest(spark, small_dir, tmp_path):
+    samples = queries.corpus_table(spark, small_dir, "documents").select("doc_id", "text")
+    docs = samples.union(documents(spark, [(-1, f"{HEX} then {KEY}")]).select(samples.columns))
+    docs.withColumn("secrets", F.lit(0)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_findings(spark, str(tmp_path)).where("doc_id = -1").first()
+    assert found.spans == f"hex:0:16,{RANDOM}:22:46"
+    assert found.base_sha256 == sha256(b"hex:0:16").hexdigest()
