@@ -3,7 +3,8 @@
 Every stage takes the session, what the stage before it kept, and the folder of the standard tables.
 All but the last return the columns that they were given, with `n_chars` following an edited text.
 Rows with nulls pass the filters like any other, a null text staying null; of repeated rows with
-words one stays; and no documents give no pieces.
+words one stays; and no documents give no pieces. Every stage reads its texts whole, however long,
+and a filter hands on extra columns as they are, whatever they are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
