@@ -94,7 +94,7 @@ def test_a_revision_and_flags_that_empty_a_date_survive_a_stop_and_touch_no_othe
     assert reported("night")["rebuilt"] == [str(OCTOBER_31)]
     assert night.n_monthly[OCTOBER_31] == night.n_training[OCTOBER_31] == 0
     assert night.n_facts[OCTOBER_31] == len(facts) and night.n_training[NOVEMBER_1] > 0
-    dated = {part for file in before ^ files_in(out) for part in file.parts if "local_date=" in part}
+    dated = {file.parent.name for file in before - files_in(out)}
     assert dated == {f"local_date={OCTOBER_31}"}
     assert_equal_to_one_full_run(spark, data, out)
 

@@ -55,7 +55,8 @@ def test_both_forms_come_back_whole_across_a_stop_and_feed_the_other_jobs(spark,
 def test_unreadable_files_and_records_are_reported_and_cost_no_others(spark, tmp_path, reported):
     polls, out = tmp_path / "polls", tmp_path / "out"
     texts = ["{'ID': 1}", "{'ID': 2", None, "[3]", "{'ID': 'four'}", "{'ID': exit()}"]
-    land_poll(polls, "00", [*texts, "{'ID': '7'}", f"{{'ID': {2**70}}}", "{'ID': 9, 'new': [1, 'a']}"])
+    texts += ["{'ID': '7'}", f"{{'ID': {2**70}}}", "{'ID': 9, 'new': [1, 'a']}"]
+    land_poll(polls, "00", texts)
     land_poll(polls, "05", [{"ID": 11}, None, {"ID": 13}])
     land_poll(polls, "10", [])
     land_poll(polls, "99", [{"ID": 21}])
