@@ -47,11 +47,13 @@ def test_slices_keep_every_row_and_bound_the_text(monkeypatch):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembering_words_gives_the_ids_of_whole_texts(name, monkeypatch):
+@pytest.mark.parametrize("specials_as_text", [False, True])
+def test_remembering_words_gives_the_ids_of_whole_texts(name, specials_as_text, monkeypatch):
     monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", 2000)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
-    encoder, plain = tokenization.TextEncoder(definition), Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
+    encoder = tokenization.TextEncoder(definition, specials_as_text)
+    plain = Tokenizer.from_str(definition)
+    plain.encode_special_tokens = specials_as_text
 
     @given(TEXTS)
     @example(["\n\n", "a", "b  ", "c"])
