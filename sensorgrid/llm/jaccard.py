@@ -9,6 +9,9 @@ only where a link is possible:
    Every linked pair meets in a block, and texts that share just boilerplate are in none.
 3. A large block is cut into strips of rows, and each pair of strips is a tile of its own. A tile
    multiplies the whole rows and keeps the overlaps that reach the bound which their sizes set.
+4. Components need no link between rows that are connected already. A block's first strip meets all
+   strips, which joins a group of near copies, and then only the rows outside the block's largest
+   component meet the others. Such a group costs its size, and not the square of it.
 
 Shingles are compared by 64-bit fingerprints.
 """
@@ -18,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.components import smallest_reachable
@@ -34,6 +37,8 @@ _STRIP_SHINGLES = 2**19
 # out texts with a larger share of boilerplate at the cost of a larger shuffle; links do not change.
 _SPARE_SHINGLES, _SPARE_DIVISOR = 64, 20
 
+_CANDIDATE = ("node", "first_id", "copies", "size", "text")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -86,32 +91,39 @@ class _Links:
     union: np.ndarray
 
 
-def similarity_classes(
+def similarity_components(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     id_col: str = "doc_id",
     text_col: str = "text",
     strip_rows: int = STRIP_ROWS,
 ) -> DataFrame:
-    """For each row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
-
-    The component is the smallest id that links lead to, the row's own included, and `n_links`
-    counts the other rows that it links with. Tiles return one row per text instead of their pairs,
-    so a group of copies or near copies is never expanded.
+    """For each row: `doc_id`, `n_shingles` and `component_id`, the smallest id that links lead to.
 
     Every row is a document of its own, also if its id is repeated or null. A null id names no
-    component, which is null if it has no other. Other columns are ignored, and an empty table gives
-    no rows. `strip_rows` bounds the height of a tile and does not affect the result.
+    component, which is null if it has no other. Texts count whole, however long. Other columns are
+    ignored, and an empty table gives no rows. `strip_rows` bounds the height of a tile and does not
+    affect the result.
     """
     rows = _keyed_texts(docs, id_col, text_col)
-    classes = stored_alone(lambda: _text_classes(rows, similarity, strip_rows))
-    has_words = F.col("size") > 0
-    return rows.join(classes, "digest").select(
-        F.col("id").alias("doc_id"),
-        F.col("size").alias("n_shingles"),
-        F.when(has_words, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
-        F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
-    )
+    classes = _text_classes(rows, similarity, strip_rows, _spanning_links)
+    return _row_classes(rows, classes).drop("n_links")
+
+
+def similarity_classes(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    strip_rows: int = STRIP_ROWS,
+) -> DataFrame:
+    """The rows of `similarity_components` with `n_links`, the other rows that each links with.
+
+    Counting takes every tile, so a group of different near copies costs the square of its size.
+    Tiles return one row per text instead of their pairs, and exact copies cost nothing.
+    """
+    rows = _keyed_texts(docs, id_col, text_col)
+    return _row_classes(rows, _text_classes(rows, similarity, strip_rows, _all_links))
 
 
 def drop_near_duplicates(
@@ -120,13 +132,13 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep one row of each class of `similarity_classes`, with all its columns.
+    """Keep one row of each of the `similarity_components`, with all its columns.
 
     It is the one with the smallest id; of rows equal in id and text, any one. Texts without words
     are similar to nothing and all stay.
     """
     rows = _keyed_texts(docs, id_col, text_col)
-    classes = stored_alone(lambda: _text_classes(rows, similarity, STRIP_ROWS))
+    classes = _text_classes(rows, similarity, STRIP_ROWS, _spanning_links)
     firsts = _first_rows(rows, classes.where("leads AND size > 0"))
     firsts = stored(firsts.select("digest", "copies", "row"))
     kept = [
@@ -160,7 +172,7 @@ def similar_pairs(
         }
 
     rows = _keyed_texts(docs, id_col, text_col)
-    tiles = _tiles(rows, _distinct_texts(rows, similarity), similarity, strip_rows)
+    tiles = _all_tiles(_candidates(rows, _distinct_texts(rows, similarity), similarity, strip_rows))
     found = _multiply(
         tiles, similarity, pairs, "one bigint, other bigint, overlap bigint, jaccard double"
     )
@@ -177,6 +189,16 @@ def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def _row_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    has_words = F.col("size") > 0
+    return rows.join(classes, "digest").select(
+        F.col("id").alias("doc_id"),
+        F.col("size").alias("n_shingles"),
+        F.when(has_words, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
+        F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
+    )
+
+
 def _first_rows(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """The rows with the `digest` and `first_id` of some texts; the id spreads a group of copies."""
     is_first = (F.col("digest") == F.col("its_digest")) & F.col("id").eqNullSafe(F.col("first_id"))
@@ -223,6 +245,11 @@ def _block_members(texts: DataFrame) -> DataFrame:
     )
 
 
+def _n_strips(n_rows: Column, n_shingles: Column, strip_rows: int) -> Column:
+    fill = F.greatest(n_rows / strip_rows, n_shingles / _STRIP_SHINGLES)
+    return F.least(F.ceil(fill), n_rows)
+
+
 def _blocks_of_nodes(members: DataFrame, similarity: Similarity, strip_rows: int) -> DataFrame:
     """Each node's `blocks`, with their `n_strips`, in which another text is near enough in size.
 
@@ -233,10 +260,9 @@ def _blocks_of_nodes(members: DataFrame, similarity: Similarity, strip_rows: int
     bands = members.groupBy("block", "band").agg(
         F.count("*").alias("n"), F.sum("size").alias("size")
     )
-    fill = F.greatest(F.sum("n") / strip_rows, F.sum("size") / _STRIP_SHINGLES)
     blocks = bands.groupBy("block").agg(
         F.map_from_entries(F.collect_list(F.struct("band", "n"))).alias("heights"),
-        F.least(F.ceil(fill), F.sum("n")).alias("n_strips"),
+        _n_strips(F.sum("n"), F.sum("size"), strip_rows).alias("n_strips"),
     )
     nearby = [F.try_element_at("heights", F.col("band") + step) for step in (-1, 0, 1)]
     return (
@@ -247,23 +273,35 @@ def _blocks_of_nodes(members: DataFrame, similarity: Similarity, strip_rows: int
     )
 
 
-def _tiles(rows: DataFrame, texts: DataFrame, similarity: Similarity, strip_rows: int) -> DataFrame:
-    """The texts of each tile (`block`, `low`, `high`), with their `strip` and `earlier` blocks."""
+def _candidates(
+    rows: DataFrame, texts: DataFrame, similarity: Similarity, strip_rows: int
+) -> DataFrame:
+    """Each `node` that may have a partner, with its `text` and its `blocks`."""
     members = stored_alone(lambda: _block_members(texts))
     wanted = _blocks_of_nodes(members, similarity, strip_rows).join(texts, "node")
-    own = ["node", "first_id", "copies", "text"]
-    found = _first_rows(rows, wanted).select(*own, "blocks")
-    placed = found.dropDuplicates(["node"]).select("*", F.inline("blocks")).select(
-        *own,
-        "block",
-        F.filter("blocks.block", lambda other: other < F.col("block")).alias("earlier"),
-        F.pmod(F.xxhash64("node"), "n_strips").alias("strip"),
-        F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1)).alias("facing"),
-    )
+    return _first_rows(rows, wanted).select(*_CANDIDATE, "blocks").dropDuplicates(["node"])
+
+
+def _any_strip(n_strips: Column | str) -> Column:
+    return F.pmod(F.xxhash64("node"), n_strips)
+
+
+def _tiles(members: DataFrame, strip: Column, n_leading: Column, *more: Column) -> DataFrame:
+    """Texts in each tile (`block`, `low`, `high`) where one of the leading strips meets a strip."""
+    n_faced = F.when(strip < n_leading, F.col("n_strips")).otherwise(n_leading)
+    facing = F.explode(F.sequence(F.lit(0), n_faced - 1)).alias("facing")
+    placed = members.select(*_CANDIDATE, "block", *more, strip.alias("strip"), facing)
     corners = {"low": F.least("strip", "facing"), "high": F.greatest("strip", "facing")}
     return placed.withColumns(corners).drop("facing")
 
 
+def _all_tiles(candidates: DataFrame) -> DataFrame:
+    """Every tile. Texts bring their `earlier` blocks, so that a pair counts in only one."""
+    earlier = F.filter("blocks.block", lambda other: other < F.col("block")).alias("earlier")
+    members = candidates.select("*", F.inline("blocks"))
+    return _tiles(members, _any_strip("n_strips"), F.col("n_strips"), earlier)
+
+
 def _multiply(
     tiles: DataFrame, similarity: Similarity, emit: Callable[[pa.Table, _Links], dict], schema: str
 ) -> DataFrame:
@@ -290,9 +328,10 @@ def _links_in(tile: pa.Table, similarity: Similarity) -> _Links:
     linked = 100 * overlap >= similarity.percent * union
     if low[0] == high[0]:
         linked &= left[:, None] < right
-    earlier = tile["earlier"].combine_chunks()
-    if len(earlier.flatten()):
-        linked &= product(earlier.to_numpy(zero_copy_only=False)) == 0
+    if "earlier" in tile.column_names:
+        earlier = tile["earlier"].combine_chunks()
+        if len(earlier.flatten()):
+            linked &= product(earlier.to_numpy(zero_copy_only=False)) == 0
     at_left, at_right = np.nonzero(linked)
     return _Links(left[at_left], right[at_right], overlap[linked], union[linked])
 
@@ -312,16 +351,79 @@ def _summarise(tile: pa.Table, links: _Links) -> dict:
     return {"node": nodes[linked], "parent": smallest[group][linked], "links": n_links[linked]}
 
 
-def _text_classes(rows: DataFrame, similarity: Similarity, strip_rows: int) -> DataFrame:
-    """Each distinct text with its `component_id`, `n_links` and whether it `leads` its class."""
-    texts = _distinct_texts(rows, similarity)
-    tiles = _tiles(rows, texts, similarity, strip_rows)
-    found = stored(
-        _multiply(tiles, similarity, _summarise, "node bigint, parent bigint, links bigint")
-    )
-    roots = smallest_reachable(found.where("node != parent").select("node", "parent"))
+def _summaries(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    schema = "node bigint, parent bigint, links bigint"
+    return stored(_multiply(tiles, similarity, _summarise, schema))
+
+
+def _roots(found: DataFrame) -> DataFrame:
+    return smallest_reachable(found.where("node != parent").select("node", "parent"))
+
+
+def _all_links(candidates: DataFrame, similarity: Similarity, _: int) -> DataFrame:
+    """Each linked `node` with its `root`, unless it is one, and its number of `links`."""
+    found = _summaries(_all_tiles(candidates), similarity)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    rooted = texts.join(roots, "node", "left").join(links, "node", "left").select(
+    return links.join(_roots(found), "node", "left")
+
+
+def _spanning_links(candidates: DataFrame, similarity: Similarity, strip_rows: int) -> DataFrame:
+    """The roots of `_all_links`, from the tiles that can join components; `links` stays null."""
+    members = stored(candidates).select(*_CANDIDATE, F.inline("blocks"))
+    roots = _roots(_summaries(_tiles(members, _any_strip("n_strips"), F.lit(1)), similarity))
+
+    crowded = members.where("n_strips > 1").drop("n_strips").join(roots, "node", "left")
+    crowded = crowded.withColumn("root", F.coalesce("root", "node"))
+    divided = stored(_divided_blocks(crowded, strip_rows))
+    if not divided.isEmpty():
+        n_outer = F.col("n_outer")
+        in_core = n_outer + _any_strip(F.col("n_strips") - n_outer)
+        strip = F.when(F.col("root") == F.col("core"), in_core).otherwise(_any_strip(n_outer))
+        found = _summaries(_tiles(crowded.join(divided, "block"), strip, n_outer), similarity)
+        roots = _roots(found.select("node", "parent").union(roots))
+    return roots.withColumn("links", F.lit(None).cast("bigint"))
+
+
+def _divided_blocks(members: DataFrame, strip_rows: int) -> DataFrame:
+    """Blocks of several components: the largest is the `core`, and the rest fill `n_outer` strips.
+
+    The core's strips follow those, up to `n_strips`.
+    """
+    parts = members.groupBy("block", "root").agg(
+        F.count("*").alias("n"), F.sum("size").alias("size")
+    )
+    blocks = parts.groupBy("block").agg(
+        F.max(F.struct("size", "n", "root")).alias("core"),
+        *(F.sum(name).alias(name) for name in ("n", "size")),
+    )
+    n_inner = _n_strips(F.col("core.n"), F.col("core.size"), strip_rows)
+    n_outer = _n_strips(F.expr("n - core.n"), F.expr("size - core.size"), strip_rows)
+    return blocks.where("n > core.n").select(
+        "block",
+        F.col("core.root").alias("core"),
+        n_outer.alias("n_outer"),
+        (n_outer + n_inner).alias("n_strips"),
+    )
+
+
+def _text_classes(
+    rows: DataFrame,
+    similarity: Similarity,
+    strip_rows: int,
+    link: Callable[[DataFrame, Similarity, int], DataFrame],
+) -> DataFrame:
+    """Each distinct text with its `component_id`, `n_links` and whether it `leads` its class."""
+
+    def build() -> DataFrame:
+        texts = _distinct_texts(rows, similarity)
+        candidates = _candidates(rows, texts, similarity, strip_rows)
+        return _with_leaders(texts, link(candidates, similarity, strip_rows))
+
+    return stored_alone(build)
+
+
+def _with_leaders(texts: DataFrame, linked: DataFrame) -> DataFrame:
+    rooted = texts.join(linked, "node", "left").select(
         "digest",
         "size",
         "first_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorgrid.llm.alignment import TokenAligner
 from sensorgrid.llm.decontamination import MatchLimits, find_contamination
-from sensorgrid.llm.jaccard import Similarity, similarity_classes
+from sensorgrid.llm.jaccard import Similarity, similarity_components
 from sensorgrid.llm.language_model import LanguageModel
 from sensorgrid.llm.packing import pack_documents
 from sensorgrid.llm.periodic_runs import RunLimits, find_runs
@@ -85,9 +85,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and links, where a link is 85 % Jaccard on four-word shingles."""
+    """Each document's component, where a link is 85 % Jaccard on four-word shingles."""
     docs = corpus_table(spark, data_dir, "documents")
-    return similarity_classes(docs, Similarity(n=4, percent=85))
+    return similarity_components(docs, Similarity(n=4, percent=85))
 
 
 def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT doc_id, other FROM reached JOIN links ON target = one
 )
-SELECT doc_id, n AS n_shingles, min(target) AS component_id,
-    (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+SELECT doc_id, n AS n_shingles, min(target) AS component_id
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n

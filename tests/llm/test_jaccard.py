@@ -7,13 +7,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from sensorgrid.llm import sparse_product
+from sensorgrid.llm import jaccard, sparse_product
 from sensorgrid.llm.components import smallest_reachable
 from sensorgrid.llm.jaccard import (
     Similarity,
     drop_near_duplicates,
     similar_pairs,
     similarity_classes,
+    similarity_components,
 )
 from sensorgrid.runtime import small_table
 from tests.llm.corpora import CLASHING, documents, lower_ascii, odd_rows, prose, split_words
@@ -86,6 +87,31 @@ def test_classes_and_links_equal_those_of_all_pairs(request, session, similarity
     )
     docs = documents(request.getfixturevalue(session), rows)
     assert bag_of(similarity_classes(docs, similarity, strip_rows=strip_rows)) == expected
+    components = similarity_components(docs, similarity, strip_rows=strip_rows // 4)
+    assert bag_of(components) == Counter(row[:3] for row in expected.elements())
+
+
+def test_a_chain_that_the_first_strip_cannot_span_is_one_component(spark):
+    words = prose(30, 500).split()
+    rows = [(at, " ".join(words[at : at + 200])) for at in range(0, 300, 12)]
+    found = similarity_components(documents(spark, rows), strip_rows=2)
+    assert bag_of(found) == Counter((at, 196, 0) for at, _ in rows)
+
+
+def test_a_group_of_near_copies_costs_its_size(spark, monkeypatch):
+    multiply, sent = jaccard._multiply, Counter()
+
+    def counting(tiles, *others):
+        sent[n_copies] += tiles.count()
+        return multiply(tiles, *others)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    for n_copies in (400, 1600):
+        rows = [(n, f"{prose(31, 100)} copy{n}") for n in range(n_copies)]
+        rows += [(-1, f"{prose(31, 90)} {prose(32, 20)}")]
+        found = similarity_components(documents(spark, rows), strip_rows=64)
+        assert bag_of(found.select("component_id")) == {(0,): n_copies, (-1,): 1}
+    assert sent[1600] < 6 * sent[400]
 
 
 def test_every_pair_of_different_texts_comes_once(spark):
@@ -108,6 +134,7 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert rows_of(similarity_classes(documents(spark, []))) == []
+    assert rows_of(similarity_components(documents(spark, []))) == []
 
 
 def test_a_senseless_threshold_is_refused():
