@@ -7,13 +7,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorgrid.llm.steps import numbered, shards, stored, text_of, with_computed
+from sensorgrid.llm.steps import numbered, shards, stored, text_digest, text_of, with_computed
 from sensorgrid.llm.suffix_automaton import SuffixAutomaton
 from sensorgrid.llm.words import NOT_PUNCTUATION, Words, merged
-from sensorgrid.runtime import broadcast_object
+from sensorgrid.runtime import Relay, broadcast_object
 
 # An automaton takes about a hundred times the bytes of its items.
 SHARD_BYTES = 2 * 2**20
@@ -121,28 +122,56 @@ def find_contamination(
 
     A null text has no words, and an item without words matches nothing. An item without an id hits
     words but is not listed; items that share an id are listed once. Repeated documents are judged
-    alike. The corpus is not shuffled: a benchmark of over `shard_bytes` is broadcast in shards of
-    that size, with one pass for each. Texts are searched whole, however long. Other columns pass
-    through, no documents give no rows, and an empty benchmark hits nothing.
+    alike. Texts are searched whole, however long. Other columns pass through, no documents give no
+    rows, and an empty benchmark hits nothing.
+
+    A benchmark of up to `shard_bytes` costs one pass and no shuffle. A larger one is broadcast one
+    shard at a time, with a pass for each. Only findings are kept between passes, never texts, and
+    the last pass joins them to the documents.
     """
     items = benchmark.select(
         F.col("item_id").cast("string").alias("item"), text_of("text").alias("text")
     )
-    nothing_yet = {
+    texts = docs.select(text_of(text_col).alias("text"))
+    index = earlier = None
+    with Relay() as relay:
+        for shard in shards(items, F.octet_length("text") + 8, shard_bytes):
+            if index is not None:
+                earlier = relay.store(_findings_by_text(texts, index, earlier))
+                index.destroy()
+            index = broadcast_object(docs.sparkSession, _ItemIndex(shard, limits))
+        if earlier is None:
+            return _searched(docs.withColumns(_nothing_yet()), text_col, index)
+        # They travel under one of the added names, which alone cannot clash with a kept column.
+        known = stored(earlier).select(F.struct("*").alias("spans"))
+    same_text = text_digest(text_of(text_col)) == F.col("spans.digest")
+    so_far = {name: F.coalesce(F.col("spans")[name], none) for name, none in _nothing_yet().items()}
+    joined = docs.drop("spans").join(known, same_text, "left")
+    return _searched(joined.withColumns(so_far), text_col, index)
+
+
+def _nothing_yet() -> dict[str, Column]:
+    return {
         "longest_match": F.lit(0),
         "spans": F.array().cast(_SPANS),
         "items": F.array().cast("array<string>"),
     }
-    found = docs.withColumns(nothing_yet)
-    for number, shard in enumerate(shards(items, F.octet_length("text") + 8, shard_bytes)):
-        index = broadcast_object(docs.sparkSession, _ItemIndex(shard, limits))
-        found = with_computed(
-            stored(found) if number else found,
-            [text_col, *nothing_yet],
-            lambda *columns, index=index: index.value.add_findings(*columns),
-            _FINDINGS,
-        )
-    return found
+
+
+def _searched(docs: DataFrame, text_col: str, index: Broadcast) -> DataFrame:
+    """Add what one shard's `index` finds to the findings that `docs` hold already."""
+    inputs = [text_col, *_nothing_yet()]
+    return with_computed(docs, inputs, lambda *found: index.value.add_findings(*found), _FINDINGS)
+
+
+def _findings_by_text(texts: DataFrame, index: Broadcast, earlier: DataFrame | None) -> DataFrame:
+    """One shard's findings and the `earlier` ones, by the `digest` of each text that has any."""
+    found = _searched(texts.withColumns(_nothing_yet()), "text", index).where("longest_match > 0")
+    found = found.select(text_digest(F.col("text")).alias("digest"), *_nothing_yet())
+    # Copies of a text have equal findings, so each set holds two lists at most.
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "items"))
+    both = found if earlier is None else found.unionByName(earlier)
+    return both.groupBy("digest").agg(F.max("longest_match").alias("longest_match"), *lists)
 
 
 def decontaminate(

@@ -3,11 +3,14 @@
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sensorgrid import runtime
+from sensorgrid.llm import steps
 from sensorgrid.llm.decontamination import MatchLimits, decontaminate, find_contamination
 from sensorgrid.llm.suffix_automaton import SuffixAutomaton
 from sensorgrid.runtime import small_table
@@ -71,6 +74,20 @@ def test_findings_equal_a_comparison_of_all_windows(spark, limits, shard_bytes):
     assert Counter((*row, tuple(names)) for *row, names in found) == expected
 
 
+def test_shards_change_no_finding_and_store_no_text(spark, monkeypatch):
+    items = [prose(seed, 40) for seed in range(6)]
+    rows = [(1, " ".join(items)), (1, " ".join(items)), (2, None), (3, "other words")]
+    rows += [(10 + n, " ".join(item.split()[: 4 + n])) for n, item in enumerate(items)]
+    docs, benchmark = documents(spark, rows), small_table(spark, enumerate(items), ITEMS)
+    store = Mock(wraps=runtime.materialize)
+    for module in (runtime, steps):
+        monkeypatch.setattr(module, "materialize", store)
+    whole, sharded = (find_contamination(docs, benchmark, shard_bytes=n) for n in (10**6, 600))
+    assert sorted(map(repr, sharded.collect())) == sorted(map(repr, whole.collect()))
+    written = {name for call in store.call_args_list for name in call.args[0].columns}
+    assert written == {"digest", "longest_match", "spans", "items"}
+
+
 def test_spans_are_cut_and_documents_that_are_mostly_benchmark_go(spark):
     item, before, after = prose(1, 12), prose(2, 30), prose(3, 5)
     nearly = " ".join(item.split()[:9])
