@@ -3,7 +3,6 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -83,17 +82,18 @@ def pick_sites(
     has_area = (F.col("sw_lat") < F.col("ne_lat")) & (F.col("sw_lon") < F.col("ne_lon"))
     asking = views.where(has_area & (F.col("q") > 0))
     scored = Dimension.of(cells.select(SITE))
+    distinct = asking.select(VIEW).distinct()
     if spacing.degrees and scored.is_small and scored.n_rows <= task_cells:
-        picks = _pick_from_list(asking, scored.rows, spacing)
+        answers = _pick_from_list(distinct, scored.rows, spacing)
     else:
-        answers = _pick_from_tiles(asking.select(VIEW).distinct(), scored, spacing, task_cells)
-        picks = lookup(asking, answers, VIEW, "inner")
+        answers = _pick_from_tiles(distinct, scored, spacing, task_cells)
+    picks = lookup(asking, answers, VIEW, "inner")
     in_force = F.when(F.col("n_candidates") > F.col("q"), spacing.degrees / F.pow(2, "halvings"))
     return picks.select(*views.columns, "n_candidates", "pick", *SITE, in_force.alias("spacing"))
 
 
 def _pick_from_list(views: DataFrame, small: DataFrame, spacing: Spacing) -> DataFrame:
-    """Answer views where they lie, from a broadcast ranking; a popular view meets no join."""
+    """Answer distinct views from a broadcast ranking; each looks only at its band of latitude."""
     spark = small.sparkSession
     ranking = spark.sparkContext.broadcast(small.toArrow().sort_by(BEST_FIRST))
     added = StructType.fromDDL("n_candidates bigint, pick int, halvings bigint")
@@ -102,11 +102,14 @@ def _pick_from_list(views: DataFrame, small: DataFrame, spacing: Spacing) -> Dat
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = [values.combine_chunks() for values in ranking.value.columns]
         lat, lon = ranking.value["lat"].to_numpy(), ranking.value["lon"].to_numpy()
+        northward = np.argsort(lat)
+        sorted_lat, its_lon = lat[northward], lon[northward]
 
-        @lru_cache
         def choose(south: float, west: float, north: float, east: float, q: int) -> tuple:
-            inside = np.flatnonzero((lat > south) & (lat < north) & (lon > west) & (lon < east))
-            best = inside[: q * spacing.rules_out]
+            band = slice(sorted_lat.searchsorted(south, "right"), sorted_lat.searchsorted(north))
+            inside = northward[band][(its_lon[band] > west) & (its_lon[band] < east)]
+            depth = q * spacing.rules_out
+            best = np.sort(np.partition(inside, depth)[:depth] if depth < len(inside) else inside)
             picks, halvings = spacing.walk(lat[best], lon[best], q)
             return len(inside), best[picks], halvings
 
