@@ -123,11 +123,17 @@ class Relay(ExitStack):
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the tables that `materialize` makes within a block as soon as the block ends."""
+def scratch_scope() -> Iterator[ExitStack]:
+    """Remove the tables that `materialize` makes within a block as soon as the block ends.
+
+    The block can hand them on instead, with the `pop_all` of the stack that it is given.
+    """
     with ExitStack() as scope:
-        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
-        yield
+        outer = _scratch_scope.set(scope)
+        try:
+            yield scope
+        finally:
+            _scratch_scope.reset(outer)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 8) -> list[Any]:

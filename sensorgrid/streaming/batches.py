@@ -1,22 +1,22 @@
 """Running a stream, and keeping results exact however late a record comes.
 
 A watermark bounds Spark's own state by dropping late rows, and these sources deliver days late.
-So the state lives in storage instead, by period: each batch is reduced and logged under its number,
-and the periods that it touches are rebuilt from the log. A batch that is replayed after a stop
-overwrites its own entries and rebuilds the same periods, and no other entry is ever rewritten.
+So the state lives in storage instead, by period: each batch is reduced and merged into a log, and
+the periods that it touches are rebuilt from there. A batch that is replayed after a stop finds the
+log as it was before, and rebuilds the same periods.
 """
 
 from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from sensorgrid.runtime import no_rows, scratch_scope
+from sensorgrid.runtime import materialize, no_rows, scratch_scope
 from sensorgrid.scope import Dates
-from sensorgrid.sources.files import parquet_options
+from sensorgrid.sources.files import exists, parquet_options
 from sensorgrid.sources.store import Period, PeriodTable
 
 
@@ -48,38 +48,74 @@ def for_each_batch(
     _run(stream.writeStream.outputMode(mode).foreachBatch(handle), table, every)
 
 
-class BatchLog:
-    """What every batch has contributed to a table, stored beside it by period and batch."""
+class MergedLog:
+    """All that the batches have contributed to a table, stored beside it by period.
 
-    def __init__(self, table: PeriodTable) -> None:
-        self._entries = PeriodTable(table.spark, f"{table.path}.log", (*table.by, "batch_id"))
+    However many batches touch a period, it has two folders, which take turns. A batch reads the
+    newer one and writes the other, so what a replay has to start from is never being replaced.
+    `merge` reduces entries to fewer of the same columns, and must accept its own results.
+    """
 
-    def record(self, reduced: DataFrame, batch_id: int) -> list[Period]:
-        """Log a batch and return the periods that it touches."""
-        written = self._entries.overwrite(reduced.withColumn("batch_id", F.lit(batch_id)))
-        return [folder[:-1] for folder in written]
+    def __init__(
+        self, table: PeriodTable, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        if exists(table.spark, f"{table.path}.log"):
+            raise ValueError(f"{table.path} was logged batch by batch; stream into a new folder")
+        self._by, self._merge = table.by, merge
+        self._sides = PeriodTable(table.spark, f"{table.path}.merged", (*table.by, "side"))
+
+    def record(self, entries: DataFrame, batch_id: int) -> list[Period]:
+        """Merge a batch into the log and return the periods that it touches."""
+        new = materialize(entries)
+        periods = [tuple(period) for period in new.select(*self._by).distinct().collect()]
+        earlier = self._newest_sides(periods, F.col("batch_id") < batch_id)
+        merged = self._merge(new.unionByName(self._sides.read(new.schema, earlier)))
+        on_first = [_label(map(F.lit, period)) for *period, side in earlier if side == 0]
+        side = _label(map(F.col, self._by)).isin(on_first).cast("int")
+        self._sides.overwrite(merged.withColumns({"side": side, "batch_id": F.lit(batch_id)}))
+        return periods
 
     def read(self, schema: StructType, periods: Iterable[Period]) -> DataFrame:
-        """The entries of all batches so far in some periods."""
-        return self._entries.read(schema, periods)
+        """The merged entries of all batches so far in some periods."""
+        return self._sides.read(schema, self._newest_sides(periods, F.lit(True)))
 
     def dates(self) -> list[date]:
         """The dates that have entries."""
-        return self._entries.dates()
+        return self._sides.dates()
+
+    def _newest_sides(self, periods: Iterable[Period], counts: Column) -> list[Period]:
+        """For each logged period, the folder that the latest of the batches which count wrote."""
+        folder = ", ".join(f"{name} string" for name in self._by)
+        logged = self._sides.read(f"{folder}, side int, batch_id int", periods).where(counts)
+        newest = logged.groupBy(*self._by).agg(F.max_by("side", "batch_id"))
+        return [tuple(row) for row in newest.collect()]
+
 
+def _label(period: Iterable[Column]) -> Column:
+    return F.array_join(F.array(*(value.cast("string") for value in period)), "/", "")
 
-class ParsedOnce(BatchLog):
+
+class ParsedOnce:
     """A source whose times lie inside its text, kept by local date so that a day can be read alone.
 
     Creating it parses the files that have landed since the last time, whichever dates they hold.
+    Each batch keeps its own folders, which tell what is new and which a replay overwrites.
     """
 
     def __init__(
         self, stream: DataFrame, parse: Callable[[DataFrame], DataFrame], table: PeriodTable
     ) -> None:
-        super().__init__(table)
+        self._entries = PeriodTable(table.spark, f"{table.path}.log", (*table.by, "batch_id"))
         self._schema = parse(stream).schema
-        for_each_batch(stream, lambda rows, number: self.record(parse(rows), number), table, None)
+
+        def record(batch: DataFrame, batch_id: int) -> None:
+            self._entries.overwrite(parse(batch).withColumn("batch_id", F.lit(batch_id)))
+
+        for_each_batch(stream, record, table, None)
+
+    def dates(self) -> list[date]:
+        """The dates for which something has been delivered."""
+        return self._entries.dates()
 
     def on(self, dates: Dates) -> DataFrame:
         """All that has been delivered for some dates."""
@@ -104,14 +140,13 @@ def keep_current(
 ) -> DataFrame:
     """Upsert a stream into a table that can be rebuilt period by period, and return the table.
 
-    `reduce` turns a batch into log entries, and `combine` turns all entries of some periods into
-    those periods' rows.
+    `reduce` turns a batch into rows of the table, and `combine` merges such rows by their key.
     """
-    log = BatchLog(table)
+    log = MergedLog(table, combine)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         entries = reduce(batch)
-        table.overwrite(combine(log.read(entries.schema, log.record(entries, batch_id))))
+        table.overwrite(log.read(entries.schema, log.record(entries, batch_id)))
 
     for_each_batch(stream, upsert, table, every)
     return table.read(combine(reduce(no_rows(table.spark, stream.schema))).schema)

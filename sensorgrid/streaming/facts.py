@@ -1,8 +1,7 @@
 """The fact table as a stream, kept right however late any of its four sources delivers."""
 
 from collections import Counter
-from collections.abc import Iterable
-from dataclasses import dataclass
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,13 +14,13 @@ from sensorgrid.plans.facts.live import FACT_KEY, Registry, fuse, read_context
 from sensorgrid.plans.facts.stations import Stations
 from sensorgrid.plans.ingest.registry import registry_records
 from sensorgrid.plans.ingest.weather import dated_reports
-from sensorgrid.runtime import materialize, report, small_table
+from sensorgrid.runtime import materialize, report, scratch_scope, small_table
 from sensorgrid.scope import STUDY_REGION, Dates, Region
 from sensorgrid.sources.feeds import feed_entries, merge_channels, parse_payloads
 from sensorgrid.sources.schemas import FACT_SCHEMA
-from sensorgrid.sources.store import PeriodTable, Store
-from sensorgrid.sources.tables import raw_stream
-from sensorgrid.streaming.batches import BatchLog, for_each_batch
+from sensorgrid.sources.store import Store
+from sensorgrid.sources.tables import BATCH_BYTES, raw_stream
+from sensorgrid.streaming.batches import MergedLog, for_each_batch
 
 LIVE_FACTS = "live_facts"
 
@@ -31,10 +30,11 @@ _CHECKSUMS = "local_date date, local_hour int, checksum bigint"
 Hour = tuple[date, int]
 
 
-def _deliveries(spark: SparkSession, data_dir: str, region: Region) -> DataFrame:
+def _deliveries(spark: SparkSession, data_dir: str, region: Region, batch_bytes: int) -> DataFrame:
     """Feed entries with their hour, and for the other sources just the dates that they bear on."""
     zone = region.zone
-    entries = feed_entries(parse_payloads(raw_stream(spark, data_dir, "feed_payloads")), zone)
+    payloads = raw_stream(spark, data_dir, "feed_payloads", batch_bytes=batch_bytes)
+    entries = feed_entries(parse_payloads(payloads), zone)
     # The record of a midnight is also the last anchor of the day before.
     days = F.array(local_date("utc", zone), local_date(add_minutes("utc", -60), zone))
     dated = [
@@ -67,39 +67,58 @@ def _context_checksums(registry: Registry, stations: Stations, zone: str) -> Cou
     return checksums
 
 
-@dataclass(frozen=True)
-class _LiveFacts:
-    data_dir: str
-    store: Store
-    region: Region
+class _LiveFacts(ExitStack):
+    """The stream's tables, and the context of the dates last fused, which lasts until it closes.
 
-    @property
-    def table(self) -> PeriodTable:
-        return self.store.table(LIVE_FACTS, *_HOUR)
+    Batches that bring only feeds for those dates use that context, and read no other source.
+    """
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        batch, log = materialize(batch), BatchLog(self.table)
-        touched = log.record(batch.dropna(subset="local_hour"), batch_id)
-        days = {day for (day,) in batch.select("local_date").distinct().collect()}
-        for dates in Dates.runs_of(days.intersection(log.dates())):
-            self._rebuild(dates, (hour for hour in touched if hour[0] in dates), batch.schema)
+    def __init__(self, data_dir: str, store: Store, region: Region) -> None:
+        super().__init__()
+        self._data_dir, self._store, self._region = data_dir, store, region
+        self.table = store.table(LIVE_FACTS, *_HOUR)
+        self._log = MergedLog(self.table)
+        self._noted = store.table(f"{LIVE_FACTS}.context", "local_date")
+        self._context: tuple[Registry, Stations] | None = None
+        self._covered: Dates | None = None
 
-    def _rebuild(self, dates: Dates, touched: Iterable[Hour], entry_schema: StructType) -> None:
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        touched = self._log.record(batch.dropna(subset="local_hour"), batch_id)
+        others = batch.where("local_hour IS NULL").select("local_date").distinct().collect()
+        if others:
+            self._covered = None
+        days = {day for day, *_ in (*touched, *others)}
+        for dates in Dates.runs_of(days.intersection(self._log.dates())):
+            hours = {hour for hour in touched if hour[0] in dates}
+            if self._covered and dates.first in self._covered and dates.last in self._covered:
+                self._fuse(dates, hours, batch.schema)
+            else:
+                self._fuse_in_new_context(dates, hours, batch.schema)
+
+    def _fuse_in_new_context(self, dates: Dates, touched: set[Hour], schema: StructType) -> None:
         """Fuse the hours that have new entries, and those whose context is not what it was."""
-        spark, zone = self.store.spark, self.region.zone
-        registry, stations = read_context(spark, self.data_dir, self.region, dates, self.store)
-        noted = self.store.table(f"{LIVE_FACTS}.context", "local_date")
-        before = {(row[0], row[1]): row[2] for row in noted.read_dates(_CHECKSUMS, dates).collect()}
-        now = _context_checksums(registry, stations, zone)
-        hours = {*touched, *(hour for hour in now if now[hour] != before.get(hour))}
-
-        readings = materialize(merge_channels(BatchLog(self.table).read(entry_schema, hours)))
-        facts = fuse(readings, registry, stations)
-        self.table.overwrite(facts.withColumn("local_hour", local_hour("ts", zone)), hours)
+        spark, region = self._store.spark, self._region
+        self.close()
+        with scratch_scope() as tables:
+            registry, stations = read_context(spark, self._data_dir, region, dates, self._store)
+            self._context = Registry(registry.sensors, materialize(registry.flags)), stations
+            self._covered = dates
+            self.enter_context(tables.pop_all())
+        noted = self._noted.read_dates(_CHECKSUMS, dates).collect()
+        before = {(day, hour): checksum for day, hour, checksum in noted}
+        now = _context_checksums(*self._context, region.zone)
+        self._fuse(dates, touched | {hour for hour in now if now[hour] != before.get(hour)}, schema)
+        # Noted last, so that a batch which is replayed after a stop rebuilds the same hours.
+        self._noted.overwrite(small_table(spark, ((*hour, now[hour]) for hour in now), _CHECKSUMS))
+
+    def _fuse(self, dates: Dates, hours: set[Hour], schema: StructType) -> None:
+        registry, stations = self._context
+        readings = materialize(merge_channels(self._log.read(schema, hours)))
+        facts, hour = fuse(readings, registry, stations), local_hour("ts", self._region.zone)
+        self.table.overwrite(facts.withColumn("local_hour", hour), hours)
         unlisted = registry.sensors.attach(readings, ["sensor_id", "local_date"], "left_anti")
         report("live facts", first=dates.first, last=dates.last, awaiting_polls=unlisted.count())
-        # Noted last, so that a batch which is replayed after a stop rebuilds the same hours.
-        noted.overwrite(small_table(spark, ((*hour, now[hour]) for hour in now), _CHECKSUMS))
 
 
 def stream_fused_facts(
@@ -107,16 +126,19 @@ def stream_fused_facts(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    batch_bytes: int = BATCH_BYTES,
     every: str | None = None,
     region: Region = STUDY_REGION,
 ) -> DataFrame:
     """Keep a fact table by date and hour current as feeds, polls, wind and monitor records land.
 
     A log keeps the entries of both channels, so one that is still alone finds its partner later,
-    and readings whose sensor no poll of their day lists yet are reported and wait for one.
+    and readings whose sensor no poll of their day lists yet are reported and wait for one. A batch
+    takes about `batch_bytes` of feeds.
     """
-    live = _LiveFacts(data_dir, Store(spark, out_dir), region)
-    for_each_batch(_deliveries(spark, data_dir, region), live.update, live.table, every)
+    with _LiveFacts(data_dir, Store(spark, out_dir), region) as live:
+        deliveries = _deliveries(spark, data_dir, region, batch_bytes)
+        for_each_batch(deliveries, live.update, live.table, every)
     return live.table.read(FACT_SCHEMA).select(
         *(*FACT_KEY, "local_date", "um2_5", "temperature", "humidity", "city"),
         *("wban_number", "wind_speed", "site", "monitor_pm25"),

@@ -10,7 +10,7 @@ from sensorgrid.functions.clock import day_start, local_date
 from sensorgrid.operators.keyed import first_per_key
 from sensorgrid.operators.neighborhood import CELL, CELL_TIME
 from sensorgrid.sources.store import Store
-from sensorgrid.streaming.batches import BatchLog, for_each_batch
+from sensorgrid.streaming.batches import MergedLog, for_each_batch
 
 _SUMMARY_SCHEMA = "day date, x int, y int, n_hours bigint, preds double"
 
@@ -29,19 +29,20 @@ def keep_sliding_summary(
     updates just the periods that hold it. Returns the stored summary by `period_start`.
     """
     table = store.table("sliding_cell_summary", "day")
-    log = BatchLog(table)
 
     def hourly(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, ["day", *CELL_TIME], order)
 
+    log = MergedLog(table, hourly)
+
     def update(batch: DataFrame, batch_id: int) -> None:
         dated = batch.select(local_date("ts", "UTC").alias("day"), *CELL_TIME, order, "preds")
-        new_days = [day for (day,) in log.record(hourly(dated), batch_id)]
+        new_days = [day for (day,) in log.record(dated, batch_id)]
         changed = _shifted(new_days, range(1 - days, 1))
         needed = [(day,) for day in _shifted(changed, range(days))]
         # Days are summed first, so only their sums are copied into the periods that hold them.
         table.overwrite(
-            hourly(log.read(dated.schema, needed))
+            log.read(dated.schema, needed)
             .groupBy("day", *CELL)
             .agg(F.count("*").alias("n"), F.sum("preds").alias("total"))
             .withColumn("day", F.explode(F.sequence(F.date_sub("day", days - 1), "day")))

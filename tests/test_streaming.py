@@ -2,17 +2,21 @@
 
 import json
 import os
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sensorgrid import jobs
 from sensorgrid.runtime import small_table
 from sensorgrid.sources.store import Store
+from sensorgrid.streaming import facts as live_facts
+from sensorgrid.streaming.batches import MergedLog
 from sensorgrid.streaming.facts import LIVE_FACTS
 from sensorgrid.streaming.predictions import keep_sliding_summary
 from tests.support import (
@@ -86,6 +90,39 @@ def test_facts_wait_for_late_polls_and_stations_and_a_revision_rewrites_only_its
     assert len({file.parent for file in files_in(table) - before}) == 1 < len(before)
 
 
+def test_batches_of_feeds_alone_share_one_context(spark, tiny_dir, tiny_sql, tmp_path, monkeypatch):
+    payloads, data = pq.read_table(Path(tiny_dir) / "feed_payloads.parquet"), tmp_path / "data"
+    for part in np.array_split(np.random.default_rng(3).permutation(len(payloads)), 3):
+        land(data, "feed_payloads", payloads.take(part))
+    link_tables(tiny_dir, data)
+    for step in ("read_context", "fuse"):
+        monkeypatch.setattr(live_facts, step, Mock(wraps=getattr(live_facts, step)))
+    found = jobs.stream_fused_facts(spark, str(data), batch_bytes=1)
+    assert_same_table(found, tiny_sql.result("stream_fused_facts"))
+    assert (live_facts.read_context.call_count, live_facts.fuse.call_count) == (1, 3)
+
+
+def test_a_period_keeps_two_folders_and_a_replayed_batch_counts_once(spark, tmp_path):
+    def totals(rows):
+        return rows.groupBy("day").agg(F.sum("n").alias("n"))
+
+    log = MergedLog(Store(spark, tmp_path).table("sums", "day"), totals)
+    busy, quiet = date(2020, 1, 1), date(2020, 1, 2)
+    batches = [[(busy, 1), (quiet, 5), (None, 7)], [(busy, 2)], [], [(busy, 4), (None, 1)]]
+    for number in (0, 0, 1, 2, 3, 3):
+        entries = small_table(spark, batches[number], "day date, n bigint")
+        assert set(log.record(entries, number)) == {(day,) for day, _ in batches[number]}
+    merged = log.read(entries.schema, [(busy,), (quiet,), (None,)])
+    assert sorted(rows_of(merged), key=lambda row: row[1]) == [(quiet, 5), (busy, 7), (None, 8)]
+    assert len(list(tmp_path.glob(f"sums.merged/day={busy}/side=*"))) == 2
+
+
+def test_a_table_that_was_logged_batch_by_batch_is_refused(spark, tmp_path):
+    (tmp_path / "sums.log").mkdir()
+    with pytest.raises(ValueError, match="new folder"):
+        MergedLog(Store(spark, tmp_path).table("sums", "day"))
+
+
 def test_a_late_prediction_updates_the_periods_that_hold_it(spark, tmp_path):
     schema, folder = "id int, ts timestamp, x int, y int, preds double", str(tmp_path / "in")
 
