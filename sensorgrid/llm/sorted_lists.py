@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# The share of every list that has been read after each round.
-_DEPTHS = (0.5, 0.7, 0.85, 0.95, 1.0)
+# After each round but the last, unread entries hold at most this share of all squares. With more,
+# the bounds of nearly all rows overlap, and comparing them would rule out none.
+_UNREAD_SHARES = (1e-3, 1e-4)
 # Bounds are kept for single pairs instead of as matrices once this share of the pairs is left.
 _FEW_PAIRS = 0.02
 
@@ -16,6 +17,7 @@ class _Stretch:
 
     read: np.ndarray
     unread_limit: np.ndarray
+    unread_length: np.ndarray
 
 
 class SortedLists:
@@ -23,7 +25,8 @@ class SortedLists:
 
     The lists are read from the top, side by side. An entry that has not come up yet is no larger
     than the last one read from its list, whatever its sign, which bounds each score from both sides
-    for weights of either sign.
+    for weights of either sign. While most pairs are open, a bound that needs no matrix product
+    stands in: the query's length times what the entries read leave of the row's length.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
@@ -32,25 +35,28 @@ class SortedLists:
         self.ids, vectors = ids[by_id], vectors[by_id]
         lists = np.argsort(-np.abs(vectors), axis=0)
         dimensions, unread = np.arange(vectors.shape[1]), np.ones_like(vectors)
-        depths = sorted({int(np.ceil(share * len(ids))) for share in _DEPTHS})
+        depths = _depths(vectors[lists, dimensions])
+        # Covers the rounding of a partial score that is too long for a float.
+        margin = _lengths(vectors) * 2.0**-48
         self._stretches = []
         for rows in np.split(lists, depths[:-1]):
             read = np.zeros_like(vectors)
             read[rows, dimensions] = vectors[rows, dimensions]
             unread[rows, dimensions] = 0
-            self._stretches.append(_Stretch(read, unread * np.abs(vectors[rows[-1], dimensions])))
+            limit = unread * np.abs(vectors[rows[-1], dimensions])
+            self._stretches.append(_Stretch(read, limit, _lengths(unread * vectors) + margin))
 
     def top(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query's place, the id and the score of each query's `k` best rows of other ids."""
         unread = iter(self._stretches)
-        weights = np.abs(queries)
+        weights, lengths = np.abs(queries), _lengths(queries)
         alive = query_ids[:, None] != self.ids
         seen = np.zeros(alive.shape, queries.dtype)
         for stretch in unread:
             seen += queries @ stretch.read.T
-            slack = weights @ stretch.unread_limit.T
+            slack = np.outer(lengths, stretch.unread_length)
             if len(self.ids) > k:
                 lower = seen - slack
                 lower[~alive] = lower.min()
@@ -73,6 +79,19 @@ class SortedLists:
         return query[winners], self.ids[row[winners]], seen[winners].astype(np.int64)
 
 
+def _depths(lists: np.ndarray) -> list[int]:
+    """How far the sorted lists, which are the columns, have been read after each round."""
+    read = np.cumsum(np.square(lists.astype(float)).sum(axis=1))
+    enough = np.searchsorted(read, read[-1] * (1 - np.array(_UNREAD_SHARES))) + 1
+    return sorted({*enough.tolist(), len(lists)})
+
+
+def _lengths(rows: np.ndarray) -> np.ndarray:
+    """Euclidean lengths, raised by more than rounding can take from a product of two."""
+    lengths = np.linalg.norm(rows.astype(float), axis=1) * (1 + 2.0**-20)
+    return lengths.astype(np.float32 if rows.dtype == np.float32 else float)
+
+
 def _kth_largest(groups: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
     """For each element of sorted groups, the k-th largest value of its group, or else its least."""
     firsts, ends = np.searchsorted(groups, groups), np.searchsorted(groups, groups, "right")

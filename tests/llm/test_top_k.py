@@ -41,6 +41,15 @@ def test_sorted_lists_find_the_best_rows_with_their_exact_scores(n_rows, spread)
     ]
 
 
+@pytest.mark.parametrize(("kind", "large"), [("f4", 2**20), ("f8", 2**49), ("i8", 2**58)])
+def test_winners_that_only_the_last_entries_tell_apart_survive_the_bounds(kind, large):
+    small = np.random.default_rng(3).permutation(2000)
+    vectors = np.column_stack([large - small, 2 * small]).astype(kind)
+    lists = SortedLists(np.arange(2000), vectors)
+    _, ids, scores = lists.top(np.array([-1]), np.ones((1, 2), kind), 3)
+    assert small[ids].tolist() == (scores - large).tolist() == [1999, 1998, 1997]
+
+
 @pytest.mark.parametrize("size", [3, 10**5, 10**8])
 def test_blocks_give_the_ranks_of_a_full_comparison(spark, size):
     draw = np.random.default_rng(1)
