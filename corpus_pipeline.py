@@ -15,7 +15,7 @@ from sensorgrid.llm.jaccard import Similarity, drop_near_duplicates
 from sensorgrid.llm.packing import pack_documents
 from sensorgrid.llm.queries import corpus_table
 from sensorgrid.llm.secrets import RandomnessModel, labelled_samples, redact_secrets
-from sensorgrid.llm.steps import stored
+from sensorgrid.llm.steps import stored_alone
 from sensorgrid.llm.toxicity import drop_toxic, learn_lexicon
 
 
@@ -65,8 +65,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to the shared folder for the next."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to `documents`, writing each result to the shared folder for the next.
+
+    A stage's input, and all that it stored on the way, is removed once its result is written.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return corpus_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return stored_alone(lambda: last(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
