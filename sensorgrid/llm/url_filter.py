@@ -1,14 +1,17 @@
 """Allow or block pages by the longest rule that fits their host and path."""
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from sensorgrid.llm.steps import shards, stored, text_of, with_computed
-from sensorgrid.runtime import broadcast_object
+from sensorgrid.llm.steps import stored, stored_alone, text_of, with_computed
+from sensorgrid.runtime import broadcast_object, shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 # A trie takes about thirty times the bytes of its rules.
@@ -67,6 +70,10 @@ class RuleTrie:
                 return match
         return None
 
+    def longest_matches(self, paths: pa.Array, hosts: pa.Array) -> list[_Match | None]:
+        """The `longest_match` of each path on its host."""
+        return list(map(self.longest_match, hosts.to_pylist(), paths.to_pylist()))
+
     @staticmethod
     def _longest_path(node: _Node | None, path: str) -> _Match | None:
         best = None
@@ -85,6 +92,68 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
 
 
+def _trie_of(rules: pa.Table) -> RuleTrie:
+    return RuleTrie(zip(*rules.select(["host", "path", "verdict"]).to_pydict().values()))
+
+
+def _n_bytes() -> Column:
+    """The size of a group of rules or of URLs."""
+    return F.sum(F.octet_length("host") + F.octet_length("path") + 8)
+
+
+def _sites_above(n_labels: int) -> Column:
+    """The empty host, and those of up to `n_labels` labels in which a row's `host` ends."""
+    depths = F.sequence(F.lit(0), F.least(F.size(F.split("host", r"\.")), F.lit(n_labels)))
+    return F.array_distinct(
+        F.transform(depths, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    )
+
+
+def _matched_in_tiles(urls: DataFrame, rules: DataFrame, shard_bytes: int) -> DataFrame:
+    """The `match` of each distinct `host` and `path` that has one, for rules of any size.
+
+    A URL visits only the sites with rules that its host ends in. A site's rules are cut into parts
+    and its visits into blocks, both far below `shard_bytes`, and each part meets each block. These
+    tiles are hashed into groups of about `shard_bytes`, which build a trie each.
+    """
+    rules, urls = stored(rules.distinct().withColumn("site", F.col("host"))), urls.distinct()
+    n_labels = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0]
+    sites = stored(rules.groupBy("site").agg(_n_bytes().alias("ruled")))
+    visits = urls.withColumn("site", F.explode(_sites_above(n_labels)))
+    visits = stored(visits.join(sites, "site", "left_semi"))
+    sites = stored(sites.join(visits.groupBy("site").agg(_n_bytes().alias("visited")), "site"))
+    n_parts, n_blocks = (F.ceil(F.col(size) * 4 / shard_bytes) for size in ("ruled", "visited"))
+    in_tiles = sites.agg(F.sum(F.col("ruled") * n_blocks + F.col("visited") * n_parts)).first()[0]
+    n_groups = math.ceil((in_tiles or 1) / shard_bytes)
+
+    def own(n: Column) -> Column:
+        return F.pmod(F.xxhash64("host", "path"), n)
+
+    def every(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1))
+
+    def grouped(table: DataFrame, part: Column, block: Column) -> GroupedData:
+        tiles = table.join(sites, "site").select(*table.columns, part.alias("p"), block.alias("b"))
+        group = F.pmod(F.xxhash64("site", "p", "b"), F.lit(n_groups))
+        rows = tiles.withColumn("group", group).drop("site", "p", "b")
+        return rows.repartition(shuffle_partitions(rows.sparkSession), "group").groupBy("group")
+
+    schema = StructType.fromDDL(f"host string, path string, {_MATCH}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def match(visiting: pa.Table, its_rules: pa.Table) -> pa.Table:
+        hosts, paths = visiting["host"], visiting["path"]
+        found = _trie_of(its_rules).longest_matches(paths, hosts)
+        return pa.table([hosts, paths, found], schema=arrow_schema).drop_null()
+
+    matches = (
+        grouped(visits, every(n_parts), own(n_blocks))
+        .cogroup(grouped(rules, own(n_parts), every(n_blocks)))
+        .applyInArrow(match, schema)
+    )
+    return matches.groupBy("host", "path").agg(F.max("match").alias("match"))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
@@ -102,35 +171,36 @@ def judge_urls(
     An empty or null host or path of a rule fits any, and a rule without a verdict is ignored. If
     none fits, `rule` is null and the verdict is the `default`.
 
-    Pages are judged one by one and never shuffled: rules of over `shard_bytes` are broadcast in
-    shards of that size, with one pass for each. Repeated rows and other columns pass through, a URL
-    may have any length, no pages give no rows, and without rules every verdict is the `default`.
+    Rules of up to `shard_bytes` are broadcast as one trie, and the pages are not shuffled. Longer
+    lists stay on the executors and meet the distinct URLs site by site, with the same verdicts.
+    Repeated rows and other columns pass through, a URL may have any length, no pages give no rows,
+    and without rules every verdict is the `default`.
     """
     host, path = (F.regexp_extract(text_of(url_col), _HOST_AND_PATH, group) for group in (1, 2))
     own_columns = pages.drop("host", "path", "rule", "verdict").columns
     judged = pages.select(
-        F.struct("*").alias("row"),
-        _lower_ascii(host).alias("host"),
-        path.alias("path"),
-        F.lit(None).cast(_MATCH.partition(" ")[2]).alias("best"),
+        F.struct("*").alias("row"), _lower_ascii(host).alias("host"), path.alias("path")
     )
     rules = rules.where("verdict IS NOT NULL").select(
         _lower_ascii(text_of("host")).alias("host"), text_of("path").alias("path"), "verdict"
     )
-    rule_bytes = F.octet_length("host") + F.octet_length("path") + 8
-    for number, shard in enumerate(shards(rules, rule_bytes, shard_bytes)):
-        trie = broadcast_object(pages.sparkSession, RuleTrie(zip(*shard.to_pydict().values())))
-
-        def match(paths: pa.Array, hosts: pa.Array, trie=trie) -> list:
-            return [list(map(trie.value.longest_match, hosts.to_pylist(), paths.to_pylist()))]
-
-        judged = stored(judged) if number else judged
-        judged = with_computed(judged, ["path", "host"], match, _MATCH)
-        judged = judged.withColumn("best", F.greatest("best", "match"))
+    unknown = F.max(F.when(~F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")))
+    n_bytes, unknown = rules.agg(_n_bytes(), unknown).first()
+    if unknown is not None:
+        raise ValueError(f"the verdict {unknown!r} is neither allow nor block")
+    if (n_bytes or 0) <= shard_bytes:
+        trie = broadcast_object(pages.sparkSession, _trie_of(rules.toArrow()))
+        judged = with_computed(
+            judged, ["path", "host"], lambda *urls: [trie.value.longest_matches(*urls)], _MATCH
+        )
+    else:
+        urls = judged.select("host", "path")
+        matches = stored_alone(lambda: _matched_in_tiles(urls, rules, shard_bytes))
+        judged = judged.join(matches, ["host", "path"], "left")
     return judged.select(
         *(F.col("row")[name].alias(name) for name in own_columns),
         "host",
         "path",
-        "best.rule",
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
+        "match.rule",
+        F.coalesce("match.verdict", F.lit(default)).alias("verdict"),
     )

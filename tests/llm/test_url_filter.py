@@ -1,5 +1,7 @@
 """URL rules, against trying every rule."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,15 +32,37 @@ VERDICTS = {
 }
 
 
-@given(st.lists(st.tuples(HOSTS, PATHS, st.sampled_from([ALLOW, BLOCK]))), HOSTS, PATHS)
-@settings(deadline=None)
-def test_the_trie_finds_the_longest_fitting_rule(rules, host, path):
+def longest_by_hand(rules, host, path):
     fitting = [
         (len(site), len(prefix), verdict, site + prefix)
         for site, prefix, verdict in rules
         if (not site or f".{host}".endswith(f".{site}")) and path.startswith(prefix)
     ]
-    assert RuleTrie(rules).longest_match(host, path) == max(fitting, default=None)
+    return max(fitting, default=None)
+
+
+@given(st.lists(st.tuples(HOSTS, PATHS, st.sampled_from([ALLOW, BLOCK]))), HOSTS, PATHS)
+@settings(deadline=None)
+def test_the_trie_finds_the_longest_fitting_rule(rules, host, path):
+    assert RuleTrie(rules).longest_match(host, path) == longest_by_hand(rules, host, path)
+
+
+def test_a_long_list_with_a_hot_host_is_matched_without_being_collected(either_spark, monkeypatch):
+    draw = random.Random(0)
+
+    def place():
+        host, path = ("".join(draw.choices(signs, k=draw.randrange(7))) for signs in ("ab.", "ab/"))
+        return "a.b" if draw.random() < 0.4 else host, f"/{path}"
+
+    rules = [(*place(), draw.choice([ALLOW, BLOCK])) for _ in range(400)]
+    places = [place() for _ in range(1500)]
+    pages = small_table(either_spark, [(f"x://{host}{path}",) for host, path in places], "url string")
+    with monkeypatch.context() as patch:
+        patch.setattr(type(pages), "toArrow", lambda _: pytest.fail("the rules were collected"))
+        judged = judge_urls(pages, small_table(either_spark, rules, RULES), shard_bytes=1000)
+    matches = [longest_by_hand(rules, *place) or (0, 0, ALLOW, None) for place in places]
+    expected = [(*place, rule, verdict) for place, (*_, verdict, rule) in zip(places, matches)]
+    assert sorted(rows_of(judged.drop("url")), key=str) == sorted(expected, key=str)
 
 
 @pytest.mark.parametrize("shard_bytes", [10**6, 50])
@@ -58,3 +82,7 @@ def test_empty_tables_and_unknown_verdicts(spark):
     assert rows_of(judge_urls(pages.limit(0), no_rules)) == []
     with pytest.raises(ValueError, match="neither allow nor block"):
         RuleTrie([("com", "/", "maybe")])
+    with pytest.raises(ValueError, match="neither allow nor block"):
+        judge_urls(pages, small_table(spark, [("org", "/", "maybe")], RULES), shard_bytes=1)
+    rules = small_table(spark, URL_RULES, RULES)
+    assert rows_of(judge_urls(pages.limit(0), rules, shard_bytes=50)) == []
