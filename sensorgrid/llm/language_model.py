@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorgrid.llm.log_bilinear import LogBilinear, Training
+from sensorgrid.llm.log_bilinear import LogBilinear, Noise, Training
+from sensorgrid.llm.parameter_mixing import fit_network
 from sensorgrid.llm.steps import map_slices, quoted, stored, text_of
 from sensorgrid.llm.words import Words, joined_bytes, offsets_of
 from sensorgrid.runtime import broadcast_object
@@ -34,13 +35,12 @@ _LONGEST_COMMON_WORD = 48
 class ModelShape:
     """`own_symbols` tokens, the end first, are predicted directly.
 
-    The previous symbol is told apart in full, and the ones before it if they are among the first
-    `far_contexts`. The counts of at most `broadcast_words` further words of up to 48 bytes are
-    broadcast and all others are joined, which changes no score.
+    Both earlier symbols of a context are told apart in full. The counts of at most
+    `broadcast_words` further words of up to 48 bytes are broadcast and all others are joined, which
+    changes no score.
     """
 
     own_symbols: int = 768
-    far_contexts: tuple[int, ...] = (8,)
     broadcast_words: int = 300_000
 
     @property
@@ -48,10 +48,11 @@ class ModelShape:
         """Own symbols and spelling classes together."""
         return self.own_symbols + _N_CLASSES
 
-    @property
-    def context_sizes(self) -> tuple[int, ...]:
-        """The values of each earlier symbol, the nearest first."""
-        return self.n_symbols, *self.far_contexts
+
+def contexts_of(symbols: np.ndarray) -> np.ndarray:
+    """The two symbols before each token of whole texts. Before a text stand only ends, symbol 0."""
+    near = np.roll(symbols, 1)
+    return np.stack([near, np.where(near == 0, 0, np.roll(near, 1))])
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -89,14 +90,6 @@ class _CommonWords:
         by_class = self.shape.own_symbols + _spelling_classes(words)
         return places, np.where((places >= 0) & (places < self.n_own), places, by_class)
 
-    def contexts(self, symbols: np.ndarray) -> np.ndarray:
-        """The context of each token of whole texts. Before a text stand only ends, symbol 0."""
-        contexts, earlier, begins = 0, symbols, np.roll(symbols, 1) == 0
-        for size in self.shape.context_sizes:
-            earlier = np.where(begins, 0, np.roll(earlier, 1))
-            contexts = contexts * size + np.minimum(earlier, size - 1)
-        return contexts
-
 
 @dataclass(frozen=True)
 class _Scorer:
@@ -112,7 +105,7 @@ class _Scorer:
         places, symbols = self.common.look_up(distinct)
         counts = np.where(places >= 0, self.common.counts[places], 0)
         symbols, rare = symbols[codes], (places < 0)[codes]
-        scores = self.network.log10_probabilities(self.common.contexts(symbols), symbols)
+        scores = self.network.log10_probabilities(contexts_of(symbols), symbols)
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, offsets[:-1])
@@ -145,25 +138,26 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from every token of `docs`; null texts are empty and repeated rows count again.
 
-        One pass counts the words and another the symbols by context. The second table is all that
-        the training objective depends on, and `shape` bounds its size, so the network is fitted in
-        one place and is the same however the corpus is partitioned.
+        One pass counts the words and another the trigrams of symbols, on which the executors train
+        the network. It is the same however the corpus is partitioned.
         """
         texts = docs.select(text_of(text_col).alias("text"))
         counts = stored(_count_words(texts))
         common = _common_words(counts, shape)
-        network = LogBilinear.fit(_count_symbols(texts, common), shape.context_sizes, training)
 
         own = common.words.slice(0, common.n_own).to_pylist()
         in_class = F.when(~F.col("word").isin(own), F.col("spelling"))
         totals = counts.groupBy(in_class).agg(F.sum("n"), F.count("*")).collect()
-        masses = np.ones(shape.n_symbols)
-        masses[: common.n_own] += common.counts[: common.n_own]
+        by_symbol, added = np.zeros(shape.n_symbols), np.ones(shape.n_symbols)
+        by_symbol[: common.n_own] = common.counts[: common.n_own]
         for spelling, n_tokens, n_words in totals:
             if spelling is not None:
-                masses[shape.own_symbols + spelling] += n_tokens + n_words
+                by_symbol[shape.own_symbols + spelling] = n_tokens
+                added[shape.own_symbols + spelling] += n_words
+        network = fit_network(_count_trigrams(texts, common), Noise(by_symbol), training)
+        scorer = _Scorer(common, network, np.log10(by_symbol + added))
         n_tokens, n_distinct = (sum(row[place] for row in totals) for place in (1, 2))
-        return cls(counts, n_tokens, n_distinct, _Scorer(common, network, np.log10(masses)))
+        return cls(counts, n_tokens, n_distinct, scorer)
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """For each row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
@@ -221,18 +215,15 @@ def _common_words(counts: DataFrame, shape: ModelShape) -> _CommonWords:
     return _CommonWords(shape, words, numbers, len(own))
 
 
-def _count_symbols(texts: DataFrame, common: _CommonWords) -> np.ndarray:
-    """How often each symbol follows each context, over all texts."""
-    shared, n_symbols = broadcast_object(texts.sparkSession, common), common.shape.n_symbols
+def _count_trigrams(texts: DataFrame, common: _CommonWords) -> DataFrame:
+    """Each `trigram` of a context and its symbol that occurs, and how often over all texts."""
+    shared, cube = broadcast_object(texts.sparkSession, common), [common.shape.n_symbols] * 3
 
     def count(texts: pa.Array) -> list:
         codes, distinct, _ = _tokens(texts)
         symbols = shared.value.look_up(distinct)[1][codes]
-        cells = shared.value.contexts(symbols) * n_symbols + symbols
-        return list(np.unique(cells.astype(np.int32), return_counts=True))
-
-    counted = map_slices(texts, count, "cell int, n bigint").groupBy("cell")
-    cells = counted.agg(F.sum("n").cast("float").alias("n")).toArrow()
-    table = np.zeros((math.prod(common.shape.context_sizes), n_symbols), np.float32)
-    table.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return table
+        trigrams = np.ravel_multi_index((*contexts_of(symbols), symbols), cube)
+        return list(np.unique(trigrams, return_counts=True))
+
+    counted = map_slices(texts, count, "trigram bigint, n bigint")
+    return counted.groupBy("trigram").agg(F.sum("n").alias("n"))

@@ -1,14 +1,18 @@
-"""A log-bilinear model of the next symbol, fitted by noise-contrastive estimation.
+"""A log-bilinear model of the symbol after two others, fitted by noise-contrastive estimation.
 
 See Mnih and Hinton (2007) for the model, and Mnih and Teh (2012) for its training.
 """
 
+import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-_CONTEXTS_PER_STEP = 256
-_CONTEXTS_PER_PRODUCT = 1024
+_SMALLEST_BATCH = 2**14
+_WARM_UP_STEPS = 8
+_STEPS_PER_NORMALISER = 8
+_URN_SIZE = 2**18
 _ADAM_DECAYS = (0.9, 0.99)
 
 
@@ -16,93 +20,148 @@ _ADAM_DECAYS = (0.9, 0.99)
 class Training:
     """The size of the model, and how it is fitted.
 
-    `noise_ratio` noise symbols stand against each observed one, and `prior` is the precision of a
-    normal prior on the embeddings, which matters less the more tokens there are.
+    `noise_ratio` noise symbols are drawn against each observed one, and `prior` is the precision of
+    a normal prior on the embeddings, which matters less the more tokens there are. Each of the
+    `rounds` goes through all trigrams, in shards of about `shard_trigrams` that take `steps` steps.
     """
 
     dimensions: int = 32
     noise_ratio: int = 10
     prior: float = 20.0
-    steps: int = 400
+    rounds: int = 3
+    steps: int = 64
     learning_rate: float = 0.04
+    shard_trigrams: int = 2**21
     seed: int = 0
 
 
+class Noise:
+    """Unigram noise from an urn that holds every symbol, about as often as it was counted."""
+
+    def __init__(self, counts: np.ndarray) -> None:
+        self._copies = np.ceil((counts + 1) / (counts + 1).sum() * _URN_SIZE).astype(np.int64)
+        self.shares = self._copies / self._copies.sum()
+
+    def urn(self) -> np.ndarray:
+        """The symbols, of which a uniform draw has exactly the `shares`."""
+        return np.repeat(np.arange(len(self._copies), dtype=np.int32), self._copies)
+
+
 class LogBilinear:
-    """Predicts an embedding as a linear map of those before, and scores symbols by inner product.
+    """Predicts an embedding as a linear map of the two before, and scores symbols by inner product.
 
-    The symbol `j + 1` places back is one of `context_sizes[j]` values, the last of which stands for
-    itself and all later symbols. A context is the index of these values in an array of that shape.
+    Contexts are two rows of symbols: the previous ones and those before them. All parameters are
+    views of the one vector `values`.
     """
 
-    def __init__(self, context_sizes: tuple[int, ...], noise: np.ndarray, training: Training):
-        random, width = np.random.default_rng(training.seed), training.dimensions
-        n_symbols, n_places = len(noise), len(context_sizes)
-        values = np.indices(context_sizes).reshape(n_places, -1)
-        lumped = values == np.array(context_sizes)[:, None] - 1
-        self._rows = np.where(lumped, n_symbols + np.arange(n_places)[:, None], values)
-        self.inputs = random.normal(0, 0.1, (n_symbols + n_places, width)).astype(np.float32)
-        self.maps = np.stack([np.eye(width, dtype=np.float32)] * n_places)
-        self.outputs = random.normal(0, 0.1, (n_symbols, width)).astype(np.float32)
-        self.biases = np.log(noise).astype(np.float32)
-        self.normalisers = np.zeros(values.shape[1], np.float32)
+    def __init__(self, values: np.ndarray, n_symbols: int, width: int) -> None:
+        shapes = (n_symbols, width), (2, width, width), (n_symbols, width), (n_symbols,)
+        cuts = np.cumsum([math.prod(shape) for shape in shapes[:-1]])
+        parts = map(np.reshape, np.split(values, cuts), shapes)
+        self.inputs, self.maps, self.outputs, self.biases = parts
+        self.values, self._under_prior = values, slice(cuts[2])
 
     @classmethod
-    def fit(
-        cls, counts: np.ndarray, context_sizes: tuple[int, ...], training: Training = Training()
+    def initial(cls, noise: Noise, training: Training) -> "LogBilinear":
+        """Small random embeddings, and biases that make the model about equal to the noise."""
+        n_symbols, width = len(noise.shares), training.dimensions
+        inputs, outputs = np.random.default_rng(training.seed).normal(0, 0.1, (2, n_symbols, width))
+        parts = inputs, [np.eye(width)] * 2, outputs, np.log(noise.shares)
+        return cls(np.concatenate(parts, axis=None, dtype=np.float32), n_symbols, width)
+
+    def with_values(self, values: np.ndarray) -> "LogBilinear":
+        """A model of the same shape with other parameters."""
+        return LogBilinear(values, *self.inputs.shape)
+
+    def gradient(
+        self,
+        contexts: np.ndarray,
+        symbols: np.ndarray,
+        weights: np.ndarray,
+        noise: Noise,
+        log_totals: np.ndarray,
+    ) -> np.ndarray:
+        """The slopes in `values` of the weighted loss of telling observed symbols from noise.
+
+        The first row of `symbols` was observed after the `contexts`, and the others were drawn.
+        No sum goes over all symbols: the `log_totals` of an earlier step count as constants.
+        """
+        predicted, n_symbols = self.inputs @ self.maps, len(self.biases)
+        tables = predicted @ self.outputs.T
+        tables[0] += self.biases - np.log((len(symbols) - 1) * noise.shares).astype(tables.dtype)
+        cells = contexts[:, None] * n_symbols + symbols
+        log_odds = tables[0].take(cells[0]) + tables[1].take(cells[1]) - log_totals[*contexts]
+        errors = 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+        errors[0] -= 1
+        errors *= weights
+        slopes = np.zeros_like(tables)
+        for of_place, its_cells in zip(slopes, cells):
+            np.add.at(of_place.ravel(), its_cells.ravel(), errors.ravel())
+        pull = slopes @ self.outputs
+        inputs, outputs = (pull @ self.maps.mT).sum(axis=0), (slopes.mT @ predicted).sum(axis=0)
+        parts = inputs, self.inputs.T @ pull, outputs, slopes[0].sum(axis=0)
+        return np.concatenate(parts, axis=None)
+
+    def trained(
+        self,
+        trigrams: np.ndarray,
+        weights: np.ndarray,
+        noise: Noise,
+        training: Training,
+        n_tokens: int,
+        turn: tuple[int, int],
     ) -> "LogBilinear":
-        """Learn to tell the observed symbols, counted by context and symbol, from unigram noise."""
-        noise = (counts.sum(axis=0, dtype=np.float64) + 1) / (counts.sum() + counts.shape[1])
-        model = cls(context_sizes, noise, training)
-        expected_noise = (training.noise_ratio * noise).astype(np.float32)
-        seen = np.flatnonzero(counts.any(axis=1))
-        n_batches = -(-len(seen) // _CONTEXTS_PER_STEP)
-        parameters = [model.inputs, model.maps, model.outputs, model.biases, model.normalisers]
-        moments = [np.zeros((2, *values.shape)) for values in parameters]
-        for step in range(1, training.steps + 1 if n_batches else 0):
-            contexts = seen[step % n_batches :: n_batches]
-            slopes = model.gradients(contexts, counts[contexts], expected_noise)
-            for slope, values in zip(slopes[:3], parameters):
-                slope += training.prior / n_batches * values
-            rate = training.learning_rate * (1 - step / (training.steps + 1))
-            for values, slope, moment in zip(parameters, slopes, moments):
-                values -= rate * _adam_direction(moment, slope, step)
-        return model
+        """The model after one round on a shard of a corpus of `n_tokens`.
 
-    def _predicted(self, contexts: np.ndarray) -> np.ndarray:
-        return (self.inputs[self._rows[:, contexts]] @ self.maps).sum(axis=0)
+        `trigrams` are indices into a cube by previous symbol, the one before it and the observed
+        one. Each is used at least once. `turn`, the round and the shard, seeds the draws.
+        """
+        model, urn = self.with_values(self.values.copy()), noise.urn()
+        random = np.random.default_rng([training.seed, *turn])
+        order, moments = random.permutation(len(trigrams)), np.zeros((2, len(self.values)))
+        # Few trigrams are repeated within a batch, which gives each more draws of noise.
+        order = np.tile(order, math.ceil(_SMALLEST_BATCH / len(order)))
+        n_batches = min(training.steps, len(order) // _SMALLEST_BATCH)
+        for step in range(training.steps):
+            if step % _STEPS_PER_NORMALISER == 0:
+                log_totals = _log_totals(model._scores())
+            batch = np.sort(order[step % n_batches :: n_batches])
+            *contexts, observed = np.unravel_index(trigrams[batch], [len(self.biases)] * 3)
+            drawn = urn.take(random.integers(len(urn), size=(training.noise_ratio, len(batch))))
+            symbols, shares = np.vstack([observed, drawn]), weights[batch] / weights[batch].sum()
+            slope = model.gradient(np.stack(contexts), symbols, shares, noise, log_totals)
+            slope[self._under_prior] += training.prior / n_tokens * model.values[self._under_prior]
+            left = 1 - (turn[0] + step / training.steps) / training.rounds
+            rate = training.learning_rate * left * min(1, (step + 1) / _WARM_UP_STEPS)
+            model.values -= rate * _adam_direction(moments, slope, step + 1)
+        return model
 
-    def gradients(
-        self, contexts: np.ndarray, counts: np.ndarray, expected_noise: np.ndarray
-    ) -> list[np.ndarray]:
-        """The slopes of the contrastive loss in all parameters, from `inputs` to `normalisers`.
+    def _scores(self) -> np.ndarray:
+        """What each of the two earlier symbols, the previous first, adds to a symbol's score."""
+        scores = self.inputs @ self.maps @ self.outputs.T
+        scores[0] += self.biases
+        return scores
 
-        Instead of summing over all symbols, training learns each context's normaliser like any
-        other parameter. The noise enters with its expected counts, not with a draw.
-        """
-        rows, predicted = self._rows[:, contexts], self._predicted(contexts)
-        log_odds = predicted @ self.outputs.T + (self.biases - np.log(expected_noise))
-        log_odds += self.normalisers[contexts, None]
-        looks_real = 0.5 + 0.5 * np.tanh(0.5 * log_odds)
-        errors = (counts + counts.sum(axis=1, keepdims=True) * expected_noise) * looks_real - counts
-        pull = errors @ self.outputs
-        inputs, normalisers = np.zeros_like(self.inputs), np.zeros_like(self.normalisers)
-        np.add.at(inputs, rows, pull @ self.maps.mT)
-        normalisers[contexts] = errors.sum(axis=1)
-        maps = self.inputs[rows].mT @ pull
-        return [inputs, maps, errors.T @ predicted, errors.sum(axis=0), normalisers]
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        scores = self._scores()
+        return *scores, _log_totals(scores)
 
     def log10_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """For each symbol after its context; equal contexts share one row of a matrix product."""
-        present = np.bincount(contexts, minlength=self._rows.shape[1]) > 0
-        distinct = np.flatnonzero(present)
-        table = np.empty((len(distinct), len(self.biases)), np.float32)
-        for first in range(0, len(distinct), _CONTEXTS_PER_PRODUCT):
-            batch = slice(first, first + _CONTEXTS_PER_PRODUCT)
-            scores = self._predicted(distinct[batch]) @ self.outputs.T + self.biases
-            scores -= scores.max(axis=1, keepdims=True)
-            table[batch] = scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return table[(np.cumsum(present) - 1)[contexts], symbols].astype(np.float64) / np.log(10)
+        """For each symbol after its context, normalised over all symbols."""
+        (by_near, by_far, totals), (near, far) = self._tables, contexts
+        logs = by_near[near, symbols] + by_far[far, symbols] - totals[near, far]
+        return logs.astype(np.float64) / np.log(10)
+
+
+def _log_totals(scores: np.ndarray) -> np.ndarray:
+    """The log of the summed weights of all symbols, for every pair of earlier symbols.
+
+    A weight has one factor for each of the two, so a single matrix product gives all the sums.
+    """
+    highest = scores.max(axis=2, keepdims=True)
+    near, far = np.exp(scores - highest)
+    return np.log(near @ far.T) + highest[0] + highest[1].T
 
 
 def _adam_direction(moments: np.ndarray, slope: np.ndarray, step: int) -> np.ndarray:
@@ -110,4 +169,4 @@ def _adam_direction(moments: np.ndarray, slope: np.ndarray, step: int) -> np.nda
     for moment, decay, value in zip(moments, _ADAM_DECAYS, (slope, np.square(slope, dtype=float))):
         moment += (1 - decay) * (value - moment)
     mean, square = (moment / (1 - decay**step) for moment, decay in zip(moments, _ADAM_DECAYS))
-    return mean / (np.sqrt(square) + 1e-8)
+    return mean / (np.sqrt(square) + 1e-12)

@@ -10,12 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorgrid.llm import queries
-from sensorgrid.llm.language_model import END, LanguageModel, ModelShape
-from sensorgrid.llm.log_bilinear import LogBilinear, Training
+from sensorgrid.llm.language_model import END, LanguageModel, ModelShape, contexts_of
+from sensorgrid.llm.log_bilinear import LogBilinear, Noise, Training
+from sensorgrid.llm.parameter_mixing import dealt, fit_network
+from sensorgrid.runtime import small_table
 from tests.llm.corpora import documents, lower_ascii, odd_rows, prose, split_words
 from tests.support import assert_same_table, rows_of
 
 SHAPE = ModelShape(own_symbols=40, broadcast_words=100)
+TRIGRAMS = "trigram bigint, n bigint"
 
 
 def tokens(text):
@@ -39,38 +42,63 @@ def model(spark):
     return LanguageModel.fit(documents(spark, TRAINING), SHAPE)
 
 
-def test_the_gradients_are_those_of_the_contrastive_loss():
-    counts = np.random.default_rng(0).integers(0, 5, (8, 4)).astype(float)
-    noise, contexts = np.array([0.1, 0.2, 0.3, 0.4]), np.arange(8)
-    network = LogBilinear((4, 2), noise, Training(dimensions=3))
-    names = ["inputs", "maps", "outputs", "biases", "normalisers"]
-    for name in names:
-        setattr(network, name, getattr(network, name).astype(float))
+def test_the_gradient_is_that_of_the_contrastive_loss():
+    draw, noise = np.random.default_rng(0), Noise(np.array([1, 2, 3, 4]))
+    contexts, symbols = draw.integers(0, 4, (2, 30)), draw.integers(0, 4, (6, 30))
+    weights, network = draw.random(30), LogBilinear.initial(noise, Training(dimensions=3))
+    network = network.with_values(draw.normal(0, 0.5, len(network.values)))
+    log_totals = draw.normal(size=(4, 4))
 
     def loss():
-        near, far = np.divmod(contexts, 2)
-        predicted = network.inputs[np.where(near == 3, 4, near)] @ network.maps[0]
-        predicted += network.inputs[np.where(far == 1, 5, far)] @ network.maps[1]
-        scores = predicted @ network.outputs.T + network.biases + network.normalisers[:, None]
-        real = np.exp(scores) / (np.exp(scores) + 10 * noise)
-        noise_counts = np.outer(counts.sum(axis=1), 10 * noise)
-        return -(counts * np.log(real) + noise_counts * np.log(1 - real)).sum()
-
-    for name, slopes in zip(names, network.gradients(contexts, counts, 10 * noise)):
-        values, before = getattr(network, name), loss()
-        for place in np.ndindex(values.shape):
-            values[place] += 1e-7
-            assert (loss() - before) / 1e-7 == pytest.approx(slopes[place], abs=1e-4)
-            values[place] -= 1e-7
-
-
-def test_the_fitted_network_is_normalised_and_uses_both_earlier_symbols():
-    near, far, symbol = np.indices((5, 3, 5))
-    counts = (1000.0 * 4 ** (symbol == near) * 3 ** (symbol == far)).reshape(15, 5)
-    network = LogBilinear.fit(counts.astype("f4"), (5, 3))
-    found = 10 ** network.log10_probabilities(*np.indices((15, 5)).reshape(2, -1)).reshape(15, 5)
-    assert found.sum(axis=1) == pytest.approx(1, abs=1e-5)
-    assert found == pytest.approx(counts / counts.sum(axis=1, keepdims=True), abs=0.03)
+        near, far = contexts
+        predicted = network.inputs[near] @ network.maps[0] + network.inputs[far] @ network.maps[1]
+        scores = (network.outputs[symbols] * predicted).sum(axis=2) + network.biases[symbols]
+        odds = np.exp(scores - log_totals[near, far])
+        real = odds / (odds + 5 * noise.shares[symbols])
+        return -weights @ (np.log(real[0]) + np.log(1 - real[1:]).sum(axis=0))
+
+    before = loss()
+    for place, slope in enumerate(network.gradient(contexts, symbols, weights, noise, log_totals)):
+        network.values[place] += 1e-7
+        assert (loss() - before) / 1e-7 == pytest.approx(slope, abs=1e-4)
+        network.values[place] -= 1e-7
+    assert place == len(network.values) - 1
+
+
+@pytest.mark.parametrize("n_symbols", [5, 12])
+def test_the_fitted_network_is_normalised_and_uses_both_earlier_symbols(spark, n_symbols):
+    near, far, symbol = np.indices([n_symbols] * 3)
+    counts = 1000 * 4 ** (symbol == near) * 3 ** (symbol == far)
+    trigrams = small_table(spark, enumerate(counts.ravel().tolist()), TRIGRAMS)
+    network = fit_network(trigrams, Noise(counts.sum(axis=(0, 1))))
+    found = 10 ** network.log10_probabilities(np.stack([near, far]), symbol)
+    assert found.sum(axis=2) == pytest.approx(1, abs=1e-5)
+    assert found == pytest.approx(counts / counts.sum(axis=2, keepdims=True), abs=0.03)
+
+
+def test_the_mean_of_several_shards_fits_the_counts_however_they_are_partitioned(spark):
+    """As with the default sizes, a shard has several times as many trigrams as there are values."""
+    near, far, symbol = np.indices((40, 40, 40))
+    counts = 1000 * 4 ** (symbol % 4 == near % 4) * 3 ** (symbol % 4 == far % 4)
+    trigrams = small_table(spark, enumerate(counts.ravel().tolist()), TRIGRAMS)
+    noise, training = Noise(counts.sum(axis=(0, 1))), Training(shard_trigrams=22_000)
+    network = fit_network(trigrams, noise, training)
+    found = 10 ** network.log10_probabilities(np.stack([near, far]), symbol)
+    expected = counts / counts.sum(axis=2, keepdims=True)
+    assert np.abs(found - expected).max() < 0.03
+    assert np.abs(found - expected).mean() < 0.2 * np.abs(noise.shares - expected).mean()
+    assert (fit_network(trigrams.repartition(5), noise, training).values == network.values).all()
+
+
+def test_shards_hold_every_token_and_share_a_hot_trigram(spark):
+    counts = {number: 1 + number % 30 for number in range(900)} | {2**40: 10_001}
+    found, shards = Counter(), dealt(small_table(spark, counts.items(), TRIGRAMS), 3, 20).collect()
+    for shard in shards:
+        numbers, weights = np.frombuffer(shard.trigrams, "i8"), np.frombuffer(shard.weights, "f4")
+        assert weights.max() <= 20 and weights[numbers == 2**40].sum() == pytest.approx(3333, abs=2)
+        for number, weight in zip(numbers.tolist(), weights.tolist()):
+            found[number] += weight
+    assert len(shards) == 3 and dict(found) == pytest.approx(counts)
 
 
 def test_counts_and_base_scores_equal_counting_by_hand(spark, model):
@@ -97,11 +125,11 @@ def test_the_first_words_of_all_texts_have_a_probability_of_one(spark, model):
     seen = sorted({token for _, text in TRAINING for token in tokens(text)})
     scores = dict(rows_of(model.score(documents(spark, list(enumerate(seen))))["doc_id", "score"]))
     symbols = model.scorer.common.look_up(pa.array(seen))[1]
-    contexts = model.scorer.common.contexts(np.column_stack([symbols, 0 * symbols]).ravel())[1::2]
+    contexts = contexts_of(np.column_stack([symbols, 0 * symbols]).ravel())[:, 1::2]
     ends = model.scorer.network.log10_probabilities(contexts, 0 * symbols) * (symbols > 0)
     of_seen = sum(10 ** (scores[number] - end) for number, end in enumerate(ends))
     classes = np.arange(SHAPE.own_symbols, SHAPE.n_symbols)
-    of_classes = model.scorer.network.log10_probabilities(0 * classes, classes)
+    of_classes = model.scorer.network.log10_probabilities(contexts_of(0 * classes), classes)
     of_unseen = (10 ** (of_classes - model.scorer.log_masses[classes])).sum()
     assert of_seen + of_unseen == pytest.approx(1, abs=1e-4)
 
@@ -113,10 +141,7 @@ def test_a_score_equals_one_softmax_after_another(spark, model):
     symbols = dict(zip(words, model.scorer.common.look_up(pa.array(words))[1]))
     expected, before = 0.0, (0, 0)
     for token in tokens(text):
-        predicted = 0
-        for back, (symbol, size) in enumerate(zip(before, SHAPE.context_sizes)):
-            row = symbol if symbol < size - 1 else SHAPE.n_symbols + back
-            predicted = predicted + network.inputs[row] @ network.maps[back]
+        predicted = sum(network.inputs[one] @ its_map for one, its_map in zip(before, network.maps))
         weights, symbol = np.exp(network.outputs @ predicted + network.biases), symbols[token]
         expected += math.log10(weights[symbol] / weights.sum())
         if symbol >= SHAPE.own_symbols:
