@@ -1,4 +1,4 @@
-"""The fact table as a stream, kept right however late any of its four sources delivers."""
+"""The fact table as a stream, kept right however late any of its sources delivers."""
 
 from collections import Counter
 from contextlib import ExitStack
@@ -12,6 +12,7 @@ from sensorgrid.functions.clock import add_minutes, local_date, local_hour
 from sensorgrid.operators.shaping import union_all
 from sensorgrid.plans.facts.live import FACT_KEY, Registry, fuse, read_context
 from sensorgrid.plans.facts.stations import Stations
+from sensorgrid.plans.ingest.addresses import POSITION
 from sensorgrid.plans.ingest.registry import registry_records
 from sensorgrid.plans.ingest.weather import dated_reports
 from sensorgrid.runtime import materialize, report, scratch_scope, small_table
@@ -26,12 +27,16 @@ LIVE_FACTS = "live_facts"
 
 _HOUR = ("local_date", "local_hour")
 _CHECKSUMS = "local_date date, local_hour int, checksum bigint"
+_POSITIONS = "local_date date, lat double, lon double"
 
 Hour = tuple[date, int]
 
 
 def _deliveries(spark: SparkSession, data_dir: str, region: Region, batch_bytes: int) -> DataFrame:
-    """Feed entries with their hour, and for the other sources just the dates that they bear on."""
+    """Feed entries with their hour, and for the other sources just what they bear on.
+
+    That is a date, a position that is now `addressed`, or the mark of a `catalogued` station.
+    """
     zone = region.zone
     payloads = raw_stream(spark, data_dir, "feed_payloads", batch_bytes=batch_bytes)
     entries = feed_entries(parse_payloads(payloads), zone)
@@ -43,21 +48,30 @@ def _deliveries(spark: SparkSession, data_dir: str, region: Region, batch_bytes:
         raw_stream(spark, data_dir, "monitor_records").withColumn("local_date", F.explode(days)),
     ]
     timed = entries.withColumn("local_hour", local_hour("ts", zone))
-    return union_all(timed, *(rows.select("local_date").dropna() for rows in dated))
+    return union_all(
+        timed,
+        *(rows.select("local_date").dropna() for rows in dated),
+        raw_stream(spark, data_dir, "addresses").select(F.struct(*POSITION).alias("addressed")),
+        raw_stream(spark, data_dir, "station_lines").select(F.lit(True).alias("catalogued")),
+    )
 
 
 def _context_checksums(registry: Registry, stations: Stations, zone: str) -> Counter[Hour]:
-    """A checksum, per hour, of all that its facts take from polls, wind reports and monitors."""
+    """A checksum, per hour, of all that its facts take from sources other than the feeds.
+
+    A station plays a part only on the dates on which it is the nearest of some sensor.
+    """
 
     def hashed(rows: DataFrame, hour: Column) -> DataFrame:
         return rows.select("local_date", hour.alias("hour"), F.xxhash64(F.to_json(F.struct("*"))))
 
-    of_day, of_hour = [registry.sensors.rows], [registry.flags]
+    assigned = stations.assign(registry.sensors.rows).drop("station_distance", "site_distance")
+    assigned, of_hour = materialize(assigned), [registry.flags]
     for network in (stations.wind, stations.monitors):
         reports = network.reports.rows.withColumn("local_date", local_date("ts", zone))
-        of_day.append(reports.select("local_date", network.key).distinct())
-        of_hour.append(reports)
-    parts = [hashed(rows, F.lit(None).cast("int")) for rows in of_day]
+        in_use = assigned.select("local_date", network.key).distinct()
+        of_hour.append(reports.join(in_use, in_use.columns, "left_semi"))
+    parts = [hashed(assigned, F.lit(None).cast("int"))]
     parts += [hashed(rows, local_hour("ts", zone)) for rows in of_hour]
     sums = union_all(*(part.toDF("day", "hour", "hash") for part in parts)).groupBy("day", "hour")
     checksums = Counter()
@@ -79,22 +93,37 @@ class _LiveFacts(ExitStack):
         self.table = store.table(LIVE_FACTS, *_HOUR)
         self._log = MergedLog(self.table)
         self._noted = store.table(f"{LIVE_FACTS}.context", "local_date")
+        self._positions = store.table(f"{LIVE_FACTS}.positions", "local_date")
         self._context: tuple[Registry, Stations] | None = None
         self._covered: Dates | None = None
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        touched = self._log.record(batch.dropna(subset="local_hour"), batch_id)
-        others = batch.where("local_hour IS NULL").select("local_date").distinct().collect()
-        if others:
+        entries = batch.dropna(subset="local_hour").drop("addressed", "catalogued")
+        touched = self._log.record(entries, batch_id)
+        days, others = {day for day, _ in touched}, batch.where("local_hour IS NULL")
+        if not others.isEmpty():
             self._covered = None
-        days = {day for day, *_ in (*touched, *others)}
+            days |= self._dates_concerned(others)
         for dates in Dates.runs_of(days.intersection(self._log.dates())):
             hours = {hour for hour in touched if hour[0] in dates}
             if self._covered and dates.first in self._covered and dates.last in self._covered:
-                self._fuse(dates, hours, batch.schema)
+                self._fuse(dates, hours, entries.schema)
             else:
-                self._fuse_in_new_context(dates, hours, batch.schema)
+                self._fuse_in_new_context(dates, hours, entries.schema)
+
+    def _dates_concerned(self, others: DataFrame) -> set[date]:
+        """The dates whose context may have changed through deliveries other than feeds.
+
+        An address concerns the dates on which a sensor stood there, and a catalogue line all dates.
+        """
+        if not others.where("catalogued").isEmpty():
+            return set(self._log.dates())
+        dated, addressed = others.select("local_date"), others.select("addressed.*").dropna()
+        if not addressed.isEmpty():
+            stood = self._positions.read(_POSITIONS).join(addressed, list(POSITION), "left_semi")
+            dated = dated.union(stood.select("local_date"))
+        return {day for (day,) in dated.dropna().distinct().collect()}
 
     def _fuse_in_new_context(self, dates: Dates, touched: set[Hour], schema: StructType) -> None:
         """Fuse the hours that have new entries, and those whose context is not what it was."""
@@ -109,6 +138,8 @@ class _LiveFacts(ExitStack):
         before = {(day, hour): checksum for day, hour, checksum in noted}
         now = _context_checksums(*self._context, region.zone)
         self._fuse(dates, touched | {hour for hour in now if now[hour] != before.get(hour)}, schema)
+        sensors = registry.sensors.rows
+        self._positions.overwrite(sensors.select("local_date", *POSITION).distinct())
         # Noted last, so that a batch which is replayed after a stop rebuilds the same hours.
         self._noted.overwrite(small_table(spark, ((*hour, now[hour]) for hour in now), _CHECKSUMS))
 

@@ -90,6 +90,33 @@ def test_facts_wait_for_late_polls_and_stations_and_a_revision_rewrites_only_its
     assert len({file.parent for file in files_in(table) - before}) == 1 < len(before)
 
 
+def test_late_addresses_and_catalogue_lines_reach_the_facts_that_they_concern(
+    spark, tiny_dir, tiny_sql, tmp_path, monkeypatch
+):
+    def run():
+        return jobs.stream_fused_facts(spark, str(data), str(tmp_path / "out"))
+
+    def known(facts):
+        return tuple(n > 0 for n in facts.agg(F.count("wban_number"), F.count("city")).first())
+
+    data, table = tmp_path / "data", tmp_path / "out" / LIVE_FACTS
+    late = {n: pq.read_table(f"{tiny_dir}/{n}.parquet") for n in ("station_lines", "addresses")}
+    for source in late:
+        land(data, source, [])
+    link_tables(tiny_dir, data)
+    assert known(run()) == (False, False)
+    land(data, "station_lines", late["station_lines"])
+    assert known(run()) == (True, False)
+    land(data, "addresses", late["addresses"])
+    assert_same_table(run(), tiny_sql.result("stream_fused_facts"))
+
+    before = files_in(table)
+    monkeypatch.setattr(live_facts, "read_context", Mock(wraps=live_facts.read_context))
+    land(data, "addresses", [{"address_id": 2**40, "lat": 1.0, "lon": 2.0, "city": "Nowhere"}])
+    run()
+    assert files_in(table) == before and not live_facts.read_context.called
+
+
 def test_batches_of_feeds_alone_share_one_context(spark, tiny_dir, tiny_sql, tmp_path, monkeypatch):
     payloads, data = pq.read_table(Path(tiny_dir) / "feed_payloads.parquet"), tmp_path / "data"
     for part in np.array_split(np.random.default_rng(3).permutation(len(payloads)), 3):
