@@ -12,6 +12,7 @@ from sensorgrid.functions.clock import day_type, local_hour, month_of, time_of_d
 from sensorgrid.functions.wind import wind_compass
 from sensorgrid.operators.keyed import Dimension, lookup
 from sensorgrid.operators.nearest import DEGREES
+from sensorgrid.plans.facts.freshness import newer_deliveries
 from sensorgrid.plans.facts.stations import Stations
 from sensorgrid.plans.ingest.addresses import PLACE, with_address, with_stored_address
 from sensorgrid.plans.ingest.feeds import landed_entries, read_readings
@@ -24,7 +25,7 @@ from sensorgrid.plans.ingest.registry import (
     slot_flags,
 )
 from sensorgrid.plans.ingest.weather import REPORT_DETAILS, WIND
-from sensorgrid.runtime import in_parallel
+from sensorgrid.runtime import in_parallel, report
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
 from sensorgrid.sources.feeds import MEASURES
 from sensorgrid.sources.schemas import FACT_SCHEMA, MONTHLY_FACT_SCHEMA
@@ -249,8 +250,12 @@ def curate_monthly_facts(
     """Append the cleaned facts, with calendar and compass categories, to the monthly tables.
 
     They come from the daily facts in `out_dir`, where dates that are missing are fused first.
+    Stored dates are taken as they are; those with `newer_deliveries` are reported as outdated.
     """
     store = Store(spark, out_dir)
+    newer = newer_deliveries(data_dir, daily_table(store), region, dates)
+    outdated = sorted(newer.groupBy("local_date").sum("n_deliveries").collect())
+    report("outdated facts", newer_deliveries={str(day): n for day, n in outdated})
     table, daily = monthly_table(store), stored_daily_facts(data_dir, store, region, dates)
     table.append_new(curate(daily, region.zone), FACT_KEY)
     stored = table.read_dates(MONTHLY_FACT_SCHEMA, dates).where(dates.hold())

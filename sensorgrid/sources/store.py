@@ -74,6 +74,13 @@ class PeriodTable:
         names = files.names_in(self.spark, self._folder(period))
         return [name.partition("=")[2] for name in names if "=" in name]
 
+    def written_at(self, days: Sequence[date]) -> DataFrame:
+        """For one or more stored days, even emptied ones, when their files were `written_at`."""
+        reader = self.spark.read.format("binaryFile").option("basePath", self.path)
+        listed = reader.load([self._folder(self._period_of(day)) for day in days])
+        day = F.col(self.by[-1]).cast("date").alias(self.by[-1])
+        return listed.groupBy(day).agg(F.min("modificationTime").alias("written_at"))
+
     def overwrite(self, df: DataFrame, owned: Iterable[Period] = ()) -> list[Period]:
         """Replace the periods in which `df` has rows, and say which they were.
 
