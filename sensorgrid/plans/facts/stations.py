@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorgrid.operators.keyed import Dimension
 from sensorgrid.operators.nearest import KILOMETRES, Metric, Neighbors
@@ -30,12 +31,27 @@ class Network:
 
     @classmethod
     def of(
-        cls, reports: DataFrame, key: str, values: Sequence[str], metric: Metric, per_day: bool
+        cls,
+        reports: DataFrame,
+        key: str,
+        values: Sequence[str],
+        metric: Metric,
+        per_day: bool,
+        reports_on: Dates | None = ALL_DATES,
     ) -> "Network":
-        """Store some values. With `per_day`, a station counts only on the days that it reports."""
-        stored = Dimension.of(reports.select(key, "ts", *values, *_PLACE))
+        """Store some values. With `per_day`, a station counts only on the days that it reports.
+
+        Reports outside `reports_on`, or all if that is None, leave only their station's place.
+        """
+        rows = reports.select(key, "ts", *values, *_PLACE)
+        if reports_on != ALL_DATES:
+            is_kept = reports_on.hold() if reports_on else F.lit(False)
+            details = ["ts", *values] if per_day else ["ts", *values, "local_date"]
+            rows = rows.withColumns({n: F.when(is_kept, F.col(n)) for n in details}).distinct()
+        stored = Dimension.of(rows)
         search = Neighbors(stored.rows, [key], metric=metric, by="local_date" if per_day else None)
-        return cls(key, stored.narrowed(lambda rows: rows.drop(*_PLACE)), search)
+        timed = stored.narrowed(lambda rows: rows.dropna(subset="ts").drop(*_PLACE))
+        return cls(key, timed, search)
 
     def values_at(self, rows: DataFrame) -> DataFrame:
         """Add what each row's station reported at exactly its `ts`; a silent one gives nulls."""
@@ -62,16 +78,17 @@ class Stations:
         monitor_values: Sequence[str] = MODEL_MONITOR,
         metric: Metric = KILOMETRES,
         per_day: bool = True,
+        reports_on: Dates | None = ALL_DATES,
     ) -> "Stations":
-        """Build both networks from the raw tables, side by side."""
+        """Build both networks from the raw tables, side by side; see `Network.of`."""
 
         def wind() -> Network:
             reports = read_wind(spark, data_dir, region, dates, store)
-            return Network.of(reports, "wban_number", wind_values, metric, per_day)
+            return Network.of(reports, "wban_number", wind_values, metric, per_day, reports_on)
 
         def monitors() -> Network:
             steps = read_monitor_steps(spark, data_dir, region.zone, dates, store)
-            return Network.of(steps, "site", monitor_values, metric, per_day)
+            return Network.of(steps, "site", monitor_values, metric, per_day, reports_on)
 
         return cls(*in_parallel(spark, wind, monitors))
 

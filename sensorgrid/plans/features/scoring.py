@@ -197,11 +197,11 @@ def cell_hour_stations(
     spark: SparkSession, data_dir: str, *, dates: Dates | None = None, region: Region = STUDY_REGION
 ) -> DataFrame:
     """The hourly PM2.5 and wind of each land cell's stations, by default on the newest day."""
-    cells, stations, hours = in_parallel(
+    hours = _hours_of_run(spark, data_dir, region, dates)
+    cells, stations = in_parallel(
         spark,
         lambda: land_cells(spark, data_dir, region),
-        lambda: Stations.read(spark, data_dir, region, per_day=False),
-        lambda: _hours_of_run(spark, data_dir, region, dates),
+        lambda: Stations.read(spark, data_dir, region, per_day=False, reports_on=hours.dates),
     )
     names = {"site": "closest_site", "wban_number": "closest_station"}
     frame = cells_by_hour(stations.assign(cells, CENTRE).withColumnsRenamed(names), hours.seconds)
@@ -229,9 +229,5 @@ def scoring_features(
     spark: SparkSession, data_dir: str, *, dates: Dates | None = None, region: Region = STUDY_REGION
 ) -> DataFrame:
     """The 32 features of every land cell at every hour of `dates`, by default the newest day."""
-    (static, stations), hours = in_parallel(
-        spark,
-        lambda: build_static_features(spark, data_dir, region),
-        lambda: _hours_of_run(spark, data_dir, region, dates),
-    )
-    return scoring_rows(static, stations, hours)
+    hours = _hours_of_run(spark, data_dir, region, dates)
+    return scoring_rows(*build_static_features(spark, data_dir, region, hours.dates), hours)

@@ -18,7 +18,7 @@ from sensorgrid.plans.geography.terrain import (
 )
 from sensorgrid.plans.ingest.registry import latest_records
 from sensorgrid.runtime import in_parallel
-from sensorgrid.scope import STUDY_REGION, Region
+from sensorgrid.scope import STUDY_REGION, Dates, Region
 from sensorgrid.sources.store import Store
 from sensorgrid.sources.tables import raw_table
 
@@ -53,14 +53,17 @@ def cells_with_sensors(
 
 
 def build_static_features(
-    spark: SparkSession, data_dir: str, region: Region
+    spark: SparkSession, data_dir: str, region: Region, reports_on: Dates | None = None
 ) -> tuple[DataFrame, Stations]:
-    """Each land cell's terrain and nearest sensors and stations, and those stations' reports."""
+    """Each land cell's terrain and nearest sensors and stations, and the `reports_on` some dates.
+
+    Any station that has ever reported can be the nearest.
+    """
     cells, terrain, stations = in_parallel(
         spark,
         lambda: cells_with_sensors(spark, data_dir, region),
         lambda: read_terrain(spark, data_dir),
-        lambda: Stations.read(spark, data_dir, region, per_day=False),
+        lambda: Stations.read(spark, data_dir, region, per_day=False, reports_on=reports_on),
     )
     features = with_terrain_features(stations.assign(cells, CENTRE), terrain, CENTRE).select(
         *(*CELL, *CENTRE, *TERRAIN),

@@ -67,7 +67,7 @@ def stored_static_features(
     if store.current(STATIC_FEATURES):
         stations = Stations.read(spark, data_dir, region, dates, store, per_day=False)
         return store.load(STATIC_FEATURES, STATIC_SCHEMA, "csv"), stations
-    static, stations = build_static_features(spark, data_dir, region)
+    static, stations = build_static_features(spark, data_dir, region, dates)
     return store.publish(STATIC_FEATURES, static, "csv"), stations
 
 
