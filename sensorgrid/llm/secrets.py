@@ -160,7 +160,7 @@ def _running_totals(values: Column) -> Column:
     )
 
 
-def _matches(text: Column, pattern: _Pattern, rank: int) -> Column:
+def _matches(text: Column, pattern: _Pattern, rank: int, whole_matches: bool = False) -> Column:
     """A pattern's secrets in a text, as an array of `start`, `rank`, `end`, `kind` and `value`."""
     regex = F.lit(pattern.regex)
 
@@ -169,26 +169,35 @@ def _matches(text: Column, pattern: _Pattern, rank: int) -> Column:
         fields |= {"kind": F.lit(pattern.kind), "value": value}
         return F.struct(*(field.alias(name) for name, field in fields.items()))
 
+    def widened(span: Column, match: Column) -> Column:
+        return span.withField("start", span["end"] - F.length(match))
+
     def located(whole: Column) -> Column:
         gaps = F.slice(F.split(text, regex), 1, F.size(whole))
         advances = F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match))
         values = F.regexp_extract_all(text, regex, pattern.group) if pattern.group else whole
         spans = F.zip_with(_let(advances, _running_totals), values, span)
+        if whole_matches and pattern.group:
+            spans = F.zip_with(spans, whole, widened)
         return F.when(F.size(whole) > 0, spans).otherwise(F.array())
 
     found = _let(F.regexp_extract_all(text, regex, 0), located)
-    return F.filter(found, lambda span: span["end"] - span["start"] >= pattern.min_length)
+    return F.filter(found, lambda span: F.length(span["value"]) >= pattern.min_length)
 
 
-def secret_spans(text: Column, model: RandomnessModel) -> Column:
+def secret_spans(text: Column, model: RandomnessModel, *, whole_matches: bool = False) -> Column:
     """The secrets of a text as an array of `kind`, `start` and `end`, by start and then by kind.
 
     Positions count code points from 0 and ends are exclusive. Matches of the `KNOWN_PATTERNS` all
     stay, even where kinds overlap. The model adds, as `RANDOM`, the tokens of 16 characters or more
     that it finds random, unless a known match ends with them. A null text has no secrets.
+
+    An assignment spans its value, or with `whole_matches` everything from its keyword on.
     """
     text = F.coalesce(text, F.lit(""))
-    known = F.concat(*(_matches(text, kind, rank) for rank, kind in enumerate(KNOWN_PATTERNS)))
+    known = F.concat(
+        *(_matches(text, kind, rank, whole_matches) for rank, kind in enumerate(KNOWN_PATTERNS))
+    )
     random = F.filter(
         _matches(text, _TOKENS, len(KNOWN_PATTERNS)),
         lambda token: model.log_ratio(token["value"]) >= model.threshold,
@@ -209,13 +218,16 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
     return fields(by_start, "kind", "start", "end")
 
 
-def scan_secrets(docs: DataFrame, model: RandomnessModel, text_col: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: RandomnessModel, text_col: str = "text", *, whole_matches: bool = False
+) -> DataFrame:
     """Add the `secret_spans` of each row as `secrets`, in place of a column of that name.
 
     Rows are judged one by one without a shuffle, so repeated rows and nulls elsewhere pass through.
     Texts are scanned whole, however long, and no rows give no rows.
     """
-    return docs.withColumn("secrets", secret_spans(quoted(text_col), model))
+    spans = secret_spans(quoted(text_col), model, whole_matches=whole_matches)
+    return docs.withColumn("secrets", spans)
 
 
 def redact_secrets(

@@ -33,9 +33,9 @@ PLAIN_RULES = [
 HEX, ACCESS, KEY = "0123456789abcdef", "AKIAEXAMPLE0000000", "q7Zx0Kp3VwB9mJ2fYc8LdR5g"
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     spans = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, regex, group, least) in enumerate(PLAIN_RULES)
         for match in regex.finditer(text or "")
         if len(match[group]) >= least
@@ -107,7 +107,7 @@ def test_the_query_finds_the_known_spans_without_python_or_a_shuffle(spark, smal
     assert not re.search("Python|Arrow|Exchange", plan_of(findings))
     texts = dict(rows_of(queries.corpus_table(spark, small_dir, "documents")["doc_id", "text"]))
     for doc_id, *counts, _, spans in rows_of(findings):
-        expected = known_spans(texts.pop(doc_id))
+        expected = known_spans(texts.pop(doc_id), whole_matches=True)
         assert counts == [sum(span[0] == rule[0] for span in expected) for rule in PLAIN_RULES]
         assert spans == ",".join(":".join(map(str, span)) for span in expected)
     assert not texts
@@ -120,3 +120,12 @@ def test_the_query_adds_a_random_key_to_the_spans_but_not_to_the_digest(spark, s
     found = queries.secret_findings(spark, str(tmp_path)).where("doc_id = -1").first()
     assert found.spans == f"hex:0:16,{RANDOM}:22:46"
     assert found.base_sha256 == sha256(b"hex:0:16").hexdigest()
+
+
+def test_the_query_spans_an_assignment_from_its_keyword_but_measures_its_value(spark, tmp_path):
+    docs = documents(spark, [(1, f"😀 Token = '{HEX}' password = 'too_short'")])
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_findings(spark, str(tmp_path)).first()
+    assert (found.n_assign, found.n_access, found.n_hex) == (1, 0, 1)
+    assert found.spans == "assign:2:27,hex:11:27"
+    assert found.base_sha256 == sha256(b"assign:2:27,hex:11:27").hexdigest()
