@@ -7,7 +7,15 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from sensorgrid.models.trees import Boosted, BoostSettings, Forest, ForestSettings, boosting, parts
+from sensorgrid.models.trees import (
+    Boosted,
+    BoostSettings,
+    Forest,
+    ForestSettings,
+    boosting,
+    histograms,
+    parts,
+)
 from sensorgrid.models.trees.growth import grow_trees
 from sensorgrid.models.trees.nodes import NONE, Walker, leaves, split_by
 from sensorgrid.models.trees.samples import Samples, binned, blocks_of, record_type
@@ -119,6 +127,41 @@ def test_large_nodes_take_the_best_edge_of_a_bin(samples, records, edges):
                 assert node["gain"] == pytest.approx(best_gain(reached, 7, edges))
 
 
+@pytest.mark.parametrize("shard_bytes", [2000, 2**20])
+def test_a_shallow_forest_gathers_only_rows_that_no_bins_can_split(
+    samples, records, edges, monkeypatch, shard_bytes
+):
+    monkeypatch.setattr(histograms, "_SHARD_BYTES", shard_bytes)
+    settings = ForestSettings(3, depth=5, min_leaf=3, bins=8, task_rows=599)
+    table = grow_trees(samples, settings.trees()).toArrow()
+    for tree, nodes in zip(settings.trees(), split_by(table, "tree"), strict=True):
+        assert nodes["depth"][nodes["part"] == NONE].max() == 5
+        for node, reached in visits(nodes, np.repeat(records, tree.draws(records))):
+            assert node["n_draws"] == len(reached)
+            assert node["value"] == pytest.approx(reached["label"].mean())
+            if node["part"] == node["node"]:
+                assert best_gain(reached, 3, edges) is None
+            if node["feature"] == NONE:
+                assert node["depth"] == 5 or best_gain(reached, 3) is None
+            elif node["part"] == NONE:
+                offers = tree.turns(np.array([node["node"]]), 4).reshape(2, 2)
+                cuts = [[edges[f] if f in offer else [] for f in range(4)] for offer in offers]
+                gains = [best_gain(reached, 3, its_cuts) for its_cuts in cuts]
+                assert node["gain"] == pytest.approx(next(g for g in gains if g is not None))
+
+
+def test_a_large_node_inside_one_bin_is_split_by_its_values(rows):
+    samples = Samples.of(rows.where("id < 400"), ["id"], ["dense"], "actual")
+    records = np.concatenate(list(blocks_of(samples.table.toArrow().to_batches(), 1)))
+    (tree,) = ForestSettings(1, depth=3, min_leaf=2, bins=2, task_rows=60).trees()
+    (nodes,) = split_by(grow_trees(samples, [tree]).toArrow(), "tree")
+    assert nodes["depth"][nodes["part"] == NONE].max() == 3
+    for node, reached in visits(nodes, np.repeat(records, tree.draws(records))):
+        assert node["n_draws"] == len(reached)
+        if node["depth"] in (1, 2):
+            assert node["gain"] == pytest.approx(best_gain(reached, 2))
+
+
 def test_without_a_limit_no_leaf_can_be_split_and_no_task_gets_a_large_node(unlimited, records):
     trees = split_by(unlimited.nodes.toArrow(), "tree")
     for tree, nodes in zip(UNLIMITED.trees(), trees, strict=True):
