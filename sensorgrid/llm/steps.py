@@ -2,9 +2,8 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from contextvars import copy_context
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sensorgrid.runtime import materialize, scratch_scope
+from sensorgrid.runtime import FREE_SHUFFLE_SETTING as _FREE_SHUFFLE_FILES
+from sensorgrid.runtime import materialize, scratch_scope, switched_on
 
 SLICE_BYTES = 2 * 2**20
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_writers: dict[SparkSession, tuple[int, str]] = {}
-_writers_lock = Lock()
-
 
 def quoted(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -114,22 +110,9 @@ def numbered(df: DataFrame) -> DataFrame:
     return df.toDF(*(f"_{place}" for place in range(len(df.columns))))
 
 
-@contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+def _freeing_shuffle_files(spark: SparkSession) -> AbstractContextManager:
     """Keep the session's setting on until the last of any concurrent writers is done."""
-    with _writers_lock:
-        n_writers, before = _writers.get(spark) or (0, spark.conf.get(_FREE_SHUFFLE_FILES))
-        _writers[spark] = n_writers + 1, before
-        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        with _writers_lock:
-            n_writers, before = _writers.pop(spark)
-            if n_writers > 1:
-                _writers[spark] = n_writers - 1, before
-            else:
-                spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    return switched_on(spark, _FREE_SHUFFLE_FILES)
 
 
 def stored(df: DataFrame) -> DataFrame:

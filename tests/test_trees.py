@@ -13,6 +13,7 @@ from sensorgrid.models.trees import (
     Forest,
     ForestSettings,
     boosting,
+    growth,
     histograms,
     parts,
 )
@@ -21,7 +22,7 @@ from sensorgrid.models.trees.nodes import NONE, Walker, leaves, split_by
 from sensorgrid.models.trees.samples import Samples, binned, blocks_of, record_type
 from sensorgrid.models.trees.subtrees import RankedSamples, SplitRules
 from sensorgrid.models.tuning import Folds
-from sensorgrid.runtime import BROADCAST_SETTING, small_table
+from sensorgrid.runtime import BROADCAST_SETTING, FREE_SHUFFLE_SETTING, materialize, small_table
 from tests.support import assert_same_table, configured, plan_of, rows_of
 
 FEATURES = ["dense", "sparse", "steps", "constant"]
@@ -182,6 +183,25 @@ def test_a_forest_too_large_to_broadcast_scores_alike(spark, rows, unlimited, mo
         assert_same_table(unlimited.predict(rows), expected)
 
 
+def test_deep_trees_take_turns_and_each_wave_frees_its_shuffle(
+    spark, rows, samples, unlimited, monkeypatch
+):
+    def store(wave):
+        freeing.append(spark.conf.get(FREE_SHUFFLE_SETTING))
+        return materialize(wave)
+
+    expected, freeing = unlimited.predict(rows).toArrow(), []
+    monkeypatch.setattr(parts, "_WAVE_ROWS", 1)
+    for module in (growth, parts):
+        monkeypatch.setattr(module, "materialize", store)
+    with configured(spark, {BROADCAST_SETTING: "0", FREE_SHUFFLE_SETTING: "false"}):
+        forest = replace(unlimited, nodes=grow_trees(samples, UNLIMITED.trees()))
+        assert_same_table(forest.predict(rows), expected)
+        assert spark.conf.get(FREE_SHUFFLE_SETTING) == "false"
+    assert freeing.count("true") == 2 * UNLIMITED.n_trees
+    assert_same_table(forest.nodes, unlimited.nodes)
+
+
 def test_the_trees_that_drew_a_row_return_its_label(rows, unlimited, records):
     scored = unlimited.predict_in_bag(rows, ["id"], F.col("id") < 400).toPandas()
     drawn = sum(np.sign(tree.draws(records)) for tree in UNLIMITED.trees())
