@@ -1,6 +1,7 @@
 """The tree learners against exhaustive searches and calculations by hand."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -301,6 +302,28 @@ def test_sums_made_in_stages_give_the_trees_of_one_task(samples, records, edges,
         np.testing.assert_allclose(tree.values, expected.values)
 
 
+def test_a_large_block_counts_two_features_at_once_for_the_same_fit(records, edges, monkeypatch):
+    def fitted(block_rows):
+        monkeypatch.setattr(boosting, "BLOCK_ROWS", block_rows)
+        np.bincount.reset_mock()
+        _, residuals = boosted_here(records, edges, BoostSettings(3, depth=1, bins=8))
+        return residuals, np.bincount.call_count
+
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    (singly, n_single), (paired, n_paired) = fitted(600), fitted(599)
+    np.testing.assert_allclose(paired, singly)
+    assert n_single == 2 * n_paired
+
+
+def test_rows_descend_a_deep_boosted_tree_as_by_hand():
+    random = np.random.default_rng(2)
+    levels = [tuple(random.integers(0, 4, (2, 2**depth))) for depth in range(9)]
+    bins, expected = random.integers(0, 5, (200, 4), np.uint8), [0] * 200
+    for features, cuts in levels:
+        expected = [2 * at + (row[features[at]] > cuts[at]) for at, row in zip(expected, bins)]
+    assert boosting.BoostedTree(tuple(levels)).ends(bins).tolist() == expected
+
+
 def test_a_boosting_search_is_the_same_whether_fits_or_rows_are_spread(rows):
     folds = Folds.of(rows, "id", FEATURES, "actual", 2)
     candidates = [BoostSettings(n_rounds, depth=1, start=0.5) for n_rounds in (1, 3)]
