@@ -1,5 +1,6 @@
 """The tree learners against exhaustive searches and calculations by hand."""
 
+import tracemalloc
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -111,6 +112,18 @@ def test_every_split_of_a_subtree_is_the_best_of_an_exhaustive_search(min_leaf,
             assert gain_of(reached["label"], below) == best == node["gain"]
 
 
+def test_trying_all_features_takes_less_memory_than_two_copies_of_them():
+    records, random = np.zeros(20_000, record_type(64)), np.random.default_rng(3)
+    records["values"] = random.random((20_000, 64))
+    records["label"] = records["values"][:, 41] > 0.5
+    ranked = RankedSamples(records)
+    tracemalloc.start()
+    nodes = ranked.grow(leaves(1)[0], np.arange(20_000), SplitRules(64, 1, 1), random)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert nodes["feature"][0] == 41 and peak < 2 * records["values"].nbytes
+
+
 def test_splits_go_on_without_gain_beyond_the_offered_features_and_between_adjacent_numbers():
     next_up = np.nextafter(1.0, 2.0)
     values = np.array([[a, *[0] * 8, b] for a in (1.0, next_up) for b in (0, 1)])
