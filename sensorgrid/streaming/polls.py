@@ -1,5 +1,6 @@
 """Streams over the poll files."""
 
+import math
 from collections.abc import Mapping
 from datetime import timedelta
 
@@ -27,6 +28,9 @@ REPORT = (
 _ALARMS = ("high_reading_flag", "a_h")
 _HOUR = ("local_date", "local_hour")
 
+# Reports compress so well that a task's share of a stored batch, cut by bytes, can fill its memory.
+_TASK_REPORTS = 250_000
+
 
 def _merge_slots(parts: DataFrame) -> DataFrame:
     """Merge parts of sensors' slots, be they single records or the sums of whole batches."""
@@ -143,9 +147,11 @@ class _TimelyReports:
         timely, late = is_timely & F.col("first"), ~is_timely & ~F.col("first")
         counts = F.count_if(timely).alias("timely"), F.count_if(late).alias("looked_up")
         batch = materialize(batch.observe(seen, *counts))
-        self._table.append(batch.where(timely).drop("first"))
-        if seen.get["looked_up"]:
-            self._table.append_new(batch.where(late).drop("first").distinct(), REPORT)
+        if n_tasks := math.ceil(seen.get["timely"] / _TASK_REPORTS):
+            self._table.append(batch.where(timely).drop("first").repartition(n_tasks, *REPORT))
+        if n_tasks := math.ceil(seen.get["looked_up"] / _TASK_REPORTS):
+            unsure = batch.where(late).drop("first").repartition(n_tasks, *REPORT)
+            self._table.append_new(unsure.distinct(), REPORT, n_tasks)
         report("timely reports", **seen.get)
         if self._newest is None:
             batch = self._table.read_days("last_seen timestamp", self._table.dates()[-1:])

@@ -195,3 +195,15 @@ def test_only_late_reports_are_looked_up_and_the_state_forgets_old_ones(spark, t
     assert paths[:4] == [(0, 2), (2, 0), (1, 0), (0, 2)]
     state = spark.read.format("statestore").load(f"{tmp_path}/out/timely_reports.progress")
     assert state.count() == 2
+
+
+def test_a_backlog_of_reports_is_shared_out_by_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sensorgrid.streaming.polls._TASK_REPORTS", 50)
+    seen = int(utc("2020-10-31 08:00").timestamp())
+    poll = {"file_name": "202010312000.parquet", "last_seen": seen}
+    records = [poll | {"record_id": number, "sensor_id": number % 800} for number in range(1000)]
+    land(tmp_path, "sensor_snapshots", records)
+    found = jobs.stream_timely_reports(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(sensor for (sensor,) in rows_of(found.select("sensor_id"))) == list(range(800))
+    written = (tmp_path / "out" / "timely_reports").rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in written) < 75
