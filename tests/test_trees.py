@@ -165,6 +165,22 @@ def test_a_shallow_forest_gathers_only_rows_that_no_bins_can_split(
                 assert node["gain"] == pytest.approx(next(g for g in gains if g is not None))
 
 
+def test_a_shallow_forest_chooses_among_many_features_without_gathering_rows(spark, monkeypatch):
+    monkeypatch.setattr(histograms, "_SHARD_BYTES", 5000)
+    features = {f"x{number}": F.rand(100 * number) for number in range(19)}
+    rows = spark.range(500).withColumns(features).withColumn("y", F.expr("x1 + x9 * 2 + x18 * 3"))
+    samples = Samples.of(rows, ["id"], list(features), "y")
+    records = np.concatenate(list(blocks_of(samples.table.toArrow().to_batches(), 19)))
+    trees = ForestSettings(3, "all", depth=3, bins=8, task_rows=499).trees()
+    edges, table = samples.bin_edges(8), grow_trees(samples, trees).toArrow()
+    for tree, nodes in zip(trees, split_by(table, "tree"), strict=True):
+        assert set(nodes["part"]) == {NONE} and {9, 18} <= set(nodes["feature"])
+        for node, reached in visits(nodes, np.repeat(records, tree.draws(records))):
+            assert node["value"] == pytest.approx(reached["label"].mean())
+            if node["feature"] != NONE:
+                assert node["gain"] == pytest.approx(best_gain(reached, 5, edges))
+
+
 def test_a_large_node_inside_one_bin_is_split_by_its_values(rows):
     samples = Samples.of(rows.where("id < 400"), ["id"], ["dense"], "actual")
     records = np.concatenate(list(blocks_of(samples.table.toArrow().to_batches(), 1)))
