@@ -2,6 +2,7 @@
 
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from sensorgrid.models.trees import Forest, ForestSettings, samples
 from sensorgrid.plans.features.training import FEATURES, LABEL
 from sensorgrid.plans.modelling import trees
 from sensorgrid.runtime import materialize
-from tests.support import assert_same_table
+from tests.support import assert_same_table, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -24,3 +25,37 @@ def test_the_production_forest_is_the_same_without_a_copy_of_its_rows(train, mon
     monkeypatch.setattr(samples, "materialize", Mock(wraps=materialize))
     assert_same_table(trees.fit_forest(train, depth=2).nodes, expected.nodes)
     assert not samples.materialize.called
+
+
+def noted_groupings(rows, monkeypatch):
+    """A list that gets an entry whenever values are counted by feature and step."""
+    group_by, grouped = type(rows).groupBy, []
+
+    def noted(table, *keys):
+        grouped.extend(key for key in keys if "step" in str(key))
+        return group_by(table, *keys)
+
+    monkeypatch.setattr(type(rows), "groupBy", noted)
+    return grouped
+
+
+def test_the_edges_of_two_models_come_from_one_pass_over_the_values(train, monkeypatch):
+    stored = samples.Samples.of(train, ["entry_id"], FEATURES[:3], LABEL)
+    expected = [stored.bin_edges(n_bins) for n_bins in (4, 9)]
+    grouped = noted_groupings(train, monkeypatch)
+    both = stored.with_edges(4, 9)
+    np.testing.assert_equal([both.bin_edges(n_bins) for n_bins in (4, 9)], expected)
+    assert len(grouped) == 1 and [len(edges[0]) for edges in expected] == [3, 8]
+
+
+def test_models_are_compared_in_one_scan_of_each_dataset(train):
+    test = train.where("entry_id < 50").withColumn("dataset", F.lit("test"))
+    models = {f"depth_{depth}": trees.fit_forest(train, depth=depth) for depth in (1, 3)}
+    errors = trees._errors_beside_mean(models, train, test)
+    assert plan_of(errors).count("FileScan") == 2
+    found = {(row.model, row.dataset): row for row in errors.collect()}
+    assert len(found) == 6
+    for name, model in models.items():
+        (mae,) = model.predict(test).agg(F.avg(F.abs(F.col(LABEL) - F.col("predicted")))).first()
+        assert found[name, "test"].mae == pytest.approx(mae) and found[name, "test"].n == 50
+        assert found[name, "test"].baseline_rmse == found["mean", "test"].rmse
