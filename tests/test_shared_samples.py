@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorgrid.models.trees import Forest, ForestSettings, samples
 from sensorgrid.plans.features.training import FEATURES, LABEL
-from sensorgrid.plans.modelling import trees
+from sensorgrid.plans.modelling import explain, trees
 from sensorgrid.runtime import materialize
 from tests.support import assert_same_table, plan_of
 
@@ -59,3 +59,15 @@ def test_models_are_compared_in_one_scan_of_each_dataset(train):
         (mae,) = model.predict(test).agg(F.avg(F.abs(F.col(LABEL) - F.col("predicted")))).first()
         assert found[name, "test"].mae == pytest.approx(mae) and found[name, "test"].n == 50
         assert found[name, "test"].baseline_rmse == found["mean", "test"].rmse
+
+
+def test_variants_share_their_edges_and_equal_forests_fitted_apart(train, monkeypatch):
+    settings = (2, "all", 100, 1, 5, ForestSettings.bins, 10)
+    variants = {"few": (FEATURES[:2], *settings), "more": (FEATURES[8::-1], *settings)}
+    apart = Forest.fit(train, ["entry_id"], FEATURES[8::-1], LABEL, ForestSettings(*settings))
+    (mae,) = apart.predict(train).agg(F.avg(F.abs(F.col(LABEL) - F.col("predicted")))).first()
+    monkeypatch.setattr(explain, "TASK_ROWS", 10)
+    grouped = noted_groupings(train, monkeypatch)
+    errors = explain.compare_variants(train, variants)
+    assert errors.where("variant = 'more'").first().mae == pytest.approx(mae)
+    assert len(grouped) == 1
