@@ -21,7 +21,11 @@ from sensorgrid.operators.neighborhood import CELL, CELL_TIME
 from sensorgrid.operators.shaping import union_all
 from sensorgrid.plans.features.scoring import ScoringHours, scoring_rows
 from sensorgrid.plans.modelling.trees import production_model
-from sensorgrid.plans.siting.network import hourly_predictions, stored_static_features
+from sensorgrid.plans.siting.network import (
+    hourly_predictions,
+    stations_to_share,
+    stored_static_features,
+)
 from sensorgrid.plans.siting.summary import HISTORY_HOURS, MEANS, merge_history, with_coverage
 from sensorgrid.runtime import in_parallel, materialize, report
 from sensorgrid.scope import ALL_DATES, STUDY_REGION, Dates, Region
@@ -144,11 +148,12 @@ def _land_archive_predictions(
 ) -> None:
     """Score the archive's hours that have not landed whole, and land them in the order of days."""
     spark, landed = store.spark, landed_predictions(store)
+    read = stations_to_share(data_dir, store, region)
 
     def model_input() -> tuple[ScoringHours, DataFrame]:
         archive = raw_table(spark, data_dir, "sensor_readings")
         hours = ScoringHours.of_archive(archive, region).on(dates)
-        static, stations = stored_static_features(spark, data_dir, store, region, hours.dates)
+        static, stations = stored_static_features(spark, data_dir, store, region, hours.dates, read)
         stored = landed.read_days(LANDED_SCHEMA, map(_utc_day, hours.seconds))
         whole = stored.groupBy(F.unix_seconds("ts")).count().where(F.col("count") >= static.count())
         done = dict(whole.collect())
@@ -156,7 +161,7 @@ def _land_archive_predictions(
         return hours, scoring_rows(static, stations, hours)
 
     model, (hours, rows) = in_parallel(
-        spark, lambda: production_model(spark, data_dir, store, region), model_input
+        spark, lambda: production_model(spark, data_dir, store, region, read), model_input
     )
     report("scoring", new_hours=len(hours.seconds))
     scored = materialize(hourly_predictions(model, rows).withColumn("day", local_date("ts", "UTC")))

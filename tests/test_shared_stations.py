@@ -10,6 +10,7 @@ from sensorgrid.plans.facts.stations import Network, Stations
 from sensorgrid.plans.siting import network
 from sensorgrid.runtime import small_table
 from sensorgrid.sources.schemas import RAW_SCHEMAS
+from sensorgrid.streaming import weekly_maps
 from tests.support import assert_same_table, utc
 
 REPORTS = "site string, ts timestamp, level int, local_date date, lat double, lon double"
@@ -31,6 +32,7 @@ def test_stored_reports_give_the_same_network_as_their_source(spark):
     ("module", "job"),
     [
         (network, "predict_grid"),
+        (weekly_maps, "stream_weekly_maps"),
     ],
 )
 def test_model_and_static_features_share_the_stations(spark, tmp_path, monkeypatch, module, job):
