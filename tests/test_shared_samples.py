@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorgrid.models.trees import Forest, ForestSettings, samples
-from sensorgrid.plans.features.training import FEATURES, LABEL
+from sensorgrid.plans.features.training import FEATURES, LABEL, split_and_fill
 from sensorgrid.plans.modelling import explain, trees
 from sensorgrid.runtime import materialize
 from tests.support import assert_same_table, plan_of
@@ -71,3 +71,10 @@ def test_variants_share_their_edges_and_equal_forests_fitted_apart(train, monkey
     errors = explain.compare_variants(train, variants)
     assert errors.where("variant = 'more'").first().mae == pytest.approx(mae)
     assert len(grouped) == 1
+
+
+def test_a_stored_table_is_split_and_filled_alike_without_a_copy(train):
+    rows = train.withColumn("monitor_pm25", F.expr("if(entry_id % 3 = 0, NULL, monitor_pm25)"))
+    found = split_and_fill(rows, kept=["entry_id"], are_stored=True)
+    assert set(found.inputFiles()) == set(train.inputFiles())
+    assert_same_table(found, split_and_fill(rows, kept=["entry_id"]))
