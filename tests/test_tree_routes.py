@@ -5,8 +5,10 @@ from unittest.mock import Mock
 import numpy as np
 
 from sensorgrid.models.trees import nodes
-from sensorgrid.models.trees.parts import Routes
-from sensorgrid.models.trees.samples import record_type
+from sensorgrid.models.trees.parts import Routes, dealt
+from sensorgrid.models.trees.samples import Samples, record_type
+from sensorgrid.runtime import ARROW_BATCH_SETTING
+from tests.support import configured
 
 
 def test_a_sample_descends_only_while_it_is_wanted_and_a_part_lies_below(monkeypatch):
@@ -21,3 +23,13 @@ def test_a_sample_descends_only_while_it_is_wanted_and_a_part_lies_below(monkeyp
     ((tasks, (share,)),) = Routes([top], [1], 1).deal(block, lambda _, rows: rows["row"] % 2 == 0)
     assert tasks.tolist() == [0] and share["row"].tolist() == [0, 2]
     assert sum(len(call.args[1]) for call in nodes.pick.call_args_list) < len(block)
+
+
+def test_a_search_for_few_samples_takes_several_blocks_at_once(spark):
+    def deal(block):
+        yield np.array([len(block)]), [block[block["label"] % 10 == 0]]
+
+    samples = Samples.of(spark.range(0, 70, 1, 1), ["id"], ["id"], "id", are_stored=True)
+    with configured(spark, {ARROW_BATCH_SETTING: "10"}):
+        found = dealt(samples.table, 1, deal, are_few=True).collect()
+    assert [(row.task, row.n_rows) for row in found] == [(60, 6), (10, 1)]
